@@ -1,0 +1,70 @@
+"""Connected components, for merging things that are linked through chains of any length."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vivier.sources.folders import stage
+
+
+def linked_groups(memberships: DataFrame) -> DataFrame:
+    """Group the nodes of (node, link) rows: nodes that share a link belong together.
+
+    Returns (node, component) for every node that is linked to another; the component is one of
+    the group's nodes.
+
+    A link with n nodes becomes n - 1 edges to one of them, never all pairs. The graph is then
+    contracted: each node merges into its foremost neighbour, and edges inside a merged node
+    vanish. Nodes are ordered by hash, so that a long chain shrinks by a constant factor in each
+    pass however its nodes are named, and finished groups drop out of later passes. See Bögeholz,
+    Brand and Todor, "In-database connected component analysis" (2020).
+
+    Each aggregate is written before it is joined back. Both sides of the join are then plain
+    shuffles, which is what lets Spark split the partition of a hub among many tasks.
+    """
+    edges = stage(_star_edges(memberships), "edges")
+    passes = []
+    while not edges.isEmpty():
+        merges = stage(_merges(edges), "merges")
+        edges = stage(_contracted(edges, merges), "edges")
+        passes.append(merges)
+    if not passes:
+        return _merges(edges)
+    groups = passes.pop()
+    for merges in reversed(passes):
+        later = groups.toDF("component", "final")
+        groups = merges.join(later, "component", "left").select(
+            "node", F.coalesce("final", "component").alias("component")
+        )
+    return groups
+
+
+def _priority(node: str) -> Column:
+    return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
+
+
+def _edges_between(rows: DataFrame, one: str, other: str) -> DataFrame:
+    apart = rows.where(F.col(one) != F.col(other))
+    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+    return apart.select(*ends).distinct()
+
+
+def _star_edges(memberships: DataFrame) -> DataFrame:
+    extremes = memberships.groupBy("link").agg(
+        F.min(_priority("node"))["node"].alias("hub"),
+        F.max(_priority("node"))["node"].alias("last"),
+    )
+    hubs = stage(extremes.where(F.col("hub") != F.col("last")).drop("last"), "hubs")
+    return _edges_between(memberships.join(hubs, "link"), "node", "hub")
+
+
+def _merges(edges: DataFrame) -> DataFrame:
+    foremost = F.least(_priority("a"), _priority("b")).alias("foremost")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), foremost)
+    return ends.groupBy("node").agg(F.min("foremost")["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+    return _edges_between(moved, "new_a", "new_b")

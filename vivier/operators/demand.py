@@ -1,0 +1,177 @@
+"""Which skills are asked for, by whom, when and together with what."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vivier.functions.dates import month_of
+from vivier.functions.skills import SEPARATOR, skill_set
+from vivier.functions.text import is_provided, is_usable_id, lowered, provided, trim_spaces, words
+from vivier.operators.history import latest_versions
+from vivier.operators.ranking import top_ranked
+from vivier.operators.reports import largest_first
+from vivier.operators.rows import row_count, top_per_group
+from vivier.operators.screening import screen
+from vivier.operators.silver import with_skill_hits
+from vivier.rules import DEFAULT_RULES, Rules
+from vivier.sources.folders import stage
+
+
+def offer_skills(offers: DataFrame) -> DataFrame:
+    """One row per stored offer and distinct skill, in ``competence_tech``."""
+    return offers.withColumn("competence_tech", F.explode(skill_set()))
+
+
+def skill_set_counts(offers: DataFrame) -> DataFrame:
+    """The distinct non-empty sets of ``skills``, each with its number of offers, ``nb``."""
+    lists = offers.groupBy("competences_tech").count()
+    sets = lists.select(skill_set().alias("skills"), "count").where(F.size("skills") > 0)
+    return sets.groupBy("skills").agg(F.sum("count").alias("nb"))
+
+
+def _reaches(count: str, share: Fraction, total: Column) -> Column:
+    """Whether ``count`` is at least that share of ``total``, in whole numbers."""
+    return F.col(count) * share.denominator >= total * share.numerator
+
+
+def screened_skill_demand(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rank the skills by the offers that pass the screening, each offer counted once.
+
+    The only windows over a whole table run on the counts, which have one row per known skill.
+    """
+    tagged = with_skill_hits(screen(sightings, rules), rules)
+    offers = latest_versions(tagged.withColumn("hits", F.array_compact("hits")))
+    mentions = offers.select(F.posexplode_outer("hits").alias("place", "competence_tech"))
+    # Each offer is counted towards the total under its first skill, or under null.
+    counts = mentions.groupBy("competence_tech").agg(
+        F.count("*").alias("nb_demandes"),
+        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("nb_offres"),
+    )
+    share = F.col("nb_demandes") / F.sum("nb_offres").over(Window.partitionBy())
+    shares = counts.select("competence_tech", "nb_demandes", share.alias("share")).dropna()
+    place = F.row_number().over(Window.orderBy(*largest_first("competence_tech", "nb_demandes")))
+    return shares.withColumn("rang", place.cast("long"))
+
+
+def top_companies_per_skill(offers: DataFrame, k: int = 5) -> DataFrame:
+    """For each skill and zone, the ``k`` companies that ask for it most, with their share."""
+    group = ["competence_tech", "zone_geographique"]
+    used = offers.where(is_provided("nom_entreprise") & is_provided("zone_geographique"))
+    counts = offer_skills(used).groupBy(*group, "nom_entreprise")
+    counts = counts.agg(F.count("*").alias("nb_offres"))
+    totals = counts.groupBy(*group).agg(F.sum("nb_offres").alias("total"))
+    best = top_per_group(counts, group, largest_first("nom_entreprise", "nb_offres"), k)
+    share = (F.col("nb_offres") / F.col("total")).alias("share")
+    return best.join(totals, group).select(*group, "rang", "nom_entreprise", "nb_offres", share)
+
+
+def company_profiles(offers: DataFrame, nb_skills: int = 3) -> DataFrame:
+    """Per company: its offers, places, hiring period and main skills."""
+    company = "nom_entreprise"
+    named = offers.withColumn(company, trim_spaces(company)).where(is_provided(company))
+    activity = named.groupBy(company).agg(
+        F.count("*").alias("nb_offres"),
+        F.count_distinct(provided(trim_spaces("localisation"))).alias("nb_localisations"),
+        F.min("date_insertion").alias("first_insertion"),
+        F.max("date_insertion").alias("last_insertion"),
+    )
+    counts = offer_skills(named).groupBy(company, "competence_tech").count()
+    best = top_per_group(counts, [company], largest_first("competence_tech", "count"), nb_skills)
+    in_order = F.sort_array(F.collect_list(F.struct("rang", "competence_tech")))["competence_tech"]
+    skills = best.groupBy(company).agg(F.array_join(in_order, SEPARATOR).alias("main_skills"))
+    return activity.join(skills, company, "left")
+
+
+def skill_trend_monthly(offers: DataFrame) -> DataFrame:
+    """Each skill's share of the offers stored in each month, beside that of the month before.
+
+    A skill's counts and the monthly totals are maps by month, whose size the calendar bounds.
+    """
+    month, count = F.col("mois"), F.col("count")
+    by_month = F.map_from_entries(F.collect_list(F.struct(month, count)))
+    dated = offers.withColumn("mois", month_of("date_insertion"))
+    totals = dated.groupBy(month).count().agg(by_month).scalar()
+    counts = offer_skills(dated).groupBy("competence_tech", month).count()
+    skills = counts.groupBy("competence_tech").agg(by_month.alias("counts"))
+
+    def nb_offres(when: Column) -> Column:
+        return F.coalesce(F.try_element_at("counts", when), F.lit(0))
+
+    def share(when: Column) -> Column:
+        return nb_offres(when) / F.try_element_at("totals", when)
+
+    grid = skills.withColumn("totals", totals).withColumn("mois", F.explode(F.map_keys("totals")))
+    trend = grid.select(
+        "competence_tech",
+        month,
+        nb_offres(month).alias("nb_offres"),
+        share(month).alias("share"),
+        share(F.add_months(month, -1)).alias("previous_share"),
+    )
+    in_month = Window.partitionBy(month).orderBy(*largest_first("competence_tech", "nb_offres"))
+    return trend.withColumn("rang", F.row_number().over(in_month))
+
+
+def skill_pairs(offers: DataFrame) -> DataFrame:
+    """The pairs of skills that offers ask for together, with their lift over chance.
+
+    Pairs are drawn from the distinct skill sets, weighted by their offers, not from each offer.
+    """
+    sets = stage(skill_set_counts(offers), "skill-sets")
+    placed = sets.select("*", F.posexplode("skills").alias("place", "skill_a"))
+    singles = placed.groupBy("skill_a").agg(F.sum("nb").alias("nb_a"))
+    later = F.slice("skills", F.col("place") + 2, F.size("skills"))
+    pairs = placed.withColumn("skill_b", F.explode(later)).groupBy("skill_a", "skill_b")
+    pairs = pairs.agg(F.sum("nb").alias("nb_offres"))
+    expected = F.col("nb_a").cast("double") * F.col("nb_b")
+    lift = F.col("nb_offres").cast("double") * sets.agg(F.sum("nb")).scalar() / expected
+    return (
+        pairs.join(singles, "skill_a")
+        .join(singles.toDF("skill_b", "nb_b"), "skill_b")
+        .select("skill_a", "skill_b", "nb_offres", "nb_a", "nb_b", lift.alias("lift"))
+    )
+
+
+def skill_bundles(offers: DataFrame, min_support: Fraction = Fraction(1, 100)) -> DataFrame:
+    """All sets of two or more skills that ``min_support`` of the offers with skills hold.
+
+    FP-growth mines them in parallel. Its threshold is a float, so it is set a hair lower and the
+    exact one is applied to the counts.
+    """
+    baskets = offers.select(skill_set().alias("items")).where(F.size("items") > 0)
+    baskets = stage(baskets, "baskets")
+    total = row_count(baskets)
+    frequent = FPGrowth(minSupport=float(min_support) * (1 - 1e-9)).fit(baskets).freqItemsets
+    return frequent.where((F.size("items") > 1) & _reaches("freq", min_support, total)).select(
+        F.array_join(F.sort_array("items"), SEPARATOR).alias("bundle"),
+        F.size("items").alias("nb_skills"),
+        F.col("freq").alias("nb_offres"),
+        (F.col("freq") / total).alias("support"),
+    )
+
+
+def unlisted_skill_candidates(
+    sightings: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    rich_from: int = 4,
+    min_share: Fraction = Fraction(1, 200),
+    k: int = 50,
+) -> DataFrame:
+    """The ``k`` frequent words that stand most exclusively in offers rich in known skills."""
+    word = F.col("word")
+    offers = with_skill_hits(latest_versions(sightings), rules).select(
+        "description", (F.size(F.array_compact("hits")) >= rich_from).alias("rich")
+    )
+    mentions = offers.withColumn("word", F.explode(F.array_distinct(words(lowered("description")))))
+    counts = mentions.groupBy(word).agg(
+        F.count("*").alias("nb_offres"), F.count_if("rich").alias("nb_rich")
+    )
+    total = row_count(sightings.where(is_usable_id("id")).select("id").distinct())
+    unlisted = (F.length(word) > 1) & ~word.isin([skill.lower() for skill in rules.skills])
+    candidates = counts.where(unlisted & _reaches("nb_offres", min_share, total))
+    candidates = candidates.withColumn("rich_share", F.col("nb_rich") / F.col("nb_offres"))
+    return top_ranked(candidates, [F.desc("rich_share"), F.desc("nb_offres"), word], k)

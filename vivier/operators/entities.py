@@ -1,0 +1,107 @@
+"""Recognising one vacancy behind several IDs, and one employer behind several spellings."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vivier.functions.text import NOT_PROVIDED, digest, is_usable_id
+from vivier.operators.components import linked_groups
+from vivier.sources.folders import stage
+
+# Shorter descriptions are stock phrases that unrelated vacancies share.
+MIN_LINKING_DESCRIPTION = 100
+
+# Words in an employer's name that only state its legal form.
+LEGAL_FORMS = ("groupe", "sa", "sas", "sarl")
+
+# In a shorter name, one changed character makes another employer.
+MIN_LENGTH_FOR_TYPOS = 10
+
+
+def _with_component(rows: DataFrame, node: str, memberships: DataFrame) -> DataFrame:
+    groups = linked_groups(memberships).withColumnRenamed("node", node)
+    grouped = rows.join(groups, node, "left")
+    return stage(grouped.withColumn("component", F.coalesce("component", node)), "grouped")
+
+
+def _listings(sightings: DataFrame) -> DataFrame:
+    """One row per ID and board, with its first run and the vacancy that it belongs to."""
+    usable = sightings.where(is_usable_id("id"))
+    text, url = F.col("description"), F.col("url_offre")
+    page = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+    evidence = F.array(
+        F.when(F.length(text) >= MIN_LINKING_DESCRIPTION, digest(F.concat(F.lit("text:"), text))),
+        F.when(url.startswith("http"), digest(page)),
+    )
+    links = usable.select(F.col("id").alias("node"), F.explode(evidence).alias("link"))
+    listings = usable.groupBy("id", "source").agg(F.min("run_ts").alias("run_ts"))
+    return _with_component(listings, "id", stage(links.dropna().distinct(), "links"))
+
+
+def _vacancies(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("component").agg(
+        F.min("id").alias("group_id"),
+        F.count_distinct("id").alias("nb_ids"),
+        F.sort_array(F.collect_set("source")).alias("boards"),
+        F.min(F.struct("run_ts", "source"))["source"].alias("first_source"),
+    )
+
+
+def vacancy_groups(sightings: DataFrame) -> DataFrame:
+    """For each ID, the vacancy that it advertises, named by the smallest of its IDs.
+
+    IDs belong together if they ever shared a long description or an application page.
+    """
+    listings = _listings(sightings)
+    vacancies = _vacancies(listings).select(
+        "component", "group_id", "nb_ids", F.size("boards").alias("nb_sources")
+    )
+    members = listings.select("id", "component").distinct()
+    return members.join(stage(vacancies, "vacancies"), "component").drop("component")
+
+
+def board_overlap(sightings: DataFrame) -> DataFrame:
+    """Vacancies and their IDs, by the boards that carried them and the board that was first."""
+    return (
+        _vacancies(_listings(sightings))
+        .groupBy(F.array_join("boards", "+").alias("sources"), "first_source")
+        .agg(F.count("*").alias("nb_vacancies"), F.sum("nb_ids").alias("nb_ids"))
+    )
+
+
+def name_form(name: Column | str) -> Column:
+    """An employer's name without case, punctuation, spaces and legal form."""
+    runs = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.array_join(F.filter(runs, lambda run: ~run.isin(*LEGAL_FORMS)), "")
+
+
+def _typo_links(forms: DataFrame) -> DataFrame:
+    """Each form with a wildcard in place of each character, and in each gap between characters.
+
+    Two forms share such a pattern exactly if one edit turns one into the other, so there are no
+    candidate pairs to list and verify.
+    """
+    form, place, width = F.col("form"), F.col("place"), F.col("width")
+    pattern = F.concat(F.left(form, place), F.lit("?"), F.substr(form, place + width + 1))
+    return (
+        forms.where(F.length(form) >= MIN_LENGTH_FOR_TYPOS)
+        .withColumn("width", F.explode(F.lit([0, 1])))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
+        .select(form.alias("node"), digest(pattern).alias("link"))
+    )
+
+
+def employer_name_groups(sightings: DataFrame) -> DataFrame:
+    """For each spelling of an employer, the most frequent spelling of the same employer."""
+    name = "entreprise_nom"
+    counts = sightings.where(F.col(name) != NOT_PROVIDED).groupBy(name)
+    counts = counts.agg(F.count("*").alias("nb_rows")).withColumn("form", name_form(name))
+    spellings = stage(counts, "spellings").where(F.col("form") != "")
+    spellings = _with_component(spellings, "form", _typo_links(spellings.select("form").distinct()))
+    employers = spellings.groupBy("component").agg(
+        F.min(F.struct(-F.col("nb_rows"), name))[name].alias("canonical_name"),
+        F.count("*").alias("nb_names"),
+    )
+    grouped = spellings.join(stage(employers, "employers"), "component")
+    return grouped.select(name, "canonical_name", "nb_rows", "nb_names")

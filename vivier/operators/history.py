@@ -1,0 +1,117 @@
+"""How offers change, stay listed and disappear, from the sightings of all runs.
+
+Sightings are first reduced to one row per offer and run, or per offer and day. A window over an
+offer therefore spans the calendar at most, however often the boards repeat that offer.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from vivier.functions.dates import day_of
+from vivier.functions.text import is_usable_id
+from vivier.operators.rows import dedup_last
+from vivier.schemas import SIGHTING_ORDER
+
+# A change in any of these starts a new version of an offer.
+VERSIONED_COLUMNS = (
+    "intitule",
+    "entreprise_nom",
+    "lieu_libelle",
+    "type_contrat_libelle",
+    "salaire_libelle",
+)
+
+
+def latest_versions(sightings: DataFrame) -> DataFrame:
+    """The last sighting of each offer that has a usable ID."""
+    return dedup_last(sightings.where(is_usable_id("id")), ["id"], SIGHTING_ORDER)
+
+
+def offer_history(sightings: DataFrame) -> DataFrame:
+    """Every version of each offer with its period of validity: a type 2 dimension."""
+    runs = dedup_last(sightings.where(is_usable_id("id")), ["id", "run_ts"], ["source", "pos"])
+    offer = Window.partitionBy("id")
+    in_time = offer.orderBy("run_ts")
+    values = F.struct(*VERSIONED_COLUMNS)
+    starts = runs.withColumns(
+        {
+            "run_no": F.row_number().over(in_time),
+            "nb_all_runs": F.count("*").over(offer),
+            "unchanged": values.eqNullSafe(F.lag(values).over(in_time)),
+        }
+    ).where(~F.col("unchanged"))
+    next_start = F.coalesce(F.lead("run_no").over(in_time), F.col("nb_all_runs") + 1)
+    return starts.select(
+        "id",
+        F.row_number().over(in_time).alias("version_no"),
+        *VERSIONED_COLUMNS,
+        F.col("run_ts").alias("valid_from"),
+        F.lead("run_ts").over(in_time).alias("valid_to"),
+        (next_start - F.col("run_no")).alias("nb_runs"),
+    )
+
+
+def _days_seen(sightings: DataFrame, *keys: str) -> DataFrame:
+    usable = sightings.where(is_usable_id("id"))
+    return usable.select(*keys, day_of("run_ts").alias("jour")).distinct()
+
+
+def listing_spells(sightings: DataFrame, max_gap_days: int = 3) -> DataFrame:
+    """The periods in which each offer was listed; a longer gap than allowed starts a new one."""
+    in_time = Window.partitionBy("id").orderBy("jour")
+    gap = F.datediff("jour", F.lag("jour").over(in_time))
+    return (
+        _days_seen(sightings, "id")
+        .withColumn("pause", F.when(gap > max_gap_days, gap))
+        .withColumn("spell_no", (F.count("pause").over(in_time) + 1).cast("int"))
+        .groupBy("id", "spell_no")
+        .agg(
+            F.min("jour").alias("first_day"),
+            F.max("jour").alias("last_day"),
+            F.count("*").cast("int").alias("nb_days_seen"),
+            F.max("pause").alias("pause_days"),
+        )
+    )
+
+
+def daily_offer_flow(sightings: DataFrame) -> DataFrame:
+    """Per board and calendar day: offers seen, new, seen for the last time and still open.
+
+    Open offers are a running sum of arrivals and departures, so no offer is expanded into the
+    days of its life.
+    """
+    day, offer = F.col("jour"), Window.partitionBy("source", "id")
+    in_time = Window.partitionBy("source").orderBy("jour")
+    ends = {"is_new": day == F.min(day).over(offer), "is_last": day == F.max(day).over(offer)}
+    run_days = (
+        _days_seen(sightings, "source", "id")
+        .withColumns(ends)
+        .groupBy("source", "jour")
+        .agg(
+            F.count("*").alias("nb_seen"),
+            F.count_if("is_new").alias("nb_new"),
+            F.count_if("is_last").alias("nb_last"),
+        )
+    )
+    idle_days = F.coalesce(F.datediff(F.lead(day).over(in_time), day) - 1, F.lit(0))
+    calendar = (
+        run_days.withColumn("idle_days", idle_days)
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), "idle_days")))
+        .select(
+            "source",
+            F.date_add(day, "shift").alias("jour"),
+            *[
+                F.when(F.col("shift") == 0, F.col(name)).otherwise(0).alias(name)
+                for name in ("nb_seen", "nb_new", "nb_last")
+            ],
+        )
+    )
+    still_open = F.sum(F.col("nb_new") - F.col("nb_last")).over(in_time)
+    return calendar.withColumns(
+        {
+            "nb_open": still_open + F.col("nb_last"),
+            "nb_new_7_days": F.sum("nb_new").over(in_time.rowsBetween(-6, 0)),
+        }
+    )

@@ -1,0 +1,39 @@
+"""Comparable pay, from the prose of the stored offers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vivier.functions.pay import pay_amounts, pay_period, per_month
+from vivier.operators.demand import offer_skills
+from vivier.operators.percentiles import exact_percentiles
+
+QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
+
+
+def with_monthly_pay(offers: DataFrame, text: str = "salaire") -> DataFrame:
+    """Add ``periode``, ``mensuel_min``, ``mensuel_max`` and their mean, ``mensuel``.
+
+    All four are null where the text states no amount. Implausible amounts are left as they are.
+    """
+    amounts, period = F.col("_amounts"), F.col("periode")
+    stated = offers.withColumns(
+        {"periode": pay_period(text), "_amounts": F.array(*pay_amounts(text))}
+    )
+    monthly = stated.withColumns(
+        {
+            "mensuel_min": per_month(F.array_min(amounts), period),
+            "mensuel_max": per_month(F.array_max(amounts), period),
+        }
+    )
+    mean = (F.col("mensuel_min") + F.col("mensuel_max")) / 2
+    return monthly.withColumn("mensuel", mean).drop("_amounts")
+
+
+def salary_by_skill(offers: DataFrame) -> DataFrame:
+    """Per skill and zone: the offers, those that state a pay, and its exact quartiles."""
+    zoned = with_monthly_pay(offers.dropna(subset="zone_geographique"))
+    keys = ["competence_tech", "zone_geographique"]
+    quartiles = exact_percentiles(offer_skills(zoned), keys, "mensuel", QUARTILES)
+    return quartiles.withColumnsRenamed({"nb_rows": "nb_offres", "nb_values": "nb_with_pay"})

@@ -1,0 +1,56 @@
+"""Exact percentiles of groups that are too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vivier.sources.folders import stage
+
+# Neighbouring bands differ by about 0.4 %, and all doubles fit in 364,000 of them.
+_BANDS_PER_E_FOLD = 256
+
+
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Per group: ``nb_rows``, ``nb_values`` (not null) and one interpolated percentile per name.
+
+    Spark's own exact percentile holds all of a group's values in one task's memory. Here equal
+    values are counted first, then sorted within narrow bands of magnitude, in parallel; a value's
+    position is its place in its band plus the sizes of the lower bands.
+    """
+    amount = F.col(value)
+    band = F.floor(F.signum(amount) * F.log1p(F.abs(amount)) * _BANDS_PER_E_FOLD)
+    counts = rows.groupBy(F.struct(*keys).alias("group"), value).agg(
+        F.count("*").alias("nb_rows"), F.count(value).alias("nb")
+    )
+    counts = stage(counts.withColumn("band", F.coalesce(band, F.lit(0))), "histogram")
+
+    group = Window.partitionBy("group")
+    bands = counts.groupBy("group", "band").agg(F.sum("nb").alias("size"))
+    bands = bands.select(
+        "group",
+        "band",
+        (F.sum("size").over(group.orderBy("band")) - F.col("size")).alias("below"),
+        F.sum("size").over(group).alias("nb_values"),
+    )
+    end = F.col("below") + F.sum("nb").over(Window.partitionBy("group", "band").orderBy(value))
+    placed = counts.join(bands, ["group", "band"]).withColumn("end", end)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("end") - F.col("nb"), F.col("end") - 1), amount))
+
+    def percentile(fraction: float) -> Column:
+        position = (F.col("nb_values") - 1) * fraction
+        lower, upper = at(F.floor(position)), at(F.ceil(position))
+        between = lower + (upper - lower) * (position - F.floor(position))
+        return F.when(lower == upper, lower).otherwise(between)
+
+    result = placed.groupBy("group", "nb_values").agg(
+        F.sum("nb_rows").alias("nb_rows"),
+        *[percentile(fraction).alias(name) for name, fraction in fractions.items()],
+    )
+    return result.select("group.*", "nb_rows", "nb_values", *fractions)

@@ -1,0 +1,87 @@
+"""What the boards send and what they leave out."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vivier import schemas
+from vivier.functions.text import PLACEHOLDERS
+from vivier.functions.variants import json_type
+from vivier.operators.rows import with_json
+from vivier.sources.folders import stage
+
+TEXT_FIELDS = tuple(field.name for field in schemas.FLAT_OFFER if field.dataType == schemas.TEXT)
+
+
+def field_profile(records: DataFrame) -> DataFrame:
+    """Per board, top-level key and JSON type: how many records have it, and from when to when.
+
+    Each record is reduced to its shape before anything is shuffled, and equal shapes are counted
+    before they are expanded into fields.
+    """
+
+    def typed(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type"))
+
+    objects = with_json(records, "fields", F.col("item"), "map<string,variant>")
+    shape = F.transform(F.map_entries("fields"), typed).alias("shape")
+    shapes = (
+        objects.where(F.col("fields").isNotNull())
+        .select(*schemas.SIGHTING.names, shape)
+        .distinct()
+        .groupBy("source", "shape")
+        .agg(
+            F.count("*").alias("nb"), F.min("run_ts").alias("first"), F.max("run_ts").alias("last")
+        )
+    )
+    shapes = stage(shapes, "shapes")
+    totals = shapes.groupBy("source").agg(F.sum("nb").alias("total"))
+    profile = (
+        shapes.select("*", F.inline("shape"))
+        .groupBy("source", "field", "json_type")
+        .agg(
+            F.sum("nb").alias("nb_records"),
+            F.min("first").alias("first_run"),
+            F.max("last").alias("last_run"),
+        )
+    )
+    share = (F.col("nb_records") / F.col("total")).alias("share")
+    return profile.join(totals, "source").select(
+        "source", "field", "json_type", "nb_records", share, "first_run", "last_run"
+    )
+
+
+def column_completeness(offers: DataFrame, names: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """Per board and text column: how often it is null, empty, a placeholder or present.
+
+    All columns are measured in one aggregate, and only its result is turned into rows.
+    """
+
+    def measures(name: str) -> Column:
+        value = F.col(name)
+        present = ~value.isin("", *PLACEHOLDERS)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(value.isNull()).alias("nb_null"),
+            F.count_if(value == "").alias("nb_empty"),
+            F.count_if(present).alias("nb_present"),
+            F.max(F.when(present, F.length(value))).alias("max_length"),
+        )
+
+    measured = offers.groupBy("source").agg(
+        F.count("*").alias("total"), F.array(*map(measures, names)).alias("measures")
+    )
+    total, nb_present = F.col("total"), F.col("nb_present")
+    return measured.select("source", total, F.inline("measures")).select(
+        "source",
+        "column_name",
+        "nb_null",
+        "nb_empty",
+        (total - F.col("nb_null") - F.col("nb_empty") - nb_present).alias("nb_placeholder"),
+        nb_present,
+        (nb_present / total).alias("fill_rate"),
+        "max_length",
+    )

@@ -1,0 +1,40 @@
+"""Numbering the rows of a whole table without moving it into one task."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from vivier.sources.folders import stage
+
+# monotonically_increasing_id counts a partition's rows in its low 33 bits.
+_POSITION_BITS = 33
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rang``, which numbers all rows from 1 without gaps. ``order`` must allow no ties.
+
+    A range sort spreads the rows, each partition numbers its own, and the sizes of the earlier
+    partitions are added. The sorted rows are written first, so that sizes and positions come from
+    the same range bounds even if tasks are run again. Only one count per partition is collected.
+    """
+    placed = rows.orderBy(*order).withColumn("rang", F.monotonically_increasing_id())
+    placed = stage(placed, "sorted")
+    partition = F.shiftright("rang", _POSITION_BITS).cast("int")
+    position = F.col("rang").bitwiseAND((1 << _POSITION_BITS) - 1) + 1
+    if len(placed.inputFiles()) <= 1:
+        return placed.withColumn("rang", position)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    earlier = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    offsets = F.from_json(F.lit(json.dumps(list(earlier))), "array<long>")
+    return placed.withColumn("rang", offsets[partition] + position)
+
+
+def top_ranked(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows, numbered from 1 in ``rang``. Each task passes on its own best ``k``."""
+    best = rows.orderBy(*order).limit(k)
+    return best.withColumn("rang", F.row_number().over(Window.orderBy(*order)))

@@ -1,0 +1,79 @@
+"""Row-level building blocks that the other operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_END_MARK = "end of document"
+
+
+def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that are evaluated once per row, however often they are used.
+
+    The optimizer copies an ordinary column's expression into each filter that mentions it. It
+    does not look into a generator, while filters on other columns still pass below it.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
+
+
+def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
+    """Add ``text`` parsed once as JSON; null unless all of it is one value that fits ``as_type``.
+
+    Spark's parser stops after the first value and would accept ``404 Not Found``, so the text is
+    parsed inside an array that must continue with a mark. A repeated key is valid JSON, and the
+    session is told to keep its last value instead of refusing the document.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
+    value = F.when(whole, F.try_variant_get("_framed", "$[0]", as_type))
+    return with_pinned(with_pinned(rows, _framed=framed), **{name: value}).drop("_framed")
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``rang``.
+
+    Spark applies the limit before the shuffle as well (``WindowGroupLimit``), so even a group
+    that holds most of the table sends at most ``k`` rows per map task.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rang", place).where(F.col("rang") <= k)
+
+
+def dedup_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the smallest by ``order``, where null is smaller than any value."""
+    return top_per_group(rows, keys, order, 1).drop("rang")
+
+
+def dedup_last(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by ``order``, where null is smaller than any value."""
+    return top_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("rang")
+
+
+def union_sources(*tables: DataFrame) -> DataFrame:
+    """Concatenate tables by column name, keeping repeats; a column that one lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def conform_schema(rows: DataFrame, schema: StructType, **defaults: Column) -> DataFrame:
+    """Give ``rows`` exactly the columns of ``schema``; absent ones take their default, or null."""
+    present = set(rows.columns)
+    absent = {
+        field.name: defaults.get(field.name, F.lit(None)).cast(field.dataType)
+        for field in schema
+        if field.name not in present
+    }
+    return rows.withColumns(absent).select(*schema.names)
+
+
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows, as a scalar subquery that any other table's expressions can use."""
+    return rows.agg(F.count("*")).scalar()

@@ -1,0 +1,107 @@
+"""Each offer's nearest neighbours by the Jaccard similarity of their skills.
+
+Offers with the same zone and skills form one profile, and neighbours are sought per profile.
+Profiles are not compared pair by pair. Among all profiles that contain a given set of shared
+skills, the smallest are the most similar; so it is enough to keep the few smallest profiles for
+each subset of skills, and to let each profile look up its own subsets. That finds the true best.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vivier.functions.skills import skill_set
+from vivier.operators.rows import top_per_group, with_pinned
+from vivier.sources.folders import stage
+
+# A profile with n skills has 2 ** n subsets. Wider profiles are matched skill by skill instead.
+MAX_SKILLS_FOR_SUBSETS = 13
+
+_PROFILE = ["zone_geographique", "skills"]
+
+
+def similar_offers(
+    offers: DataFrame, k: int = 5, max_skills_for_subsets: int = MAX_SKILLS_FOR_SUBSETS
+) -> DataFrame:
+    """For each offer, up to ``k`` others in its zone that share most of its skills."""
+    skilled = with_pinned(offers.dropna(subset="zone_geographique"), skills=skill_set())
+    skilled = skilled.where(F.size("skills") > 0).select("id_offre", *_PROFILE)
+    # One more than k is kept throughout, since an offer is among its own profile's neighbours.
+    keep = k + 1
+
+    profiles = _profiles(skilled, keep)
+    is_wide = F.col("size") > max_skills_for_subsets
+    overlaps = _overlaps_by_subset(profiles.where(~is_wide), keep)
+    if not profiles.where(is_wide).isEmpty():
+        overlaps = overlaps.unionByName(_overlaps_by_skill(profiles.where(is_wide), profiles))
+    neighbours = stage(_neighbours(overlaps, profiles, keep), "neighbours")
+
+    others = F.filter("neighbours", lambda other: other["similar_id"] != F.col("id_offre"))
+    placed = F.posexplode(F.slice(others, 1, k)).alias("place", "other")
+    return (
+        skilled.join(neighbours, _PROFILE)
+        .select("id_offre", placed)
+        .select(
+            "id_offre", (F.col("place") + 1).alias("rang"), "other.similar_id", "other.similarity"
+        )
+    )
+
+
+def _profiles(skilled: DataFrame, keep: int) -> DataFrame:
+    """Numbered profiles, each with as many of its IDs as any list of neighbours can use."""
+    members = top_per_group(skilled, _PROFILE, [F.desc("id_offre")], keep)
+    profiles = members.groupBy(*_PROFILE).agg(F.collect_list("id_offre").alias("ids"))
+    numbers = {"profile": F.monotonically_increasing_id(), "size": F.size("skills")}
+    return stage(profiles.withColumns(numbers), "profiles")
+
+
+def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
+    def with_and_without(subsets: Column, skill: Column) -> Column:
+        return F.concat(subsets, F.transform(subsets, lambda subset: F.xxhash64(subset, skill)))
+
+    # The bits of a subset's place in this array tell which skills it holds.
+    power_set = F.aggregate("skills", F.array(F.xxhash64("zone_geographique")), with_and_without)
+    subsets = profiles.select("*", F.posexplode(power_set).alias("bits", "subset"))
+    subsets = subsets.withColumn("shared", F.bit_count("bits")).where(F.col("shared") > 0)
+
+    smallest = top_per_group(subsets, ["subset"], ["size", "profile"], keep).select(
+        "subset", F.col("profile").alias("other"), F.col("size").alias("other_size")
+    )
+    # A profile with enough offers of its own only has to find itself.
+    asked = subsets.where((F.size("ids") < keep) | (F.col("shared") == F.col("size")))
+    found = asked.join(stage(smallest, "subsets"), "subset")
+    return found.select("profile", "size", "other", "other_size", "shared")
+
+
+def _overlaps_by_skill(wide: DataFrame, profiles: DataFrame) -> DataFrame:
+    def postings(rows: DataFrame, profile: str, size: str) -> DataFrame:
+        posted = rows.select("zone_geographique", F.explode("skills"), "profile", "size")
+        return posted.toDF("zone", "skill", profile, size)
+
+    ours, theirs = postings(wide, "profile", "size"), postings(profiles, "other", "other_size")
+    pair = ["profile", "size", "other", "other_size"]
+    overlaps = ours.join(theirs, ["zone", "skill"]).groupBy(*pair).agg(F.count("*").alias("shared"))
+    return overlaps.unionByName(overlaps.toDF(*pair[2:], *pair[:2], "shared"))
+
+
+def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
+    return shared / (size + other_size - shared)
+
+
+def _neighbours(overlaps: DataFrame, profiles: DataFrame, keep: int) -> DataFrame:
+    """Per profile, its ``keep`` most similar offers, best first."""
+    scored = overlaps.groupBy("profile", "other").agg(
+        F.max(_jaccard(F.col("shared"), F.col("size"), F.col("other_size"))).alias("score")
+    )
+    nearest = top_per_group(scored, ["profile"], [F.desc("score"), "other"], keep)
+    others = profiles.select("profile", "skills", "ids").toDF("other", "other_skills", "other_ids")
+    shared = F.size(F.array_intersect("skills", "other_skills"))
+    similarity = _jaccard(shared, F.size("skills"), F.size("other_skills")).alias("similarity")
+    candidates = (
+        nearest.join(others, "other")
+        .join(profiles, "profile")
+        .select(*_PROFILE, similarity, F.explode("other_ids").alias("similar_id"))
+    )
+    best_first = F.sort_array(F.collect_list(F.struct("similarity", "similar_id")), asc=False)
+    return candidates.groupBy(*_PROFILE).agg(F.slice(best_first, 1, keep).alias("neighbours"))

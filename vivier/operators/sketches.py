@@ -1,0 +1,75 @@
+"""Estimates from summaries whose size does not grow with the data."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vivier.functions.dates import day_of, month_of, seconds_between
+from vivier.functions.text import is_provided, is_usable_id, provided
+from vivier.sources.folders import stage
+
+# 2 ** 14 HyperLogLog registers take 16 kB and have a standard error of 0.8 %.
+LOG_REGISTERS = 14
+
+# A frequent-items sketch of this size misses a count by at most 0.05 % of its rows, and a name
+# outside its top entries has no more than that either.
+TRACKED_NAMES, TOP_NAMES = 10_000, 2_000
+
+# The tasks' sketches are merged by this many reducers instead of one.
+_MERGERS = 64
+
+# Percentiles are off by at most one part in this many of a group's rows.
+PERCENTILE_ACCURACY = 2_000
+
+
+def daily_summaries(sightings: DataFrame) -> DataFrame:
+    """Per board and day: the row count and mergeable sketches of its offers and employers."""
+    offer = F.when(is_usable_id("id"), F.col("id"))
+    return sightings.groupBy("source", day_of("run_ts").alias("jour")).agg(
+        F.count("*").alias("nb_rows"),
+        F.hll_sketch_agg(offer, LOG_REGISTERS).alias("offres"),
+        F.hll_sketch_agg(provided("entreprise_nom"), LOG_REGISTERS).alias("entreprises"),
+    )
+
+
+def distinct_counts(summaries: DataFrame) -> DataFrame:
+    """Merge daily summaries per board and month, per board, and overall."""
+    measures = [
+        F.coalesce(F.sum("nb_rows"), F.lit(0)).alias("nb_rows"),
+        F.hll_sketch_estimate(F.hll_union_agg("offres")).alias("approx_offres"),
+        F.hll_sketch_estimate(F.hll_union_agg("entreprises")).alias("approx_entreprises"),
+    ]
+    monthly = summaries.withColumn("mois", month_of("jour"))
+    boards = monthly.groupingSets([["source", "mois"], ["source"]], "source", "mois")
+    return boards.agg(*measures).unionByName(summaries.agg(*measures), allowMissingColumns=True)
+
+
+def heavy_employers(sightings: DataFrame, min_share: float = 0.0045) -> DataFrame:
+    """The employers estimated to hold ``min_share`` of the rows, found without shuffling names."""
+    named = sightings.where(is_provided("entreprise_nom"))
+    top = F.expr(f"approx_top_k(entreprise_nom, {TOP_NAMES}, {TRACKED_NAMES})")
+    mergers = named.groupBy((F.spark_partition_id() % _MERGERS).alias("merger"))
+    summaries = stage(mergers.agg(F.count("*").alias("nb_rows"), top.alias("top")), "top-names")
+    estimates = (
+        summaries.select(F.inline("top"))
+        .groupBy(F.col("item").alias("entreprise_nom"))
+        .agg(F.sum("count").alias("approx_rows"))
+    )
+    total = summaries.agg(F.sum("nb_rows")).scalar()
+    return estimates.where(F.col("approx_rows") >= total * min_share)
+
+
+def detection_lag(staged: DataFrame) -> DataFrame:
+    """Per zone and month of loading: percentiles of the hours from publication to first load."""
+    percents = (50, 90, 99)
+    hours = seconds_between("date_publication", "date_insertion").cast("double") / 3600
+    lags = staged.select(
+        "zone_geographique", month_of("date_insertion").alias("mois"), hours.alias("hours")
+    )
+    groups = lags.groupBy("zone_geographique", "mois").agg(
+        F.count("hours").alias("nb_offres"),
+        F.percentile_approx("hours", [p / 100 for p in percents], PERCENTILE_ACCURACY).alias("lag"),
+    )
+    named = {f"p{p}_hours": F.col("lag")[place] for place, p in enumerate(percents)}
+    return groups.where(F.col("nb_offres") > 0).withColumns(named).drop("lag")

@@ -1,0 +1,83 @@
+"""Paths on shared storage, and scratch tables that outlive the loss of an executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute, percent-encoded URI."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob, relative to it and sorted."""
+    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
+    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = [status.getPath().toString() for status in system.globStatus(location) or ()]
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder and its parents, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``, which must not exist yet."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vivier-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder inside the session's checkpoint folder, for as long as Spark runs."""
+    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a scratch table and return that table.
+
+    This cuts the lineage for good, lets several readers share one computation, and tells the
+    optimizer the true size, so that it broadcasts the table only if it really is small.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
