@@ -1,0 +1,52 @@
+"""Starting a streaming query so that it can be stopped and resumed without loss or repeats.
+
+By default a query works off what has arrived and then stops, which suits a scheduler. With an
+``interval`` such as ``"1 minute"`` it keeps running.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from vivier.session import default_settings
+from vivier.sources.appended import AppendedTable
+
+# No job drops late rows, so state never expires. It is kept on disk, and only changes are saved.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _start(
+    stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def append_to(
+    stream: DataFrame, table: AppendedTable, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append each row exactly once. The table then belongs to this query alone."""
+    writer = stream.select(*table.schema.names).writeStream.format(table.file_format)
+    writer = writer.options(path=table.path, **table.write_options).partitionBy(*table.partitions)
+    return _start(stream, writer, checkpoint, interval)
+
+
+def for_each_increment(
+    stream: DataFrame,
+    apply: Callable[[DataFrame], None],
+    checkpoint: str,
+    interval: str | None = None,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Hand each increment to ``apply``, which gets it again after a failure and must bear that."""
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: apply(rows))
+    return _start(stream, writer, checkpoint, interval)
