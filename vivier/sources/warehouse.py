@@ -11,7 +11,7 @@ from vivier.schemas import FLAG, TEXT, columns
 from vivier.sources.appended import AppendedTable
 from vivier.sources.folders import scratch_folder
 from vivier.sources.snapshots import SnapshotStore
-from vivier.sources.versioned import VersionedTable
+from vivier.sources.versioned import VersionedTable, next_version
 
 
 @dataclass(frozen=True)
@@ -115,6 +115,10 @@ class Warehouse:
         """A report that each run replaces."""
         return VersionedTable(self.spark, f"{self.root}/reports/{name}")
 
+    def new_model_path(self, name: str) -> str:
+        """Where to save a newly fitted model; earlier fits stay beside it."""
+        return next_version(self.spark, f"{self.root}/models/{name}")
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job saves its progress."""
         return f"{self.root}/checkpoints/{job}"
