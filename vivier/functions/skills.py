@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vivier.functions.text import has_word, provided, trim_spaces
+from vivier.functions.text import find_words, lowered, provided, trim_spaces
+from vivier.rules import DEFAULT_RULES, Rules
 
 SEPARATOR = ", "
 
 
-def skill_hits(text: Column, skills: Iterable[str]) -> Column:
-    """An array with one place per skill: the skill if lower-cased ``text`` has it, else null."""
-    hits = [F.when(has_word(text, skill), skill) for skill in dict.fromkeys(skills)]
-    return F.array(*hits).cast("array<string>")
+def found_skills(rules: Rules = DEFAULT_RULES) -> Column:
+    """The known skills that a flat offer's title or description has as whole words, in order."""
+    return find_words(lowered("intitule", "description"), rules.skills)
 
 
 def skill_set(skill_list: Column | str = "competences_tech") -> Column:

@@ -123,3 +123,31 @@ def whole_word_pattern(term: str) -> str:
 def has_word(text: Column, *terms: str) -> Column:
     """Whether one of the terms stands in lower-cased ``text`` as a whole word."""
     return text.rlike("|".join(map(whole_word_pattern, terms)) or _NEVER)
+
+
+def find_words(text: Column, terms: Iterable[str]) -> Column:
+    """Those terms that stand in lower-cased ``text`` as whole words, once each and in order.
+
+    One regex finds all terms in a single pass. It yields one term per place, so terms that can
+    start at the same place, such as "power" and "power bi", are searched in separate passes.
+    """
+    terms = list(dict.fromkeys(term.lower() for term in terms if term))
+    passes: list[list[str]] = []
+    for term in sorted(terms, key=len):
+        depth = sum(bool(re.match(rf"{re.escape(other)}\W", term)) for other in terms)
+        passes += [[] for _ in range(depth + 1 - len(passes))]
+        passes[depth].append(term)
+    padded = F.concat(F.lit(" "), text)
+    found = [F.regexp_extract_all(padded, F.lit(_word_start_pattern(some)), 1) for some in passes]
+    wanted = F.lit(terms).cast("array<string>")
+    return F.array_intersect(wanted, F.concat(*found)) if found else wanted
+
+
+def _word_start_pattern(terms: list[str]) -> str:
+    """Captures a term that follows. Most places are ruled out by their first three characters."""
+    openings = [re.escape(term) for term in terms if len(term) < 3]
+    if longer := [term[:3] for term in terms if len(term) >= 3]:
+        places = ("".join(sorted(set(chars))) for chars in zip(*longer, strict=True))
+        openings.insert(0, "".join(f"[{re.escape(chars)}]" for chars in places))
+    whole_term = f"({'|'.join(map(re.escape, terms))})(?!{WORD_CHARACTER})"
+    return f"[^a-z](?={'|'.join(openings)})(?={whole_term})(?<!{WORD_CHARACTER}{{1,2}})"

@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What follows a text that is parsed inside a larger document, to show that all of it was read.
+END_MARK = "end of document"
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of ``value``, the wanted fields of a JSON object, and ``whole``.
+
+    ``whole`` is null if the text is cut off or goes on after the object. Other fields are skipped
+    unparsed, which makes this twice as fast as going through a variant.
+    """
+    framed = F.concat(F.lit('{"value":'), text, F.lit(f',"whole":"{END_MARK}"}}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(framed, f"struct<value: {fields}, whole: string>", strict)
+
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object; none of its fields is decoded."""

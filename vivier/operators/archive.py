@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.dates import from_stamp
-from vivier.functions.variants import elements, is_object, member
-from vivier.operators.rows import with_json, with_pinned
+from vivier.functions.variants import is_object
+from vivier.operators.rows import with_json
 
 # How the name of each board's archive files starts.
 FILE_PREFIXES = {
@@ -18,24 +18,28 @@ FILE_PREFIXES = {
 
 
 def _opened(files: DataFrame) -> DataFrame:
-    path, document, items = F.col("file_path"), F.col("_document"), F.col("items")
+    path, items = F.col("file_path"), F.coalesce("bare_array", "envelope.resultats")
     name = F.substring_index(path, "/", -1)
     sources = [F.when(name.startswith(prefix), board) for board, prefix in FILE_PREFIXES.items()]
     state = (
         F.when(~path.endswith(".json"), "ignored")
-        .when(document.isNull(), "unreadable")
+        .when(~F.col("is_json"), "unreadable")
         .when(items.isNull(), "bad_shape")
         .when(F.size(items) == 0, "empty")
         .otherwise("ok")
     )
-    parsed = with_json(files, "_document", F.when(path.endswith(".json"), F.col("content")))
-    listed = F.coalesce(elements(document), member(document, "resultats", "array<variant>"))
-    return with_pinned(parsed, items=listed).select(
+    parsed = with_json(
+        files,
+        F.when(path.endswith(".json"), F.col("content")),
+        bare_array="array<variant>",
+        envelope="struct<resultats: array<variant>>",
+    )
+    return parsed.select(
         path,
         F.coalesce(*sources).alias("source"),
         from_stamp(F.regexp_extract(path, r"(\d{8}_\d{6})\.json\z", 1)).alias("run_ts"),
         state.alias("state"),
-        items,
+        items.alias("items"),
     )
 
 

@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivier.functions.dates import month_of
-from vivier.functions.skills import SEPARATOR, skill_set
+from vivier.functions.skills import SEPARATOR, found_skills, skill_set
 from vivier.functions.text import is_provided, is_usable_id, lowered, provided, trim_spaces, words
 from vivier.operators.history import latest_versions
 from vivier.operators.ranking import top_ranked
 from vivier.operators.reports import largest_first
-from vivier.operators.rows import row_count, top_per_group
+from vivier.operators.rows import row_count, top_per_group, with_pinned
 from vivier.operators.screening import screen
-from vivier.operators.silver import with_skill_hits
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.sources.folders import stage
 
@@ -43,9 +42,8 @@ def screened_skill_demand(sightings: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
     The only windows over a whole table run on the counts, which have one row per known skill.
     """
-    tagged = with_skill_hits(screen(sightings, rules), rules)
-    offers = latest_versions(tagged.withColumn("hits", F.array_compact("hits")))
-    mentions = offers.select(F.posexplode_outer("hits").alias("place", "competence_tech"))
+    offers = latest_versions(screen(sightings, rules).withColumn("skills", found_skills(rules)))
+    mentions = offers.select(F.posexplode_outer("skills").alias("place", "competence_tech"))
     # Each offer is counted towards the total under its first skill, or under null.
     counts = mentions.groupBy("competence_tech").agg(
         F.count("*").alias("nb_demandes"),
@@ -163,9 +161,7 @@ def unlisted_skill_candidates(
 ) -> DataFrame:
     """The ``k`` frequent words that stand most exclusively in offers rich in known skills."""
     word = F.col("word")
-    offers = with_skill_hits(latest_versions(sightings), rules).select(
-        "description", (F.size(F.array_compact("hits")) >= rich_from).alias("rich")
-    )
+    offers = with_pinned(latest_versions(sightings), rich=F.size(found_skills(rules)) >= rich_from)
     mentions = offers.withColumn("word", F.explode(F.array_distinct(words(lowered("description")))))
     counts = mentions.groupBy(word).agg(
         F.count("*").alias("nb_offres"), F.count_if("rich").alias("nb_rich")

@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from vivier import schemas
 from vivier.functions.text import contains_any, lowered
-from vivier.functions.variants import first_non_null, is_object, member
-from vivier.operators.rows import with_json, with_pinned
+from vivier.functions.variants import END_MARK, first_non_null, is_object, member, parse_object
+from vivier.operators.rows import with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 
 # Every field that is read from a record. A field stays a variant where its JSON type, or its
 # being there at all, decides what it means.
 RECORD = """struct<
-    id: string, intitule: string, description: string, alternance: variant,
-    entreprise: struct<nom: string>, lieuTravail: struct<libelle: string>, typeContrat: string,
-    typeContratLibelle: string, natureContrat: string, salaire: struct<libelle: string>,
-    dateCreation: string,
+    id: string, intitule: string, description: string, alternance: variant, entreprise: variant,
+    lieuTravail: variant, typeContrat: string, typeContratLibelle: string, natureContrat: string,
+    salaire: variant, dateCreation: string,
     jobId: string, jobTitle: variant, title: variant, snippet: string, companyName: variant,
     company: variant, location: variant, url: string, redirect_url: variant, link: string
 >"""
@@ -31,7 +30,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     item = F.col("item")
     if records.schema["item"].dataType == schemas.JSON:
         return with_pinned(records, record=item.try_cast(RECORD))
-    return with_json(records, "record", item, RECORD)
+    parsed = with_pinned(records, record=parse_object(item, RECORD))
+    record = F.col("record")
+    return parsed.withColumn("record", F.when(record["whole"] == END_MARK, record["value"]))
 
 
 def _france_travail_fields(record: Column) -> dict[str, Column]:
@@ -41,12 +42,12 @@ def _france_travail_fields(record: Column) -> dict[str, Column]:
         "intitule": record["intitule"],
         "description": record["description"],
         "alternance": F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast("boolean")),
-        "entreprise_nom": record["entreprise"]["nom"],
-        "lieu_libelle": record["lieuTravail"]["libelle"],
+        "entreprise_nom": member(record["entreprise"], "nom", "string"),
+        "lieu_libelle": member(record["lieuTravail"], "libelle", "string"),
         "type_contrat": record["typeContrat"],
         "type_contrat_libelle": record["typeContratLibelle"],
         "nature_contrat": record["natureContrat"],
-        "salaire_libelle": record["salaire"]["libelle"],
+        "salaire_libelle": member(record["salaire"], "libelle", "string"),
         "date_creation": record["dateCreation"],
     }
 

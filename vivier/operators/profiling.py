@@ -26,7 +26,7 @@ def field_profile(records: DataFrame) -> DataFrame:
     def typed(entry: Column) -> Column:
         return F.struct(entry["key"].alias("field"), json_type(entry["value"]).alias("json_type"))
 
-    objects = with_json(records, "fields", F.col("item"), "map<string,variant>")
+    objects = with_json(records, F.col("item"), fields="map<string,variant>")
     shape = F.transform(F.map_entries("fields"), typed).alias("shape")
     shapes = (
         objects.where(F.col("fields").isNotNull())

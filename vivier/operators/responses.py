@@ -32,37 +32,37 @@ BOARDS = {
 }
 
 
-def _per_board(value: Callable[[Board], Column]) -> Column:
+def _per_board(value: Callable[[Board], Column | bool]) -> Column:
     source = F.col("source")
     return F.coalesce(*[F.when(source == name, value(board)) for name, board in BOARDS.items()])
 
 
-def _offer_list(document: Column, board: Board) -> Column:
-    listed = first_non_null(*[member(document, key) for key in board.list_keys])
-    if not board.sends_bare_arrays:
-        return listed
-    return F.when(is_object(document), listed).otherwise(document)
-
-
 def inspect_responses(responses: DataFrame) -> DataFrame:
     """Add each response's offer list (``items``) or the ``reason`` why it failed.
 
     Only bodies with a usable status are parsed, and each of them once.
     """
-    status, document = F.col("status"), F.col("_document")
+    status, envelope = F.col("status"), F.col("envelope")
     usable = _per_board(lambda board: status.isin(*board.usable_statuses))
     no_result = _per_board(lambda board: status.isin(*board.no_result_statuses))
+    list_keys = dict.fromkeys(key for board in BOARDS.values() for key in board.list_keys)
+    parsed = with_json(
+        responses,
+        F.when(usable, F.col("body")),
+        envelope=f"struct<{', '.join(f'{key}: variant' for key in list_keys)}>",
+        bare_array="array<variant>",
+    )
 
-    parsed = with_json(responses, "_document", F.when(usable, F.col("body")))
-    parsed = with_pinned(parsed, _list=_per_board(lambda board: _offer_list(document, board)))
-    parsed = with_pinned(parsed, items=elements(F.col("_list")))
-    lists_nothing = is_object(document) & F.col("_list").isNull()
+    listed = _per_board(lambda board: first_non_null(*[envelope[key] for key in board.list_keys]))
+    bare_array = F.when(_per_board(lambda board: board.sends_bare_arrays), F.col("bare_array"))
+    parsed = with_pinned(parsed, items=F.coalesce(bare_array, elements(listed)))
+    lists_nothing = envelope.isNotNull() & listed.isNull()
     reason = (
         F.when(~F.col("source").isin(*BOARDS), "unknown_source")
         .when(status.isNull(), "no_answer")
         .when(no_result, None)
         .when(~usable, "http_error")
-        .when(document.isNull(), "bad_json")
+        .when(~F.col("is_json"), "bad_json")
         .when(F.col("items").isNull() & ~lists_nothing, "bad_shape")
     )
     return parsed.select(*responses.columns, "items", reason.alias("reason"))

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_END_MARK = "end of document"
+from vivier.functions.variants import END_MARK
+from vivier.session import apply_defaults
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -22,18 +23,21 @@ def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
-    """Add ``text`` parsed once as JSON; null unless all of it is one value that fits ``as_type``.
+def with_json(rows: DataFrame, text: Column, **types: str) -> DataFrame:
+    """Parse ``text`` once. Add ``is_json``, and the value as each named type, or null if unfit.
 
     Spark's parser stops after the first value and would accept ``404 Not Found``, so the text is
     parsed inside an array that must continue with a mark. A repeated key is valid JSON, and the
     session is told to keep its last value instead of refusing the document.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
-    value = F.when(whole, F.try_variant_get("_framed", "$[0]", as_type))
-    return with_pinned(with_pinned(rows, _framed=framed), **{name: value}).drop("_framed")
+    apply_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = F.try_variant_get("_framed", "$[1]", "string").eqNullSafe(END_MARK)
+    values = {
+        name: F.when(whole, F.try_variant_get("_framed", "$[0]", as_type))
+        for name, as_type in types.items()
+    }
+    return with_pinned(with_pinned(rows, _framed=framed), is_json=whole, **values).drop("_framed")
 
 
 def top_per_group(

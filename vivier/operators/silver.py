@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vivier import schemas
 from vivier.functions.links import application_link
-from vivier.functions.skills import SEPARATOR, skill_hits
+from vivier.functions.skills import SEPARATOR, found_skills
 from vivier.functions.text import is_usable_id, lowered, or_not_provided
 from vivier.operators.harmonize import harmonize_records
 from vivier.operators.rows import dedup_last
@@ -28,16 +28,9 @@ SILVER_NAMES = {
 }
 
 
-def with_skill_hits(offers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``hits``: per known skill, the skill if title or description has it, else null."""
-    searched = offers.withColumn("_text", lowered("intitule", "description"))
-    return searched.withColumn("hits", skill_hits(F.col("_text"), rules.skills)).drop("_text")
-
-
 def tag_skills(offers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``competences_tech``: the skills that stand in title or description as whole words."""
-    found = with_skill_hits(offers, rules)
-    return found.withColumn("competences_tech", F.array_join("hits", SEPARATOR)).drop("hits")
+    return offers.withColumn("competences_tech", F.array_join(found_skills(rules), SEPARATOR))
 
 
 def resolve_urls(offers: DataFrame, id_column: str = "id") -> DataFrame:

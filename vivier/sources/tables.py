@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vivier import schemas
+from vivier.session import TUNING, apply_defaults
 from vivier.sources.folders import exists
 
 
@@ -16,7 +17,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, optional: bool = False) -> DataFrame:
-    """Read an input table with its declared schema. An ``optional`` one is empty if absent."""
+    """Read an input table with its declared schema. An ``optional`` one is empty if absent.
+
+    A session that was made elsewhere gets the library's tuning here, where it has none of its own.
+    """
+    apply_defaults(spark, TUNING)
     schema, path = schemas.INPUT_TABLES[name], table_path(data_dir, name)
     if optional and not exists(spark, path):
         return empty_table(spark, schema)

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vivier.functions.dates import day_of, seconds_between, week_of
 from vivier.functions.messages import is_delivered
+from vivier.functions.skills import found_skills
 from vivier.functions.text import is_usable_id
 from vivier.operators.rows import union_sources
 from vivier.operators.screening import screen
-from vivier.operators.silver import with_skill_hits
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.schemas import DAY, LONG, SIGHTING_ORDER, TEXT, TIME, columns
 from vivier.sources.appended import AppendedTable
@@ -44,11 +44,12 @@ def start_skill_demand(
 
     The result has a row per week and known skill, so it is written whole each time.
     """
-    tagged = with_skill_hits(screen(sightings.where(is_usable_id("id")), rules), rules)
-    mentions = tagged.select(
-        week_of("run_ts").alias("semaine"), F.explode("hits").alias("competence_tech"), "id"
+    mentions = screen(sightings.where(is_usable_id("id")), rules).select(
+        week_of("run_ts").alias("semaine"),
+        F.explode(found_skills(rules)).alias("competence_tech"),
+        "id",
     )
-    counts = mentions.dropna().dropDuplicates().groupBy("semaine", "competence_tech")
+    counts = mentions.dropDuplicates().groupBy("semaine", "competence_tech")
     counts = counts.agg(F.count("*").alias("nb_offres"))
     write, checkpoint = weekly_demand(warehouse).write, warehouse.checkpoint("skill_demand")
     return for_each_increment(counts, write, checkpoint, interval, "complete")
