@@ -80,6 +80,12 @@ def channel_alerts(message: Column, channels: Channels) -> Column:
     return F.array(*[alert.cast(alert_type) for alert in alerts]).cast(f"array<{alert_type}>")
 
 
+def unclosed_markup(message: Column) -> Column:
+    """The first Markdown mark that is never closed, for which Telegram refuses a message; or null."""
+    plain = F.regexp_replace(message, r"\\[*_`\[]|\*[^*]*\*|_[^_]*_|`[^`]*`|\[[^\]]*\]", "")
+    return F.regexp_substr(plain, F.lit(r"[*_`\[]"))
+
+
 def is_delivered() -> Column:
     """Whether a receipt reports success. Discord answers 204, and a timeout has no status."""
     status = F.col("status")

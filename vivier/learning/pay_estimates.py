@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
 from vivier.learning.common import fit_on_tokens, is_held_out, value_tokens, word_tokens
-from vivier.operators.pay import with_monthly_pay
+from vivier.operators.pay import PLAUSIBLE_RATIO, with_monthly_pay
 from vivier.sources.folders import stage
 from vivier.sources.warehouse import Warehouse
 
 # Few enough features to solve the regression from one pass over the data.
 VOCABULARY_SIZE = 1024
 
-# A pay this many times above or below the median is a slip, such as yearly pay entered as monthly.
-PLAUSIBLE_RATIO = 4
-
 CATEGORIES = (
     "nom_entreprise",
     "localisation",

@@ -16,9 +16,10 @@ from vivier.functions.messages import (
     alert_message,
     channel_alerts,
     is_delivered,
+    unclosed_markup,
 )
 from vivier.functions.text import is_usable_id
-from vivier.operators.rows import dedup_first, union_sources
+from vivier.operators.rows import dedup_first, union_sources, with_pinned
 from vivier.operators.silver import resolve_urls
 from vivier.operators.upsert import not_in
 
@@ -117,3 +118,15 @@ def delivery_daily_stats(receipts: DataFrame) -> DataFrame:
         (delivered - F.coalesce("nb_first", F.lit(0))).alias("nb_duplicates"),
         (delivered / F.col("nb_attempts")).alias("success_rate"),
     )
+
+
+def broken_alerts(offers: DataFrame, receipts: DataFrame) -> DataFrame:
+    """The offers whose values break the alert's Markdown, with how often Telegram refused them.
+
+    Sending such an alert again cannot help; its values have to be escaped or corrected first.
+    """
+    marked = with_pinned(render_alerts(offers), mark=unclosed_markup(F.col("message")))
+    refusals = receipts.where((F.col("channel") == TELEGRAM) & (F.col("status") == 400))
+    refusals = refusals.groupBy("id_offre").agg(F.count_distinct("receipt_id").alias("nb_refused"))
+    broken = marked.select("id_offre", "mark").dropna()
+    return broken.join(refusals, "id_offre", "left").fillna(0)

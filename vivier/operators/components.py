@@ -23,7 +23,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     Each aggregate is written before it is joined back. Both sides of the join are then plain
     shuffles, which is what lets Spark split the partition of a hub among many tasks.
     """
-    edges = stage(_star_edges(memberships), "edges")
+    edges = stage(_star_edges(stage(memberships, "links")), "edges")
     passes = []
     while not edges.isEmpty():
         merges = stage(_merges(edges), "merges")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import NOT_PROVIDED, digest, is_usable_id
 from vivier.operators.components import linked_groups
+from vivier.operators.ranking import numbered
+from vivier.operators.reports import largest_first
+from vivier.session import run_together
 from vivier.sources.folders import stage
 
 # Shorter descriptions are stock phrases that unrelated vacancies share.
@@ -36,7 +39,7 @@ def _listings(sightings: DataFrame) -> DataFrame:
     )
     links = usable.select(F.col("id").alias("node"), F.explode(evidence).alias("link"))
     listings = usable.groupBy("id", "source").agg(F.min("run_ts").alias("run_ts"))
-    return _with_component(listings, "id", stage(links.dropna().distinct(), "links"))
+    return _with_component(listings, "id", links.dropna().distinct())
 
 
 def _vacancies(listings: DataFrame) -> DataFrame:
@@ -105,3 +108,23 @@ def employer_name_groups(sightings: DataFrame) -> DataFrame:
     )
     grouped = spellings.join(stage(employers, "employers"), "component")
     return grouped.select(name, "canonical_name", "nb_rows", "nb_names")
+
+
+def employer_ranking(sightings: DataFrame) -> DataFrame:
+    """Employers ranked by their vacancies, with spellings merged and repostings counted once."""
+    spellings, vacancies = run_together(
+        sightings.sparkSession,
+        lambda: stage(employer_name_groups(sightings), "spellings"),
+        lambda: stage(_listings(sightings).select("id", "component").distinct(), "vacancies"),
+    )
+    adverts = sightings.select("id", "entreprise_nom").distinct()
+    employers = (
+        adverts.join(vacancies, "id")
+        .join(spellings, "entreprise_nom")
+        .groupBy("canonical_name", "nb_names")
+        .agg(
+            F.count_distinct("id").alias("nb_ids"),
+            F.count_distinct("component").alias("nb_vacancies"),
+        )
+    )
+    return numbered(employers, largest_first("canonical_name", "nb_vacancies"))

@@ -115,3 +115,48 @@ def daily_offer_flow(sightings: DataFrame) -> DataFrame:
             "nb_new_7_days": F.sum("nb_new").over(in_time.rowsBetween(-6, 0)),
         }
     )
+
+
+def collection_anomalies(sightings: DataFrame, tolerance: float = 2.0) -> DataFrame:
+    """The days on which a board gave nothing, or far less or more than in the week before.
+
+    What is usual is the median of the seven days before, so one bad day does not shift it.
+    """
+    seen, usual = F.col("nb_seen"), F.col("nb_usual")
+    week_before = Window.partitionBy("source").orderBy("jour").rowsBetween(-7, -1)
+    anomaly = (
+        F.when(seen == 0, "no_offers")
+        .when(seen * tolerance < usual, "drop")
+        .when(seen > usual * tolerance, "surge")
+    )
+    return (
+        daily_offer_flow(sightings)
+        .select("source", "jour", seen, F.percentile(seen, 0.5).over(week_before).alias("nb_usual"))
+        .withColumn("anomaly", anomaly)
+        .dropna(subset="anomaly")
+    )
+
+
+def listing_survival(sightings: DataFrame, max_gap_days: int = 3) -> DataFrame:
+    """Per board and age in days, the share of offers that stay listed beyond that age.
+
+    This is the Kaplan-Meier estimate. An offer seen within ``max_gap_days`` of the board's last
+    day may still be open, so it counts as at risk up to its age but not as closed.
+    """
+    offers = sightings.where(is_usable_id("id")).groupBy("source", "id")
+    lives = offers.agg(F.min(day_of("run_ts")).alias("first"), F.max(day_of("run_ts")).alias("last"))
+    board = Window.partitionBy("source")
+    closed = F.datediff(F.max("last").over(board), "last") > max_gap_days
+    ages = (
+        lives.groupBy("source", "first", "last")
+        .count()
+        .withColumn("closed", F.when(closed, F.col("count")).otherwise(0))
+        .groupBy("source", (F.datediff("last", "first") + 1).alias("nb_days"))
+        .agg(F.sum("count").alias("nb_offres"), F.sum("closed").alias("nb_closed"))
+    )
+    stays = 1 - F.col("nb_closed") / F.col("nb_at_risk")
+    return (
+        ages.withColumn("nb_at_risk", F.sum("nb_offres").over(board.orderBy(F.desc("nb_days"))))
+        .withColumn("still_listed", F.product(stays).over(board.orderBy("nb_days")))
+        .select("source", "nb_days", "nb_at_risk", "nb_closed", "still_listed")
+    )

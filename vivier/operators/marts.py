@@ -9,7 +9,8 @@ from vivier.functions.dates import month_of, parse_publication_date
 from vivier.functions.links import france_travail_link
 from vivier.functions.text import NOT_PROVIDED, provided, trim_spaces
 from vivier.operators.reports import skill_mentions
-from vivier.rules import PARIS_ZONE
+from vivier.operators.upsert import zone_of
+from vivier.rules import DEFAULT_RULES, PARIS_ZONE, Rules
 
 _UNCHANGED = ("type_contrat", "duree_contrat", "nature_contrat", "salaire", "competences_tech")
 
@@ -104,3 +105,18 @@ def offer_cube(staged: DataFrame) -> DataFrame:
         F.count_distinct("company").alias("nb_entreprises"),
     )
     return cube.select("rolled_up", *dimensions, "nb_offres", "nb_entreprises")
+
+
+def zone_conflicts(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The locations stored under several zones, each of which repeats their offers in a star join.
+
+    Beside each zone's offers stand the zone that most of them have and the one the rules give.
+    """
+    counts = staged.dropna(subset="localisation").groupBy("localisation", "zone_geographique")
+    counts = counts.agg(F.count("*").alias("nb_offres"))
+    commonest = F.min(F.struct(-F.col("nb_offres"), "zone_geographique"))["zone_geographique"]
+    places = counts.groupBy("localisation").agg(
+        F.count("*").alias("nb_zones"), commonest.alias("majority_zone")
+    )
+    conflicts = counts.join(places.where(F.col("nb_zones") > 1).drop("nb_zones"), "localisation")
+    return conflicts.withColumn("rule_zone", zone_of(F.col("localisation"), rules))

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.pay import pay_amounts, pay_period, per_month
+from vivier.functions.text import or_not_provided
 from vivier.operators.demand import offer_skills
 from vivier.operators.percentiles import exact_percentiles
+from vivier.sources.folders import stage
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 
+# A pay this many times above or below the median is a slip, such as yearly pay entered as monthly.
+PLAUSIBLE_RATIO = 4
+
 
 def with_monthly_pay(offers: DataFrame, text: str = "salaire") -> DataFrame:
     """Add ``periode``, ``mensuel_min``, ``mensuel_max`` and their mean, ``mensuel``.
@@ -37,3 +42,23 @@ def salary_by_skill(offers: DataFrame) -> DataFrame:
     keys = ["competence_tech", "zone_geographique"]
     quartiles = exact_percentiles(offer_skills(zoned), keys, "mensuel", QUARTILES)
     return quartiles.withColumnsRenamed({"nb_rows": "nb_offres", "nb_values": "nb_with_pay"})
+
+
+def pay_outliers(offers: DataFrame) -> DataFrame:
+    """The offers whose pay is implausible beside the median of their contract nature.
+
+    ``corrected`` is a twelfth of the pay where that would be plausible.
+    """
+    pay, median = F.col("mensuel"), F.col("median")
+    paid = with_monthly_pay(offers).select(
+        "id_offre", or_not_provided("nature_contrat").alias("nature_contrat"), "salaire", pay
+    )
+    paid = stage(paid.where(pay_period("salaire").isNotNull()), "pay")
+    medians = exact_percentiles(paid, ["nature_contrat"], "mensuel", {"median": 0.5})
+    compared = paid.join(stage(medians, "medians"), "nature_contrat")
+
+    def plausible(amount: Column) -> Column:
+        return amount.between(median / PLAUSIBLE_RATIO, median * PLAUSIBLE_RATIO)
+
+    corrected = F.when(plausible(pay / 12), pay / 12).alias("corrected")
+    return compared.where(~plausible(pay)).select(*paid.columns, median, corrected)

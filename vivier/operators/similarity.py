@@ -70,7 +70,8 @@ def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
     )
     # A profile with enough offers of its own only has to find itself.
     asked = subsets.where((F.size("ids") < keep) | (F.col("shared") == F.col("size")))
-    found = asked.join(stage(smallest, "subsets"), "subset")
+    # Spark would size the subsets by their profiles and might broadcast them, hence the hint.
+    found = asked.hint("merge").join(stage(smallest, "subsets"), "subset")
     return found.select("profile", "size", "other", "other_size", "shared")
 
 
@@ -81,7 +82,8 @@ def _overlaps_by_skill(wide: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ours, theirs = postings(wide, "profile", "size"), postings(profiles, "other", "other_size")
     pair = ["profile", "size", "other", "other_size"]
-    overlaps = ours.join(theirs, ["zone", "skill"]).groupBy(*pair).agg(F.count("*").alias("shared"))
+    meetings = ours.hint("merge").join(theirs, ["zone", "skill"])
+    overlaps = meetings.groupBy(*pair).agg(F.count("*").alias("shared"))
     return overlaps.unionByName(overlaps.toDF(*pair[2:], *pair[:2], "shared"))
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
 from vivier.operators import alerts
+from vivier.operators.search import search_hits
 from vivier.operators.snapshots import newest_snapshot
+from vivier.operators.upsert import not_in, prepare_batch
 from vivier.plans.alerting import queue_alerts, record_deliveries
-from vivier.queries.inputs import ledger, warehouse_of
+from vivier.queries.inputs import CLOCK, ledger, warehouse_of
 from vivier.sources.tables import read_table
 from vivier.sources.warehouse import Warehouse
 
@@ -54,3 +56,17 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and day: alerts tried, delivered, timed out and delivered again."""
     return alerts.delivery_daily_stats(_receipts(spark, data_dir))
+
+
+def broken_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored offers whose alert is not valid Markdown, and how often it was refused."""
+    stored = read_table(spark, data_dir, "silver_offres")
+    return alerts.broken_alerts(stored, _receipts(spark, data_dir))
+
+
+def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each dashboard search, the offers that the next load will add to its hits."""
+    snapshot = newest_snapshot(read_table(spark, data_dir, "silver_snapshots"))
+    new = not_in(prepare_batch(snapshot, CLOCK), read_table(spark, data_dir, "silver_offres"))
+    hits = search_hits(new, read_table(spark, data_dir, "dashboard_searches"))
+    return hits.select("search_id", "id_offre", "titre_poste", "nom_entreprise", "url_offre")

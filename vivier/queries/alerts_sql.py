@@ -2,6 +2,8 @@
 
 from vivier.functions.links import FRANCE_TRAVAIL_PAGE
 from vivier.functions.messages import ALERT_TEMPLATE
+from vivier.queries.dashboard_sql import SEARCH_MATCHES
+from vivier.queries.loads_sql import batch, last_lines
 from vivier.queries.shared_sql import DELIVERED, NEWEST_SNAPSHOT, link, provided, quoted, usable
 
 _DEFAULTS = {
@@ -85,3 +87,19 @@ FROM (SELECT *, row_number() OVER (
       FROM (SELECT DISTINCT *, {DELIVERED} AS delivered FROM delivery_receipts))
 GROUP BY 1, 2
 """
+
+BROKEN_ALERTS = rf"""
+SELECT id_offre, mark, (SELECT count(DISTINCT receipt_id) FROM delivery_receipts r
+    WHERE r.id_offre = alerts.id_offre AND channel = 'telegram' AND status = 400) AS nb_refused
+FROM (SELECT id_offre, list_filter(
+        regexp_extract_all(message, '(?s)\\[*_`[]|\*.*?\*|_.*?_|`.*?`|\[.*?\]|[*_`[]'),
+        lambda entity: length(entity) = 1)[1] AS mark
+      FROM ({RENDERED_ALERTS})) AS alerts
+WHERE mark IS NOT NULL
+"""
+
+SAVED_SEARCH_MATCHES = f"""
+SELECT search_id, id_offre, titre_poste, nom_entreprise, url_offre
+FROM dashboard_searches JOIN {batch(last_lines(NEWEST_SNAPSHOT))} ON {SEARCH_MATCHES}
+WHERE id_offre NOT IN (SELECT id_offre FROM silver_offres)
+"""

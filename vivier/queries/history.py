@@ -45,3 +45,18 @@ def board_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """One canonical name for all spellings of an employer."""
     return entities.employer_name_groups(_sightings(spark, data_dir))
+
+
+def employer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employers by their distinct vacancies, whatever the spelling, board or reposting."""
+    return entities.employer_ranking(_sightings(spark, data_dir))
+
+
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board, the share of offers still listed after each number of days."""
+    return history.listing_survival(_sightings(spark, data_dir))
+
+
+def collection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a board gave no offers, or under half or over twice the usual number."""
+    return history.collection_anomalies(_sightings(spark, data_dir))

@@ -114,3 +114,39 @@ SELECT entreprise_nom,
     nb_rows, count(*) OVER (PARTITION BY component) AS nb_names
 FROM names JOIN components ON form = node
 """
+
+EMPLOYER_RANKING = f"""
+SELECT canonical_name, nb_names, count(DISTINCT id) AS nb_ids,
+    count(DISTINCT group_id) AS nb_vacancies,
+    row_number() OVER (ORDER BY count(DISTINCT group_id) DESC, canonical_name) AS rang
+FROM unified_offers JOIN ({VACANCY_GROUPS}) USING (id)
+JOIN ({EMPLOYER_NAME_GROUPS}) USING (entreprise_nom)
+GROUP BY canonical_name, nb_names
+"""
+
+LISTING_SURVIVAL = f"""
+WITH offers AS (
+    SELECT source, max(run_ts::DATE) - min(run_ts::DATE) + 1 AS age,
+        max(max(run_ts::DATE)) OVER (PARTITION BY source) - max(run_ts::DATE) > 3 AS closed
+    FROM {_SIGHTINGS} GROUP BY source, id
+), ages AS (
+    SELECT source, nb_days::INT AS nb_days, count(*) FILTER (age >= nb_days) AS nb_at_risk,
+        count(*) FILTER (age = nb_days AND closed) AS nb_closed
+    FROM (SELECT DISTINCT source, age AS nb_days FROM offers) JOIN offers USING (source)
+    GROUP BY ALL
+)
+SELECT *, product(1 - nb_closed / nb_at_risk) OVER (PARTITION BY source ORDER BY nb_days)
+    AS still_listed
+FROM ages
+"""
+
+COLLECTION_ANOMALIES = f"""
+WITH flow AS ({DAILY_OFFER_FLOW})
+SELECT *, CASE WHEN nb_seen = 0 THEN 'no_offers' WHEN nb_seen < nb_usual THEN 'drop'
+    ELSE 'surge' END AS anomaly
+FROM (SELECT source, jour, nb_seen, (
+        SELECT median(nb_seen) FROM flow earlier WHERE earlier.source = flow.source
+            AND flow.jour - earlier.jour BETWEEN 1 AND 7) AS nb_usual
+      FROM flow)
+WHERE nb_seen = 0 OR nb_seen NOT BETWEEN nb_usual / 2 AND nb_usual * 2
+"""

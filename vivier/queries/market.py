@@ -63,3 +63,8 @@ def monthly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles of pay for each skill in each zone."""
     return pay.salary_by_skill(_offers(spark, data_dir))
+
+
+def pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers whose stated pay cannot be right, such as yearly pay entered as monthly."""
+    return pay.pay_outliers(_offers(spark, data_dir))

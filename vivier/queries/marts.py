@@ -61,3 +61,8 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def offer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers and hiring companies by zone, contract nature and month, with all subtotals."""
     return marts.offer_cube(stg_offres(spark, data_dir))
+
+
+def zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The locations that are stored under more than one zone, with the zone they should have."""
+    return marts.zone_conflicts(stg_offres(spark, data_dir))

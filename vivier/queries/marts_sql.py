@@ -71,3 +71,13 @@ KEY_CHECKS = "SELECT *, failures = 0 AS passed FROM ({})".format(
         )
     )
 )
+
+ZONE_CONFLICTS = f"""
+SELECT *, first(zone_geographique) OVER (
+        PARTITION BY localisation ORDER BY nb_offres DESC, zone_geographique) AS majority_zone,
+    CASE WHEN regexp_matches(localisation, '59|Lille') THEN 'Lille / Nord'
+        ELSE 'Île-de-France' END AS rule_zone
+FROM (SELECT localisation, zone_geographique, count(*) AS nb_offres FROM ({STG_OFFRES})
+      GROUP BY ALL)
+QUALIFY count(localisation) OVER (PARTITION BY localisation) > 1
+"""

@@ -28,6 +28,12 @@ CSV_OPTIONS = {
 }
 
 
+def read_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Read a snapshot that another tool wrote as CSV; columns go by the header and stay text."""
+    options = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
+    return spark.read.options(**options).csv(path)
+
+
 @dataclass(frozen=True)
 class SnapshotStore:
     """Snapshots under ``path``, as ``v<number>/run=<yyyyMMdd_HHmmss>``.
