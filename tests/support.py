@@ -46,7 +46,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
 from vivier.operators.demand import skill_set_counts
+from vivier.operators.ranking import top_ranked
 from vivier.session import run_together
 from vivier.sources.folders import stage
 from vivier.sources.warehouse import Warehouse
@@ -53,8 +54,9 @@ def segment_offers(warehouse: Warehouse, offers: DataFrame, nb_segments: int = 6
 
 
 def _assigned(sets: DataFrame, nb_segments: int) -> DataFrame:
-    if sets.isEmpty():
-        return sets.withColumn("segment", F.lit(0))
+    if len(sets.take(nb_segments + 1)) <= nb_segments:
+        each_alone = top_ranked(sets, ["skills"], nb_segments)
+        return each_alone.withColumn("segment", F.col("rang") - 1).drop("rang")
     vectorizer = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=VOCABULARY_SIZE)
     points = vectorizer.fit(sets).transform(sets)
     k_means = partial(KMeans, k=nb_segments, weightCol="nb", predictionCol="segment", tol=0.01)

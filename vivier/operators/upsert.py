@@ -49,12 +49,12 @@ def zone_of(location: Column, rules: Rules = DEFAULT_RULES) -> Column:
 def loadable_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The lines that have a usable ID, with links repaired and zones assigned.
 
-    A snapshot that brings its own zones keeps them. One in the old format, without skills and
-    links, is given both columns.
+    A snapshot that brings its own zones keeps them. Columns that it lacks are added, such as the
+    skills and links that the old format did not have.
     """
     defaults = {
+        **dict.fromkeys(schemas.SILVER.names, F.lit(None).cast("string")),
         "competences_tech": F.lit(NOT_PROVIDED),
-        "url_offre": F.lit(None).cast("string"),
         "zone_geographique": zone_of(F.col("localisation"), rules),
     }
     absent = {name: value for name, value in defaults.items() if name not in lines.columns}
