@@ -6,13 +6,23 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, physical_plan, rows_of, settings
-from vivier import schemas
+from tests.support import assert_matches_sql, frame, physical_plan, rows_of
 from vivier.operators.components import linked_groups
+from vivier.operators.lookups import look_up
 from vivier.operators.percentiles import exact_percentiles
 from vivier.operators.ranking import numbered
-from vivier.operators.rows import conform_schema
-from vivier.queries import bronze, dashboard, history, marts, silver
+from vivier.queries import (
+    bronze,
+    dashboard,
+    dashboard_sql,
+    history,
+    history_sql,
+    marts,
+    marts_sql,
+    silver,
+)
+from vivier.session import changed_settings
+from vivier.sources.folders import stage
 
 # As on a cluster: no side is small enough to broadcast, and no shuffle ends in a single task.
 LARGE_DATA = {
@@ -23,7 +33,7 @@ LARGE_DATA = {
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, LARGE_DATA):
+    with changed_settings(spark, LARGE_DATA):
         yield
 
 
@@ -86,22 +96,31 @@ def test_exact_percentiles_agree_with_numpy(spark, as_if_large):
         assert percentiles == pytest.approx(expected)
 
 
-def test_the_star_join_splits_a_dominant_employer(spark, tmp_path, as_if_large):
-    company = F.when(F.col("id") % 3 == 0, "dominant").otherwise(F.col("id").cast("string"))
-    offers = spark.range(0, 30_000, numPartitions=8).select(
-        F.col("id").cast("string").alias("id_offre"), company.alias("nom_entreprise")
-    )
-    conform_schema(offers, schemas.OFFERS).write.parquet(f"{tmp_path}/silver_offres.parquet")
-    small_tasks = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    }
-    with settings(spark, small_tasks):
-        joined = marts.star_join(spark, str(tmp_path)).select(*offers.columns)
-        assert rows_of(joined) == rows_of(offers)
-    assert "SortMergeJoin(skew=true) [id_entreprise" in physical_plan(joined)
+@pytest.mark.parametrize(("hot_key", "how"), [(7, "inner"), (None, "left")])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_large, hot_key, how):
+    number = F.col("id")
+    rows = spark.range(30_000).withColumn("key", F.when(number % 3 == 0, hot_key).otherwise(number))
+    table = stage(spark.range(25_000).select(number.alias("key"), (-number).alias("value")), "test")
+
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = look_up(rows, table, ["key"], "id", how)
+        assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+        task_sizes = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+    assert max(task_sizes.values()) < 3000
+    assert "Broadcast" not in physical_plan(joined)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (marts.star_join, marts_sql.STAR_JOIN),
+        (history.employer_ranking, history_sql.EMPLOYER_RANKING),
+        (dashboard.list_offers, dashboard_sql.OFFER_LIST),
+    ],
+    ids=["star_join", "employer_ranking", "list_offers"],
+)
+def test_results_are_the_same_when_nothing_is_small(spark, awkward_dir, as_if_large, query, sql):
+    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
 @pytest.mark.parametrize(

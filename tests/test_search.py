@@ -2,19 +2,20 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql, settings
+from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
 from vivier.operators.search import filter_offers, search_hits
 from vivier.operators.similarity import MAX_SKILLS_FOR_SUBSETS, similar_offers
 from vivier.queries.dashboard_sql import SEARCH_HITS
 from vivier.queries.market_sql import BEST_SIMILARITIES
 from vivier.queries.shared_sql import OFFER_SKILLS
+from vivier.session import changed_settings
 from vivier.sources.tables import read_table
 
 
 def test_searches_too_many_to_broadcast_find_the_same(spark, data_dir):
     offers = read_table(spark, data_dir, "silver_offres")
     searches = read_table(spark, data_dir, "dashboard_searches")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         hits = search_hits(offers, searches, max_broadcast_bytes=-1)
         hits = hits.select("search_id", "id_offre", "titre_poste", "nom_entreprise")
         assert_matches_sql(hits, SEARCH_HITS, data_dir)

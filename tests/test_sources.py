@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_rows import FILES, JULY
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of
 from vivier import schemas
+from vivier.session import changed_settings
 from vivier.sources.appended import AppendedTable
 from vivier.sources.archive import read_archive, restore_archive
 from vivier.sources.folders import scratch_folder
@@ -114,7 +115,7 @@ def test_a_ledger_may_be_absent_or_a_json_array(spark, tmp_path):
 def test_a_corrupt_ledger_is_an_error(spark, tmp_path, name, content):
     (tmp_path / name).write_text(content)
     lenient = {"spark.sql.files.ignoreCorruptFiles": "true"}
-    with settings(spark, lenient), pytest.raises((*SPARK_ERRORS, ValueError)):
+    with changed_settings(spark, lenient), pytest.raises((*SPARK_ERRORS, ValueError)):
         read_ledger(spark, str(tmp_path / name)).collect()
 
 

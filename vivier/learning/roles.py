@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import lowered
 from vivier.operators.history import latest_versions
+from vivier.operators.lookups import look_up
 from vivier.operators.pay import QUARTILES, with_monthly_pay
 from vivier.operators.percentiles import exact_percentiles
 from vivier.sources.folders import stage
@@ -124,7 +125,7 @@ def title_roles(offers: DataFrame) -> DataFrame:
 def with_role(offers: DataFrame) -> DataFrame:
     """Add each offer's ``role``."""
     roles = stage(title_roles(offers).drop("nb_offres"), "roles")
-    return offers.join(roles, "intitule", "left").fillna(OTHER_ROLE, "role")
+    return look_up(offers, roles, ["intitule"], "id", "left").fillna(OTHER_ROLE, "role")
 
 
 def role_market(sightings: DataFrame) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
 from vivier.operators.demand import skill_set_counts
+from vivier.operators.lookups import look_up
 from vivier.operators.ranking import top_ranked
+from vivier.operators.rows import with_pinned
 from vivier.session import run_together
 from vivier.sources.folders import stage
 from vivier.sources.warehouse import Warehouse
@@ -40,16 +42,14 @@ def segment_offers(warehouse: Warehouse, offers: DataFrame, nb_segments: int = 6
     # For a vector x of zeros and ones, |x - mean|² is |mean|² plus 1 - 2 * share for each skill.
     profiles = table.read()
     norms = profiles.groupBy("segment").agg(F.sum(F.col("share") ** 2).alias("norm"))
-    own = members.join(profiles, ["segment", "competence_tech"]).groupBy("segment", "skills")
-    own = own.agg(F.sum(1 - 2 * F.col("share")).alias("own"))
+    shares = look_up(members, profiles, ["segment", "competence_tech"], "skills")
+    own = shares.groupBy("segment", "skills").agg(F.sum(1 - 2 * F.col("share")).alias("own"))
     distance = F.greatest(F.col("norm") + F.col("own"), F.lit(0.0)).alias("distance")
     placed = stage(own.join(norms, "segment").select("skills", "segment", distance), "distances")
 
-    return (
-        offers.withColumn("skills", skill_set())
-        .where(F.size("skills") > 0)
-        .join(placed, "skills")
-        .select("id_offre", F.size("skills").alias("nb_skills"), "segment", "distance")
+    skilled = with_pinned(offers, skills=skill_set()).where(F.size("skills") > 0)
+    return look_up(skilled, placed, ["skills"], "id_offre").select(
+        "id_offre", F.size("skills").alias("nb_skills"), "segment", "distance"
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
 from vivier.learning.common import is_held_out, value_tokens, word_tokens
+from vivier.operators.lookups import look_up
 from vivier.operators.reports import largest_first
 from vivier.operators.rows import row_count
 from vivier.sources.folders import stage
@@ -47,7 +48,8 @@ def suggest_skills(warehouse: Warehouse, offers: DataFrame, k: int = 3) -> DataF
     skills = F.lit(list(commonest)).cast("array<string>")
 
     asked = examples.where(held_out | ~has_skills).withColumn("token", F.explode("tokens"))
-    shifted = asked.join(stage(_shifts(training, commonest), "shifts"), "token", "left")
+    shifts = stage(_shifts(training, commonest), "shifts")
+    shifted = look_up(asked, shifts, ["token"], "id_offre")
     scores = F.array(*[F.sum(f"shift_{place}") for place in range(len(commonest))])
     likeliest = F.sort_array(F.arrays_zip(scores, skills.alias("skill")), asc=False)["skill"]
     per_offer = shifted.groupBy("id_offre", "held_out", "skills")

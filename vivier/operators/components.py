@@ -5,23 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vivier.operators.lookups import look_up
 from vivier.sources.folders import stage
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
     """Group the nodes of (node, link) rows: nodes that share a link belong together.
 
-    Returns (node, component) for every node that is linked to another; the component is one of
-    the group's nodes.
+    Returns a written table of (node, component) for every node that is linked to another; the
+    component is one of the group's nodes.
 
     A link with n nodes becomes n - 1 edges to one of them, never all pairs. The graph is then
     contracted: each node merges into its foremost neighbour, and edges inside a merged node
     vanish. Nodes are ordered by hash, so that a long chain shrinks by a constant factor in each
     pass however its nodes are named, and finished groups drop out of later passes. See Bögeholz,
     Brand and Todor, "In-database connected component analysis" (2020).
-
-    Each aggregate is written before it is joined back. Both sides of the join are then plain
-    shuffles, which is what lets Spark split the partition of a hub among many tasks.
     """
     edges = stage(_star_edges(stage(memberships, "links")), "edges")
     passes = []
@@ -30,13 +28,12 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         edges = stage(_contracted(edges, merges), "edges")
         passes.append(merges)
     if not passes:
-        return _merges(edges)
+        return edges.toDF("node", "component")
     groups = passes.pop()
     for merges in reversed(passes):
-        later = groups.toDF("component", "final")
-        groups = merges.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        final = look_up(merges, groups.toDF("component", "final"), ["component"], "node", "left")
+        groups = final.select("node", F.coalesce("final", "component").alias("component"))
+        groups = stage(groups, "groups")
     return groups
 
 
@@ -56,7 +53,7 @@ def _star_edges(memberships: DataFrame) -> DataFrame:
         F.max(_priority("node"))["node"].alias("last"),
     )
     hubs = stage(extremes.where(F.col("hub") != F.col("last")).drop("last"), "hubs")
-    return _edges_between(memberships.join(hubs, "link"), "node", "hub")
+    return _edges_between(look_up(memberships, hubs, ["link"], "node"), "node", "hub")
 
 
 def _merges(edges: DataFrame) -> DataFrame:
@@ -66,5 +63,6 @@ def _merges(edges: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
-    moved = edges.join(merges.toDF("a", "new_a"), "a").join(merges.toDF("b", "new_b"), "b")
+    moved = look_up(edges, merges.toDF("a", "new_a"), ["a"], spread_by="b")
+    moved = look_up(moved, merges.toDF("b", "new_b"), ["b"], spread_by="a")
     return _edges_between(moved, "new_a", "new_b")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import NOT_PROVIDED, digest, is_usable_id
 from vivier.operators.components import linked_groups
+from vivier.operators.lookups import look_up
 from vivier.operators.ranking import numbered
 from vivier.operators.reports import largest_first
 from vivier.session import run_together
@@ -22,9 +23,10 @@ LEGAL_FORMS = ("groupe", "sa", "sas", "sarl")
 MIN_LENGTH_FOR_TYPOS = 10
 
 
-def _with_component(rows: DataFrame, node: str, memberships: DataFrame) -> DataFrame:
+def _with_component(rows: DataFrame, node: str, detail: str, memberships: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``; ``detail`` tells a node's rows apart."""
     groups = linked_groups(memberships).withColumnRenamed("node", node)
-    grouped = rows.join(groups, node, "left")
+    grouped = look_up(rows, groups, [node], detail, "left")
     return stage(grouped.withColumn("component", F.coalesce("component", node)), "grouped")
 
 
@@ -39,7 +41,7 @@ def _listings(sightings: DataFrame) -> DataFrame:
     )
     links = usable.select(F.col("id").alias("node"), F.explode(evidence).alias("link"))
     listings = usable.groupBy("id", "source").agg(F.min("run_ts").alias("run_ts"))
-    return _with_component(listings, "id", links.dropna().distinct())
+    return _with_component(listings, "id", "source", links.dropna().distinct())
 
 
 def _vacancies(listings: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def vacancy_groups(sightings: DataFrame) -> DataFrame:
         "component", "group_id", "nb_ids", F.size("boards").alias("nb_sources")
     )
     members = listings.select("id", "component").distinct()
-    return members.join(stage(vacancies, "vacancies"), "component").drop("component")
+    return look_up(members, stage(vacancies, "vacancies"), ["component"], "id").drop("component")
 
 
 def board_overlap(sightings: DataFrame) -> DataFrame:
@@ -101,12 +103,13 @@ def employer_name_groups(sightings: DataFrame) -> DataFrame:
     counts = sightings.where(F.col(name) != NOT_PROVIDED).groupBy(name)
     counts = counts.agg(F.count("*").alias("nb_rows")).withColumn("form", name_form(name))
     spellings = stage(counts, "spellings").where(F.col("form") != "")
-    spellings = _with_component(spellings, "form", _typo_links(spellings.select("form").distinct()))
+    links = _typo_links(spellings.select("form").distinct())
+    spellings = _with_component(spellings, "form", name, links)
     employers = spellings.groupBy("component").agg(
         F.min(F.struct(-F.col("nb_rows"), name))[name].alias("canonical_name"),
         F.count("*").alias("nb_names"),
     )
-    grouped = spellings.join(stage(employers, "employers"), "component")
+    grouped = look_up(spellings, stage(employers, "employers"), ["component"], name)
     return grouped.select(name, "canonical_name", "nb_rows", "nb_names")
 
 
@@ -118,13 +121,9 @@ def employer_ranking(sightings: DataFrame) -> DataFrame:
         lambda: stage(_listings(sightings).select("id", "component").distinct(), "vacancies"),
     )
     adverts = sightings.select("id", "entreprise_nom").distinct()
-    employers = (
-        adverts.join(vacancies, "id")
-        .join(spellings, "entreprise_nom")
-        .groupBy("canonical_name", "nb_names")
-        .agg(
-            F.count_distinct("id").alias("nb_ids"),
-            F.count_distinct("component").alias("nb_vacancies"),
-        )
+    adverts = look_up(adverts, vacancies, ["id"], spread_by="entreprise_nom")
+    adverts = look_up(adverts, spellings, ["entreprise_nom"], spread_by="id")
+    employers = adverts.groupBy("canonical_name", "nb_names").agg(
+        F.count_distinct("id").alias("nb_ids"), F.count_distinct("component").alias("nb_vacancies")
     )
     return numbered(employers, largest_first("canonical_name", "nb_vacancies"))

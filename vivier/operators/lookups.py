@@ -1,0 +1,46 @@
+"""Joining many rows to a table of their groups, when one group may hold much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from vivier.session import broadcast_limit, shuffle_partitions
+from vivier.sources.folders import stored_bytes
+
+# A hot key is spread over at most this many tasks, and there are never more hot keys than this.
+MAX_SALTS = 2048
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner- or left-join ``rows`` to a written ``table`` that has few rows per key.
+
+    The table is broadcast if its files are within the session's broadcast limit. Otherwise the
+    join is salted, but only for keys that hold more than one task's share of ``rows``: their rows
+    are dealt out by ``spread_by``, and only their entries in the table are copied. The salt is a
+    hash, not a random number, so a task that is run again sends each row to the same place.
+    """
+    spark = rows.sparkSession
+    if stored_bytes(table) <= broadcast_limit(spark):
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    nb_salts, key = min(shuffle_partitions(spark), MAX_SALTS), F.xxhash64(*keys)
+    is_hot = key.isin(_frequent_values(rows, key, one_in=nb_salts))
+    salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(nb_salts))).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(is_hot, nb_salts - 1).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(salts)).hint("merge")
+    return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list:
+    """The values of more than one row in ``one_in``, from a sketch that needs no shuffle."""
+    total, top = (
+        rows.select(value.alias("value"))
+        .agg(F.count("*"), F.expr(f"approx_top_k(value, {one_in}, {8 * one_in + 8})"))
+        .first()
+    )
+    return [item for item, count in top if count * one_in > total]

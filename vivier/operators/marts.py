@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vivier.functions.dates import month_of, parse_publication_date
 from vivier.functions.links import france_travail_link
 from vivier.functions.text import NOT_PROVIDED, provided, trim_spaces
+from vivier.operators.lookups import look_up
 from vivier.operators.reports import skill_mentions
 from vivier.operators.upsert import zone_of
 from vivier.rules import DEFAULT_RULES, PARIS_ZONE, Rules
@@ -74,11 +75,11 @@ def offer_skill_bridge(offers: DataFrame) -> DataFrame:
 def star_join(fact: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
     """Resolve the fact table's keys into company, location and zone; no offer is lost.
 
-    Pass the dimensions as written tables. Spark then broadcasts them while they are small, and
-    beyond that splits the partition of an employer or a city that holds many of the offers.
+    The dimensions must be written tables; see :func:`look_up` for how an employer or a city that
+    holds many of the offers is handled.
     """
-    joined = fact.join(companies, "id_entreprise", "left")
-    return joined.join(locations, "id_localisation", "left").select(
+    joined = look_up(fact, companies, ["id_entreprise"], "id_offre", "left")
+    return look_up(joined, locations, ["id_localisation"], "id_offre", "left").select(
         "id_offre",
         "titre_poste",
         "nom_entreprise",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vivier.functions.pay import pay_amounts, pay_period, per_month
 from vivier.functions.text import or_not_provided
 from vivier.operators.demand import offer_skills
+from vivier.operators.lookups import look_up
 from vivier.operators.percentiles import exact_percentiles
 from vivier.sources.folders import stage
 
@@ -55,7 +56,7 @@ def pay_outliers(offers: DataFrame) -> DataFrame:
     )
     paid = stage(paid.where(pay_period("salaire").isNotNull()), "pay")
     medians = exact_percentiles(paid, ["nature_contrat"], "mensuel", {"median": 0.5})
-    compared = paid.join(stage(medians, "medians"), "nature_contrat")
+    compared = look_up(paid, stage(medians, "medians"), ["nature_contrat"], "id_offre")
 
     def plausible(amount: Column) -> Column:
         return amount.between(median / PLAUSIBLE_RATIO, median * PLAUSIBLE_RATIO)

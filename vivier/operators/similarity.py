@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
+from vivier.operators.lookups import look_up
 from vivier.operators.rows import top_per_group, with_pinned
 from vivier.sources.folders import stage
 
@@ -40,7 +41,7 @@ def similar_offers(
     others = F.filter("neighbours", lambda other: other["similar_id"] != F.col("id_offre"))
     placed = F.posexplode(F.slice(others, 1, k)).alias("place", "other")
     return (
-        skilled.join(neighbours, _PROFILE)
+        look_up(skilled, neighbours, _PROFILE, "id_offre")
         .select("id_offre", placed)
         .select(
             "id_offre", (F.col("place") + 1).alias("rang"), "other.similar_id", "other.similarity"
@@ -70,8 +71,7 @@ def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
     )
     # A profile with enough offers of its own only has to find itself.
     asked = subsets.where((F.size("ids") < keep) | (F.col("shared") == F.col("size")))
-    # Spark would size the subsets by their profiles and might broadcast them, hence the hint.
-    found = asked.hint("merge").join(stage(smallest, "subsets"), "subset")
+    found = look_up(asked, stage(smallest, "subsets"), ["subset"], "profile")
     return found.select("profile", "size", "other", "other_size", "shared")
 
 
@@ -101,7 +101,7 @@ def _neighbours(overlaps: DataFrame, profiles: DataFrame, keep: int) -> DataFram
     shared = F.size(F.array_intersect("skills", "other_skills"))
     similarity = _jaccard(shared, F.size("skills"), F.size("other_skills")).alias("similarity")
     candidates = (
-        nearest.join(others, "other")
+        look_up(nearest, others, ["other"], "profile")
         .join(profiles, "profile")
         .select(*_PROFILE, similarity, F.explode("other_ids").alias("similar_id"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.dates import time_literal
 from vivier.functions.text import is_usable_id
+from vivier.operators.lookups import look_up
 from vivier.operators.ranking import numbered
 from vivier.operators.rows import dedup_last
 from vivier.operators.upsert import not_in
@@ -42,10 +43,11 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     compared = schemas.SILVER.names[1:]
     runs = numbered(snapshots.select("run_ts").distinct(), ["run_ts"])
     following = runs.select((F.col("rang") - 1).alias("rang"), F.col("run_ts").alias("next_run"))
-    calendar = runs.join(following, "rang", "left")
+    calendar = stage(runs.join(following, "rang", "left"), "runs")
 
     usable = snapshots.where(is_usable_id("id_offre"))
-    lines = dedup_last(usable, ["run_ts", "id_offre"], ["line_no"]).join(calendar, "run_ts")
+    lines = dedup_last(usable, ["run_ts", "id_offre"], ["line_no"])
+    lines = look_up(lines, calendar, ["run_ts"], "id_offre")
     number, in_time = F.col("rang"), Window.partitionBy("id_offre").orderBy("rang")
     lines = lines.withColumns(
         {

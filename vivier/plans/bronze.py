@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.dates import day_of, to_stamp
 from vivier.operators.archive import archive_records, audit_files
-from vivier.operators.responses import BOARDS, records_and_failures
+from vivier.operators.responses import BOARDS, failed_responses, records_and_failures
+from vivier.operators.rows import conform_schema
 from vivier.session import run_together
 from vivier.sources.appended import AppendedTable
 from vivier.sources.warehouse import Warehouse
@@ -29,13 +30,19 @@ def with_landing_place(unpacked: DataFrame) -> DataFrame:
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Append the responses' records to Bronze, and quarantine the responses that failed.
+    """Append the responses' records to Bronze, and quarantine the responses that failed."""
+    _land(warehouse, records_and_failures(responses), responses)
 
-    What has landed before is skipped; only the runs from the oldest response on are read for that.
-    """
+
+def quarantine_failures(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Quarantine the responses that failed, without landing any record."""
+    _land(warehouse, conform_schema(failed_responses(responses), schemas.LANDING), responses)
+
+
+def _land(warehouse: Warehouse, rows: DataFrame, responses: DataFrame) -> None:
+    """What has landed before is skipped; only runs from the oldest response on are read for that."""
     oldest_run = responses.agg(to_stamp(F.min("run_ts"))).scalar()
-    rows = with_landing_place(records_and_failures(responses))
-    warehouse.bronze.append_missing(rows, scope=F.col("run") >= oldest_run)
+    warehouse.bronze.append_missing(with_landing_place(rows), scope=F.col("run") >= oldest_run)
 
 
 def landed_records(bronze: AppendedTable) -> DataFrame:

@@ -13,7 +13,6 @@ from vivier.operators.marts import stg_offres
 from vivier.operators.rows import row_count
 from vivier.operators.upsert import fold_snapshots, mark_new, prepare_batch, upsert_offers
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.session import run_together
 from vivier.sources.folders import stage
 from vivier.sources.warehouse import Warehouse
 
@@ -51,17 +50,13 @@ def _load(warehouse: Warehouse, batch: DataFrame, now: datetime) -> None:
     """New offers are noted before the table is written, since afterwards they are no longer new."""
     stored, run = warehouse.offers.read(), to_stamp(time_literal(now))
     batch = stage(mark_new(batch, stored), "batch")
-    new = batch.where("is_new").withColumn("run", run)
-    counts = (
-        new.agg(F.count("*").alias("nb_inserted"))
-        .withColumns({"run_ts": time_literal(now), "nb_before": row_count(stored)})
-        .withColumn("nb_after", F.col("nb_before") + F.col("nb_inserted"))
-    )
-
-    def write_table() -> None:
-        if not batch.isEmpty():
-            warehouse.new_offers.append_missing(new, scope=F.col("run") == run)
-            warehouse.offers.write(upsert_offers(stored, batch))
-
-    run_together(warehouse.spark, write_table, lambda: warehouse.load_log.append_missing(counts))
-    publish_views(warehouse.offers.read())
+    if warehouse.offers.is_unwritten() or not batch.isEmpty():
+        new = batch.where("is_new").withColumn("run", run)
+        warehouse.new_offers.append_missing(new, scope=F.col("run") == run)
+        warehouse.offers.write(upsert_offers(stored, batch))
+
+    loaded = warehouse.offers.read()
+    sizes = {"nb_before": row_count(stored), "nb_after": row_count(loaded)}
+    counts = warehouse.spark.range(1).withColumns({"run_ts": time_literal(now), **sizes})
+    warehouse.load_log.append(counts.withColumn("nb_inserted", counts.nb_after - counts.nb_before))
+    publish_views(loaded)

@@ -63,6 +63,4 @@ def _write_snapshot(
             offers = last_per_offer(survivors, order)
             warehouse.silver.write(offers.select(run, *schemas.SILVER.names))
 
-    run_together(
-        warehouse.spark, write_offers, lambda: warehouse.screening_log.append_missing(counts)
-    )
+    run_together(warehouse.spark, write_offers, lambda: warehouse.screening_log.append(counts))

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from vivier.functions.variants import key_count
 from vivier.operators import archive, harmonize, profiling, responses
-from vivier.plans.bronze import compact_archive, land_responses, landed_records
+from vivier.plans.bronze import (
+    compact_archive,
+    land_responses,
+    landed_records,
+    quarantine_failures,
+    quarantined_responses,
+)
 from vivier.sources.tables import read_table
 from vivier.sources.warehouse import Warehouse
 
@@ -23,10 +29,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the failed responses whole; list each with its reason and an excerpt."""
-    quarantine = Warehouse.scratch(spark).report("quarantine")
-    quarantine.write(responses.failed_responses(read_table(spark, data_dir, "api_responses")))
+    warehouse = Warehouse.scratch(spark)
+    quarantine_failures(warehouse, read_table(spark, data_dir, "api_responses"))
     excerpt = F.substring("body", 1, EXCERPT_LENGTH)
-    return quarantine.read().withColumn("body_start", excerpt).drop("body")
+    return quarantined_responses(warehouse.bronze).withColumn("body_start", excerpt).drop("body")
 
 
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vivier.operators import quality, snapshots, upsert
 from vivier.plans.gold import load_snapshot, replay_snapshots
 from vivier.queries.inputs import CLOCK, ledger, warehouse_of
-from vivier.sources.tables import read_table
+from vivier.sources.tables import read_table, table_path
 from vivier.sources.warehouse import Warehouse
 
 
@@ -16,9 +16,13 @@ def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the newest snapshot into the stored offers; return the table as written."""
+    """Upsert the newest snapshot into the stored offers; return the table as written.
+
+    The snapshot is read with the columns that it has, since it may bring its own zones.
+    """
     warehouse = warehouse_of(spark, data_dir)
-    load_snapshot(warehouse, _newest(spark, data_dir), CLOCK)
+    waiting = spark.read.parquet(table_path(data_dir, "silver_snapshots"))
+    load_snapshot(warehouse, snapshots.newest_snapshot(waiting), CLOCK)
     return warehouse.offers.read()
 
 

@@ -25,8 +25,6 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM lower-cases accented text by the same Unicode rules as ICU, four times as fast.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A hot join key is split among tasks even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -40,23 +38,41 @@ def get_session(
     return spark
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of ``settings`` that the session does not set itself, and return their keys."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
+def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply ``settings`` without overriding anything that the session sets itself."""
+    for key, value in left_unset(spark, settings).items():
+        spark.conf.set(key, value)
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`apply_defaults`, but only within the block."""
-    applied = apply_defaults(spark, settings)
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """Up to how many bytes the session broadcasts; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -81,3 +81,8 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a written table, from the listing of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -69,6 +69,10 @@ class VersionedTable:
         else:
             self.write(self._amend(self.read(), rows))
 
+    def is_unwritten(self) -> bool:
+        """Whether no write has been completed yet."""
+        return not complete_versions(self.spark, self.path)
+
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Expiring them is left to the table's owner."""
         full, _ = self._current()

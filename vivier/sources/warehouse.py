@@ -97,15 +97,13 @@ class Warehouse:
 
     @property
     def screening_log(self) -> AppendedTable:
-        """Per run, the number of records before and after screening."""
-        schema = schemas.SCREENING_COUNTS
-        return AppendedTable(self.spark, f"{self.root}/logs/screening", schema, (*schema.names,))
+        """Per attempt at a snapshot, the number of records before and after screening."""
+        return AppendedTable(self.spark, f"{self.root}/logs/screening", schemas.SCREENING_COUNTS)
 
     @property
     def load_log(self) -> AppendedTable:
         """Per attempt at a load, the size of the offer table before and after it."""
-        schema = schemas.LOAD_COUNTS
-        return AppendedTable(self.spark, f"{self.root}/logs/loads", schema, (*schema.names,))
+        return AppendedTable(self.spark, f"{self.root}/logs/loads", schemas.LOAD_COUNTS)
 
     def mart(self, name: str) -> VersionedTable:
         """A table of the star schema."""

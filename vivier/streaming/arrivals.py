@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vivier.session import changed_settings, shuffle_partitions
 from vivier.sources.folders import exists, make_folder, move, scratch_folder
 
 # A backlog is worked off in increments of this size, which bounds what any one task can get.
@@ -28,6 +29,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
 
     Every row is dealt to one of the increments, regardless of its time, so rows arrive late and
     copies arrive apart. The job stops after each increment and resumes from its checkpoint.
+    State partitions are never coalesced, so there are no more of them than the input has splits.
     """
     spark = tables[0].sparkSession
     folders = [scratch_folder(spark, "replay") for _ in tables]
@@ -39,8 +41,12 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
         read_arrivals(spark, f"{folder}/inbox", table.schema)
         for table, folder in zip(tables, folders, strict=True)
     ]
+    nb_splits = max(1, *(table.rdd.getNumPartitions() for table in tables))
+    sized = {"spark.sql.shuffle.partitions": str(min(nb_splits, shuffle_partitions(spark)))}
     for number in range(increments):
         for folder in folders:
             if exists(spark, waiting := f"{folder}/waiting/increment={number}"):
                 move(spark, waiting, f"{folder}/inbox/{number}")
-        start(*streams).awaitTermination()
+        with changed_settings(spark, sized):
+            query = start(*streams)
+        query.awaitTermination()

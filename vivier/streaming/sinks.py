@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from vivier.session import default_settings
+from vivier.session import changed_settings, left_unset
 from vivier.sources.appended import AppendedTable
 
 # No job drops late rows, so state never expires. It is kept on disk, and only changes are saved.
@@ -27,7 +27,8 @@ def _start(
     stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    spark = stream.sparkSession
+    with changed_settings(spark, left_unset(spark, STATE_SETTINGS)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
