@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql
-from vivier.operators.sketches import heavy_employers
+from vivier.analytics.sketches import heavy_employers
 from vivier.queries import estimates, estimates_sql
 
 

@@ -7,10 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, physical_plan, rows_of
-from vivier.operators.components import linked_groups
-from vivier.operators.lookups import look_up
-from vivier.operators.percentiles import exact_percentiles
-from vivier.operators.ranking import numbered
 from vivier.queries import (
     bronze,
     dashboard,
@@ -21,8 +17,12 @@ from vivier.queries import (
     marts_sql,
     silver,
 )
+from vivier.relational.components import linked_groups
+from vivier.relational.lookups import look_up
+from vivier.relational.percentiles import exact_percentiles
+from vivier.relational.ranking import numbered
+from vivier.scratch import stage
 from vivier.session import changed_settings
-from vivier.sources.folders import stage
 
 # As on a cluster: no side is small enough to broadcast, and no shuffle ends in a single task.
 LARGE_DATA = {

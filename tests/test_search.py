@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
+from vivier.analytics.similarity import MAX_SKILLS_FOR_SUBSETS, similar_offers
 from vivier.operators.search import filter_offers, search_hits
-from vivier.operators.similarity import MAX_SKILLS_FOR_SUBSETS, similar_offers
 from vivier.queries.dashboard_sql import SEARCH_HITS
 from vivier.queries.market_sql import BEST_SIMILARITIES
 from vivier.queries.shared_sql import OFFER_SKILLS

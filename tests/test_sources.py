@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tests.awkward_rows import FILES, JULY
 from tests.support import frame, rows_of
 from vivier import schemas
+from vivier.scratch import scratch_folder
 from vivier.session import changed_settings
 from vivier.sources.appended import AppendedTable
 from vivier.sources.archive import read_archive, restore_archive
-from vivier.sources.folders import scratch_folder
 from vivier.sources.snapshots import SnapshotStore
 from vivier.sources.tables import read_ledger
 from vivier.sources.versioned import VersionedTable

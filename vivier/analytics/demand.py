@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from vivier.functions.dates import month_of
 from vivier.functions.skills import SEPARATOR, found_skills, skill_set
 from vivier.functions.text import is_provided, is_usable_id, lowered, provided, trim_spaces, words
-from vivier.operators.history import latest_versions
-from vivier.operators.ranking import top_ranked
+from vivier.operators.harmonize import latest_versions
 from vivier.operators.reports import largest_first
-from vivier.operators.rows import row_count, top_per_group, with_pinned
 from vivier.operators.screening import screen
+from vivier.relational.ranking import top_ranked
+from vivier.relational.rows import row_count, top_per_group, with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 
 
 def offer_skills(offers: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.text import NOT_PROVIDED, digest, is_usable_id
-from vivier.operators.components import linked_groups
-from vivier.operators.lookups import look_up
-from vivier.operators.ranking import numbered
 from vivier.operators.reports import largest_first
+from vivier.relational.components import linked_groups
+from vivier.relational.lookups import look_up
+from vivier.relational.ranking import numbered
+from vivier.scratch import stage
 from vivier.session import run_together
-from vivier.sources.folders import stage
 
 # Shorter descriptions are stock phrases that unrelated vacancies share.
 MIN_LINKING_DESCRIPTION = 100

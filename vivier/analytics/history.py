@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.dates import day_of
 from vivier.functions.text import is_usable_id
-from vivier.operators.rows import dedup_last
-from vivier.schemas import SIGHTING_ORDER
+from vivier.relational.rows import dedup_last
 
 # A change in any of these starts a new version of an offer.
 VERSIONED_COLUMNS = (
@@ -24,11 +23,6 @@ VERSIONED_COLUMNS = (
 )
 
 
-def latest_versions(sightings: DataFrame) -> DataFrame:
-    """The last sighting of each offer that has a usable ID."""
-    return dedup_last(sightings.where(is_usable_id("id")), ["id"], SIGHTING_ORDER)
-
-
 def offer_history(sightings: DataFrame) -> DataFrame:
     """Every version of each offer with its period of validity: a type 2 dimension."""
     runs = dedup_last(sightings.where(is_usable_id("id")), ["id", "run_ts"], ["source", "pos"])

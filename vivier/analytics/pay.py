@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vivier.analytics.demand import offer_skills
 from vivier.functions.pay import pay_amounts, pay_period, per_month
 from vivier.functions.text import or_not_provided
-from vivier.operators.demand import offer_skills
-from vivier.operators.lookups import look_up
-from vivier.operators.percentiles import exact_percentiles
-from vivier.sources.folders import stage
+from vivier.relational.lookups import look_up
+from vivier.relational.percentiles import exact_percentiles
+from vivier.scratch import stage
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
 

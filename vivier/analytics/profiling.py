@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.text import PLACEHOLDERS
 from vivier.functions.variants import json_type
-from vivier.operators.rows import with_json
-from vivier.sources.folders import stage
+from vivier.relational.rows import with_json
+from vivier.scratch import stage
 
 TEXT_FIELDS = tuple(field.name for field in schemas.FLAT_OFFER if field.dataType == schemas.TEXT)
 

@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
-from vivier.operators.lookups import look_up
-from vivier.operators.rows import top_per_group, with_pinned
-from vivier.sources.folders import stage
+from vivier.relational.lookups import look_up
+from vivier.relational.rows import top_per_group, with_pinned
+from vivier.scratch import stage
 
 # A profile with n skills has 2 ** n subsets. Wider profiles are matched skill by skill instead.
 MAX_SKILLS_FOR_SUBSETS = 13

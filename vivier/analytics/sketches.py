@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.dates import day_of, month_of, seconds_between
 from vivier.functions.text import is_provided, is_usable_id, provided
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 
 # 2 ** 14 HyperLogLog registers take 16 kB and have a standard error of 0.8 %.
 LOG_REGISTERS = 14

@@ -1,15 +1,18 @@
-"""Paths on shared storage, and scratch tables that outlive the loss of an executor."""
+"""Listing and arranging folders on any file system that Spark can reach.
+
+PySpark has no API for this, so Hadoop's is called through the JVM gateway, here and nowhere else.
+"""
 
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -37,6 +40,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def stored_bytes(table: DataFrame) -> int | None:
+    """The size of the folders that a written table is read from; None if it has no files."""
+    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
+    places = [_locate(table.sparkSession, folder) for folder in folders]
+    sizes = [system.getContentSummary(location).getLength() for system, location in places]
+    return sum(sizes) if sizes else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make the folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
@@ -51,38 +62,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vivier-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the session's checkpoint folder, for as long as Spark runs."""
-    path = f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new, uniquely named folder that goes away when the Spark application ends."""
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to a scratch table and return that table.
-
-    This cuts the lineage for good, lets several readers share one computation, and tells the
-    optimizer the true size, so that it broadcasts the table only if it really is small.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size of a written table, from the listing of its files."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new, uniquely named folder that goes away when the block ends."""
+    path = folder_until_exit(spark, parent, prefix)
+    system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

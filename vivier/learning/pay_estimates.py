@@ -6,10 +6,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivier.analytics.pay import PLAUSIBLE_RATIO, with_monthly_pay
 from vivier.functions.skills import skill_set
 from vivier.learning.common import fit_on_tokens, is_held_out, value_tokens, word_tokens
-from vivier.operators.pay import PLAUSIBLE_RATIO, with_monthly_pay
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 from vivier.sources.warehouse import Warehouse
 
 # Few enough features to solve the regression from one pass over the data.

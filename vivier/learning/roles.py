@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vivier.analytics.pay import QUARTILES, with_monthly_pay
 from vivier.functions.text import lowered
-from vivier.operators.history import latest_versions
-from vivier.operators.lookups import look_up
-from vivier.operators.pay import QUARTILES, with_monthly_pay
-from vivier.operators.percentiles import exact_percentiles
-from vivier.sources.folders import stage
+from vivier.operators.harmonize import latest_versions
+from vivier.relational.lookups import look_up
+from vivier.relational.percentiles import exact_percentiles
+from vivier.scratch import stage
 
 OTHER_ROLE = "Autre"
 

@@ -9,13 +9,13 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivier.analytics.demand import skill_set_counts
 from vivier.functions.skills import skill_set
-from vivier.operators.demand import skill_set_counts
-from vivier.operators.lookups import look_up
-from vivier.operators.ranking import top_ranked
-from vivier.operators.rows import with_pinned
+from vivier.relational.lookups import look_up
+from vivier.relational.ranking import top_ranked
+from vivier.relational.rows import with_pinned
+from vivier.scratch import stage
 from vivier.session import run_together
-from vivier.sources.folders import stage
 from vivier.sources.warehouse import Warehouse
 
 # The commonest skills place the centres. Shares and distances cover all skills.

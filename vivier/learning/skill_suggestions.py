@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
 from vivier.learning.common import is_held_out, value_tokens, word_tokens
-from vivier.operators.lookups import look_up
 from vivier.operators.reports import largest_first
-from vivier.operators.rows import row_count
-from vivier.sources.folders import stage
+from vivier.relational.lookups import look_up
+from vivier.relational.rows import row_count
+from vivier.scratch import stage
 from vivier.sources.warehouse import Warehouse
 
 # The model has one column for each of this many commonest skills.

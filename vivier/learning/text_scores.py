@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import is_provided, lowered, words
 from vivier.learning.common import fit_on_tokens, is_held_out, word_tokens
-from vivier.operators.history import latest_versions
+from vivier.operators.harmonize import latest_versions
 from vivier.operators.screening import has_direct_employer
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 from vivier.sources.warehouse import Warehouse
 
 VOCABULARY_SIZE = 2**17

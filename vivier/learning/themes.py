@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import lowered
 from vivier.learning.roles import with_role
-from vivier.operators.history import latest_versions
+from vivier.operators.harmonize import latest_versions
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 from vivier.sources.warehouse import Warehouse
 
 VOCABULARY_SIZE = 5000

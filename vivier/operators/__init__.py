@@ -1 +1 @@
-"""Transformations from DataFrames to a DataFrame. They know nothing about where tables live."""
+"""The steps from a board's response to reports and alerts, from DataFrame to DataFrame."""

@@ -19,9 +19,9 @@ from vivier.functions.messages import (
     unclosed_markup,
 )
 from vivier.functions.text import is_usable_id
-from vivier.operators.rows import dedup_first, union_sources, with_pinned
 from vivier.operators.silver import resolve_urls
 from vivier.operators.upsert import not_in
+from vivier.relational.rows import dedup_first, union_sources, with_pinned
 
 
 def render_alerts(offers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.dates import from_stamp
 from vivier.functions.variants import is_object
-from vivier.operators.rows import with_json
+from vivier.relational.rows import with_json
 
 # How the name of each board's archive files starts.
 FILE_PREFIXES = {

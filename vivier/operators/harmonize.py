@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier import schemas
-from vivier.functions.text import contains_any, lowered
+from vivier.functions.text import contains_any, is_usable_id, lowered
 from vivier.functions.variants import END_MARK, first_non_null, is_object, member, parse_object
-from vivier.operators.rows import with_pinned
+from vivier.relational.rows import dedup_last, with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 
 # Every field that is read from a record. A field stays a variant where its JSON type, or its
@@ -98,3 +98,8 @@ def harmonize_records(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """Replace ``item`` by the flat offer columns, dropping items that are no JSON objects."""
     decoded = decode_records(records).where(F.col("record").isNotNull())
     return flatten_records(decoded, rules).drop("item", "record")
+
+
+def latest_versions(sightings: DataFrame) -> DataFrame:
+    """The last sighting of each offer that has a usable ID."""
+    return dedup_last(sightings.where(is_usable_id("id")), ["id"], schemas.SIGHTING_ORDER)

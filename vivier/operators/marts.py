@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from vivier.functions.dates import month_of, parse_publication_date
 from vivier.functions.links import france_travail_link
 from vivier.functions.text import NOT_PROVIDED, provided, trim_spaces
-from vivier.operators.lookups import look_up
 from vivier.operators.reports import skill_mentions
 from vivier.operators.upsert import zone_of
+from vivier.relational.lookups import look_up
 from vivier.rules import DEFAULT_RULES, PARIS_ZONE, Rules
 
 _UNCHANGED = ("type_contrat", "duree_contrat", "nature_contrat", "salaire", "competences_tech")

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivier.operators.rows import union_sources
+from vivier.relational.rows import union_sources
 
 
 def key_counts(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.text import NOT_PROVIDED, is_provided, provided, trim_spaces
-from vivier.operators.ranking import numbered
-from vivier.operators.rows import top_per_group
+from vivier.relational.ranking import numbered
+from vivier.relational.rows import top_per_group
 
 LISTED_COLUMNS = (
     "id_offre",

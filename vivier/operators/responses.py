@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.dates import day_of
 from vivier.functions.variants import elements, first_non_null, is_object, member
-from vivier.operators.rows import dedup_last, with_json, with_pinned
+from vivier.relational.rows import dedup_last, with_json, with_pinned
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import provided
 from vivier.operators.reports import newest_first
-from vivier.operators.rows import top_per_group, with_pinned
+from vivier.relational.rows import top_per_group, with_pinned
 
 SEARCHED_COLUMNS = ("titre_poste", "competences_tech", "nom_entreprise")
 

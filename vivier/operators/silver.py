@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.links import application_link
 from vivier.functions.skills import SEPARATOR, found_skills
-from vivier.functions.text import is_usable_id, lowered, or_not_provided
+from vivier.functions.text import is_usable_id, or_not_provided
 from vivier.operators.harmonize import harmonize_records
-from vivier.operators.rows import dedup_last
 from vivier.operators.screening import screen
+from vivier.relational.rows import dedup_last
 from vivier.rules import DEFAULT_RULES, Rules
 
 # Flat columns that Silver knows under another name.

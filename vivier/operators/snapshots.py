@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.dates import time_literal
 from vivier.functions.text import is_usable_id
-from vivier.operators.lookups import look_up
-from vivier.operators.ranking import numbered
-from vivier.operators.rows import dedup_last
 from vivier.operators.upsert import not_in
-from vivier.sources.folders import stage
+from vivier.relational.lookups import look_up
+from vivier.relational.ranking import numbered
+from vivier.relational.rows import dedup_last
+from vivier.scratch import stage
 
 
 def newest_snapshot(snapshots: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.dates import time_literal
 from vivier.functions.text import NOT_PROVIDED, any_term_pattern, is_usable_id
-from vivier.operators.rows import conform_schema, dedup_last, row_count
 from vivier.operators.silver import resolve_urls
+from vivier.relational.rows import conform_schema, dedup_last, row_count
 from vivier.rules import DEFAULT_RULES, Rules
 
 # What a later line overwrites, even with null.

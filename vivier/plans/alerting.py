@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivier.filesystem import find, make_folder
 from vivier.functions.dates import time_literal, to_stamp
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
 from vivier.operators.alerts import outbox_rows, update_ledger
-from vivier.operators.rows import dedup_last
 from vivier.operators.upsert import not_in
-from vivier.sources.folders import find, make_folder
+from vivier.relational.rows import dedup_last
 from vivier.sources.warehouse import Warehouse
 
 

@@ -9,7 +9,7 @@ from vivier import schemas
 from vivier.functions.dates import day_of, to_stamp
 from vivier.operators.archive import archive_records, audit_files
 from vivier.operators.responses import BOARDS, failed_responses, records_and_failures
-from vivier.operators.rows import conform_schema
+from vivier.relational.rows import conform_schema
 from vivier.session import run_together
 from vivier.sources.appended import AppendedTable
 from vivier.sources.warehouse import Warehouse

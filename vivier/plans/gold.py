@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from vivier.functions.dates import time_literal, to_stamp
 from vivier.operators import reports
 from vivier.operators.marts import stg_offres
-from vivier.operators.rows import row_count
 from vivier.operators.upsert import fold_snapshots, mark_new, prepare_batch, upsert_offers
+from vivier.relational.rows import row_count
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 from vivier.sources.warehouse import Warehouse
 
 GOLD_VIEWS = {

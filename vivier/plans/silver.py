@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from vivier import schemas
 from vivier.functions.dates import time_literal
 from vivier.operators.archive import archive_records, audit_files
-from vivier.operators.rows import row_count
 from vivier.operators.silver import build_silver, last_per_offer
 from vivier.plans.bronze import landed_records
+from vivier.relational.rows import row_count
 from vivier.rules import DEFAULT_RULES, Rules
+from vivier.scratch import stage
 from vivier.session import run_together
 from vivier.sources.archive import read_archive
-from vivier.sources.folders import stage
 from vivier.sources.warehouse import Warehouse
 
 

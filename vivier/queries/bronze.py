@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vivier.analytics import profiling
 from vivier.functions.variants import key_count
-from vivier.operators import archive, harmonize, profiling, responses
+from vivier.operators import archive, harmonize, responses
 from vivier.plans.bronze import (
     compact_archive,
     land_responses,

@@ -12,7 +12,7 @@ from vivier.plans.bronze import land_responses
 from vivier.plans.daily import load_latest_snapshot, run_daily, update_gold
 from vivier.plans.silver import refine_bronze
 from vivier.queries.inputs import CLOCK, ledger, warehouse_of
-from vivier.sources.folders import scratch_folder
+from vivier.scratch import scratch_folder
 from vivier.sources.tables import read_table
 
 EARLIER_CLOCK = datetime(2026, 7, 10)

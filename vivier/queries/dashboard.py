@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivier.operators import reports, search
-from vivier.operators.rows import union_sources
 from vivier.plans.gold import GOLD_VIEWS, publish_views
 from vivier.plans.reporting import refresh_dashboard
 from vivier.queries.inputs import warehouse_of
+from vivier.relational.rows import union_sources
 from vivier.sources.tables import read_table
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivier.operators import sketches
+from vivier.analytics import sketches
 from vivier.operators.marts import stg_offres
 from vivier.sources.tables import read_table
 from vivier.sources.warehouse import Warehouse

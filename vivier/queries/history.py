@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivier.operators import entities, history
+from vivier.analytics import entities, history
 from vivier.sources.tables import read_table
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivier.operators import demand, pay, similarity
+from vivier.analytics import demand, pay, similarity
 from vivier.operators.harmonize import harmonize_records
 from vivier.sources.tables import read_table
 

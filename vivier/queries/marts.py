@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from vivier.operators import marts
 from vivier.plans.reporting import build_star_schema
 from vivier.queries.inputs import warehouse_of
+from vivier.scratch import stage
 from vivier.session import run_together
-from vivier.sources.folders import stage
 from vivier.sources.tables import read_table
 
 

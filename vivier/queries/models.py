@@ -8,7 +8,7 @@ from vivier.learning import roles, text_scores, themes
 from vivier.learning.pay_estimates import estimate_pay
 from vivier.learning.segments import segment_offers
 from vivier.learning.skill_suggestions import suggest_skills
-from vivier.operators.history import latest_versions
+from vivier.operators.harmonize import latest_versions
 from vivier.sources.tables import read_table
 from vivier.sources.warehouse import Warehouse
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vivier import schemas
-from vivier.operators import profiling, screening, silver
+from vivier.analytics import profiling, rule_audits
+from vivier.operators import screening, silver
 from vivier.plans.silver import refine_archive
 from vivier.queries.inputs import CLOCK
 from vivier.rules import DEFAULT_RULES, Rules
+from vivier.scratch import scratch_folder
 from vivier.sources.archive import restore_archive
-from vivier.sources.folders import scratch_folder
 from vivier.sources.tables import read_table
 from vivier.sources.warehouse import Warehouse
 
@@ -81,24 +82,24 @@ def resolve_offer_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per board, the rows left after each screening test."""
-    return screening.filter_funnel(_sightings(spark, data_dir))
+    return rule_audits.filter_funnel(_sightings(spark, data_dir))
 
 
 def rejected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected offer with the tests that it fails."""
-    return screening.rejected_offers(_sightings(spark, data_dir))
+    return rule_audits.rejected_offers(_sightings(spark, data_dir))
 
 
 def school_term_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many offers each school term blocks, and how many only from inside a longer word."""
-    return screening.school_term_impact(_sightings(spark, data_dir))
+    return rule_audits.school_term_impact(_sightings(spark, data_dir))
 
 
 def rule_change_backfill(
     spark: SparkSession, data_dir: str, old: Rules = DEFAULT_RULES, new: Rules = PROPOSED_RULES
 ) -> DataFrame:
     """The offers that a change of rules would gain or lose."""
-    return screening.rule_change_impact(_sightings(spark, data_dir), old, new)
+    return rule_audits.rule_change_impact(_sightings(spark, data_dir), old, new)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of :mod:`vivier.queries.silver` in DuckDB SQL."""
 
 from vivier import schemas
-from vivier.operators.profiling import TEXT_FIELDS
+from vivier.analytics.profiling import TEXT_FIELDS
 from vivier.queries.bronze_sql import FILE_RECORDS, harmonized
 from vivier.queries.shared_sql import (
     FOUND_SKILLS,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vivier.operators.lookups import look_up
-from vivier.sources.folders import stage
+from vivier.relational.lookups import look_up
+from vivier.scratch import stage
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vivier.filesystem import stored_bytes
 from vivier.session import broadcast_limit, shuffle_partitions
-from vivier.sources.folders import stored_bytes
 
 # A hot key is spread over at most this many tasks, and there are never more hot keys than this.
 MAX_SALTS = 2048
@@ -24,8 +24,8 @@ def look_up(
     are dealt out by ``spread_by``, and only their entries in the table are copied. The salt is a
     hash, not a random number, so a task that is run again sends each row to the same place.
     """
-    spark = rows.sparkSession
-    if stored_bytes(table) <= broadcast_limit(spark):
+    spark, size = rows.sparkSession, stored_bytes(table)
+    if size is not None and size <= broadcast_limit(spark):
         return rows.join(F.broadcast(table), list(keys), how)
 
     nb_salts, key = min(shuffle_partitions(spark), MAX_SALTS), F.xxhash64(*keys)

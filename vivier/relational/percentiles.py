@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 
 # Neighbouring bands differ by about 0.4 %, and all doubles fit in 364,000 of them.
 _BANDS_PER_E_FOLD = 256

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vivier.sources.folders import stage
+from vivier.scratch import stage
 
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _POSITION_BITS = 33

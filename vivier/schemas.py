@@ -33,10 +33,6 @@ LANDING = columns(RESPONSES, reason=TEXT, offer_key=TEXT, item_index=INT, item=J
 
 ARCHIVE_FILES = columns(file_path=TEXT, content=TEXT)
 
-FILE_AUDIT = columns(
-    file_path=TEXT, source=TEXT, run_ts=TIME, state=TEXT, nb_records=LONG, nb_skipped=LONG
-)
-
 COMPACTED_RECORDS = columns(
     file_path=TEXT, item_index=INT, run_ts=TIME, item=JSON, source=TEXT, run_date=DAY
 )

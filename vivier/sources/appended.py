@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vivier.sources.folders import exists
+from vivier.filesystem import exists
 from vivier.sources.tables import empty_table
 
 # Spark's default pattern for JSON would cut times to milliseconds.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivier import schemas
-from vivier.sources.folders import exists, full_uri
+from vivier.filesystem import exists, full_uri
 from vivier.sources.tables import empty_table
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vivier import schemas
+from vivier.filesystem import find
 from vivier.functions.dates import from_stamp, to_stamp
-from vivier.sources.folders import find
 from vivier.sources.tables import empty_table
 from vivier.sources.versioned import complete_versions, next_version
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vivier import schemas
+from vivier.filesystem import exists
 from vivier.session import TUNING, apply_defaults
-from vivier.sources.folders import exists
 
 
 def table_path(data_dir: str, name: str) -> str:

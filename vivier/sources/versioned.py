@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vivier.operators.rows import conform_schema, dedup_last
-from vivier.sources.folders import find
+from vivier.filesystem import find
+from vivier.relational.rows import conform_schema, dedup_last
 from vivier.sources.tables import empty_table
 
 _PATCH = "-patch"

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vivier import schemas
 from vivier.schemas import FLAG, TEXT, columns
+from vivier.scratch import scratch_folder
 from vivier.sources.appended import AppendedTable
-from vivier.sources.folders import scratch_folder
 from vivier.sources.snapshots import SnapshotStore
 from vivier.sources.versioned import VersionedTable, next_version
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vivier.filesystem import exists, make_folder, move
+from vivier.scratch import scratch_folder
 from vivier.session import changed_settings, shuffle_partitions
-from vivier.sources.folders import exists, make_folder, move, scratch_folder
 
 # A backlog is worked off in increments of this size, which bounds what any one task can get.
 MAX_INCREMENT_BYTES = 64 * 1024**3

@@ -16,8 +16,8 @@ from vivier.operators.silver import shape_silver
 from vivier.plans.bronze import with_landing_place
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.sources.appended import AppendedTable
+from vivier.sources.stream_sinks import append_to
 from vivier.sources.warehouse import Warehouse
-from vivier.streaming.sinks import append_to
 
 OFFERS, UNREADABLE = "offers", "unreadable"
 

@@ -12,9 +12,9 @@ from vivier.operators.alerts import unstored_offers
 from vivier.operators.upsert import TRACKED_OFFERS, fold_snapshots, merge_arrivals
 from vivier.plans.alerting import queue_alerts
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.sources.folders import stage
+from vivier.scratch import stage
+from vivier.sources.stream_sinks import for_each_increment
 from vivier.sources.warehouse import Warehouse
-from vivier.streaming.sinks import for_each_increment
 
 
 def start_upserts(

@@ -12,14 +12,14 @@ from vivier.functions.dates import day_of, seconds_between, week_of
 from vivier.functions.messages import is_delivered
 from vivier.functions.skills import found_skills
 from vivier.functions.text import is_usable_id
-from vivier.operators.rows import union_sources
 from vivier.operators.screening import screen
+from vivier.relational.rows import union_sources
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.schemas import DAY, LONG, SIGHTING_ORDER, TEXT, TIME, columns
 from vivier.sources.appended import AppendedTable
+from vivier.sources.stream_sinks import append_to, for_each_increment
 from vivier.sources.versioned import VersionedTable
 from vivier.sources.warehouse import Warehouse
-from vivier.streaming.sinks import append_to, for_each_increment
 
 WEEKLY_DEMAND = columns(semaine=DAY, competence_tech=TEXT, nb_offres=LONG)
 OFFER_STATES = columns(id=TEXT, first_seen=TIME, last_seen=TIME, nb_runs=LONG, intitule=TEXT)
