@@ -35,7 +35,8 @@ def test_a_day_of_work(warehouse, sample_dir, capsys):
 
 def test_taking_over_a_csv_snapshot_and_a_json_ledger(warehouse, tmp_path):
     snapshot, ledger = tmp_path / "snapshot.csv", tmp_path / "ledger.json"
-    snapshot.write_text('id_offre,titre_poste,localisation\r\n007,"Data,\nBI",Lille\r\n008,Data,\r\n')
+    header = "id_offre,titre_poste,localisation"
+    snapshot.write_text(f'{header}\r\n007,"Data,\nBI",Lille\r\n008,Data,\r\n')
     ledger.write_text('["008"]')
     main(["load-csv", str(snapshot), "--warehouse", warehouse.root, "--ledger", str(ledger)])
 

@@ -12,6 +12,7 @@ from vivier import schemas
 from vivier.functions.links import FRANCE_TRAVAIL_PAGE
 from vivier.functions.messages import Channels
 from vivier.plans import alerting, bronze, daily, gold, reporting, silver
+from vivier.rules import DEFAULT_RULES
 from vivier.sources.tables import read_table
 
 MONDAY, TUESDAY = JULY[5], JULY[6]
@@ -44,7 +45,8 @@ def test_the_daily_job_writes_everything_once(spark, tmp_path):
         quarantined = bronze.quarantined_responses(warehouse.bronze).select("reason", "body")
         assert rows_of(quarantined) == [("http_error", "x" * 500)]
         assert alerted(warehouse) == ["new", "new"]
-        assert warehouse.mart("fact_offres").read().count() == spark.table("stg_offres").count() == 4
+        assert warehouse.mart("fact_offres").read().count() == 4
+        assert spark.table("stg_offres").count() == 4
         assert spark.sql("SELECT * FROM gold_top_competences").first() == ("c++", 3)
         assert [row.passed for row in warehouse.report("key_checks").read().collect()] == [True] * 6
         return warehouse, rows_of(warehouse.offers.read())
@@ -54,6 +56,24 @@ def test_the_daily_job_writes_everything_once(spark, tmp_path):
     assert first == second
     assert (tmp_path / "bronze/area=records/board=francetravail/run=20260706_080000").is_dir()
     assert rows_of(warehouse.load_log.read()) == [(MONDAY, 2, 4, 2), (TUESDAY, 4, 4, 0)]
+    assert str(tmp_path / "marts/fact_offres/v000000001") in warehouse.superseded()
+
+
+def test_records_are_screened_once_until_the_rules_change(spark, warehouse):
+    def snapshot(now, rules=DEFAULT_RULES) -> list[str]:
+        silver.refine_bronze(warehouse, now, rules)
+        return sorted(row.id_offre for row in warehouse.silver.read_latest().collect())
+
+    accountant = official("b", "Comptable")
+    bronze.land_responses(warehouse, responses(spark, TUESDAY, official("a"), accountant))
+    assert snapshot(JULY[7]) == ["a"]
+    bronze.land_responses(warehouse, responses(spark, MONDAY, official("late")))
+    assert snapshot(JULY[8]) == snapshot(JULY[9]) == ["a", "late"]
+    wider = DEFAULT_RULES.amended(add={"titles": ["comptable"]})
+    assert snapshot(JULY[10], wider) == ["a", "b", "late"]
+
+    screened_and_passed = [row[1:] for row in rows_of(warehouse.screening_log.read())]
+    assert screened_and_passed == [(2, 1), (1, 1), (0, 0), (3, 3)]
 
 
 def test_alerts_of_a_run_that_was_never_retried_go_out_with_the_next(spark, warehouse):

@@ -81,6 +81,18 @@ def test_held_out_labels_do_not_reach_the_model(spark, warehouse, sample_dir):
     assert first == pytest.approx(second)
 
 
+def test_a_saved_model_scores_later_offers(spark, warehouse, sample_dir):
+    examples = text_scores.apprenticeship_examples(read_table(spark, sample_dir, "unified_offers"))
+    model_path = warehouse.new_model_path("scores")
+    text_scores.score_texts(warehouse, "scores", examples)
+
+    titles = ["Data Analyst senior CDI", "Alternance Data Analyst"]
+    later = sightings_of(spark, [{"intitule": title} for title in titles])
+    scored = text_scores.apply_saved_model(later, model_path)
+    assert scored.columns == [*later.columns, "score"]
+    assert [row.intitule for row in scored.orderBy("score").collect()] == titles
+
+
 def test_pay_estimates_beat_the_median(spark, warehouse, sample_dir):
     offers = estimate_pay(warehouse, read_table(spark, sample_dir, "silver_offres")).toPandas()
     held_out, median = offers[offers.held_out], offers[~offers.held_out].mensuel.median()
@@ -100,7 +112,8 @@ def test_every_offer_gets_a_finite_pay_estimate(spark, sparse_dir):
 @pytest.mark.parametrize(("pay", "estimate"), [("Mensuel de 900 Euros", 900), (None, 0)])
 def test_pay_estimates_when_all_offers_are_alike(spark, warehouse, pay, estimate):
     offers = frame(spark, schemas.OFFERS, [{"id_offre": str(n), "salaire": pay} for n in range(9)])
-    assert list(estimate_pay(warehouse, offers).toPandas().estimate) == pytest.approx([estimate] * 9)
+    estimates = estimate_pay(warehouse, offers).toPandas().estimate
+    assert list(estimates) == pytest.approx([estimate] * 9)
 
 
 def test_suggestions_beat_the_commonest_skills(spark, warehouse, large_dir):
@@ -119,7 +132,8 @@ def test_suggestions_beat_the_commonest_skills(spark, warehouse, large_dir):
 def test_offers_without_skills_get_three_different_ones(spark, sparse_dir):
     suggested = models.skill_suggestions(spark, sparse_dir).toPandas()
     stored = {row.id_offre for row in read_table(spark, sparse_dir, "silver_offres").collect()}
-    assert set(suggested[~suggested.held_out].id_offre) == stored - {*true_skills(sparse_dir).id_offre}
+    without_skills = stored - set(true_skills(sparse_dir).id_offre)
+    assert set(suggested[~suggested.held_out].id_offre) == without_skills
     assert (suggested.groupby("id_offre").competence_tech.nunique() == 3).all()
 
 
@@ -181,8 +195,8 @@ def test_themes_find_the_work_behind_the_boilerplate(spark, warehouse):
     }
     perks = ["mutuelle navette cantine", "télétravail prime vélo"]
     offers = [
-        {"intitule": title, "description": f"{perk} Python {' '.join(chance.sample(work[title], 4))}"}
-        for title, perk, _ in product(work, perks, range(40))
+        {"intitule": title, "description": f"{perk} Python {' '.join(chance.sample(tasks, 4))}"}
+        for (title, tasks), perk, _ in product(work.items(), perks, range(40))
     ]
     sightings = sightings_of(spark, [*offers, {"id": "blank"}])
 

@@ -1,28 +1,35 @@
 """Operators that spread their work: right on many partitions, and planned as they should be."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, physical_plan, rows_of
+from vivier.operators.snapshots import newest_snapshot
+from vivier.operators.upsert import mark_new, prepare_batch, upsert_offers
+from vivier.plans.gold import load_snapshot
 from vivier.queries import (
     bronze,
     dashboard,
     dashboard_sql,
     history,
     history_sql,
+    loads_sql,
     marts,
     marts_sql,
     silver,
 )
+from vivier.queries.inputs import CLOCK
 from vivier.relational.components import linked_groups
 from vivier.relational.lookups import look_up
 from vivier.relational.percentiles import exact_percentiles
 from vivier.relational.ranking import numbered
 from vivier.scratch import stage
 from vivier.session import changed_settings
+from vivier.sources.tables import read_table
 
 # As on a cluster: no side is small enough to broadcast, and no shuffle ends in a single task.
 LARGE_DATA = {
@@ -123,6 +130,22 @@ def test_results_are_the_same_when_nothing_is_small(spark, awkward_dir, as_if_la
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
+def test_a_load_does_not_shuffle_a_bucketed_offer_table(spark, warehouse, sample_dir, as_if_large):
+    stored = read_table(spark, sample_dir, "silver_offres")
+    warehouse = replace(warehouse, initial_offers=stored, offer_buckets=5)
+    snapshot = newest_snapshot(read_table(spark, sample_dir, "silver_snapshots"))
+    warehouse.offers.write(stored)
+    batch = stage(mark_new(prepare_batch(snapshot, CLOCK), stored), "test")
+
+    load_snapshot(warehouse, snapshot, CLOCK)
+
+    loaded = warehouse.offers.read()
+    assert_matches_sql(loaded, loads_sql.LOADED_OFFERS, sample_dir)
+    assert len(loaded.inputFiles()) <= 2 * 5
+    plan = physical_plan(upsert_offers(loaded, warehouse.offers.join_side(batch)))
+    assert "Bucketed: true" in plan and "ENSURE_REQUIREMENTS" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

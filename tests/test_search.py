@@ -44,7 +44,9 @@ def test_similar_offers_are_the_true_best(spark, data_dir, max_skills):
     result = similar_offers(offers, max_skills_for_subsets=max_skills)
     assert_matches_sql(result.drop("similar_id"), BEST_SIMILARITIES, data_dir)
 
-    sql = f"SELECT id_offre, zone_geographique, list(competence_tech) FROM {OFFER_SKILLS} GROUP BY ALL"
+    sql = f"""
+        SELECT id_offre, zone_geographique, list(competence_tech)
+        FROM {OFFER_SKILLS} GROUP BY ALL"""
     profiles = {key: (zone, set(skills)) for key, zone, skills in rows_of(run_sql(sql, data_dir))}
     pairs = rows_of(result.drop("rang"))
     assert len(set(pairs)) == len(pairs)

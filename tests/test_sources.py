@@ -5,15 +5,17 @@ from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward_rows import FILES, JULY
-from tests.support import frame, rows_of
+from tests.support import arrow_table, frame, rows_of
 from vivier import schemas
-from vivier.scratch import scratch_folder
+from vivier.filesystem import exists
+from vivier.scratch import scratch_folder, staged
 from vivier.session import changed_settings
 from vivier.sources.appended import AppendedTable
 from vivier.sources.archive import read_archive, restore_archive
@@ -57,12 +59,43 @@ def test_patches_amend_the_table_and_are_folded_in(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_appending_again_adds_only_what_is_missing(spark, tmp_path, file_format):
-    table = AppendedTable(spark, str(tmp_path / "t"), PAIRS, ("key", "value"), ("key",), file_format)
+    path = str(tmp_path / "table")
+    table = AppendedTable(spark, path, PAIRS, ("key", "value"), ("key",), file_format)
     table.append_missing(pairs(spark, a=1, b=None))
     table.append_missing(pairs(spark, a=1, b=None, c=3))
     assert rows_of(table.read()) == [("a", 1), ("b", None), ("c", 3)]
 
 
+def test_what_a_killed_append_left_behind_is_never_committed(spark, tmp_path):
+    finished_task = tmp_path / "_temporary/0/task_202607010800_0001_m_000000"
+    finished_task.mkdir(parents=True)
+    pq.write_table(arrow_table(PAIRS, [{"key": "a", "value": 1}]), finished_task / "part.parquet")
+
+    table = AppendedTable(spark, str(tmp_path), PAIRS, ("key",))
+    table.append_missing(pairs(spark, a=1))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
+def test_the_number_of_buckets_can_change_between_writes(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "l'offre 100%"), PAIRS, "key")
+    values = {f"key{number}": number for number in range(50)}
+    table.write(pairs(spark, **values))
+    for nb_buckets in (3, 3, 5):
+        replace(table, nb_buckets=nb_buckets).write(table.read())
+        assert len(table.read().inputFiles()) == nb_buckets
+        assert dict(table.read().collect()) == values
+        assert rows_of(table.read().where("key = 'key7'")) == [("key7", 7)]
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+
+
+def test_a_staged_table_is_removed_even_if_the_job_fails(spark):
+    with pytest.raises(RuntimeError), staged(pairs(spark, a=1), "test") as table:
+        file = table.inputFiles()[0]
+        assert exists(spark, file)
+        raise RuntimeError
+    assert not exists(spark, file)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_snapshots_keep_every_character(spark, tmp_path, file_format):
     chance = random.Random(5)

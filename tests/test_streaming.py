@@ -25,7 +25,9 @@ def deliver(spark, tmp_path):
         if rows:
             name = f"{len(list(inbox.iterdir()))}.parquet"
             pq.write_table(arrow_table(schema, list(rows)), inbox / name)
-        start(read_arrivals(spark, str(inbox), schema)).awaitTermination()
+        query = start(read_arrivals(spark, str(inbox), schema))
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -92,6 +94,14 @@ def test_responses_land_once_however_late_they_recur(warehouse, deliver):
     assert rows_of(quarantined_responses(bronze)["body", "reason"]) == [("busy", "http_error")]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(warehouse, deliver):
+    copies = [response(1, {"resultats": [official("1")]})] * 30_000
+    query = deliver(partial(ingest.start_landing, warehouse), schemas.RESPONSES, *copies)
+
+    assert landed_records(ingest.streamed_bronze(warehouse)).count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_unreadable_items_are_set_aside(warehouse, deliver):
     # The item is cut off on purpose.
     record = {"source": "adzuna", "run_ts": JULY[0], "pos": 1, "item": '{"id": '}

@@ -14,7 +14,8 @@ from vivier.functions.skills import skill_set
 from vivier.functions.text import contains_any, find_words, has_word, lowered, trim_spaces
 from vivier.rules import SCHOOL_DESCRIPTIONS, SCHOOL_EMPLOYERS, SKILLS
 
-OVERLAPPING = ("power", "power bi", "power bi pro", "bi", "c", "c++", "c#", ".net", "r&d", "é", "[^]")
+NESTED = ("power", "power bi", "power bi pro", "bi")
+OVERLAPPING = (*NESTED, "c", "c++", "c#", ".net", "r&d", "é", "[^]")
 VOCABULARIES = [SKILLS, SCHOOL_EMPLOYERS, SCHOOL_DESCRIPTIONS, OVERLAPPING, ()]
 
 

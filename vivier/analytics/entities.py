@@ -11,7 +11,7 @@ from vivier.relational.components import linked_groups
 from vivier.relational.lookups import look_up
 from vivier.relational.ranking import numbered
 from vivier.scratch import stage
-from vivier.session import run_together
+from vivier.session import run_together, shuffle_partitions
 
 # Shorter descriptions are stock phrases that unrelated vacancies share.
 MIN_LINKING_DESCRIPTION = 100
@@ -27,7 +27,7 @@ def _with_component(rows: DataFrame, node: str, detail: str, memberships: DataFr
     """Add the ``component`` of each row's ``node``; ``detail`` tells a node's rows apart."""
     groups = linked_groups(memberships).withColumnRenamed("node", node)
     grouped = look_up(rows, groups, [node], detail, "left")
-    return stage(grouped.withColumn("component", F.coalesce("component", node)), "grouped")
+    return grouped.withColumn("component", F.coalesce("component", node))
 
 
 def _listings(sightings: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def vacancy_groups(sightings: DataFrame) -> DataFrame:
 
     IDs belong together if they ever shared a long description or an application page.
     """
-    listings = _listings(sightings)
+    listings = stage(_listings(sightings), "listings")
     vacancies = _vacancies(listings).select(
         "component", "group_id", "nb_ids", F.size("boards").alias("nb_sources")
     )
@@ -85,16 +85,21 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     """Each form with a wildcard in place of each character, and in each gap between characters.
 
     Two forms share such a pattern exactly if one edit turns one into the other, so there are no
-    candidate pairs to list and verify.
+    candidate pairs to list and verify. Nearly all patterns belong to one form alone. They are
+    weeded out by counting their hashes, and only the others go on as text.
     """
     form, place, width = F.col("form"), F.col("place"), F.col("width")
     pattern = F.concat(F.left(form, place), F.lit("?"), F.substr(form, place + width + 1))
-    return (
+    patterns = (
         forms.where(F.length(form) >= MIN_LENGTH_FOR_TYPOS)
+        # Spark would size the tasks by the forms, not by the dozens of patterns that each gives.
+        .repartition(shuffle_partitions(forms.sparkSession), F.xxhash64(form))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
-        .select(form.alias("node"), digest(pattern).alias("link"))
+        .select(form.alias("node"), pattern.alias("link"), F.xxhash64(pattern).alias("hash"))
     )
+    shared = patterns.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    return look_up(patterns, stage(shared, "shared-patterns"), ["hash"], "node").drop("hash")
 
 
 def employer_name_groups(sightings: DataFrame) -> DataFrame:

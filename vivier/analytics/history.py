@@ -137,8 +137,8 @@ def listing_survival(sightings: DataFrame, max_gap_days: int = 3) -> DataFrame:
     This is the Kaplan-Meier estimate. An offer seen within ``max_gap_days`` of the board's last
     day may still be open, so it counts as at risk up to its age but not as closed.
     """
-    offers = sightings.where(is_usable_id("id")).groupBy("source", "id")
-    lives = offers.agg(F.min(day_of("run_ts")).alias("first"), F.max(day_of("run_ts")).alias("last"))
+    day, offers = day_of("run_ts"), sightings.where(is_usable_id("id")).groupBy("source", "id")
+    lives = offers.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     board = Window.partitionBy("source")
     closed = F.datediff(F.max("last").over(board), "last") > max_gap_days
     ages = (

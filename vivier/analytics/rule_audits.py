@@ -37,7 +37,7 @@ def rejected_offers(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def rule_change_impact(sightings: DataFrame, old: Rules, new: Rules) -> DataFrame:
-    """The offers whose latest version would be gained or lost by going from one rule set to another."""
+    """The offers whose latest version would be gained or lost under the ``new`` rules."""
     judged = sightings.withColumns({"before": passes(old), "after": passes(new)})
     change = F.when(F.col("after"), "gained").otherwise("lost")
     return (

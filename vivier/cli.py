@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import json
 import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -24,6 +25,7 @@ from vivier.sources.archive import read_archive
 from vivier.sources.snapshots import read_csv_snapshot
 from vivier.sources.tables import empty_table, read_ledger
 from vivier.sources.warehouse import Warehouse
+from vivier.sources.web import DEFAULT_CLIENT, Client
 from vivier.streaming import ingest, loading, monitors
 from vivier.streaming.arrivals import read_arrivals
 
@@ -46,6 +48,17 @@ def _channels(args: Namespace) -> Channels:
     return Channels(tuple(args.channels), args.chat_id)
 
 
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _collect(warehouse: Warehouse, args: Namespace) -> None:
+    """Send search requests to the boards and land their answers."""
+    requests = warehouse.spark.read.schema(schemas.REQUESTS).json(args.requests, mode="FAILFAST")
+    client = Client(nb_connections=args.connections, pause_seconds=args.pause)
+    bronze.collect_offers(warehouse, requests, args.now, args.headers, client)
+
+
 def _bronze(warehouse: Warehouse, args: Namespace) -> None:
     """Land captured responses, and quarantine those that failed."""
     responses = warehouse.spark.read.schema(schemas.RESPONSES).parquet(args.responses)
@@ -84,8 +97,14 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
     bronze.compact_archive(warehouse, read_archive(warehouse.spark, args.archive))
 
 
+def _send(warehouse: Warehouse, args: Namespace) -> None:
+    """Post the outbox's undelivered alerts, and record deliveries in the ledger."""
+    client = Client(nb_connections=args.connections, pause_seconds=args.pause)
+    alerting.send_alerts(warehouse, args.endpoints, client)
+
+
 def _receipts(warehouse: Warehouse, args: Namespace) -> None:
-    """Record delivered alerts in the ledger."""
+    """Record in the ledger the alerts that another sender has delivered."""
     receipts = warehouse.spark.read.schema(schemas.RECEIPTS).parquet(args.receipts)
     alerting.record_deliveries(warehouse, receipts)
 
@@ -107,6 +126,12 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.spark.sql(args.statement).show(truncate=False)
 
 
+def _superseded(warehouse: Warehouse, _: Namespace) -> None:
+    """List the folders of replaced table versions, which can be expired."""
+    for folder in warehouse.superseded():
+        print(folder)
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive under <inbox>/<table name>."""
     spark, rules, interval = warehouse.spark, args.rules, args.interval
@@ -154,6 +179,7 @@ def _job_options() -> ArgumentParser:
     options.add_argument("--offers", help="an existing Parquet offer table to start from")
     options.add_argument("--ledger", help="an existing ledger to start from: Parquet or .json")
     options.add_argument("--snapshots", choices=["parquet", "csv"], default="parquet")
+    options.add_argument("--buckets", type=int, help="write the offers in this many buckets")
     options.add_argument("--channels", nargs="*", default=DEFAULT_CHANNELS.names)
     options.add_argument("--chat-id", default=DEFAULT_CHANNELS.chat_id, help="the Telegram chat")
     return options
@@ -177,6 +203,15 @@ def _parser() -> ArgumentParser:
     job("receipts", _receipts).add_argument("receipts")
     job("dashboard", _dashboard)
     job("sql", _sql).add_argument("statement")
+    job("superseded", _superseded)
+
+    collect, send = job("collect", _collect), job("send", _send)
+    collect.add_argument("requests", help="JSON Lines with request_no, source and url")
+    collect.add_argument("--headers", type=_json_file, default={}, help="JSON: headers per board")
+    send.add_argument("endpoints", type=_json_file, help="a JSON file with each channel's URL")
+    for command in (collect, send):
+        command.add_argument("--connections", type=int, default=DEFAULT_CLIENT.nb_connections)
+        command.add_argument("--pause", type=float, default=DEFAULT_CLIENT.pause_seconds)
 
     search = job("search", _search)
     search.add_argument("keyword", nargs="?", default="")
@@ -214,7 +249,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=60)
         return
 
-    warehouse = Warehouse(spark, args.warehouse, snapshot_format=args.snapshots)
+    warehouse = Warehouse(
+        spark, args.warehouse, snapshot_format=args.snapshots, offer_buckets=args.buckets
+    )
     if args.offers:
         warehouse = replace(warehouse, initial_offers=spark.read.parquet(args.offers))
     if args.ledger:

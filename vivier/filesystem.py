@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its file system's scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as an absolute, percent-encoded URI."""
     system, location = _locate(spark, path)

@@ -81,7 +81,7 @@ def channel_alerts(message: Column, channels: Channels) -> Column:
 
 
 def unclosed_markup(message: Column) -> Column:
-    """The first Markdown mark that is never closed, for which Telegram refuses a message; or null."""
+    """The first Markdown mark that is never closed, or null. Telegram refuses such a message."""
     plain = F.regexp_replace(message, r"\\[*_`\[]|\*[^*]*\*|_[^_]*_|`[^`]*`|\[[^\]]*\]", "")
     return F.regexp_substr(plain, F.lit(r"[*_`\[]"))
 

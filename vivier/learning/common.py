@@ -15,10 +15,9 @@ def is_held_out(key: Column | str) -> Column:
     return F.md5(key) < "4"
 
 
-def word_tokens(name: str) -> Column:
-    """The distinct words of a column, marked so that they differ from those of other columns."""
-    distinct = F.array_distinct(words(lowered(name)))
-    return F.transform(distinct, lambda word: F.concat(F.lit(f"{name}:"), word))
+def title_tokens(name: str) -> Column:
+    """The distinct words of a title, in capitals so that they differ from all other tokens."""
+    return F.array_distinct(words(F.upper(F.coalesce(name, F.lit("")))))
 
 
 def value_tokens(*names: str) -> Column:
@@ -27,7 +26,7 @@ def value_tokens(*names: str) -> Column:
 
 
 def fit_on_tokens(training: DataFrame, estimator: Estimator, vocabulary_size: int) -> PipelineModel:
-    """Fit on which of the commonest ``tokens`` a row has. The vocabulary bounds the model's size."""
+    """Fit on which of the commonest ``tokens`` a row has; their number bounds the model's size."""
     vectorizer = CountVectorizer(
         inputCol="tokens", outputCol="features", binary=True, vocabSize=vocabulary_size
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from vivier.analytics.pay import PLAUSIBLE_RATIO, with_monthly_pay
 from vivier.functions.skills import skill_set
-from vivier.learning.common import fit_on_tokens, is_held_out, value_tokens, word_tokens
-from vivier.scratch import stage
+from vivier.learning.common import fit_on_tokens, is_held_out, title_tokens, value_tokens
+from vivier.scratch import staged
 from vivier.sources.warehouse import Warehouse
 
 # Few enough features to solve the regression from one pass over the data.
@@ -32,35 +32,40 @@ def estimate_pay(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     median error on held-out offers, beside that of always answering the median pay.
     """
     pay = F.col("mensuel")
-    tokens = F.concat(word_tokens("titre_poste"), value_tokens(*CATEGORIES), skill_set())
-    examples = with_monthly_pay(offers).select(
-        "id_offre",
-        pay,
-        (pay.isNotNull() & is_held_out("id_offre")).alias("held_out"),
-        tokens.alias("tokens"),
-    )
-    examples = stage(examples, "pay-examples")
-    training = examples.where(~F.col("held_out") & (pay > 0) & (pay < float("inf")))
-    nb_training, median = training.agg(F.count("*"), F.percentile_approx(pay, 0.5)).first()
-
-    if nb_training < 2:
-        estimated = examples.withColumn("estimate", F.lit(median or 0.0))
-    else:
-        lowest, highest = median / PLAUSIBLE_RATIO, median * PLAUSIBLE_RATIO
-        plausible = training.where(pay.between(lowest, highest)).withColumn("label", F.log(pay))
-        # The penalty weighs as much as a few offers, whatever the number of offers.
-        ridge = LinearRegression(solver="normal", regParam=1 / nb_training, standardization=False)
-        model = fit_on_tokens(plausible, ridge, VOCABULARY_SIZE)
-        estimate = F.greatest(F.lit(lowest), F.least(F.exp("prediction"), F.lit(highest)))
-        estimated = model.transform(examples).withColumn("estimate", estimate)
+    with staged(_examples(offers), "pay-examples") as examples:
+        training = examples.where(~F.col("held_out") & (pay > 0) & (pay < float("inf")))
+        nb_training, median = training.agg(F.count("*"), F.percentile_approx(pay, 0.5)).first()
+        median = median or 0.0
+        if nb_training < 2:
+            estimated = examples.withColumn("estimate", F.lit(median))
+        else:
+            estimated = _regressed(examples, training, nb_training, median)
+        estimated = estimated.select("id_offre", pay, "held_out", "estimate")
+        estimates = warehouse.report("pay_estimates").write(estimated)
 
-    estimates = warehouse.report("pay_estimates")
-    estimates.write(estimated.select("id_offre", pay, "held_out", "estimate"))
-    quality = estimates.read().where("held_out")
-    quality = quality.agg(
+    quality = estimates.where("held_out").agg(
         F.count("*").alias("nb_held_out"),
         F.percentile_approx(F.abs(F.col("estimate") - pay), 0.5).alias("median_error"),
-        F.percentile_approx(F.abs(pay - (median or 0.0)), 0.5).alias("baseline_median_error"),
+        F.percentile_approx(F.abs(pay - median), 0.5).alias("baseline_median_error"),
     )
     warehouse.report("pay_estimates_quality").write(quality)
-    return estimates.read()
+    return estimates
+
+
+def _examples(offers: DataFrame) -> DataFrame:
+    tokens = F.concat(title_tokens("titre_poste"), value_tokens(*CATEGORIES), skill_set())
+    held_out = F.col("mensuel").isNotNull() & is_held_out("id_offre")
+    return with_monthly_pay(offers).select(
+        "id_offre", "mensuel", held_out.alias("held_out"), tokens.alias("tokens")
+    )
+
+
+def _regressed(examples: DataFrame, training: DataFrame, size: int, median: float) -> DataFrame:
+    """Learn from the plausible pays only, and keep the estimates within the same range."""
+    pay, lowest, highest = F.col("mensuel"), median / PLAUSIBLE_RATIO, median * PLAUSIBLE_RATIO
+    plausible = training.where(pay.between(lowest, highest)).withColumn("label", F.log(pay))
+    # The penalty weighs as much as a few offers, whatever the number of offers.
+    ridge = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
+    model = fit_on_tokens(plausible, ridge, VOCABULARY_SIZE)
+    estimate = F.greatest(F.lit(lowest), F.least(F.exp("prediction"), F.lit(highest)))
+    return model.transform(examples).withColumn("estimate", estimate)

@@ -36,11 +36,10 @@ def segment_offers(warehouse: Warehouse, offers: DataFrame, nb_segments: int = 6
     sizes = sets.groupBy("segment").agg(F.sum("nb").alias("nb_offres"))
     counts = members.groupBy("segment", "competence_tech").agg(F.sum("nb").alias("nb"))
     share = (F.col("nb") / F.col("nb_offres")).alias("share")
-    table = warehouse.report("segment_profiles")
-    table.write(counts.join(sizes, "segment").select("segment", "nb_offres", "competence_tech", share))
+    profiles = counts.join(sizes, "segment").select(*sizes.columns, "competence_tech", share)
+    profiles = warehouse.report("segment_profiles").write(profiles)
 
     # For a vector x of zeros and ones, |x - mean|² is |mean|² plus 1 - 2 * share for each skill.
-    profiles = table.read()
     norms = profiles.groupBy("segment").agg(F.sum(F.col("share") ** 2).alias("norm"))
     shares = look_up(members, profiles, ["segment", "competence_tech"], "skills")
     own = shares.groupBy("segment", "skills").agg(F.sum(1 - 2 * F.col("share")).alias("own"))

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
-from vivier.learning.common import is_held_out, value_tokens, word_tokens
+from vivier.learning.common import is_held_out, title_tokens, value_tokens
 from vivier.operators.reports import largest_first
 from vivier.relational.lookups import look_up
 from vivier.relational.rows import row_count
-from vivier.scratch import stage
+from vivier.scratch import staged
 from vivier.sources.warehouse import Warehouse
 
 # The model has one column for each of this many commonest skills.
@@ -33,38 +33,48 @@ def suggest_skills(warehouse: Warehouse, offers: DataFrame, k: int = 3) -> DataF
     Suggestions are written as the report ``skill_suggestions``. ``skill_suggestions_quality``
     holds their held-out precision, beside that of always suggesting the commonest skills.
     """
-    has_skills, held_out = F.size("skills") > 0, F.col("held_out")
-    tokens = F.concat(
-        F.array(F.lit(_EVERY_OFFER)), word_tokens("titre_poste"), value_tokens("nom_entreprise")
-    )
-    examples = offers.select("id_offre", skill_set().alias("skills"), tokens.alias("tokens"))
-    examples = examples.withColumn("held_out", has_skills & is_held_out("id_offre"))
-    examples = stage(examples, "titles")
-    training = examples.where(has_skills & ~held_out)
-
-    shares = training.select(F.explode("skills").alias("skill")).groupBy("skill").count()
-    shares = shares.select("skill", (F.col("count") / row_count(training)).alias("share"))
-    commonest = dict(shares.orderBy(*largest_first("skill", "share")).take(NB_SKILLS))
-    skills = F.lit(list(commonest)).cast("array<string>")
-
-    asked = examples.where(held_out | ~has_skills).withColumn("token", F.explode("tokens"))
-    shifts = stage(_shifts(training, commonest), "shifts")
-    shifted = look_up(asked, shifts, ["token"], "id_offre")
-    scores = F.array(*[F.sum(f"shift_{place}") for place in range(len(commonest))])
-    likeliest = F.sort_array(F.arrays_zip(scores, skills.alias("skill")), asc=False)["skill"]
-    per_offer = shifted.groupBy("id_offre", "held_out", "skills")
-    table = warehouse.report("skill_suggestions")
-    table.write(per_offer.agg(F.slice(likeliest, 1, k).alias("suggested")))
-
-    suggestions = table.read()
-    quality = suggestions.where(held_out).agg(
+    is_asked = F.col("held_out") | (F.size("skills") == 0)
+    with staged(_examples(offers), "titles") as examples:
+        training = examples.where(~is_asked)
+        shares = _commonest_skills(training)
+        skills = F.lit(list(shares)).cast("array<string>")
+        with staged(_shifts(training, shares), "shifts") as shifts:
+            suggested = _likeliest(examples.where(is_asked), shifts, skills, k)
+            suggestions = warehouse.report("skill_suggestions").write(suggested)
+
+    quality = suggestions.where("held_out").agg(
         F.count("*").alias("nb_held_out"),
         _precision(F.col("suggested")).alias("precision"),
         _precision(F.slice(skills, 1, k)).alias("baseline_precision"),
     )
     warehouse.report("skill_suggestions_quality").write(quality)
     placed = suggestions.select("*", F.posexplode("suggested").alias("place", "competence_tech"))
-    return placed.select("id_offre", (F.col("place") + 1).alias("rang"), held_out, "competence_tech")
+    rank = (F.col("place") + 1).alias("rang")
+    return placed.select("id_offre", rank, "held_out", "competence_tech")
+
+
+def _examples(offers: DataFrame) -> DataFrame:
+    tokens = F.concat(
+        F.array(F.lit(_EVERY_OFFER)), title_tokens("titre_poste"), value_tokens("nom_entreprise")
+    )
+    examples = offers.select("id_offre", skill_set().alias("skills"), tokens.alias("tokens"))
+    return examples.withColumn("held_out", (F.size("skills") > 0) & is_held_out("id_offre"))
+
+
+def _commonest_skills(training: DataFrame) -> dict[str, float]:
+    """The ``NB_SKILLS`` commonest skills in order, each with its share of the offers."""
+    counts = training.select(F.explode("skills").alias("skill")).groupBy("skill").count()
+    shares = counts.select("skill", (F.col("count") / row_count(training)).alias("share"))
+    return dict(shares.orderBy(*largest_first("skill", "share")).take(NB_SKILLS))
+
+
+def _likeliest(asked: DataFrame, shifts: DataFrame, skills: Column, k: int) -> DataFrame:
+    """Per offer, in ``suggested``, the ``k`` skills for which its tokens' shifts add up highest."""
+    shifted = look_up(asked.withColumn("token", F.explode("tokens")), shifts, ["token"], "id_offre")
+    scores = F.array(*[F.sum(name) for name in shifts.drop("token").columns])
+    in_order = F.sort_array(F.arrays_zip(scores, skills.alias("skill")), asc=False)["skill"]
+    per_offer = shifted.groupBy("id_offre", "held_out", "skills")
+    return per_offer.agg(F.slice(in_order, 1, k).alias("suggested"))
 
 
 def _shifts(training: DataFrame, shares: dict[str, float]) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivier.functions.text import is_provided, lowered, words
-from vivier.learning.common import fit_on_tokens, is_held_out, word_tokens
+from vivier.learning.common import fit_on_tokens, is_held_out, title_tokens
 from vivier.operators.harmonize import latest_versions
 from vivier.operators.screening import has_direct_employer
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.scratch import stage
+from vivier.scratch import staged
 from vivier.sources.warehouse import Warehouse
 
 VOCABULARY_SIZE = 2**17
@@ -57,25 +57,37 @@ def score_texts(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFra
     report ``name``, and their held-out quality as ``<name>_quality``. Without training examples of
     both labels there is nothing to learn, and every score is 0.5.
     """
+    with staged(_with_tokens(examples).drop("intitule", "description"), "texts") as tokenized:
+        training = tokenized.where(F.col("label").isNotNull() & ~F.col("held_out"))
+        if training.select("label").distinct().count() < 2:
+            scored = tokenized.drop("tokens").withColumn("score", F.lit(0.5))
+        else:
+            training = training.withColumn("target", F.col("label").cast("double"))
+            path = warehouse.new_model_path(name)
+            fit_on_tokens(training, NaiveBayes(labelCol="target"), VOCABULARY_SIZE).save(path)
+            scored = _scored(tokenized, path)
+        scores = warehouse.report(name).write(scored)
+    warehouse.report(f"{name}_quality").write(area_under_roc(scores.where("held_out")))
+    return scores
+
+
+def apply_saved_model(offers: DataFrame, model_path: str) -> DataFrame:
+    """Add ``score`` to flat offers, from a model that :func:`score_texts` saved earlier."""
+    return _scored(_with_tokens(offers), model_path)
+
+
+def _with_tokens(offers: DataFrame) -> DataFrame:
+    """Every offer has the empty token, so that there is a vocabulary even without any text."""
     described = F.array_distinct(words(lowered("description")))
-    tokens = F.concat(F.array(F.lit("")), word_tokens("intitule"), described)
-    examples = stage(examples.withColumn("tokens", tokens).drop("intitule", "description"), "texts")
-    training = examples.where(F.col("label").isNotNull() & ~F.col("held_out"))
-
-    if training.select("label").distinct().count() < 2:
-        scored = examples.withColumn("score", F.lit(0.5))
-    else:
-        training = training.withColumn("target", F.col("label").cast("double"))
-        path = warehouse.new_model_path(name)
-        fit_on_tokens(training, NaiveBayes(labelCol="target"), VOCABULARY_SIZE).save(path)
-        evidence = vector_to_array("rawPrediction")
-        score = 1 / (1 + F.exp((evidence[0] - evidence[1]) / TEMPERATURE))
-        scored = PipelineModel.load(path).transform(examples).withColumn("score", score)
-
-    scores = warehouse.report(name)
-    scores.write(scored.select(*examples.drop("tokens").columns, "score"))
-    warehouse.report(f"{name}_quality").write(area_under_roc(scores.read().where("held_out")))
-    return scores.read()
+    tokens = F.concat(F.array(F.lit("")), title_tokens("intitule"), described)
+    return offers.withColumn("tokens", tokens)
+
+
+def _scored(tokenized: DataFrame, model_path: str) -> DataFrame:
+    evidence = vector_to_array("rawPrediction")
+    score = 1 / (1 + F.exp((evidence[0] - evidence[1]) / TEMPERATURE))
+    predicted = PipelineModel.load(model_path).transform(tokenized)
+    return predicted.select(*tokenized.drop("tokens").columns, score.alias("score"))
 
 
 def area_under_roc(scored: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivier.functions.dates import day_of
 from vivier.functions.messages import (
     DEFAULT_CHANNELS,
     DISCORD,
@@ -16,12 +15,13 @@ from vivier.functions.messages import (
     alert_message,
     channel_alerts,
     is_delivered,
-    unclosed_markup,
 )
 from vivier.functions.text import is_usable_id
 from vivier.operators.silver import resolve_urls
 from vivier.operators.upsert import not_in
-from vivier.relational.rows import dedup_first, union_sources, with_pinned
+from vivier.relational.rows import dedup_first
+
+_ALERT = ["id_offre", "channel"]
 
 
 def render_alerts(offers: DataFrame) -> DataFrame:
@@ -41,92 +41,43 @@ def unstored_offers(lines: DataFrame, stored: DataFrame, order: Sequence[str]) -
     return resolve_urls(not_in(first, stored), "id_offre")
 
 
-def _deliveries(receipts: DataFrame, channel: str) -> DataFrame:
+def delivered_on(receipts: DataFrame, channel: str) -> DataFrame:
+    """The receipts that report a success on ``channel``."""
     return receipts.where((F.col("channel") == channel) & is_delivered())
 
 
 def update_ledger(ledger: DataFrame, receipts: DataFrame, channel: str = TELEGRAM) -> DataFrame:
     """The ledger with every offer that was delivered on ``channel``; ``added`` marks new IDs."""
     known = ledger.select("id_offre", F.lit(False).alias("added"))
-    delivered = _deliveries(receipts, channel).select("id_offre", F.lit(True).alias("added"))
+    delivered = delivered_on(receipts, channel).select("id_offre", F.lit(True).alias("added"))
     return known.union(delivered).groupBy("id_offre").agg(F.bool_and("added").alias("added"))
 
 
+def pending_alerts(outbox: DataFrame, receipts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The outbox rows that were never delivered, tried or not, with their ``nb_attempts``."""
+    attempts = _attempts_per_alert(receipts).select(*_ALERT, "nb_attempts", "delivered")
+    alerts = outbox.join(attempts, _ALERT, "left").fillna({"nb_attempts": 0, "delivered": False})
+    return _undelivered(alerts, ledger)
+
+
 def retry_queue(receipts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The alerts that were tried and never delivered. The ledger vouches for Telegram only."""
-    attempts = receipts.where(F.col("channel").isin(TELEGRAM, DISCORD)).distinct()
-    alerts = attempts.groupBy("id_offre", "channel").agg(
+    """The alerts that were tried and never delivered, with their first and last attempt."""
+    known_channel = F.col("channel").isin(TELEGRAM, DISCORD)
+    return _undelivered(_attempts_per_alert(receipts.where(known_channel)), ledger)
+
+
+def _attempts_per_alert(receipts: DataFrame) -> DataFrame:
+    alerts = receipts.distinct().groupBy(_ALERT)
+    return alerts.agg(
         F.count("*").alias("nb_attempts"),
         F.min("sent_at").alias("first_attempt"),
         F.max("sent_at").alias("last_attempt"),
         F.max_by("status", F.struct("sent_at", "receipt_id")).alias("last_status"),
         F.bool_or(is_delivered()).alias("delivered"),
     )
-    announced = ledger.select("id_offre", F.lit(TELEGRAM).alias("channel"))
-    undelivered = alerts.where(~F.col("delivered")).drop("delivered")
-    return undelivered.join(announced, ["id_offre", "channel"], "left_anti")
 
 
-def reconcile_ledger(stored: DataFrame, ledger: DataFrame, receipts: DataFrame) -> DataFrame:
-    """One row per offer and way in which table, ledger and Telegram receipts disagree.
-
-    The three are stacked and counted per ID, which takes one aggregate instead of two outer joins.
-    """
-    deliveries = _deliveries(receipts, TELEGRAM).select("id_offre", "receipt_id").distinct()
-    evidence = union_sources(
-        stored.select("id_offre", F.lit(True).alias("stored")),
-        ledger.select("id_offre", F.lit(True).alias("recorded")),
-        deliveries,
-    )
-    offers = evidence.groupBy("id_offre").agg(
-        (F.count("stored") > 0).alias("stored"),
-        (F.count("recorded") > 0).alias("recorded"),
-        F.count("receipt_id").alias("nb_deliveries"),
-    )
-    is_stored, recorded, nb = F.col("stored"), F.col("recorded"), F.col("nb_deliveries")
-    issues = F.array(
-        F.when(is_stored & ~recorded & (nb == 0), "never_announced"),
-        F.when(~recorded & (nb > 0), "not_recorded"),
-        F.when(nb > 1, "announced_twice"),
-        F.when(~is_stored, "unknown_offer"),
-    )
-    return offers.select("id_offre", F.explode(issues).alias("issue"), nb).dropna(subset="issue")
-
-
-def delivery_daily_stats(receipts: DataFrame) -> DataFrame:
-    """Per channel and day: attempts, deliveries, timeouts and deliveries of an alert already out.
-
-    A day's repeats are its deliveries less the alerts first delivered on it, so the attempts at
-    one alert never have to be sorted.
-    """
-    attempts = receipts.distinct().withColumn("jour", day_of("sent_at"))
-    days = attempts.groupBy("channel", "jour").agg(
-        F.count("*").alias("nb_attempts"),
-        F.count_if(is_delivered()).alias("nb_delivered"),
-        F.count_if(F.col("status").isNull()).alias("nb_timeouts"),
-    )
-    firsts = (
-        receipts.where(is_delivered())
-        .groupBy("channel", "id_offre")
-        .agg(F.min(day_of("sent_at")).alias("jour"))
-        .groupBy("channel", "jour")
-        .agg(F.count("*").alias("nb_first"))
-    )
-    delivered = F.col("nb_delivered")
-    return days.join(firsts, ["channel", "jour"], "left").select(
-        *days.columns,
-        (delivered - F.coalesce("nb_first", F.lit(0))).alias("nb_duplicates"),
-        (delivered / F.col("nb_attempts")).alias("success_rate"),
-    )
-
-
-def broken_alerts(offers: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The offers whose values break the alert's Markdown, with how often Telegram refused them.
-
-    Sending such an alert again cannot help; its values have to be escaped or corrected first.
-    """
-    marked = with_pinned(render_alerts(offers), mark=unclosed_markup(F.col("message")))
-    refusals = receipts.where((F.col("channel") == TELEGRAM) & (F.col("status") == 400))
-    refusals = refusals.groupBy("id_offre").agg(F.count_distinct("receipt_id").alias("nb_refused"))
-    broken = marked.select("id_offre", "mark").dropna()
-    return broken.join(refusals, "id_offre", "left").fillna(0)
+def _undelivered(alerts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Besides the receipts, the ledger vouches for a delivery, but on Telegram only."""
+    announced = ledger.select("id_offre", F.lit(TELEGRAM).alias("channel"))
+    return alerts.where(~F.col("delivered")).drop("delivered").join(announced, _ALERT, "left_anti")

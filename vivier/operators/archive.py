@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.dates import from_stamp
@@ -16,8 +16,11 @@ FILE_PREFIXES = {
     "adzuna": "adzuna_offres_",
 }
 
+AUDIT_COLUMNS = ("file_path", "source", "run_ts", "state", "nb_records", "nb_skipped")
+
 
 def _opened(files: DataFrame) -> DataFrame:
+    """Per file: the audit columns, and the elements of its offer list in ``items``."""
     path, items = F.col("file_path"), F.coalesce("bare_array", "envelope.resultats")
     name = F.substring_index(path, "/", -1)
     sources = [F.when(name.startswith(prefix), board) for board, prefix in FILE_PREFIXES.items()]
@@ -34,31 +37,33 @@ def _opened(files: DataFrame) -> DataFrame:
         bare_array="array<variant>",
         envelope="struct<resultats: array<variant>>",
     )
-    return parsed.select(
+    return parsed.withColumn("nb_records", _length(F.filter(items, is_object))).select(
         path,
         F.coalesce(*sources).alias("source"),
         from_stamp(F.regexp_extract(path, r"(\d{8}_\d{6})\.json\z", 1)).alias("run_ts"),
         state.alias("state"),
+        "nb_records",
+        (_length(items) - F.col("nb_records")).alias("nb_skipped"),
         items.alias("items"),
     )
 
 
+def _length(array: Column) -> Column:
+    return F.coalesce(F.array_size(array), F.lit(0)).cast("long")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its board and run, its ``state``, and how many elements are records or not."""
-    nb_records = F.coalesce(F.array_size(F.filter("items", is_object)), F.lit(0)).cast("long")
-    return (
-        _opened(files)
-        .withColumn("nb_records", nb_records)
-        .withColumn("nb_skipped", F.coalesce(F.array_size("items"), F.lit(0)) - F.col("nb_records"))
-        .drop("items")
-    )
+    return _opened(files).select(*AUDIT_COLUMNS)
+
+
+def unpack_files(files: DataFrame) -> DataFrame:
+    """A file's audit columns with each of its elements; one row for a file without elements."""
+    placed = F.posexplode_outer("items").alias("item_index", "item")
+    return _opened(files).select(*AUDIT_COLUMNS, placed)
 
 
 def archive_records(files: DataFrame) -> DataFrame:
     """One row per record of each readable file, with its place in the file."""
-    placed = F.posexplode("items").alias("item_index", "item")
-    return (
-        _opened(files)
-        .select("file_path", "source", "run_ts", placed)
-        .where(is_object(F.col("item")))
-    )
+    records = unpack_files(files).where(is_object(F.col("item")))
+    return records.select("file_path", "source", "run_ts", "item_index", "item")

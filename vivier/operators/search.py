@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import provided
 from vivier.operators.reports import newest_first
+from vivier.relational.lookups import look_up
 from vivier.relational.rows import top_per_group, with_pinned
+from vivier.scratch import stage
 
 SEARCHED_COLUMNS = ("titre_poste", "competences_tech", "nom_entreprise")
 
@@ -77,28 +79,31 @@ def search_hits(
 
     Searches that are measured to be few are broadcast, and offers are not shuffled. Beyond that,
     searches without a company are filed under their keyword's first characters, so that an offer
-    meets only those whose keyword could stand in it, and Spark chooses how to join.
+    meets only those whose keyword could stand in it, and routes that many offers take are salted.
     """
-    routed = _routed_searches(searches, by_keyword=False)
-    (size,) = routed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     texts = {f"_{name}": F.lower(provided(name)) for name in SEARCHED_COLUMNS}
+    searched = with_pinned(offers, **texts)
     routes = F.array(
         F.concat(F.lit("company:"), "nom_entreprise"),
         F.concat(F.lit("zone:"), "zone_geographique"),
         F.lit("all"),
     )
+
+    routed = _routed_searches(searches, by_keyword=False)
+    (size,) = routed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (size or 0) <= max_broadcast_bytes:
-        routed = F.broadcast(routed)
+        pairs = searched.withColumn("route", F.explode(routes)).join(F.broadcast(routed), "route")
     else:
-        routed = _routed_searches(searches, by_keyword=True)
+        routed = stage(_routed_searches(searches, by_keyword=True), "searches")
         routes = F.concat(routes, _routes("gram", _grams(F.concat_ws(" ", *texts))))
+        asking = searched.withColumn("route", F.explode(routes))
+        pairs = look_up(asking, routed, ["route"], spread_by="id_offre")
 
     zones, keyword = F.col("zones"), F.col("keyword")
     in_zone = zones.isNull() | F.array_contains(zones, F.col("zone_geographique"))
     has_keyword = keyword == ""
     for name in texts:
         has_keyword |= F.col(name).contains(keyword)
-    pairs = with_pinned(offers, **texts).withColumn("route", F.explode(routes)).join(routed, "route")
     return pairs.where(in_zone & has_keyword).select("search_id", *offers.columns)
 
 

@@ -11,9 +11,9 @@ from vivier import schemas
 from vivier.functions.links import application_link
 from vivier.functions.skills import SEPARATOR, found_skills
 from vivier.functions.text import is_usable_id, or_not_provided
-from vivier.operators.harmonize import harmonize_records
-from vivier.operators.screening import screen
-from vivier.relational.rows import dedup_last
+from vivier.operators.harmonize import decode_records, flatten_records, harmonize_records
+from vivier.operators.screening import passes, screen
+from vivier.relational.rows import dedup_last, with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 
 # Flat columns that Silver knows under another name.
@@ -56,6 +56,17 @@ def build_silver(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return silver_rows(harmonize_records(records, rules), rules)
 
 
+def judge_records(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Like :func:`build_silver`, but every row stays, marked as ``readable`` and ``passed`` or not.
+
+    This is for jobs that report on what they drop. Rows that they filter out are never tagged.
+    """
+    readable = F.col("record").isNotNull()
+    flat = flatten_records(decode_records(records), rules)
+    judged = with_pinned(flat, readable=readable, passed=readable & passes(rules))
+    return shape_silver(judged.drop("record"), rules)
+
+
 def last_per_offer(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """One Silver row per usable ``id_offre``: the last by ``order``."""
     return dedup_last(rows.where(is_usable_id("id_offre")), ["id_offre"], order)

@@ -39,26 +39,22 @@ def new_offers(snapshot: DataFrame, stored: DataFrame, ledger: DataFrame) -> Dat
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """The offers added, removed or edited between each snapshot and the one before.
 
-    All snapshots are compared in one window per offer, which holds one row per snapshot.
+    All snapshots are compared in one window per offer, which holds one row per snapshot. Each row
+    can give two changes: how it differs from the snapshot before, and its removal from the next.
     """
     compared = schemas.SILVER.names[1:]
-    runs = numbered(snapshots.select("run_ts").distinct(), ["run_ts"])
-    following = runs.select((F.col("rang") - 1).alias("rang"), F.col("run_ts").alias("next_run"))
-    calendar = stage(runs.join(following, "rang", "left"), "runs")
-
     usable = snapshots.where(is_usable_id("id_offre"))
     lines = dedup_last(usable, ["run_ts", "id_offre"], ["line_no"])
-    lines = look_up(lines, calendar, ["run_ts"], "id_offre")
+    lines = look_up(lines, _calendar(snapshots), ["run_ts"], spread_by="id_offre")
+
     number, in_time = F.col("rang"), Window.partitionBy("id_offre").orderBy("rang")
-    lines = lines.withColumns(
-        {
-            "was_there": F.lag(number).over(in_time).eqNullSafe(number - 1),
-            "stays": F.lead(number).over(in_time).eqNullSafe(number + 1),
-            "before": F.lag(F.struct(*compared)).over(in_time),
-        }
-    )
-    differing = [F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), name) for name in compared]
-    lines = lines.withColumn("edits", F.when(F.col("was_there"), F.concat_ws(",", *differing)))
+    was_there = F.lag(number).over(in_time).eqNullSafe(number - 1)
+    stays = F.lead(number).over(in_time).eqNullSafe(number + 1)
+    differing = [
+        F.when(~F.lag(name).over(in_time).eqNullSafe(F.col(name)), name) for name in compared
+    ]
+    edits = F.when(was_there, F.concat_ws(",", *differing))
+    lines = lines.withColumns({"was_there": was_there, "stays": stays, "edits": edits})
 
     now = F.when(F.col("edits") != "", "edited").when(~F.col("was_there") & (number > 1), "added")
     later = F.when(~F.col("stays") & F.col("next_run").isNotNull(), "removed")
@@ -68,3 +64,10 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         .dropna(subset="change")
         .select("run_ts", "id_offre", "change", "changed_columns")
     )
+
+
+def _calendar(snapshots: DataFrame) -> DataFrame:
+    """A written table of the snapshots, numbered in ``rang``, each with the ``next_run``."""
+    runs = numbered(snapshots.select("run_ts").distinct(), ["run_ts"])
+    following = runs.select((F.col("rang") - 1).alias("rang"), F.col("run_ts").alias("next_run"))
+    return stage(runs.join(following, "rang", "left"), "runs")

@@ -1,7 +1,8 @@
-"""The outbox of alerts and the ledger of announced offers. Posting is left to a sender."""
+"""Alerts: queueing them in the outbox, posting them, and recording deliveries in the ledger."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 from vivier.filesystem import find, make_folder
 from vivier.functions.dates import time_literal, to_stamp
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
-from vivier.operators.alerts import outbox_rows, update_ledger
+from vivier.operators.alerts import outbox_rows, pending_alerts, update_ledger
 from vivier.operators.upsert import not_in
 from vivier.relational.rows import dedup_last
 from vivier.sources.warehouse import Warehouse
+from vivier.sources.web import DEFAULT_CLIENT, Client, post_alerts
+
+# An alert that has failed this often is given up; it stays in the outbox.
+MAX_ATTEMPTS = 5
 
 
 def queue_alerts(
@@ -41,6 +46,24 @@ def alert_new_offers(
         make_folder(spark, f"{ticked_off}/{name}")
 
 
+def send_alerts(
+    warehouse: Warehouse,
+    endpoints: Mapping[str, str],
+    client: Client = DEFAULT_CLIENT,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> None:
+    """Post every undelivered alert to its channel's URL, keep the receipts and update the ledger.
+
+    A failed alert is tried again by the next call. Delivery is at least once: if a task is lost
+    after posting, its receipts are lost with it.
+    """
+    receipts = warehouse.receipts
+    pending = pending_alerts(warehouse.outbox.read(), receipts.read(), warehouse.ledger.read())
+    due = pending.where(F.col("nb_attempts") < max_attempts)
+    receipts.append(post_alerts(due, endpoints, client))
+    record_deliveries(warehouse, receipts.read())
+
+
 def record_deliveries(warehouse: Warehouse, receipts: DataFrame) -> None:
     """Replace the ledger by one that also holds every offer delivered on Telegram."""
     warehouse.ledger.write(update_ledger(warehouse.ledger.read(), receipts))

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivier import schemas
-from vivier.functions.dates import day_of, to_stamp
+from vivier.functions.dates import day_of, time_literal, to_stamp
 from vivier.operators.archive import archive_records, audit_files
 from vivier.operators.responses import BOARDS, failed_responses, records_and_failures
 from vivier.relational.rows import conform_schema
+from vivier.scratch import staged
 from vivier.session import run_together
 from vivier.sources.appended import AppendedTable
 from vivier.sources.warehouse import Warehouse
+from vivier.sources.web import DEFAULT_CLIENT, Client, Headers, fetch_responses
 
 RECORDS, QUARANTINE = "records", "quarantine"
 
@@ -29,6 +34,23 @@ def with_landing_place(unpacked: DataFrame) -> DataFrame:
     )
 
 
+def collect_offers(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    now: datetime,
+    headers: Mapping[str, Headers],
+    client: Client = DEFAULT_CLIENT,
+) -> None:
+    """Send the search requests to the boards and land their answers as run ``now``.
+
+    A retry of the run sends only the requests that have landed no record yet.
+    """
+    landed = warehouse.bronze.read().where(F.col("run") == to_stamp(time_literal(now)))
+    unanswered = requests.join(only_records(landed), "request_no", "left_anti")
+    with staged(fetch_responses(unanswered, now, headers, client), "responses") as responses:
+        land_responses(warehouse, responses)
+
+
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Append the responses' records to Bronze, and quarantine the responses that failed."""
     _land(warehouse, records_and_failures(responses), responses)
@@ -40,17 +62,22 @@ def quarantine_failures(warehouse: Warehouse, responses: DataFrame) -> None:
 
 
 def _land(warehouse: Warehouse, rows: DataFrame, responses: DataFrame) -> None:
-    """What has landed before is skipped; only runs from the oldest response on are read for that."""
+    """Skip what has landed before, looking only at the runs from the oldest response on."""
     oldest_run = responses.agg(to_stamp(F.min("run_ts"))).scalar()
     warehouse.bronze.append_missing(with_landing_place(rows), scope=F.col("run") >= oldest_run)
 
 
-def landed_records(bronze: AppendedTable) -> DataFrame:
-    """All records landed so far, with ``item`` as a variant."""
-    records = bronze.read().where(F.col("area") == RECORDS)
+def only_records(landed: DataFrame) -> DataFrame:
+    """The records among the rows of Bronze, with ``item`` as a variant."""
+    records = landed.where(F.col("area") == RECORDS)
     return records.select("source", "run_ts", "offer_key", "request_no", "item_index", "item")
 
 
+def landed_records(bronze: AppendedTable) -> DataFrame:
+    """All records landed so far."""
+    return only_records(bronze.read())
+
+
 def quarantined_responses(bronze: AppendedTable) -> DataFrame:
     """All failed responses, with their whole bodies and the reason."""
     failures = bronze.read().where(F.col("area") == QUARANTINE)

@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivier import schemas
 from vivier.functions.dates import time_literal, to_stamp
 from vivier.operators import reports
 from vivier.operators.marts import stg_offres
 from vivier.operators.upsert import fold_snapshots, mark_new, prepare_batch, upsert_offers
 from vivier.relational.rows import row_count
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.scratch import stage
+from vivier.scratch import staged
+from vivier.session import run_together
 from vivier.sources.warehouse import Warehouse
 
 GOLD_VIEWS = {
@@ -42,21 +44,24 @@ def load_snapshot(
 def replay_snapshots(
     warehouse: Warehouse, snapshots: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Catch up on any number of snapshots with one load; offers count as inserted by their first."""
+    """Catch up on any number of snapshots with one load; an offer's first one dates it."""
     _load(warehouse, fold_snapshots(snapshots, rules), now)
 
 
 def _load(warehouse: Warehouse, batch: DataFrame, now: datetime) -> None:
     """New offers are noted before the table is written, since afterwards they are no longer new."""
-    stored, run = warehouse.offers.read(), to_stamp(time_literal(now))
-    batch = stage(mark_new(batch, stored), "batch")
-    if warehouse.offers.is_unwritten() or not batch.isEmpty():
-        new = batch.where("is_new").withColumn("run", run)
-        warehouse.new_offers.append_missing(new, scope=F.col("run") == run)
-        warehouse.offers.write(upsert_offers(stored, batch))
-
-    loaded = warehouse.offers.read()
+    table, run = warehouse.offers, to_stamp(time_literal(now))
+    stored = table.read()
+    with staged(mark_new(batch.select(*schemas.OFFERS.names), stored), "batch") as marked:
+        if table.is_unwritten() or not marked.isEmpty():
+            new = marked.where("is_new").withColumn("run", run)
+            warehouse.new_offers.append_missing(new, scope=F.col("run") == run)
+            table.write(upsert_offers(stored, table.join_side(marked)))
+
+    loaded = table.read()
     sizes = {"nb_before": row_count(stored), "nb_after": row_count(loaded)}
     counts = warehouse.spark.range(1).withColumns({"run_ts": time_literal(now), **sizes})
-    warehouse.load_log.append(counts.withColumn("nb_inserted", counts.nb_after - counts.nb_before))
-    publish_views(loaded)
+    counts = counts.withColumn("nb_inserted", counts.nb_after - counts.nb_before)
+    run_together(
+        warehouse.spark, lambda: warehouse.load_log.append(counts), lambda: publish_views(loaded)
+    )

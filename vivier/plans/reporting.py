@@ -28,34 +28,21 @@ CHECKED_KEYS = {
 
 def build_star_schema(warehouse: Warehouse) -> DataFrame:
     """Rebuild the fact table and its dimensions, check what was written, and return the report."""
-    staged = marts.stg_offres(warehouse.offers.read())
-    staged.createOrReplaceTempView("stg_offres")
-    writes = [partial(warehouse.mart(name).write, build(staged)) for name, build in MARTS.items()]
-    run_together(warehouse.spark, *writes)
-
-    written = {name: warehouse.mart(name).read() for name in CHECKED_KEYS}
-    report = warehouse.report("key_checks")
-    report.write(quality_report(written, CHECKED_KEYS))
-    return report.read()
+    cleaned = marts.stg_offres(warehouse.offers.read())
+    cleaned.createOrReplaceTempView("stg_offres")
+    writes = [partial(warehouse.mart(name).write, build(cleaned)) for name, build in MARTS.items()]
+    written = dict(zip(MARTS, run_together(warehouse.spark, *writes), strict=True))
+    return warehouse.report("key_checks").write(quality_report(written, CHECKED_KEYS))
 
 
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """Write the dashboard's offer list, skill counts and zone counts; return its headline row."""
     offers = warehouse.offers.read()
-    zones, skills = warehouse.report("offers_by_zone"), warehouse.report("mentions_by_skill")
-    headline = warehouse.report("headline_figures")
-
-    def write_figures() -> None:
-        run_together(
-            warehouse.spark,
-            lambda: zones.write(reports.offers_by_zone(offers)),
-            lambda: skills.write(reports.mentions_by_skill(offers)),
-        )
-        headline.write(reports.headline_figures(offers, zones.read(), skills.read()))
-
-    run_together(
+    zones, skills, _ = run_together(
         warehouse.spark,
-        write_figures,
+        lambda: warehouse.report("offers_by_zone").write(reports.offers_by_zone(offers)),
+        lambda: warehouse.report("mentions_by_skill").write(reports.mentions_by_skill(offers)),
         lambda: warehouse.report("offer_list").write(reports.list_offers(offers)),
     )
-    return headline.read()
+    headline = reports.headline_figures(offers, zones, skills)
+    return warehouse.report("headline_figures").write(headline)

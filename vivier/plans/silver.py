@@ -2,31 +2,49 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivier import schemas
 from vivier.functions.dates import time_literal
-from vivier.operators.archive import archive_records, audit_files
-from vivier.operators.silver import build_silver, last_per_offer
-from vivier.plans.bronze import landed_records
-from vivier.relational.rows import row_count
+from vivier.operators.archive import AUDIT_COLUMNS, unpack_files
+from vivier.operators.silver import build_silver, judge_records, last_per_offer
+from vivier.plans.bronze import only_records
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.scratch import stage
+from vivier.scratch import staged
 from vivier.session import run_together
 from vivier.sources.archive import read_archive
+from vivier.sources.stream_sinks import append_to
 from vivier.sources.warehouse import Warehouse
 
 
 def refine_bronze(warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RULES) -> None:
-    """Write the snapshot of run ``now`` from all records landed so far."""
-    records = landed_records(warehouse.bronze)
-    survivors = stage(build_silver(records, rules), "survivors")
+    """Write the snapshot of run ``now``, which covers all records landed so far.
+
+    Each Bronze file is parsed and screened once: its survivors are kept, and a stream checkpoint
+    remembers the file. Both are filed under the rules' fingerprint, so the first run after a
+    change of rules screens all history again.
+    """
+    survivors = warehouse.survivors(rules)
+    records = only_records(warehouse.bronze.read_stream()).observe("nb_before", F.count("*"))
+    screened = build_silver(records, rules).observe("nb_after", F.count("*"))
+    query = append_to(screened, survivors, warehouse.checkpoint(f"survivors/{rules.fingerprint}"))
+    query.awaitTermination()
+
+    counts = Counter(nb_before=0, nb_after=0)
+    for progress in query.recentProgress:
+        counts.update({name: row[0] for name, row in progress.observedMetrics.items()})
+    logged = {name: F.lit(count).cast("long") for name, count in counts.items()}
     order = ["run_ts", "source", "request_no", "item_index"]
-    _write_snapshot(warehouse, survivors, order, now, nb_before=row_count(records))
+    run_together(
+        warehouse.spark,
+        lambda: _write_snapshot(warehouse, survivors.read(), order, now),
+        lambda: _log_counts(warehouse, warehouse.spark.range(1).withColumns(logged), now),
+    )
 
 
 def refine_archive(
@@ -34,33 +52,34 @@ def refine_archive(
 ) -> None:
     """Write the snapshot of run ``now`` from the file archive under ``folder``.
 
-    A file that cannot be read does not stop the job; the report ``archive_audit`` names it.
+    A file that cannot be read does not stop the job; the report ``archive_audit`` names it. Opening
+    small files is what costs most, so one pass keeps the survivors and the first row of each file.
     """
-    files, audit = read_archive(warehouse.spark, folder), warehouse.report("archive_audit")
-    screened = build_silver(archive_records(files), rules)
-    survivors, _ = run_together(
-        warehouse.spark,
-        lambda: stage(screened, "survivors"),
-        lambda: audit.write(audit_files(files)),
-    )
-    nb_records = audit.read().agg(F.coalesce(F.sum("nb_records"), F.lit(0))).scalar()
-    _write_snapshot(warehouse, survivors, ["run_ts", "file_path", "item_index"], now, nb_records)
+    judged = judge_records(unpack_files(read_archive(warehouse.spark, folder)), rules).drop("item")
+    passed, opens_file = F.col("passed"), F.coalesce("item_index", F.lit(0)) == 0
+    with staged(judged.where(passed | opens_file), "archive-rows") as rows:
+        audit = rows.where(opens_file).select(*AUDIT_COLUMNS)
+        counts = rows.agg(
+            F.coalesce(F.sum(F.when(opens_file, F.col("nb_records"))), F.lit(0)).alias("nb_before"),
+            F.count_if(passed).alias("nb_after"),
+        )
+        order = ["run_ts", "file_path", "item_index"]
+        run_together(
+            warehouse.spark,
+            lambda: _write_snapshot(warehouse, rows.where(passed), order, now),
+            lambda: warehouse.report("archive_audit").write(audit),
+            lambda: _log_counts(warehouse, counts, now),
+        )
 
 
 def _write_snapshot(
-    warehouse: Warehouse,
-    survivors: DataFrame,
-    order: Sequence[str],
-    now: datetime,
-    nb_before: Column,
+    warehouse: Warehouse, survivors: DataFrame, order: Sequence[str], now: datetime
 ) -> None:
-    run = time_literal(now).alias("run_ts")
-    counts = survivors.agg(F.count("*").alias("nb_after"))
-    counts = counts.select(run, nb_before.alias("nb_before"), "nb_after")
+    if not survivors.isEmpty():
+        offers = last_per_offer(survivors, order)
+        run = time_literal(now).alias("run_ts")
+        warehouse.silver.write(offers.select(run, *schemas.SILVER.names))
 
-    def write_offers() -> None:
-        if not survivors.isEmpty():
-            offers = last_per_offer(survivors, order)
-            warehouse.silver.write(offers.select(run, *schemas.SILVER.names))
 
-    run_together(warehouse.spark, write_offers, lambda: warehouse.screening_log.append(counts))
+def _log_counts(warehouse: Warehouse, counts: DataFrame, now: datetime) -> None:
+    warehouse.screening_log.append(counts.withColumn("run_ts", time_literal(now)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vivier.analytics import deliveries
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
 from vivier.operators import alerts
 from vivier.operators.search import search_hits
@@ -50,18 +51,18 @@ def alert_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers that were not announced exactly once, and in which way."""
     stored = read_table(spark, data_dir, "silver_offres")
-    return alerts.reconcile_ledger(stored, ledger(spark, data_dir), _receipts(spark, data_dir))
+    return deliveries.reconcile_ledger(stored, ledger(spark, data_dir), _receipts(spark, data_dir))
 
 
 def delivery_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel and day: alerts tried, delivered, timed out and delivered again."""
-    return alerts.delivery_daily_stats(_receipts(spark, data_dir))
+    return deliveries.delivery_daily_stats(_receipts(spark, data_dir))
 
 
 def broken_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offers whose alert is not valid Markdown, and how often it was refused."""
     stored = read_table(spark, data_dir, "silver_offres")
-    return alerts.broken_alerts(stored, _receipts(spark, data_dir))
+    return deliveries.broken_alerts(stored, _receipts(spark, data_dir))
 
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:

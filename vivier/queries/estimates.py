@@ -12,9 +12,9 @@ from vivier.sources.warehouse import Warehouse
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct offers and employers per board and month, from written daily summaries."""
-    summaries = Warehouse.scratch(spark).report("daily_summaries")
-    summaries.write(sketches.daily_summaries(read_table(spark, data_dir, "unified_offers")))
-    return sketches.distinct_counts(summaries.read())
+    summaries = sketches.daily_summaries(read_table(spark, data_dir, "unified_offers"))
+    written = Warehouse.scratch(spark).report("daily_summaries").write(summaries)
+    return sketches.distinct_counts(written)
 
 
 def approx_heavy_employers(spark: SparkSession, data_dir: str) -> DataFrame:

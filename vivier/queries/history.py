@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vivier.analytics import entities, history
+from vivier.operators.harmonize import latest_versions
 from vivier.sources.tables import read_table
 
 
@@ -14,7 +15,7 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_offer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of each offer."""
-    return history.latest_versions(_sightings(spark, data_dir))
+    return latest_versions(_sightings(spark, data_dir))
 
 
 def offer_history(spark: SparkSession, data_dir: str) -> DataFrame:

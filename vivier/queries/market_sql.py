@@ -147,7 +147,8 @@ WHERE zone_geographique IS NOT NULL GROUP BY ALL
 """
 
 PAY_OUTLIERS = f"""
-SELECT *, CASE WHEN mensuel / 12 BETWEEN median / 4 AND median * 4 THEN mensuel / 12 END AS corrected
+SELECT *,
+    CASE WHEN mensuel / 12 BETWEEN median / 4 AND median * 4 THEN mensuel / 12 END AS corrected
 FROM (SELECT id_offre, coalesce(nullif(nature_contrat, ''), 'Non renseigné') AS nature, salaire,
         mensuel, median(mensuel) OVER (PARTITION BY nature)
       FROM silver_offres JOIN ({MONTHLY_SALARIES}) USING (id_offre)

@@ -37,7 +37,8 @@ def shaped(offers: str, carried: str) -> str:
         "url_offre": link("id"),
     }
     filled = ", ".join(
-        f"coalesce(nullif({value}, ''), 'Non renseigné') AS {name}" for name, value in values.items()
+        f"coalesce(nullif({value}, ''), 'Non renseigné') AS {name}"
+        for name, value in values.items()
     )
     return f"(SELECT {carried}, id AS id_offre, {filled} FROM {offers} WHERE {passes()})"
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.relational.lookups import look_up
-from vivier.scratch import stage
+from vivier.scratch import stage, staged
 
 
 def linked_groups(memberships: DataFrame) -> DataFrame:
@@ -21,20 +23,25 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     pass however its nodes are named, and finished groups drop out of later passes. See Bögeholz,
     Brand and Todor, "In-database connected component analysis" (2020).
     """
-    edges = stage(_star_edges(stage(memberships, "links")), "edges")
-    passes = []
-    while not edges.isEmpty():
-        merges = stage(_merges(edges), "merges")
-        edges = stage(_contracted(edges, merges), "edges")
-        passes.append(merges)
-    if not passes:
-        return edges.toDF("node", "component")
-    groups = passes.pop()
-    for merges in reversed(passes):
-        final = look_up(merges, groups.toDF("component", "final"), ["component"], "node", "left")
-        groups = final.select("node", F.coalesce("final", "component").alias("component"))
-        groups = stage(groups, "groups")
-    return groups
+    with ExitStack() as scratch:
+
+        def written(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(rows, "components"))
+
+        links = written(memberships)
+        spokes = look_up(links, written(_hubs(links)), ["link"], spread_by="node")
+        edges = written(_edges_between(spokes, "node", "hub"))
+        passes = []
+        while not edges.isEmpty():
+            passes.append(written(_merges(edges)))
+            edges = written(_contracted(edges, passes[-1]))
+
+        groups = passes.pop() if passes else edges.toDF("node", "component")
+        while passes:
+            groups = _followed(passes.pop(), groups)
+            if passes:
+                groups = written(groups)
+        return stage(groups, "groups")
 
 
 def _priority(node: str) -> Column:
@@ -47,22 +54,30 @@ def _edges_between(rows: DataFrame, one: str, other: str) -> DataFrame:
     return apart.select(*ends).distinct()
 
 
-def _star_edges(memberships: DataFrame) -> DataFrame:
+def _hubs(memberships: DataFrame) -> DataFrame:
+    """The foremost node of each link that has several."""
     extremes = memberships.groupBy("link").agg(
         F.min(_priority("node"))["node"].alias("hub"),
         F.max(_priority("node"))["node"].alias("last"),
     )
-    hubs = stage(extremes.where(F.col("hub") != F.col("last")).drop("last"), "hubs")
-    return _edges_between(look_up(memberships, hubs, ["link"], "node"), "node", "hub")
+    return extremes.where(F.col("hub") != F.col("last")).drop("last")
 
 
 def _merges(edges: DataFrame) -> DataFrame:
+    """For each node, the foremost among itself and its neighbours."""
     foremost = F.least(_priority("a"), _priority("b")).alias("foremost")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), foremost)
     return ends.groupBy("node").agg(F.min("foremost")["node"].alias("component"))
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The edges that are left between merged nodes."""
     moved = look_up(edges, merges.toDF("a", "new_a"), ["a"], spread_by="b")
     moved = look_up(moved, merges.toDF("b", "new_b"), ["b"], spread_by="a")
     return _edges_between(moved, "new_a", "new_b")
+
+
+def _followed(merges: DataFrame, later: DataFrame) -> DataFrame:
+    """Where each node of one pass ends up after all the later ones."""
+    final = look_up(merges, later.toDF("component", "final"), ["component"], "node", "left")
+    return final.select("node", F.coalesce("final", "component").alias("component"))

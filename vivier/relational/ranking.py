@@ -30,6 +30,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         return placed.withColumn("rang", position)
     sizes = dict(placed.groupBy(partition).count().collect())
     earlier = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    # As JSON the offsets are one literal; as a list they would be one expression per partition.
     offsets = F.from_json(F.lit(json.dumps(list(earlier))), "array<long>")
     return placed.withColumn("rang", offsets[partition] + position)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 Terms = tuple[str, ...]
 
@@ -85,6 +86,11 @@ class Rules:
     zones: tuple[tuple[str, Terms], ...] = ((LILLE_ZONE, LILLE_MARKS),)
     default_zone: str = PARIS_ZONE
 
+    @property
+    def fingerprint(self) -> str:
+        """A short name that only equal rules share, to file results under."""
+        return hashlib.sha256(json.dumps(asdict(self)).encode()).hexdigest()[:16]
+
     def amended(
         self,
         add: Mapping[str, Iterable[str]] | None = None,

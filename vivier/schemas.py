@@ -26,6 +26,8 @@ def columns(*parents: StructType, **types: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+REQUESTS = columns(request_no=LONG, source=TEXT, url=TEXT)
+
 RESPONSES = columns(request_no=LONG, source=TEXT, run_ts=TIME, status=INT, body=TEXT)
 
 # A landed record, or a failed response in quarantine; only the latter has a reason.
@@ -75,6 +77,9 @@ SILVER = columns(
     url_offre=TEXT,
 )
 
+# The Silver row of a landed record, with the record's place in Bronze.
+SURVIVORS = columns(columns(source=TEXT, run_ts=TIME, request_no=LONG, item_index=INT), SILVER)
+
 SNAPSHOTS = columns(columns(run_ts=TIME, line_no=LONG), SILVER)
 
 OFFERS = columns(

@@ -1,4 +1,4 @@
-"""Intermediate tables, kept in the cluster's checkpoint folder so that they outlive any executor."""
+"""Intermediate tables, kept in the cluster's checkpoint folder to outlive any executor."""
 
 from __future__ import annotations
 

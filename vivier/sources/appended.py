@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from vivier.filesystem import exists
+from vivier.filesystem import exists, make_folder
 from vivier.sources.tables import empty_table
 
 # Spark's default pattern for JSON would cut times to milliseconds.
@@ -37,6 +38,12 @@ class AppendedTable:
         reader = self.spark.read.schema(self.schema).option("ignoreCorruptFiles", "false")
         return reader.format(self.file_format).load(self.path).select(*self.schema.names)
 
+    def read_stream(self) -> DataFrame:
+        """The rows as a stream, which hands each file on once."""
+        make_folder(self.spark, self.path)
+        reader = self.spark.readStream.schema(self.schema).option("ignoreCorruptFiles", "false")
+        return reader.format(self.file_format).load(self.path)
+
     def missing(self, rows: DataFrame, scope: Column | None = None) -> DataFrame:
         """Those of ``rows`` whose keys are not in the table yet.
 
@@ -50,8 +57,13 @@ class AppendedTable:
         return rows.join(known, same, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
-        """Append all of ``rows``."""
+        """Append all of ``rows``.
+
+        Each append has an attempt number of its own. With the default one, Hadoop would also
+        commit the finished tasks that a killed job left behind, and their rows would count twice.
+        """
         writer = rows.select(*self.schema.names).write.options(**self.write_options)
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.save(self.path, self.file_format, "append", list(self.partitions) or None)
 
     def append_missing(self, rows: DataFrame, scope: Column | None = None) -> None:

@@ -40,9 +40,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     depth = urlsplit(full_uri(spark, folder)).path.rstrip("/").count("/")
     inside = rf"\A[^:]+:(?://[^/]*)?+(?:/[^/]*){{{depth}}}/"
     relative = _unescaped(F.regexp_replace("_metadata.file_path", inside, ""))
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    return files.select(relative.alias("name"), "value").select(
-        _unescaped(F.col("name")).alias("file_path"), F.col("value").alias("content")
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select(relative.alias("name"), "content").select(
+        _unescaped(F.col("name")).alias("file_path"), F.col("content").cast("string")
     )
 
 
@@ -59,9 +59,10 @@ def restore_archive(files: DataFrame, folder: str) -> None:
 
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"], strict=True):
-                path = f"{root}/{name}"
-                system.create_dir(path.rpartition("/")[0])
+            paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
+            for parent in {path.rpartition("/")[0] for path in paths}:
+                system.create_dir(parent)
+            for path, content in zip(paths, batch["content"], strict=True):
                 with system.open_output_stream(path, compression=None) as file:
                     file.write(content.as_buffer())
         yield from ()

@@ -15,11 +15,13 @@ from vivier.session import changed_settings, left_unset
 from vivier.sources.appended import AppendedTable
 
 # No job drops late rows, so state never expires. It is kept on disk, and only changes are saved.
+# Counting its rows for the progress reports would cost a read before each write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

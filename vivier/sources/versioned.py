@@ -3,21 +3,26 @@
 Each write goes to a new numbered folder and counts once Spark has put its ``_SUCCESS`` marker
 there. A job that stops midway therefore leaves the table as it was, and a job may read the table
 that it is replacing. One job writes a table at a time.
+
+    v000000001              the whole table
+    v000000002-patch        rows that are added, or that replace those with the same key
+    v000000003-buckets64    the whole table, bucketed by its key
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vivier.filesystem import find
+from vivier.filesystem import find, full_path
 from vivier.relational.rows import conform_schema, dedup_last
+from vivier.sources.bucketed import read_bucketed, write_bucketed
 from vivier.sources.tables import empty_table
 
-_PATCH = "-patch"
+_PATCH, _BUCKETS = "-patch", "-buckets"
 
 
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
@@ -26,9 +31,14 @@ def complete_versions(spark: SparkSession, path: str) -> list[str]:
 
 
 def next_version(spark: SparkSession, path: str) -> str:
-    """The path of a folder that follows all earlier ones, finished or not."""
-    numbers = [int(name[1:].removesuffix(_PATCH)) for name in find(spark, path, "v[0-9]*")]
-    return f"{path}/v{max(numbers, default=0) + 1:09d}"
+    """The full path of a folder that follows all earlier ones, finished or not."""
+    numbers = [int(name[1:].partition("-")[0]) for name in find(spark, path, "v[0-9]*")]
+    return full_path(spark, f"{path}/v{max(numbers, default=0) + 1:09d}")
+
+
+def _nb_buckets(version: str | None) -> int | None:
+    _, bucketed, number = (version or "").partition(_BUCKETS)
+    return int(number) if bucketed else None
 
 
 @dataclass(frozen=True)
@@ -36,7 +46,8 @@ class VersionedTable:
     """A table whose content is its newest full version, amended by the patches written since.
 
     ``initial`` is the content before the first write; it is read where it lies, not copied.
-    Without ``schema`` the columns are those that were written. Patches need ``key``.
+    Without ``schema`` the columns are those that were written. Patches and buckets need ``schema``
+    and ``key``. Readers need not know ``nb_buckets``, and writers may change it at any time.
     """
 
     spark: SparkSession
@@ -45,19 +56,29 @@ class VersionedTable:
     key: str | None = None
     initial: DataFrame | None = None
     max_patches: int = 16
+    nb_buckets: int | None = None
 
     def read(self) -> DataFrame:
         """The current rows. Columns of the schema that were never written are null."""
         full, patches = self._current()
-        rows = self._scan(*full) if full else self._before_first_write()
+        rows = self._read_full(full) if full else self._before_first_write()
         if not patches:
             return rows
         amendments = self._scan(*patches).withColumn("_file", F.col("_metadata.file_path"))
-        return self._amend(rows, dedup_last(amendments, [self.key], ["_file"]).drop("_file"))
-
-    def write(self, rows: DataFrame) -> None:
-        """Replace the table's content."""
-        rows.write.parquet(next_version(self.spark, self.path))
+        newest = dedup_last(amendments, [self.key], ["_file"]).drop("_file")
+        return self._without(rows, amendments).unionByName(newest)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Replace the table's content, and return it as written."""
+        folder = next_version(self.spark, self.path)
+        if not self.nb_buckets:
+            rows.write.parquet(folder)
+        else:
+            # Rows that derive from a version with the same buckets already lie in the right tasks.
+            if _nb_buckets(self._current()[0]) != self.nb_buckets:
+                rows = self._aligned(rows)
+            write_bucketed(rows, f"{folder}{_BUCKETS}{self.nb_buckets}", self.key, self.nb_buckets)
+        return replace(self, schema=self.schema or rows.schema).read()
 
     def patch(self, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by key, at a cost that follows their size, not the table's.
@@ -67,7 +88,11 @@ class VersionedTable:
         if len(self._current()[1]) < self.max_patches:
             rows.write.parquet(next_version(self.spark, self.path) + _PATCH)
         else:
-            self.write(self._amend(self.read(), rows))
+            self.write(self._aligned(self._without(self.read(), rows).unionByName(rows)))
+
+    def join_side(self, rows: DataFrame) -> DataFrame:
+        """``rows``, set up to be joined to the table bucket by bucket if it has buckets."""
+        return self._aligned(rows).hint("merge") if self.nb_buckets else rows
 
     def is_unwritten(self) -> bool:
         """Whether no write has been completed yet."""
@@ -77,12 +102,19 @@ class VersionedTable:
         """The folders that no new reader needs. Expiring them is left to the table's owner."""
         full, _ = self._current()
         names = find(self.spark, self.path, "v[0-9]*")
-        return [f"{self.path}/{name}" for name in names if full and name < full[0]]
+        return [f"{self.path}/{name}" for name in names if full and name < full]
 
-    def _current(self) -> tuple[list[str], list[str]]:
+    def _current(self) -> tuple[str | None, list[str]]:
+        """The newest full version, and the patches that follow it."""
         names = complete_versions(self.spark, self.path)
-        full = [name for name in names if not name.endswith(_PATCH)][-1:]
-        return full, [name for name in names if not full or name > full[0]]
+        full = max((name for name in names if not name.endswith(_PATCH)), default=None)
+        return full, [name for name in names if not full or name > full]
+
+    def _read_full(self, name: str) -> DataFrame:
+        if nb_buckets := _nb_buckets(name):
+            folder = full_path(self.spark, f"{self.path}/{name}")
+            return read_bucketed(self.spark, folder, self.schema, self.key, nb_buckets)
+        return self._scan(name)
 
     def _scan(self, *names: str) -> DataFrame:
         reader = self.spark.read.option("ignoreCorruptFiles", "false")
@@ -97,5 +129,8 @@ class VersionedTable:
             return empty_table(self.spark, self.schema)
         return conform_schema(self.initial, self.schema)
 
-    def _amend(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return rows.join(changed.select(self.key), self.key, "left_anti").unionByName(changed)
+    def _without(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
+        return rows.join(replacements.select(self.key), self.key, "left_anti")
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.nb_buckets, self.key) if self.nb_buckets else rows

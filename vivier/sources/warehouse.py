@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vivier import schemas
+from vivier.filesystem import find
+from vivier.rules import Rules
 from vivier.schemas import FLAG, TEXT, columns
 from vivier.scratch import scratch_folder
 from vivier.sources.appended import AppendedTable
@@ -19,7 +21,8 @@ class Warehouse:
     """All tables under one ``root``. Jobs share nothing but what they write here.
 
     ``initial_offers`` and ``initial_ledger`` take over an existing offer table and ledger. They
-    count until the warehouse has written its own, and are never changed.
+    count until the warehouse has written its own, and are never changed. With ``offer_buckets``
+    the offer table is written in that many buckets, and loads no longer shuffle it.
     """
 
     spark: SparkSession
@@ -27,6 +30,7 @@ class Warehouse:
     initial_offers: DataFrame | None = None
     initial_ledger: DataFrame | None = None
     snapshot_format: str = "parquet"
+    offer_buckets: int | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options) -> Warehouse:
@@ -57,6 +61,11 @@ class Warehouse:
             file_format="json",
         )
 
+    def survivors(self, rules: Rules) -> AppendedTable:
+        """The Silver row of every landed record that passes ``rules``."""
+        path = f"{self.root}/survivors/{rules.fingerprint}"
+        return AppendedTable(self.spark, path, schemas.SURVIVORS)
+
     @property
     def silver(self) -> SnapshotStore:
         """One snapshot of screened offers per run."""
@@ -66,7 +75,12 @@ class Warehouse:
     def offers(self) -> VersionedTable:
         """The stored offers, one row per ID: the base of every report."""
         return VersionedTable(
-            self.spark, f"{self.root}/offers", schemas.OFFERS, "id_offre", self.initial_offers
+            self.spark,
+            f"{self.root}/offers",
+            schemas.OFFERS,
+            key="id_offre",
+            initial=self.initial_offers,
+            nb_buckets=self.offer_buckets,
         )
 
     @property
@@ -87,6 +101,11 @@ class Warehouse:
             self.spark, f"{self.root}/outbox", schemas.OUTBOX, keys=("id_offre", "channel")
         )
 
+    @property
+    def receipts(self) -> AppendedTable:
+        """One row per attempt to post an alert."""
+        return AppendedTable(self.spark, f"{self.root}/receipts", schemas.RECEIPTS)
+
     @property
     def ledger(self) -> VersionedTable:
         """The IDs that have been announced; ``added`` marks those of the latest update."""
@@ -97,7 +116,7 @@ class Warehouse:
 
     @property
     def screening_log(self) -> AppendedTable:
-        """Per attempt at a snapshot, the number of records before and after screening."""
+        """Per attempt at a snapshot, how many records it screened and how many of them passed."""
         return AppendedTable(self.spark, f"{self.root}/logs/screening", schemas.SCREENING_COUNTS)
 
     @property
@@ -120,3 +139,13 @@ class Warehouse:
     def checkpoint(self, job: str) -> str:
         """Where a streaming job saves its progress."""
         return f"{self.root}/checkpoints/{job}"
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced table versions, which the warehouse's owner may expire."""
+        derived = [
+            name
+            for area in ("marts", "reports", "streamed")
+            for name in find(self.spark, self.root, f"{area}/*")
+        ]
+        paths = [f"{self.root}/{name}" for name in ("offers", "ledger", *derived)]
+        return [old for path in paths for old in VersionedTable(self.spark, path).superseded()]

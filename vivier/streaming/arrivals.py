@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vivier.filesystem import exists, make_folder, move
+from vivier.filesystem import exists, make_folder, move, stored_bytes
 from vivier.scratch import scratch_folder
-from vivier.session import changed_settings, shuffle_partitions
+from vivier.session import changed_settings, run_together, shuffle_partitions
 
 # A backlog is worked off in increments of this size, which bounds what any one task can get.
 MAX_INCREMENT_BYTES = 64 * 1024**3
 
+# Below this much input per partition, opening its state store takes longer than the work.
+MIN_BYTES_PER_PARTITION = 512 * 1024
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, max_bytes: int = MAX_INCREMENT_BYTES
@@ -26,24 +30,18 @@ def read_arrivals(
 
 
 def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments: int = 3) -> None:
-    """Feed whole tables to the job that ``start`` starts, one stream per table.
+    """Feed whole stored tables to the job that ``start`` starts, one stream per table.
 
     Every row is dealt to one of the increments, regardless of its time, so rows arrive late and
     copies arrive apart. The job stops after each increment and resumes from its checkpoint.
-    State partitions are never coalesced, so there are no more of them than the input has splits.
     """
     spark = tables[0].sparkSession
-    folders = [scratch_folder(spark, "replay") for _ in tables]
-    for table, folder in zip(tables, folders, strict=True):
-        dealt = table.withColumn("increment", F.monotonically_increasing_id() % increments)
-        dealt.write.parquet(f"{folder}/waiting", partitionBy="increment")
-        make_folder(spark, f"{folder}/inbox")
+    folders = run_together(spark, *[partial(_dealt_out, table, increments) for table in tables])
     streams = [
         read_arrivals(spark, f"{folder}/inbox", table.schema)
         for table, folder in zip(tables, folders, strict=True)
     ]
-    nb_splits = max(1, *(table.rdd.getNumPartitions() for table in tables))
-    sized = {"spark.sql.shuffle.partitions": str(min(nb_splits, shuffle_partitions(spark)))}
+    sized = {"spark.sql.shuffle.partitions": str(_nb_state_partitions(tables))}
     for number in range(increments):
         for folder in folders:
             if exists(spark, waiting := f"{folder}/waiting/increment={number}"):
@@ -51,3 +49,18 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
         with changed_settings(spark, sized):
             query = start(*streams)
         query.awaitTermination()
+
+
+def _dealt_out(table: DataFrame, increments: int) -> str:
+    """A scratch folder with the table's rows in ``waiting``, by increment, and an empty inbox."""
+    folder = scratch_folder(table.sparkSession, "replay")
+    dealt = table.withColumn("increment", F.monotonically_increasing_id() % increments)
+    dealt.write.parquet(f"{folder}/waiting", partitionBy="increment")
+    make_folder(table.sparkSession, f"{folder}/inbox")
+    return folder
+
+
+def _nb_state_partitions(tables: Sequence[DataFrame]) -> int:
+    """Spark never coalesces state partitions, so a small input is given fewer to begin with."""
+    most, sizes = shuffle_partitions(tables[0].sparkSession), list(map(stored_bytes, tables))
+    return most if None in sizes else min(most, 1 + sum(sizes) // MIN_BYTES_PER_PARTITION)

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vivier import schemas
-from vivier.operators.harmonize import decode_records, flatten_records
 from vivier.operators.responses import unpack_responses
-from vivier.operators.screening import passes
-from vivier.operators.silver import shape_silver
+from vivier.operators.silver import judge_records
 from vivier.plans.bronze import with_landing_place
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.sources.appended import AppendedTable
 from vivier.sources.stream_sinks import append_to
 from vivier.sources.warehouse import Warehouse
+from vivier.streaming.repeats import without_repeats
 
 OFFERS, UNREADABLE = "offers", "unreadable"
 
@@ -34,7 +33,7 @@ def start_landing(
 
     The state holds request numbers only.
     """
-    unpacked = unpack_responses(responses.dropDuplicates(["request_no"]))
+    unpacked = unpack_responses(without_repeats(responses, ["request_no"]))
     rows = unpacked.where(F.col("item").isNotNull() | F.col("reason").isNotNull())
     table, checkpoint = streamed_bronze(warehouse), warehouse.checkpoint("landing")
     return append_to(with_landing_place(rows), table, checkpoint, interval)
@@ -56,9 +55,9 @@ def start_refining(
 
     Both go out in one write, so each record is parsed once. There is no state and no shuffle.
     """
-    unreadable = F.col("record").isNull()
-    offers = flatten_records(decode_records(records), rules).where(unreadable | passes(rules))
-    rows = shape_silver(offers, rules).withColumns(
+    unreadable = ~F.col("readable")
+    wanted = judge_records(records, rules).where(unreadable | F.col("passed"))
+    rows = wanted.withColumns(
         {
             "area": F.when(unreadable, UNREADABLE).otherwise(OFFERS),
             "item": F.when(unreadable, F.col("item")),

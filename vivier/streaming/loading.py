@@ -12,7 +12,7 @@ from vivier.operators.alerts import unstored_offers
 from vivier.operators.upsert import TRACKED_OFFERS, fold_snapshots, merge_arrivals
 from vivier.plans.alerting import queue_alerts
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.scratch import stage
+from vivier.scratch import staged
 from vivier.sources.stream_sinks import for_each_increment
 from vivier.sources.warehouse import Warehouse
 
@@ -31,8 +31,8 @@ def start_upserts(
     table = replace(warehouse.offers, schema=TRACKED_OFFERS)
 
     def merge(increment: DataFrame) -> None:
-        folded = stage(fold_snapshots(increment, rules), "increment")
-        table.patch(merge_arrivals(table.read(), folded))
+        with staged(fold_snapshots(increment, rules), "increment") as folded:
+            table.patch(merge_arrivals(table.read(), folded))
 
     return for_each_increment(lines, merge, warehouse.checkpoint("upserts"), interval)
 

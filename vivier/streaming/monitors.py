@@ -13,13 +13,13 @@ from vivier.functions.messages import is_delivered
 from vivier.functions.skills import found_skills
 from vivier.functions.text import is_usable_id
 from vivier.operators.screening import screen
-from vivier.relational.rows import union_sources
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.schemas import DAY, LONG, SIGHTING_ORDER, TEXT, TIME, columns
 from vivier.sources.appended import AppendedTable
 from vivier.sources.stream_sinks import append_to, for_each_increment
 from vivier.sources.versioned import VersionedTable
 from vivier.sources.warehouse import Warehouse
+from vivier.streaming.repeats import without_repeats
 
 WEEKLY_DEMAND = columns(semaine=DAY, competence_tech=TEXT, nb_offres=LONG)
 OFFER_STATES = columns(id=TEXT, first_seen=TIME, last_seen=TIME, nb_runs=LONG, intitule=TEXT)
@@ -49,7 +49,7 @@ def start_skill_demand(
         F.explode(found_skills(rules)).alias("competence_tech"),
         "id",
     )
-    counts = mentions.dropDuplicates().groupBy("semaine", "competence_tech")
+    counts = without_repeats(mentions).groupBy("semaine", "competence_tech")
     counts = counts.agg(F.count("*").alias("nb_offres"))
     write, checkpoint = weekly_demand(warehouse).write, warehouse.checkpoint("skill_demand")
     return for_each_increment(counts, write, checkpoint, interval, "complete")
@@ -65,18 +65,15 @@ def start_offer_tracking(
 ) -> StreamingQuery:
     """Follow each offer's first and last sighting, its runs and its latest title.
 
-    Distinct runs are counted from a deduplicated branch of the stream instead of a set per offer,
-    so every state row has a fixed size. Only the offers that an increment touches are written.
+    Sightings are combined before the shuffle, and an offer's state holds one time per run however
+    often the boards repeat it. Only the offers that an increment touches are written.
     """
     usable = sightings.where(is_usable_id("id"))
-    runs = usable.select("id", "run_ts").dropDuplicates()
-    versions = usable.select("id", F.struct(*SIGHTING_ORDER, "intitule").alias("version"))
-    states = union_sources(runs, versions).groupBy("id")
-    states = states.agg(
+    states = usable.groupBy("id").agg(
         F.min("run_ts").alias("first_seen"),
         F.max("run_ts").alias("last_seen"),
-        F.count("run_ts").alias("nb_runs"),
-        F.max("version")["intitule"].alias("intitule"),
+        F.size(F.collect_set("run_ts")).cast("long").alias("nb_runs"),
+        F.max_by("intitule", F.struct(*SIGHTING_ORDER)).alias("intitule"),
     )
     patch, checkpoint = _offer_states(warehouse).patch, warehouse.checkpoint("offer_tracking")
     return for_each_increment(states, patch, checkpoint, interval, "update")
@@ -106,13 +103,9 @@ def start_delivery_latency(
     The state of a much-repeated offer is thus spread over days, and a delivery probes one day.
     """
     day = day_of("run_ts")
-    listed = (
-        lines.where(is_usable_id("id_offre"))
-        .select("id_offre", "run_ts")
-        .dropDuplicates()
-        .withColumn("jour", F.explode(F.array(day, F.date_add(day, 1))))
-    )
-    delivered = receipts.where(is_delivered()).dropDuplicates(["receipt_id"])
+    listed = without_repeats(lines.where(is_usable_id("id_offre")).select("id_offre", "run_ts"))
+    listed = listed.withColumn("jour", F.explode(F.array(day, F.date_add(day, 1))))
+    delivered = without_repeats(receipts.where(is_delivered()), ["receipt_id"])
     seconds = seconds_between("run_ts", "sent_at")
     matches = (
         listed.join(delivered.withColumn("jour", day_of("sent_at")), ["id_offre", "jour"])
