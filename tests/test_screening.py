@@ -1,18 +1,21 @@
 """The screening tests, rules as a parameter, and records whose JSON is unusual."""
 
 import json
+from dataclasses import fields, replace
 
 import pytest
 
 from tests.awkward_rows import JULY, response
-from tests.support import frame
+from tests.support import frame, rows_of
 from vivier import schemas
-from vivier.operators.harmonize import harmonize_records
+from vivier.analytics.rule_audits import rule_change_impact
+from vivier.operators.harmonize import harmonize_records, latest_versions
 from vivier.operators.responses import unpack_responses
-from vivier.operators.screening import TESTS
+from vivier.operators.screening import TESTS, passes
 from vivier.operators.silver import silver_rows
 from vivier.operators.upsert import prepare_batch
 from vivier.rules import DEFAULT_RULES, Rules
+from vivier.sources.tables import read_table
 
 
 @pytest.mark.parametrize(
@@ -65,6 +68,19 @@ def test_other_rules_screen_tag_and_zone_differently(spark):
     assert (row.competences_tech, row.zone_geographique) == ("sage", "Rhône")
 
 
+@pytest.mark.parametrize(
+    "emptied", [field.name for field in fields(Rules) if field.name != "default_zone"]
+)
+def test_the_impact_of_a_change_equals_screening_twice(spark, sample_dir, emptied):
+    sightings = read_table(spark, sample_dir, "unified_offers")
+    new = replace(DEFAULT_RULES, **{emptied: ()})
+    differing = latest_versions(sightings).where(passes(DEFAULT_RULES) != passes(new))
+
+    impact = rule_change_impact(sightings, DEFAULT_RULES, new)
+    gained = impact.select("id", impact.change == "gained")
+    assert rows_of(gained) == rows_of(differing.select("id", passes(new)))
+
+
 def test_a_term_list_given_as_text_is_refused():
     with pytest.raises(ValueError, match="titles"):
         Rules.from_json('{"titles": "data"}')

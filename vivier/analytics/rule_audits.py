@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import contains_any, lowered, whole_word_pattern
 from vivier.operators.harmonize import latest_versions
-from vivier.operators.screening import TESTS, passes
+from vivier.operators.screening import TESTS, changed_tests, passes
+from vivier.relational.rows import with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 
 
@@ -27,23 +28,30 @@ def filter_funnel(offers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def rejected_offers(sightings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each offer whose latest version is rejected, all the tests that it fails.
 
-    Rows are tested before the latest is picked, so that descriptions are never shuffled.
+    The latest version is picked first: searching a description costs more than shuffling it.
     """
     failed = F.concat_ws(",", *[F.when(~test(rules), name) for name, test in TESTS.items()])
-    latest = latest_versions(sightings.withColumn("reasons", failed))
-    return latest.where(F.col("reasons") != "").select(
+    judged = with_pinned(latest_versions(sightings), reasons=failed)
+    return judged.where(F.col("reasons") != "").select(
         "id", "source", "reasons", F.size(F.split("reasons", ",")).alias("nb_reasons")
     )
 
 
 def rule_change_impact(sightings: DataFrame, old: Rules, new: Rules) -> DataFrame:
-    """The offers whose latest version would be gained or lost under the ``new`` rules."""
-    judged = sightings.withColumns({"before": passes(old), "after": passes(new)})
-    change = F.when(F.col("after"), "gained").otherwise("lost")
+    """The offers whose latest version would be gained or lost under the ``new`` rules.
+
+    The tests that both rule sets share are run once, and only where the others disagree.
+    """
+    changed = changed_tests(old, new)
+    shared = [name for name in TESTS if name not in changed]
+    before, after = F.col("before"), F.col("after")
+    judged = with_pinned(sightings, before=passes(old, changed), after=passes(new, changed))
+    differs = (before != after) & passes(old, shared)
+    change = F.when(differs, F.when(after, "gained").otherwise("lost"))
     return (
-        latest_versions(judged)
-        .where(F.col("before") != F.col("after"))
-        .select("id", change.alias("change"), "intitule", "entreprise_nom", "lieu_libelle")
+        latest_versions(judged.withColumn("change", change))
+        .dropna(subset="change")
+        .select("id", "change", "intitule", "entreprise_nom", "lieu_libelle")
     )
 
 

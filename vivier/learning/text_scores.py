@@ -78,8 +78,7 @@ def apply_saved_model(offers: DataFrame, model_path: str) -> DataFrame:
 
 def _with_tokens(offers: DataFrame) -> DataFrame:
     """Every offer has the empty token, so that there is a vocabulary even without any text."""
-    described = F.array_distinct(words(lowered("description")))
-    tokens = F.concat(F.array(F.lit("")), title_tokens("intitule"), described)
+    tokens = F.concat(F.array(F.lit("")), title_tokens("intitule"), words(lowered("description")))
     return offers.withColumn("tokens", tokens)
 
 

@@ -67,11 +67,31 @@ TESTS: dict[str, Callable[[Rules], Column]] = {
     "duration": has_target_duration,
 }
 
+# The lists of the rules that each test reads.
+TERM_LISTS = {
+    "apprenticeship": ("apprenticeship_natures",),
+    "permanent": ("permanent_words",),
+    "title": ("titles",),
+    "employer": ("school_employers",),
+    "description": ("school_descriptions",),
+    "location": ("locations",),
+    "duration": ("label_durations", "text_durations"),
+}
+
 
 def passes(rules: Rules = DEFAULT_RULES, tests: Sequence[str] = tuple(TESTS)) -> Column:
     """Whether a row passes all the named tests. The long description is searched last."""
     cheap_first = sorted(tests, key=lambda name: name == "description")
-    return reduce(operator.and_, [TESTS[name](rules) for name in cheap_first])
+    return reduce(operator.and_, [TESTS[name](rules) for name in cheap_first], F.lit(True))
+
+
+def changed_tests(old: Rules, new: Rules) -> list[str]:
+    """The tests that can judge a row differently under the two rule sets."""
+    return [
+        test
+        for test, lists in TERM_LISTS.items()
+        if any(getattr(old, name) != getattr(new, name) for name in lists)
+    ]
 
 
 def screen(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from urllib.parse import urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,10 @@ def restore_archive(files: DataFrame, folder: str) -> None:
     Each task writes its own rows, and a retried task writes the same bytes again. A file without
     content becomes a blank line, so that it is listed and reported as unreadable.
     """
-    uri = full_uri(files.sparkSession, folder)
+    # Arrow knows Hadoop's "s3a" storage as "s3".
+    uri = re.sub(r"\As3a:", "s3:", full_uri(files.sparkSession, folder))
 
     def write_files(batches):
-        from pyarrow.fs import FileSystem
-
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
