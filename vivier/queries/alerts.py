@@ -21,14 +21,22 @@ def _receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def render_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Markdown alert for each stored offer."""
+    """The Markdown alert for each stored offer.
+
+    A missing value gets a default, so that no line is blank. Values are not escaped;
+    ``broken_alerts`` finds those that upset the markup.
+    """
     return alerts.render_alerts(read_table(spark, data_dir, "silver_offres"))
 
 
 def alert_outbox(
     spark: SparkSession, data_dir: str, channels: Channels = DEFAULT_CHANNELS
 ) -> DataFrame:
-    """Queue alerts for the newest snapshot's unknown offers; return the outbox as written."""
+    """Queue alerts for the newest snapshot's unknown offers; return the outbox as written.
+
+    An offer that is neither stored nor in the ledger gets one row per channel, with the request
+    body ready to post. Nothing is sent here, and queueing again adds nothing.
+    """
     warehouse = warehouse_of(spark, data_dir, with_ledger=True)
     snapshot = newest_snapshot(read_table(spark, data_dir, "silver_snapshots"))
     new = alerts.unstored_offers(snapshot, warehouse.offers.read(), ["line_no"])
@@ -37,36 +45,58 @@ def alert_outbox(
 
 
 def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record every offer delivered on Telegram; return the ledger as written."""
+    """Record every offer delivered on Telegram; return the ledger as written.
+
+    An offer in the ledger is never announced again, so only a confirmed delivery counts and no ID
+    ever leaves. ``added`` marks the IDs that are new to it.
+    """
     warehouse = Warehouse.scratch(spark, initial_ledger=ledger(spark, data_dir))
     record_deliveries(warehouse, _receipts(spark, data_dir))
     return warehouse.ledger.read()
 
 
 def alert_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that were tried but never delivered."""
+    """The alerts that were tried but never delivered.
+
+    One row per offer and channel. ``last_status`` helps to tell an outage from a message that will
+    always be refused; it is null after a timeout.
+    """
     return alerts.retry_queue(_receipts(spark, data_dir), ledger(spark, data_dir))
 
 
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers that were not announced exactly once, and in which way."""
+    """The offers that were not announced exactly once, and in which way.
+
+    Offer table, ledger and Telegram receipts should agree. Where they do not, ``issue`` is
+    ``never_announced``, ``not_recorded``, ``announced_twice`` or ``unknown_offer``.
+    """
     stored = read_table(spark, data_dir, "silver_offres")
     return deliveries.reconcile_ledger(stored, ledger(spark, data_dir), _receipts(spark, data_dir))
 
 
 def delivery_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per channel and day: alerts tried, delivered, timed out and delivered again."""
+    """Per channel and day: alerts tried, delivered, timed out and delivered again.
+
+    Outages show in ``success_rate``, and overeager retries in ``nb_duplicates``.
+    """
     return deliveries.delivery_daily_stats(_receipts(spark, data_dir))
 
 
 def broken_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored offers whose alert is not valid Markdown, and how often it was refused."""
+    """The stored offers whose alert is not valid Markdown, and how often it was refused.
+
+    A lone asterisk or underscore in a title or link is enough. ``mark`` is the first one that is
+    left open.
+    """
     stored = read_table(spark, data_dir, "silver_offres")
     return deliveries.broken_alerts(stored, _receipts(spark, data_dir))
 
 
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each dashboard search, the offers that the next load will add to its hits."""
+    """For each dashboard search, the offers that the next load will add to its hits.
+
+    With it, each user can be told of the new offers that fit their own filters.
+    """
     snapshot = newest_snapshot(read_table(spark, data_dir, "silver_snapshots"))
     new = not_in(prepare_batch(snapshot, CLOCK), read_table(spark, data_dir, "silver_offres"))
     hits = search_hits(new, read_table(spark, data_dir, "dashboard_searches"))

@@ -22,14 +22,23 @@ EXCERPT_LENGTH = 200
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land one raw record per key, board and run in Bronze; return what was written."""
+    """Land one raw record per key, board and run in Bronze; return what was written.
+
+    Searches overlap, so a run sees the same offer several times; the last copy wins, and records
+    without a key are dropped. Records stay whole, as JSON, so that later rules can use fields that
+    today's ignore. Failed responses go to quarantine and do not hold up the rest.
+    """
     warehouse = Warehouse.scratch(spark)
     land_responses(warehouse, read_table(spark, data_dir, "api_responses"))
     return landed_records(warehouse.bronze).withColumn("item", F.to_json("item"))
 
 
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the failed responses whole; list each with its reason and an excerpt."""
+    """Quarantine the failed responses whole; list each with its reason and an excerpt.
+
+    The reason tells whom to call: ``unknown_source``, ``no_answer``, ``http_error``, ``bad_json``
+    or ``bad_shape``, whichever comes first. A search that simply found nothing has not failed.
+    """
     warehouse = Warehouse.scratch(spark)
     quarantine_failures(warehouse, read_table(spark, data_dir, "api_responses"))
     excerpt = F.substring("body", 1, EXCERPT_LENGTH)
@@ -37,17 +46,29 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board and day: requests, failures, records and offers never seen before."""
+    """Per board and day: requests, failures, records and offers never seen before.
+
+    A board can answer every request and still have gone stale. That shows here as records without
+    first sightings. A response that was captured twice counts once.
+    """
     return responses.source_health(read_table(spark, data_dir, "api_responses"))
 
 
 def bronze_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each archive file: where it came from, whether it is readable, and its record count."""
+    """For each archive file: where it came from, whether it is readable, and its record count.
+
+    Board and run are read from the file's name. ``state`` is ``ok``, or says why the file adds
+    nothing: ``ignored`` (not a .json file), ``unreadable``, ``bad_shape`` or ``empty``.
+    """
     return archive.audit_files(read_table(spark, data_dir, "bronze_files"))
 
 
 def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive as JSON Lines by board and day; return what was written."""
+    """Rewrite the archive as JSON Lines by board and day; return what was written.
+
+    Small indented files are slow to open and cannot be split. Each record keeps all its fields, its
+    file and its place in that file, which is also what makes a second conversion add nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     compact_archive(warehouse, read_table(spark, data_dir, "bronze_files"))
     return warehouse.compacted_archive.read().select(
@@ -61,10 +82,19 @@ def bronze_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that each board sends, and since when: schema drift."""
+    """The fields and types that each board sends, and since when: schema drift.
+
+    One row per board, top-level key and JSON type, with the share of the board's records that have
+    it. A late ``first_run`` marks a new field, and two types for one key a changed one.
+    """
     return profiling.field_profile(read_table(spark, data_dir, "bronze_records"))
 
 
 def harmonize_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every readable record, whatever its board, as a flat offer."""
+    """Every readable record, whatever its board, as a flat offer.
+
+    LinkedIn and Adzuna name their fields in several ways, and the first that is filled is taken.
+    They have no apprenticeship flag, so it is guessed from the wording. Nothing is cleaned or
+    deduplicated yet.
+    """
     return harmonize.harmonize_records(read_table(spark, data_dir, "bronze_records"))

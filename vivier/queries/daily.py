@@ -19,7 +19,12 @@ EARLIER_CLOCK = datetime(2026, 7, 10)
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole daily job on the captured responses; return the offer table as written."""
+    """Run the whole daily job on the captured responses; return the offer table as written.
+
+    Responses are landed in Bronze, screened into a Silver snapshot and upserted. New offers are
+    queued for alerts, and views, star schema and key checks are renewed. A board that failed does
+    not hold up the others, and running again changes nothing.
+    """
     warehouse = run_daily(
         read_table(spark, data_dir, "api_responses"),
         scratch_folder(spark, "warehouse"),
@@ -33,7 +38,9 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_runs_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: two runs, of which the second stops before its alerts and is retried.
 
-    Returns the final offer table with each offer's number of queued alerts.
+    That is the worst place to stop, since the retry no longer sees the loaded offers as new.
+    Returns the final offer table with each offer's number of queued alerts, which must be that of
+    two undisturbed runs.
     """
     warehouse = warehouse_of(spark, data_dir, with_ledger=True)
     responses = read_table(spark, data_dir, "api_responses")

@@ -22,53 +22,93 @@ def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the Gold and staging views; return the three Gold views' rows, read by name."""
+    """Publish the Gold and staging views; return the three Gold views' rows, read by name.
+
+    The views count offers per zone, offers per company and mentions per skill. They belong to the
+    session, and publishing again replaces them.
+    """
     publish_views(_offers(spark, data_dir))
     views = [spark.table(name).select(F.lit(name), "*") for name in GOLD_VIEWS]
     return union_sources(*[view.toDF("view_name", "label", "nb") for view in views])
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard's list and counts; return its four headline figures."""
+    """Write the dashboard's list and counts; return its four headline figures.
+
+    The figures are offers, companies, zones and the most mentioned skill, on the unfiltered table.
+    The page then reads written tables instead of scanning the offers for each visitor.
+    """
     return refresh_dashboard(warehouse_of(spark, data_dir))
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All skills, ranked by how often the stored offers ask for them."""
+    """All skills, ranked by how often the stored offers ask for them.
+
+    Every entry of a skill list counts as it is stored, so two spellings of one tool rank apart.
+    Ties go by name.
+    """
     return reports.ranking(reports.mentions_by_skill(_offers(spark, data_dir)))
 
 
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most demanded skills, overall and in each zone."""
+    """The ten most demanded skills, overall and in each zone.
+
+    This feeds the dashboard's bar chart. ``scope`` tells the overall list from that of the offers
+    without a zone.
+    """
     return reports.top_skills(_offers(spark, data_dir))
 
 
 def top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies, ranked by their number of offers."""
+    """All companies, ranked by their number of offers.
+
+    Names count as stored, and offers without one are left out. ``employer_ranking`` merges
+    spellings and repostings.
+    """
     return reports.ranking(reports.offers_by_company(_offers(spark, data_dir)))
 
 
 def zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's number and share of the offers."""
+    """Each zone's number and share of the offers.
+
+    This feeds the dashboard's pie chart. Offers without a zone have a row too, so the shares add up
+    to 1.
+    """
     return reports.zone_share(_offers(spark, data_dir))
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zones and companies that the dashboard's filters offer."""
+    """The zones and companies that the dashboard's filters offer.
+
+    Values are listed exactly as stored, because that is how the filters compare them.
+    """
     return reports.facet_values(_offers(spark, data_dir))
 
 
 def list_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All offers, numbered from the newest."""
+    """All offers, numbered from the newest.
+
+    Publication dates are compared as text, missing ones come last, and IDs settle ties. ``rang``
+    has no gaps, so a page of the list is a range of it.
+    """
     return reports.list_offers(_offers(spark, data_dir))
 
 
 def search_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits of every dashboard search."""
+    """The hits of every dashboard search.
+
+    A search may choose zones and companies, and a keyword that title, skills or company must
+    contain, literally and in any case. Unticking every zone finds nothing, whereas choosing no
+    company means all of them.
+    """
     hits = search.search_hits(_offers(spark, data_dir), _searches(spark, data_dir))
     return hits.select("search_id", "id_offre", "titre_poste", "nom_entreprise")
 
 
 def search_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each search's twenty newest hits and its number of hits."""
+    """Each search's twenty newest hits and its number of hits.
+
+    This is all that the dashboard needs to open a saved search. One without hits still has a row,
+    with ``rang`` 0.
+    """
     return search.first_pages(_offers(spark, data_dir), _searches(spark, data_dir))

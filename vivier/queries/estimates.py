@@ -11,17 +11,29 @@ from vivier.sources.warehouse import Warehouse
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct offers and employers per board and month, from written daily summaries."""
+    """Distinct offers and employers per board and month, from written daily summaries.
+
+    Totals per board and overall have nulls in place of month and board. Summaries merge without
+    counting anything twice, so history never has to be read again. The error is about 1 %.
+    """
     summaries = sketches.daily_summaries(read_table(spark, data_dir, "unified_offers"))
     written = Warehouse.scratch(spark).report("daily_summaries").write(summaries)
     return sketches.distinct_counts(written)
 
 
 def approx_heavy_employers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employers with about half a percent of all sightings or more."""
+    """The employers with about half a percent of all sightings or more.
+
+    They flood the boards and can distort any figure by row. Counts come from a sketch and are off
+    by at most a thousandth of all rows.
+    """
     return sketches.heavy_employers(read_table(spark, data_dir, "unified_offers"))
 
 
 def approx_detection_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours from an offer's publication to its first load, per zone and month."""
+    """The hours from an offer's publication to its first load, per zone and month.
+
+    This is how late alerts are. The median and the 90th and 99th percentile are estimated; offers
+    without a readable publication date are left out.
+    """
     return sketches.detection_lag(stg_offres(read_table(spark, data_dir, "silver_offres")))

@@ -14,50 +14,89 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_offer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest version of each offer."""
+    """The latest version of each offer.
+
+    The whole row comes from the last sighting, so a field that the board has since emptied is empty
+    here. IDs are compared as text across all boards; blank ones are ignored.
+    """
     return latest_versions(_sightings(spark, data_dir))
 
 
 def offer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each offer, with the time it was valid."""
+    """Every version of each offer, with the time it was valid.
+
+    A version starts when title, employer, place, contract label or pay changes, and lasts until the
+    next one starts; the current one has no ``valid_to``. It answers what an offer said on a given
+    day, which the offer table cannot.
+    """
     return history.offer_history(_sightings(spark, data_dir))
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long offers stay listed, and when they are taken down and listed again."""
+    """How long offers stay listed, and when they are taken down and listed again.
+
+    One row per offer and unbroken period. A gap of up to three days is put down to missed runs; a
+    longer one starts a new spell and is reported as ``pause_days``.
+    """
     return history.listing_spells(_sightings(spark, data_dir))
 
 
 def daily_offer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board and day, the offers that appear, stay open and are seen for the last time."""
+    """Per board and day, the offers that appear, stay open and are seen for the last time.
+
+    An offer is open from its first day to its last, whether or not a run saw it in between. Days
+    without a run are included, so that the series can be charted as it is.
+    """
     return history.daily_offer_flow(_sightings(spark, data_dir))
 
 
 def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vacancy behind each ID, across boards and repostings."""
+    """The vacancy behind each ID, across boards and repostings.
+
+    IDs that ever shared a long description or an application page belong together, also by way of
+    other IDs. Counting by ``group_id``, the smallest of them, counts each vacancy once.
+    """
     return entities.vacancy_groups(_sightings(spark, data_dir))
 
 
 def board_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vacancies that each combination of boards carries, and which board had them first."""
+    """The vacancies that each combination of boards carries, and which board had them first.
+
+    A board that is seldom alone and seldom first adds little for its cost.
+    """
     return entities.board_overlap(_sightings(spark, data_dir))
 
 
 def employer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One canonical name for all spellings of an employer."""
+    """One canonical name for all spellings of an employer.
+
+    Case, punctuation and legal form are ignored, and long names may differ by one character. The
+    most frequent spelling names the group, so that rankings need not split an employer.
+    """
     return entities.employer_name_groups(_sightings(spark, data_dir))
 
 
 def employer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employers by their distinct vacancies, whatever the spelling, board or reposting."""
+    """Employers by their distinct vacancies, whatever the spelling, board or reposting.
+
+    Counting IDs favours whoever reposts most; ``nb_ids`` beside ``nb_vacancies`` shows by how much.
+    """
     return entities.employer_ranking(_sightings(spark, data_dir))
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board, the share of offers still listed after each number of days."""
+    """Per board, the share of offers still listed after each number of days.
+
+    It tells a candidate how quickly to apply. Offers that are still open count for as long as they
+    have been seen, so recent ones do not drag the figure down.
+    """
     return history.listing_survival(_sightings(spark, data_dir))
 
 
 def collection_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a board gave no offers, or under half or over twice the usual number."""
+    """The days on which a board gave no offers, or under half or over twice the usual number.
+
+    What is usual is the median of the seven days before. Such days call for a look at the collector
+    before anyone reads a trend into them.
+    """
     return history.collection_anomalies(_sightings(spark, data_dir))

@@ -18,6 +18,10 @@ def _newest(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the newest snapshot into the stored offers; return the table as written.
 
+    New IDs are inserted with the run's time. Known ones are refreshed, but keep their contract type
+    and nature and both their dates. Nothing is deleted. The new offers are noted for alerting, the
+    row counts logged and the views published.
+
     The snapshot is read with the columns that it has, since it may bring its own zones.
     """
     warehouse = warehouse_of(spark, data_dir)
@@ -27,30 +31,50 @@ def gold_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up on every waiting snapshot in one load; return the table as written."""
+    """Catch up on every waiting snapshot in one load; return the table as written.
+
+    After an outage this gives what loading them one by one would, for the cost of a single load. A
+    new offer is dated by the first snapshot that holds it and described by the last.
+    """
     warehouse = warehouse_of(spark, data_dir)
     replay_snapshots(warehouse, read_table(spark, data_dir, "silver_snapshots"), CLOCK)
     return warehouse.offers.read()
 
 
 def new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot's offers that are not stored, and whether each needs an alert."""
+    """The newest snapshot's offers that are not stored, and whether each needs an alert.
+
+    Each is shown as on its first line. ``to_notify`` is false for one that the ledger already
+    holds, as happens after the offer table was rebuilt.
+    """
     stored = read_table(spark, data_dir, "silver_offres")
     return snapshots.new_offers(_newest(spark, data_dir), stored, ledger(spark, data_dir))
 
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What loading the newest snapshot inserts, changes and drops."""
+    """What loading the newest snapshot inserts, changes and drops.
+
+    A dry run in one row, to catch a bad snapshot before it is loaded. A line is dropped if its ID
+    is blank or comes again further down.
+    """
     return upsert.load_stats(read_table(spark, data_dir, "silver_offres"), _newest(spark, data_dir))
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers added, removed or edited from each snapshot to the next."""
+    """The offers added, removed or edited from each snapshot to the next.
+
+    The offer table keeps no trace of either edits or removals. For an edit, ``changed_columns``
+    names what differs; an offer that returns after a gap counts as added again.
+    """
     return snapshots.snapshot_changes(read_table(spark, data_dir, "silver_snapshots"))
 
 
 def snapshot_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each snapshot's key, write a pass or fail per test, and list the violations."""
+    """Check each snapshot's key, write a pass or fail per test, and list the violations.
+
+    A load quietly drops null IDs and all but the last line of a repeated one. This shows how much
+    that hides. A failed check is a finding, not an error.
+    """
     lines = read_table(spark, data_dir, "silver_snapshots")
     verdicts = quality.key_report(lines, "id_offre", within=["run_ts"])
     Warehouse.scratch(spark).report("snapshot_key_checks").write(verdicts)

@@ -14,57 +14,99 @@ def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_demand_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Straight from raw records: the skills that 24-month data apprenticeships ask for most."""
+    """Straight from raw records: the skills that 24-month data apprenticeships ask for most.
+
+    It needs no stored table, so it suits trying out a new extract. Each offer counts once, by its
+    last version that passes; ``share`` is of all such offers, with or without skills.
+    """
     records = read_table(spark, data_dir, "bronze_records")
     return demand.screened_skill_demand(harmonize_records(records))
 
 
 def top_companies_per_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each skill and zone, the five companies that ask for it most."""
+    """For each skill and zone, the five companies that ask for it most.
+
+    It tells someone who knows a skill where to apply. ``share`` shows how much of that demand is
+    one company's.
+    """
     return demand.top_companies_per_skill(_offers(spark, data_dir))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's offers, places, hiring period and three main skills."""
+    """Each company's offers, places, hiring period and three main skills.
+
+    Names are trimmed, so that padding does not split a company. ``main_skills`` is null if none of
+    its offers lists any.
+    """
     return demand.company_profiles(_offers(spark, data_dir))
 
 
 def skill_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each skill's share of the newly stored offers, from month to month."""
+    """Each skill's share of the newly stored offers, from month to month.
+
+    Shares, unlike counts, do not follow the hiring season. Every skill has a row in every month
+    with offers, so one that vanishes shows as zero.
+    """
     return demand.skill_trend_monthly(_offers(spark, data_dir))
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skills that are asked for together, and how much more often than by chance."""
+    """The skills that are asked for together, and how much more often than by chance.
+
+    A ``lift`` above 1 means that the two go together; a high count alone may only mean that both
+    are common.
+    """
     return demand.skill_pairs(_offers(spark, data_dir))
 
 
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of skills that at least one offer in a hundred asks for together."""
+    """All sets of skills that at least one offer in a hundred asks for together.
+
+    These are the tool stacks worth learning as a whole. Sets have two or more skills, and their
+    counts are exact.
+    """
     return demand.skill_bundles(_offers(spark, data_dir))
 
 
 def unlisted_skill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fifty frequent words that keep the company of known skills, and may be skills too."""
+    """Fifty frequent words that keep the company of known skills, and may be skills too.
+
+    The skill list ages. Words are ranked by the share of their offers that name four or more known
+    skills, for someone to review.
+    """
     return demand.unlisted_skill_candidates(read_table(spark, data_dir, "unified_offers"))
 
 
 def similar_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each offer, the five in its zone that ask for the most similar skills."""
+    """For each offer, the five in its zone that ask for the most similar skills.
+
+    Similarity is the shared skills divided by the skills of either. It is meant for an "offers like
+    this one" panel; an offer that shares no skill in its zone has no row.
+    """
     return similarity.similar_offers(_offers(spark, data_dir))
 
 
 def monthly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer's stated pay as monthly amounts."""
+    """Each offer's stated pay as monthly amounts.
+
+    Boards state pay as prose, per hour, month or year. Amounts are converted but not judged, and
+    are null where the text gives none.
+    """
     paid = pay.with_monthly_pay(_offers(spark, data_dir))
     return paid.select("id_offre", "periode", "mensuel_min", "mensuel_max", "mensuel")
 
 
 def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact quartiles of pay for each skill in each zone."""
+    """The exact quartiles of pay for each skill in each zone.
+
+    Most offers state no pay, so read the quartiles together with ``nb_with_pay``.
+    """
     return pay.salary_by_skill(_offers(spark, data_dir))
 
 
 def pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers whose stated pay cannot be right, such as yearly pay entered as monthly."""
+    """The offers whose stated pay cannot be right, such as yearly pay entered as monthly.
+
+    A pay is suspect beyond four times, or below a quarter of, the median of its contract nature.
+    """
     return pay.pay_outliers(_offers(spark, data_dir))

@@ -13,42 +13,73 @@ from vivier.sources.tables import read_table
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the fact table and three dimensions; return the six key checks on them."""
+    """Write the fact table and three dimensions; return the six key checks on them.
+
+    Each of three keys must be unique and never null. A failed check is reported with its count and
+    does not stop the build, so that reports stay available.
+    """
     return build_star_schema(warehouse_of(spark, data_dir))
 
 
 def stg_offres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored offers with names trimmed, gaps filled and the publication date parsed."""
+    """The stored offers with names trimmed, gaps filled and the publication date parsed.
+
+    Every table of the star schema starts from this view. A date that is partial, impossible or no
+    ISO date becomes null, and an offset is dropped, not applied.
+    """
     return marts.stg_offres(read_table(spark, data_dir, "silver_offres"))
 
 
 def fact_offres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table: one row per offer, with hashed keys for company and location."""
+    """The fact table: one row per offer, with hashed keys for company and location.
+
+    A key is the MD5 of the trimmed value, so it is the same in every rebuild and needs no lookup.
+    """
     return marts.fact_offres(stg_offres(spark, data_dir))
 
 
 def dim_entreprises(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company dimension."""
+    """The company dimension.
+
+    One row per trimmed name. Offers without a company share the "not provided" row, so that an
+    inner join loses none of them.
+    """
     return marts.dim_entreprises(stg_offres(spark, data_dir))
 
 
 def dim_localisations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The location dimension, with each location's zones."""
+    """The location dimension, with each location's zones.
+
+    The key stands for the location alone. One that is stored under two zones therefore has two
+    rows; ``zone_conflicts`` lists those.
+    """
     return marts.dim_localisations(stg_offres(spark, data_dir))
 
 
 def dim_competences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skill dimension."""
+    """The skill dimension.
+
+    One row per distinct entry of the stored skill lists, known to the rules or not. Entries are
+    trimmed and otherwise taken as they are, so odd spellings show up here.
+    """
     return marts.dim_competences(stg_offres(spark, data_dir))
 
 
 def offer_skill_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The links between offers and the skill dimension."""
+    """The links between offers and the skill dimension.
+
+    The fact table holds skills as one text, which cannot be joined. Here each offer has one row per
+    distinct skill.
+    """
     return marts.offer_skill_bridge(read_table(spark, data_dir, "silver_offres"))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table with its keys resolved into company, location and zone."""
+    """The fact table with its keys resolved into company, location and zone.
+
+    This is the flat view that BI tools see. No offer is lost, but one whose location is stored
+    under two zones appears twice.
+    """
     staged = stg_offres(spark, data_dir)
     companies, locations = run_together(
         spark,
@@ -59,10 +90,19 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offers and hiring companies by zone, contract nature and month, with all subtotals."""
+    """Offers and hiring companies by zone, contract nature and month, with all subtotals.
+
+    Distinct companies cannot be added up, so each subtotal is counted for itself. The bits of
+    ``rolled_up`` mark the dimensions summed over (zone 4, nature 2, month 1), which tells a
+    subtotal from a missing value.
+    """
     return marts.offer_cube(stg_offres(spark, data_dir))
 
 
 def zone_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The locations that are stored under more than one zone, with the zone they should have."""
+    """The locations that are stored under more than one zone, with the zone they should have.
+
+    Zones get corrected by hand on some rows only. Each such location repeats its offers in
+    ``star_join`` until it is settled.
+    """
     return marts.zone_conflicts(stg_offres(spark, data_dir))

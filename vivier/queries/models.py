@@ -14,43 +14,75 @@ from vivier.sources.warehouse import Warehouse
 
 
 def school_offer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each offer reads like a school's advert, to find schools that the list misses."""
+    """How much each offer reads like a school's advert, to find schools that the list misses.
+
+    The model learns from title and description, with the school list as its ``label``. A high
+    ``score`` on a false label is a candidate for the list. Employers marked ``held_out`` were kept
+    from training to measure it.
+    """
     examples = text_scores.school_examples(read_table(spark, data_dir, "unified_offers"))
     return text_scores.score_texts(Warehouse.scratch(spark), "school_scores", examples)
 
 
 def apprenticeship_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each offer is an apprenticeship, learnt from the one board that says so."""
+    """How likely each offer is an apprenticeship, learnt from the one board that says so.
+
+    The other boards' flag is only a guess from three keywords. Their offers have no ``label``, and
+    are scored from title and description like the rest.
+    """
     examples = text_scores.apprenticeship_examples(read_table(spark, data_dir, "unified_offers"))
     return text_scores.score_texts(Warehouse.scratch(spark), "apprenticeship_scores", examples)
 
 
 def salary_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each stored offer's monthly pay."""
+    """An estimate of each stored offer's monthly pay.
+
+    Most offers state none. The model learns from those that do, by title, company, place, contract
+    and skills; ``held_out`` ones are kept back to measure its error.
+    """
     return estimate_pay(Warehouse.scratch(spark), read_table(spark, data_dir, "silver_offres"))
 
 
 def skill_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three likely skills for each stored offer that lists none, and for held-out offers."""
+    """Three likely skills for each stored offer that lists none, and for held-out offers.
+
+    Early offers were stored before skills were tagged, and their descriptions are gone, so only
+    title and company can tell. Held-out offers do have skills, and measure how often that is right.
+    """
     return suggest_skills(Warehouse.scratch(spark), read_table(spark, data_dir, "silver_offres"))
 
 
 def offer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One of six skill profiles for each stored offer."""
+    """One of six skill profiles for each stored offer.
+
+    Offers with the same skills share a profile. ``distance`` is small for one that is typical of
+    it, and the report ``segment_profiles`` tells what each profile asks for.
+    """
     return segment_offers(Warehouse.scratch(spark), read_table(spark, data_dir, "silver_offres"))
 
 
 def title_role_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The named role behind each wording of a job title, with the offers that use the wording."""
+    """The named role behind each wording of a job title, with the offers that use the wording.
+
+    Roles are learnt from the titles, once contract, gender, seniority and department are taken out.
+    A title that names none has the role "Autre". Join on ``intitule`` to report by role.
+    """
     return roles.title_roles(latest_versions(read_table(spark, data_dir, "unified_offers")))
 
 
 def role_demand_and_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per role: its number of offers and the quartiles of their monthly pay."""
+    """Per role: its number of offers and the quartiles of their monthly pay.
+
+    Each offer counts once, by its latest version. Roles are those of ``title_role_groups``.
+    """
     return roles.role_market(read_table(spark, data_dir, "unified_offers"))
 
 
 def description_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer's mix of the kinds of work that recur in descriptions."""
+    """Each offer's mix of the kinds of work that recur in descriptions.
+
+    Skills say which tools a job needs; themes say what is done with them. One row per offer and
+    theme, labelled by the theme's main words. An offer's weights add up to 1.
+    """
     sightings = read_table(spark, data_dir, "unified_offers")
     return themes.description_themes(Warehouse.scratch(spark), sightings)

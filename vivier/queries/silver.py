@@ -29,7 +29,12 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the file archive, refine it into a CSV snapshot, and return that as read back."""
+    """Restore the file archive, refine it into a CSV snapshot, and return that as read back.
+
+    The snapshot has one row per offer: the newest version that passes the screening, even if a
+    later one fails. Unreadable files are reported and skipped, and the counts before and after
+    screening are logged.
+    """
     folder = scratch_folder(spark, "archive")
     restore_archive(read_table(spark, data_dir, "bronze_files"), folder)
     warehouse = Warehouse.scratch(spark, snapshot_format="csv")
@@ -38,7 +43,11 @@ def silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand all snapshots over as CSV, and read the newest back unchanged."""
+    """Hand all snapshots over as CSV, and read the newest back unchanged.
+
+    CSV is for consumers without Spark. Leading zeros, padding, quotes and line breaks all survive;
+    the one loss is that empty text comes back as null.
+    """
     store = Warehouse.scratch(spark, snapshot_format="csv").silver
     lines = read_table(spark, data_dir, "silver_snapshots")
     store.write(lines)
@@ -46,12 +55,20 @@ def silver_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rows(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The Silver row of every sighting that passes all seven tests."""
+    """The Silver row of every sighting that passes all seven tests.
+
+    Skills are tagged, links resolved, columns renamed, and gaps other than the ID marked as not
+    provided. Each row is handled alone and repeats stay, so batch and stream give the same rows.
+    """
     return silver.silver_rows(_sightings(spark, data_dir), rules)
 
 
 def keep_two_year_apprenticeships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings of 24-month apprenticeships that are not titled as permanent jobs."""
+    """The sightings of 24-month apprenticeships that are not titled as permanent jobs.
+
+    The board's flag decides; only without one does the contract's nature count. The duration may
+    stand in the contract label, the title or the description, and must be written in digits.
+    """
     tests = ["apprenticeship", "permanent", "duration"]
     kept = screening.screen(_sightings(spark, data_dir), tests=tests)
     shown = ["intitule", "alternance", "type_contrat_libelle", "nature_contrat"]
@@ -59,49 +76,85 @@ def keep_two_year_apprenticeships(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def keep_target_roles_and_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings of data roles around Paris or Lille."""
+    """The sightings of data roles around Paris or Lille.
+
+    Terms match anywhere and in any case. That errs on the side of keeping an offer: a title with
+    "Database" in it passes. A missing title or place fails.
+    """
     kept = screening.screen(_sightings(spark, data_dir), tests=["title", "location"])
     return kept.select(*_SIGHTING, "intitule", "lieu_libelle")
 
 
 def drop_school_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings that come neither from a school nor from an agency."""
+    """The sightings that come neither from a school nor from an agency.
+
+    Schools advertise courses as if they were jobs. They are known by the employer's name or by
+    stock phrases in the description; an offer that lacks both is kept.
+    """
     kept = screening.screen(_sightings(spark, data_dir), tests=["employer", "description"])
     return kept.select(*_SIGHTING, "entreprise_nom")
 
 
 def tag_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The technical skills that each sighting's title and description mention."""
+    """The technical skills that each sighting's title and description mention.
+
+    Skills count as whole words only, so that "Java" is not found in "JavaScript". They are listed
+    once each, in the order of the rules; the list is empty text if there is none.
+    """
     return silver.tag_skills(_sightings(spark, data_dir)).select(*_SIGHTING, "competences_tech")
 
 
 def resolve_offer_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A direct application link for each sighting."""
+    """A direct application link for each sighting.
+
+    An alert is of little use without one. The board's link is kept where it has one; otherwise, and
+    for all France Travail links, it is built from the offer's ID.
+    """
     return silver.resolve_urls(_sightings(spark, data_dir)).select(*_SIGHTING, "url_offre")
 
 
 def filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board, the rows left after each screening test."""
+    """Per board, the rows left after each screening test.
+
+    A sudden narrowing at one test points to a changed board or an overreaching term. Every row
+    counts, and the last column is what reaches Silver.
+    """
     return rule_audits.filter_funnel(_sightings(spark, data_dir))
 
 
 def rejected_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected offer with the tests that it fails."""
+    """Every rejected offer with the tests that it fails.
+
+    This answers "why was I not told about this one?". Offers are judged by their latest version,
+    and all failed tests are named, not only the first.
+    """
     return rule_audits.rejected_offers(_sightings(spark, data_dir))
 
 
 def school_term_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many offers each school term blocks, and how many only from inside a longer word."""
+    """How many offers each school term blocks, and how many only from inside a longer word.
+
+    Short terms also hit ordinary companies. A high ``nb_inside_word`` marks a term to tighten, and
+    ``nb_only_term`` is what removing it would let through. Terms without a hit are listed too.
+    """
     return rule_audits.school_term_impact(_sightings(spark, data_dir))
 
 
 def rule_change_backfill(
     spark: SparkSession, data_dir: str, old: Rules = DEFAULT_RULES, new: Rules = PROPOSED_RULES
 ) -> DataFrame:
-    """The offers that a change of rules would gain or lose."""
+    """The offers that a change of rules would gain or lose.
+
+    Run this before adopting new rules. Each offer's latest version is screened under both, and only
+    those whose fate differs are returned. Nothing is written.
+    """
     return rule_audits.rule_change_impact(_sightings(spark, data_dir), old, new)
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per board and field, how often it is missing and in which spelling."""
+    """Per board and field, how often it is missing and in which spelling.
+
+    Null, empty text and placeholders such as "nan" are counted apart, because each comes from a
+    different step upstream. ``max_length`` shows where a board cuts its texts short.
+    """
     return profiling.column_completeness(_sightings(spark, data_dir))

@@ -17,7 +17,11 @@ from vivier.streaming.arrivals import replay
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land responses as they arrive, each once; return the landed records."""
+    """Land responses as they arrive, each once; return the landed records.
+
+    Unlike the daily job it keeps every record, also repeated offers and those without a key,
+    because a run is never known to be complete. Failed responses go to quarantine.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(ingest.start_landing, warehouse), read_table(spark, data_dir, "api_responses"))
     return landed_records(ingest.streamed_bronze(warehouse)).select(
@@ -31,14 +35,21 @@ def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refine each arriving record once; return the written Silver rows."""
+    """Refine each arriving record once; return the written Silver rows.
+
+    The rows are those that ``silver_rows`` would give for the same records. Items that cannot be
+    read are set aside in the same write.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(ingest.start_refining, warehouse), read_table(spark, data_dir, "bronze_records"))
     return ingest.refined_rows(warehouse)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge arriving Silver lines into the stored offers; return the final table."""
+    """Merge arriving Silver lines into the stored offers; return the final table.
+
+    The result is that of ``snapshot_replay``, in whatever order and however often lines arrive.
+    """
     warehouse = warehouse_of(spark, data_dir)
     lines = read_table(spark, data_dir, "silver_snapshots")
     replay(partial(loading.start_upserts, warehouse), lines)
@@ -46,7 +57,11 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert per channel for each new offer as it arrives; return the final outbox."""
+    """Raise one alert per channel for each new offer as it arrives; return the final outbox.
+
+    An alert is worded from the first line of its offer to arrive. Offers that were stored or
+    announced before the stream began are skipped.
+    """
     warehouse = warehouse_of(spark, data_dir, with_ledger=True)
     start = partial(loading.start_alerts, warehouse, known_offers=warehouse.offers.read())
     replay(start, read_table(spark, data_dir, "silver_snapshots"))
@@ -54,7 +69,11 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep weekly skill demand current as sightings arrive; return the final counts."""
+    """Keep weekly skill demand current as sightings arrive; return the final counts.
+
+    An offer that passes the screening counts once per skill and week, however often it is seen.
+    Weeks start on Monday, and a late sighting corrects its own week.
+    """
     warehouse = Warehouse.scratch(spark)
     sightings = read_table(spark, data_dir, "unified_offers")
     replay(partial(monitors.start_skill_demand, warehouse), sightings)
@@ -62,7 +81,11 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_offer_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every offer as sightings arrive, and mark those no longer listed."""
+    """Follow every offer as sightings arrive, and mark those no longer listed.
+
+    Boards do not announce that an offer is gone, so it is taken to be ``expired`` after a week
+    without a sighting. Time is that of the newest run, so an outage expires nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     sightings = read_table(spark, data_dir, "unified_offers")
     titles = sightings.select("source", "run_ts", "pos", "id", "intitule")
@@ -71,7 +94,11 @@ def stream_offer_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match arriving offers with arriving receipts, to see how soon each alert went out."""
+    """Match arriving offers with arriving receipts, to see how soon each alert went out.
+
+    One row per delivery and snapshot of the 24 hours before it that holds the offer. It does not
+    matter which of the two arrives first.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(
         partial(monitors.start_delivery_latency, warehouse),
