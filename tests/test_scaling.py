@@ -1,6 +1,7 @@
 """Operators that spread their work: right on many partitions, and planned as they should be."""
 
 import random
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -18,6 +19,7 @@ from vivier.queries import (
     history,
     history_sql,
     loads_sql,
+    market,
     marts,
     marts_sql,
     silver,
@@ -173,6 +175,15 @@ def test_json_is_parsed_once(spark, sample_dir):
     assert physical_plan(bronze.harmonize_records(spark, sample_dir)).count("from_json") == 1
 
 
+@pytest.mark.parametrize("query", [market.skill_demand_from_raw, silver.silver_rows])
+def test_generated_code_is_short_enough_to_be_compiled(spark, sample_dir, capsys, query):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, sample_dir).explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only ever interprets a longer method.
+    assert max(map(int, method_sizes)) <= 8000
+
+
 def test_descriptions_are_read_only_where_needed(spark, sample_dir):
     for query in (silver.school_term_impact, history.offer_history, history.listing_spells):
         assert "description" not in physical_plan(query(spark, sample_dir))

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_rows import JULY, official, response
-from tests.support import arrow_table, rows_of, run_sql
+from tests.support import arrow_table, frame, rows_of, run_sql
 from vivier import schemas
 from vivier.plans.bronze import landed_records, quarantined_responses
+from vivier.plans.gold import load_snapshot
 from vivier.queries import streams, streams_sql
 from vivier.streaming import ingest, loading, monitors
 from vivier.streaming.arrivals import read_arrivals
@@ -61,7 +62,7 @@ def test_upserts_bear_late_lines_and_a_repeated_increment(warehouse, deliver):
 
 
 def test_an_offer_is_alerted_once_as_it_first_arrived(warehouse, deliver):
-    start = partial(loading.start_alerts, warehouse, known_offers=warehouse.offers.read())
+    start = partial(loading.start_alerts, warehouse)
     deliver(start, schemas.SNAPSHOTS, line(2, 1, "first to arrive"))
     forget_last_commit(warehouse, "alerts")
     deliver(start, schemas.SNAPSHOTS, line(0, 1, "late"))
@@ -71,6 +72,17 @@ def test_an_offer_is_alerted_once_as_it_first_arrived(warehouse, deliver):
     assert all("first to arrive" in message for _, message in alerts)
 
 
+def test_an_offer_is_alerted_even_if_the_upserts_were_quicker(spark, warehouse, deliver):
+    loaded_before = {**line(0, 1, "known"), "id_offre": "2"}
+    load_snapshot(warehouse, frame(spark, schemas.SNAPSHOTS, [loaded_before]), JULY[0])
+
+    arriving = (loaded_before, line(1, 2, "new"))
+    deliver(partial(loading.start_upserts, warehouse), schemas.SNAPSHOTS, *arriving)
+    deliver(partial(loading.start_alerts, warehouse), schemas.SNAPSHOTS)
+
+    assert rows_of(warehouse.outbox.read().select("id_offre")) == [("1",), ("1",)]
+
+
 def test_replayed_alerts_are_each_worded_from_one_line(spark, data_dir):
     alerts = rows_of(streams.stream_alerts(spark, data_dir))
     possible = rows_of(run_sql(streams_sql.POSSIBLE_ALERTS, data_dir))

@@ -10,8 +10,9 @@ from vivier.operators.reports import largest_first
 from vivier.relational.components import linked_groups
 from vivier.relational.lookups import look_up
 from vivier.relational.ranking import numbered
+from vivier.relational.rows import spread_out
 from vivier.scratch import stage
-from vivier.session import run_together, shuffle_partitions
+from vivier.session import run_together
 
 # Shorter descriptions are stock phrases that unrelated vacancies share.
 MIN_LINKING_DESCRIPTION = 100
@@ -91,9 +92,7 @@ def _typo_links(forms: DataFrame) -> DataFrame:
     form, place, width = F.col("form"), F.col("place"), F.col("width")
     pattern = F.concat(F.left(form, place), F.lit("?"), F.substr(form, place + width + 1))
     patterns = (
-        forms.where(F.length(form) >= MIN_LENGTH_FOR_TYPOS)
-        # Spark would size the tasks by the forms, not by the dozens of patterns that each gives.
-        .repartition(shuffle_partitions(forms.sparkSession), F.xxhash64(form))
+        spread_out(forms.where(F.length(form) >= MIN_LENGTH_FOR_TYPOS), F.xxhash64(form))
         .withColumn("width", F.explode(F.lit([0, 1])))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
         .select(form.alias("node"), pattern.alias("link"), F.xxhash64(pattern).alias("hash"))

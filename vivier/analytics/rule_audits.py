@@ -44,14 +44,12 @@ def rule_change_impact(sightings: DataFrame, old: Rules, new: Rules) -> DataFram
     """
     changed = changed_tests(old, new)
     shared = [name for name in TESTS if name not in changed]
-    before, after = F.col("before"), F.col("after")
-    judged = with_pinned(sightings, before=passes(old, changed), after=passes(new, changed))
-    differs = (before != after) & passes(old, shared)
-    change = F.when(differs, F.when(after, "gained").otherwise("lost"))
+    before, after = passes(old, changed), passes(new, changed)
+    change = F.when(after, "gained").otherwise("lost")
     return (
-        latest_versions(judged.withColumn("change", change))
-        .dropna(subset="change")
-        .select("id", "change", "intitule", "entreprise_nom", "lieu_libelle")
+        latest_versions(sightings)
+        .where((before != after) & passes(old, shared))
+        .select("id", change.alias("change"), "intitule", "entreprise_nom", "lieu_libelle")
     )
 
 

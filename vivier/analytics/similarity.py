@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
 from vivier.relational.lookups import look_up
-from vivier.relational.rows import top_per_group, with_pinned
+from vivier.relational.rows import spread_out, top_per_group, with_pinned
 from vivier.scratch import stage
 
-# A profile with n skills has 2 ** n subsets. Wider profiles are matched skill by skill instead.
+# A profile with n skills has 2 ** n subsets. The rare wider ones are matched skill by skill
+# instead, which is exact too, but compares each with every profile that shares a skill.
 MAX_SKILLS_FOR_SUBSETS = 13
 
 _PROFILE = ["zone_geographique", "skills"]
@@ -58,12 +59,15 @@ def _profiles(skilled: DataFrame, keep: int) -> DataFrame:
 
 
 def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
+    """Each profile with the smallest others that hold one of its subsets, of size ``shared``."""
+
     def with_and_without(subsets: Column, skill: Column) -> Column:
         return F.concat(subsets, F.transform(subsets, lambda subset: F.xxhash64(subset, skill)))
 
     # The bits of a subset's place in this array tell which skills it holds.
     power_set = F.aggregate("skills", F.array(F.xxhash64("zone_geographique")), with_and_without)
-    subsets = profiles.select("*", F.posexplode(power_set).alias("bits", "subset"))
+    spread = spread_out(profiles, "profile")
+    subsets = spread.select("*", F.posexplode(power_set).alias("bits", "subset"))
     subsets = subsets.withColumn("shared", F.bit_count("bits")).where(F.col("shared") > 0)
 
     smallest = top_per_group(subsets, ["subset"], ["size", "profile"], keep).select(
@@ -76,13 +80,16 @@ def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
 
 
 def _overlaps_by_skill(wide: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The number of skills that each wide profile shares with each other one, both ways round."""
+
     def postings(rows: DataFrame, profile: str, size: str) -> DataFrame:
         posted = rows.select("zone_geographique", F.explode("skills"), "profile", "size")
         return posted.toDF("zone", "skill", profile, size)
 
-    ours, theirs = postings(wide, "profile", "size"), postings(profiles, "other", "other_size")
+    ours = stage(postings(wide, "profile", "size"), "wide-profiles")
+    theirs = postings(spread_out(profiles, "profile"), "other", "other_size")
     pair = ["profile", "size", "other", "other_size"]
-    meetings = ours.hint("merge").join(theirs, ["zone", "skill"])
+    meetings = look_up(theirs, ours, ["zone", "skill"], spread_by="other")
     overlaps = meetings.groupBy(*pair).agg(F.count("*").alias("shared"))
     return overlaps.unionByName(overlaps.toDF(*pair[2:], *pair[:2], "shared"))
 

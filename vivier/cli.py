@@ -23,7 +23,7 @@ from vivier.rules import DEFAULT_RULES, Rules
 from vivier.session import get_session
 from vivier.sources.archive import read_archive
 from vivier.sources.snapshots import read_csv_snapshot
-from vivier.sources.tables import empty_table, read_ledger
+from vivier.sources.tables import read_ledger
 from vivier.sources.warehouse import Warehouse
 from vivier.sources.web import DEFAULT_CLIENT, Client
 from vivier.streaming import ingest, loading, monitors
@@ -147,9 +147,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         case "upserts":
             query = loading.start_upserts(warehouse, arriving("silver_snapshots"), rules, interval)
         case "alerts":
-            known = warehouse.initial_offers or empty_table(spark, schemas.OFFERS)
             lines = arriving("silver_snapshots")
-            query = loading.start_alerts(warehouse, lines, known, _channels(args), interval)
+            query = loading.start_alerts(warehouse, lines, _channels(args), interval)
         case "skill-demand":
             sightings = arriving("unified_offers")
             query = monitors.start_skill_demand(warehouse, sightings, rules, interval)
@@ -187,6 +186,14 @@ def _job_options() -> ArgumentParser:
 
 def _parser() -> ArgumentParser:
     parser, options = ArgumentParser(prog="vivier", description=__doc__), _job_options()
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=lambda setting: setting.partition("=")[::2],
+        metavar="KEY=VALUE",
+        help="a Spark setting, such as spark.master or spark.checkpoint.dir",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, run: Callable[[Warehouse, Namespace], None]) -> ArgumentParser:
@@ -240,7 +247,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
         return
 
-    spark = get_session()
+    spark = get_session(settings=dict(args.conf))
     if args.command == "query":
         result = named_queries()[args.name](spark, args.data_dir)
         if args.out:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from vivier.functions.text import lowered, trim_spaces, words
 
+# A token must stand in one of this many rows. That bounds the candidates that are gathered when
+# the vocabulary is chosen, however large the data.
+RAREST_TOKEN = 100_000
+
 
 def is_held_out(key: Column | str) -> Column:
     """Holds for a quarter of all keys: the same quarter in every run and on every engine."""
@@ -25,9 +29,15 @@ def value_tokens(*names: str) -> Column:
     return F.array(*[F.concat(F.lit(f"{name}="), trim_spaces(lowered(name))) for name in names])
 
 
-def fit_on_tokens(training: DataFrame, estimator: Estimator, vocabulary_size: int) -> PipelineModel:
+def fit_on_tokens(
+    training: DataFrame, nb_rows: int, estimator: Estimator, vocabulary_size: int
+) -> PipelineModel:
     """Fit on which of the commonest ``tokens`` a row has; their number bounds the model's size."""
     vectorizer = CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, vocabSize=vocabulary_size
+        inputCol="tokens",
+        outputCol="features",
+        binary=True,
+        vocabSize=vocabulary_size,
+        minDF=max(1, nb_rows // RAREST_TOKEN),
     )
     return Pipeline(stages=[vectorizer, estimator]).fit(training)

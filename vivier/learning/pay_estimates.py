@@ -66,6 +66,6 @@ def _regressed(examples: DataFrame, training: DataFrame, size: int, median: floa
     plausible = training.where(pay.between(lowest, highest)).withColumn("label", F.log(pay))
     # The penalty weighs as much as a few offers, whatever the number of offers.
     ridge = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
-    model = fit_on_tokens(plausible, ridge, VOCABULARY_SIZE)
+    model = fit_on_tokens(plausible, size, ridge, VOCABULARY_SIZE)
     estimate = F.greatest(F.lit(lowest), F.least(F.exp("prediction"), F.lit(highest)))
     return model.transform(examples).withColumn("estimate", estimate)

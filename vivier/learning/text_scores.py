@@ -59,12 +59,13 @@ def score_texts(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFra
     """
     with staged(_with_tokens(examples).drop("intitule", "description"), "texts") as tokenized:
         training = tokenized.where(F.col("label").isNotNull() & ~F.col("held_out"))
-        if training.select("label").distinct().count() < 2:
+        sizes = [row["count"] for row in training.groupBy("label").count().collect()]
+        if len(sizes) < 2:
             scored = tokenized.drop("tokens").withColumn("score", F.lit(0.5))
         else:
             training = training.withColumn("target", F.col("label").cast("double"))
-            path = warehouse.new_model_path(name)
-            fit_on_tokens(training, NaiveBayes(labelCol="target"), VOCABULARY_SIZE).save(path)
+            bayes, path = NaiveBayes(labelCol="target"), warehouse.new_model_path(name)
+            fit_on_tokens(training, sum(sizes), bayes, VOCABULARY_SIZE).save(path)
             scored = _scored(tokenized, path)
         scores = warehouse.report(name).write(scored)
     warehouse.report(f"{name}_quality").write(area_under_roc(scores.where("held_out")))

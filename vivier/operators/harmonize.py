@@ -21,6 +21,9 @@ RECORD = """struct<
     company: variant, location: variant, url: string, redirect_url: variant, link: string
 >"""
 
+# Keys that only LinkedIn and Adzuna use. One is enough to tell, even if it holds null.
+THIRD_PARTY_KEYS = ("jobTitle", "title", "redirect_url")
+
 # The contract labels given to third-party offers, which state none.
 APPRENTICESHIP_LABEL, OTHER_LABEL = "CDD - 24 Mois", "Autre"
 
@@ -80,18 +83,20 @@ def flatten_records(decoded: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """
     record, hinted = F.col("record"), F.col("_hinted")
     official, other = _france_travail_fields(record), _third_party_fields(record)
-    third_party = F.coalesce(*[record[key] for key in ("jobTitle", "title", "redirect_url")])
-    third_party = third_party.isNotNull()
-
-    text = lowered(other["intitule"], other["description"])
-    hint = F.when(third_party, contains_any(text, rules.apprenticeship_hints))
-    other["alternance"] = hinted
-    other["type_contrat_libelle"] = F.when(hinted, APPRENTICESHIP_LABEL).otherwise(OTHER_LABEL)
-    flat = {
+    third_party = F.coalesce(*[record[key] for key in THIRD_PARTY_KEYS]).isNotNull()
+    stated = {
         name: F.when(third_party, other.get(name)).otherwise(official.get(name))
         for name in schemas.FLAT_OFFER.names
     }
-    return with_pinned(decoded, _hinted=hint).withColumns(flat).drop("_hinted")
+
+    hint = contains_any(lowered("intitule", "description"), rules.apprenticeship_hints)
+    flat = with_pinned(with_pinned(decoded, **stated), _hinted=F.when(third_party, hint))
+    label = F.when(hinted, APPRENTICESHIP_LABEL).when(~hinted, OTHER_LABEL)
+    inferred = {
+        "alternance": F.coalesce(hinted, "alternance"),
+        "type_contrat_libelle": F.coalesce(label, "type_contrat_libelle"),
+    }
+    return flat.withColumns(inferred).drop("_hinted")
 
 
 def harmonize_records(records: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,6 @@ def facet_values(offers: DataFrame) -> DataFrame:
     return offers.unpivot([], facets, "facet", "value").dropna().distinct()
 
 
-def list_offers(offers: DataFrame) -> DataFrame:
+def list_offers(offers: DataFrame, shown: Sequence[str] = LISTED_COLUMNS) -> DataFrame:
     """All offers as the dashboard lists them, numbered from the newest."""
-    return numbered(offers.select(*LISTED_COLUMNS), newest_first()).select("rang", *LISTED_COLUMNS)
+    return numbered(offers.select(*shown), newest_first()).select("rang", *shown)

@@ -48,11 +48,13 @@ def run_daily(
     rules: Rules = DEFAULT_RULES,
     *,
     channels: Channels = DEFAULT_CHANNELS,
-    initial_offers: DataFrame | None = None,
-    initial_ledger: DataFrame | None = None,
+    **warehouse_options,
 ) -> Warehouse:
-    """Run all three tasks on captured responses, and return the warehouse that they wrote."""
-    warehouse = Warehouse(responses.sparkSession, output_folder, initial_offers, initial_ledger)
+    """Run all three tasks on captured responses, and return the warehouse that they wrote.
+
+    ``warehouse_options`` are those of :class:`Warehouse`, such as ``initial_offers``.
+    """
+    warehouse = Warehouse(responses.sparkSession, output_folder, **warehouse_options)
     land_responses(warehouse, responses)
     refine_bronze(warehouse, now, rules)
     update_gold(warehouse, now, rules, channels)

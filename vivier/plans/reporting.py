@@ -38,11 +38,12 @@ def build_star_schema(warehouse: Warehouse) -> DataFrame:
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """Write the dashboard's offer list, skill counts and zone counts; return its headline row."""
     offers = warehouse.offers.read()
+    filterable = [*reports.LISTED_COLUMNS, "zone_geographique"]
     zones, skills, _ = run_together(
         warehouse.spark,
         lambda: warehouse.report("offers_by_zone").write(reports.offers_by_zone(offers)),
         lambda: warehouse.report("mentions_by_skill").write(reports.mentions_by_skill(offers)),
-        lambda: warehouse.report("offer_list").write(reports.list_offers(offers)),
+        lambda: warehouse.report("offer_list").write(reports.list_offers(offers, filterable)),
     )
     headline = reports.headline_figures(offers, zones, skills)
     return warehouse.report("headline_figures").write(headline)

@@ -14,7 +14,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct offers and employers per board and month, from written daily summaries.
 
     Totals per board and overall have nulls in place of month and board. Summaries merge without
-    counting anything twice, so history never has to be read again. The error is about 1 %.
+    counting anything twice, so no total needs the sightings again. The error is about 1 %.
     """
     summaries = sketches.daily_summaries(read_table(spark, data_dir, "unified_offers"))
     written = Warehouse.scratch(spark).report("daily_summaries").write(summaries)

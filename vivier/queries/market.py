@@ -1,4 +1,4 @@
-"""The job market: skills, companies and pay."""
+"""What employers ask for and what they pay."""
 
 from __future__ import annotations
 

@@ -63,8 +63,8 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     announced before the stream began are skipped.
     """
     warehouse = warehouse_of(spark, data_dir, with_ledger=True)
-    start = partial(loading.start_alerts, warehouse, known_offers=warehouse.offers.read())
-    replay(start, read_table(spark, data_dir, "silver_snapshots"))
+    lines = read_table(spark, data_dir, "silver_snapshots")
+    replay(partial(loading.start_alerts, warehouse), lines)
     return warehouse.outbox.read().drop("payload")
 
 

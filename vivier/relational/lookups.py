@@ -37,10 +37,7 @@ def look_up(
 
 
 def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list:
-    """The values of more than one row in ``one_in``, from a sketch that needs no shuffle."""
-    total, top = (
-        rows.select(value.alias("value"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(value, {one_in}, {8 * one_in + 8})"))
-        .first()
-    )
-    return [item for item, count in top if count * one_in > total]
+    """The values that more than one row in ``one_in`` has; there are fewer than ``one_in``."""
+    counts = rows.groupBy(value.alias("value")).count()
+    frequent = counts.where(F.col("count") * one_in > counts.agg(F.sum("count")).scalar())
+    return [row.value for row in frequent.collect()]

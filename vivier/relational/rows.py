@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vivier.functions.variants import END_MARK
-from vivier.session import apply_defaults
+from vivier.session import apply_defaults, shuffle_partitions
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -40,6 +40,14 @@ def with_json(rows: DataFrame, text: Column, **types: str) -> DataFrame:
     return with_pinned(with_pinned(rows, _framed=framed), is_json=whole, **values).drop("_framed")
 
 
+def spread_out(rows: DataFrame, key: Column | str) -> DataFrame:
+    """Deal ``rows`` to all shuffle partitions by ``key``, ahead of a step that multiplies them.
+
+    Left to itself, Spark sizes tasks by the rows that go in, not by those that come out.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of each expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One daily run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # These change how fast the jobs run, not what they return.

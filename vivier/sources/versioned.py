@@ -75,8 +75,9 @@ class VersionedTable:
             rows.write.parquet(folder)
         else:
             # Rows that derive from a version with the same buckets already lie in the right tasks.
-            if _nb_buckets(self._current()[0]) != self.nb_buckets:
-                rows = self._aligned(rows)
+            full, patches = self._current()
+            if patches or _nb_buckets(full) != self.nb_buckets:
+                rows = rows.repartition(self.nb_buckets, self.key)
             write_bucketed(rows, f"{folder}{_BUCKETS}{self.nb_buckets}", self.key, self.nb_buckets)
         return replace(self, schema=self.schema or rows.schema).read()
 
@@ -88,11 +89,13 @@ class VersionedTable:
         if len(self._current()[1]) < self.max_patches:
             rows.write.parquet(next_version(self.spark, self.path) + _PATCH)
         else:
-            self.write(self._aligned(self._without(self.read(), rows).unionByName(rows)))
+            self.write(self._without(self.read(), rows).unionByName(rows))
 
     def join_side(self, rows: DataFrame) -> DataFrame:
         """``rows``, set up to be joined to the table bucket by bucket if it has buckets."""
-        return self._aligned(rows).hint("merge") if self.nb_buckets else rows
+        if not self.nb_buckets:
+            return rows
+        return rows.repartition(self.nb_buckets, self.key).hint("merge")
 
     def is_unwritten(self) -> bool:
         """Whether no write has been completed yet."""
@@ -131,6 +134,3 @@ class VersionedTable:
 
     def _without(self, rows: DataFrame, replacements: DataFrame) -> DataFrame:
         return rows.join(replacements.select(self.key), self.key, "left_anti")
-
-    def _aligned(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.nb_buckets, self.key) if self.nb_buckets else rows

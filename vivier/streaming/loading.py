@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
@@ -14,6 +15,7 @@ from vivier.plans.alerting import queue_alerts
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import staged
 from vivier.sources.stream_sinks import for_each_increment
+from vivier.sources.versioned import VersionedTable
 from vivier.sources.warehouse import Warehouse
 
 
@@ -28,7 +30,7 @@ def start_upserts(
     Each row remembers which lines it came from. A late line therefore cannot undo a newer one, and
     an increment that is applied twice changes nothing.
     """
-    table = replace(warehouse.offers, schema=TRACKED_OFFERS)
+    table = _tracked_offers(warehouse)
 
     def merge(increment: DataFrame) -> None:
         with staged(fold_snapshots(increment, rules), "increment") as folded:
@@ -40,19 +42,22 @@ def start_upserts(
 def start_alerts(
     warehouse: Warehouse,
     lines: DataFrame,
-    known_offers: DataFrame,
     channels: Channels = DEFAULT_CHANNELS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Queue one alert per channel for each offer that is neither known nor in the ledger.
 
-    ``known_offers`` are those stored before the stream began; the live table would hide every
-    offer that the upserts reach first. The outbox itself is the memory of what has been raised, so
-    an ID is remembered across restarts, and also if the daily job raised it.
+    An offer that :func:`start_upserts` inserted is not known, since that stream may merely have
+    been quicker. The outbox itself is the memory of what has been raised, so an ID is remembered
+    across restarts, and also if the daily job raised it.
     """
 
     def alert(increment: DataFrame) -> None:
-        new = unstored_offers(increment, known_offers, ["run_ts", "line_no"])
-        queue_alerts(warehouse, new, channels)
+        known = _tracked_offers(warehouse).read().where(F.col("kept_from").isNull())
+        queue_alerts(warehouse, unstored_offers(increment, known, ["run_ts", "line_no"]), channels)
 
     return for_each_increment(lines, alert, warehouse.checkpoint("alerts"), interval)
+
+
+def _tracked_offers(warehouse: Warehouse) -> VersionedTable:
+    return replace(warehouse.offers, schema=TRACKED_OFFERS)
