@@ -1,5 +1,7 @@
 """Every query with a fixed result equals its DuckDB statement, on sample, awkward and no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
@@ -112,9 +114,34 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_result_matches_sql(spark, data_dir, query):
+def compare(spark, query, data_dir: str) -> None:
     result = query(spark, data_dir)
     assert_matches_sql(result, STATEMENTS[query], data_dir)
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert unwanted not in physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running side by side in sessions of their own.
+
+    Planning takes most of their time, so one after the other they would leave most cores idle.
+    """
+    cases = [
+        (item.callspec.params["query"], item.callspec.params["folder"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (query, folder): pool.submit(compare, spark.newSession(), query, folders[folder])
+        for query, folder in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_result_matches_sql(comparisons, query, folder):
+    comparisons[query, folder].result()
