@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -86,6 +87,21 @@ def test_alerts_of_a_run_that_was_never_retried_go_out_with_the_next(spark, ware
     assert alerted(warehouse) == ["monday", "monday", "tuesday", "tuesday"]
 
 
+@pytest.mark.parametrize(
+    "step",
+    ["gold.upsert_offers", "gold.publish_views", "alerting.make_folder"],
+    ids=["before the upsert", "before the alerts", "after the alerts"],
+)
+def test_the_gold_task_can_be_retried_wherever_it_stopped(spark, warehouse, step):
+    warehouse.silver.write(ids(spark, schemas.SNAPSHOTS, "new", run_ts=MONDAY))
+    with patch(f"vivier.plans.{step}", side_effect=OSError), pytest.raises(OSError):
+        daily.update_gold(warehouse, MONDAY)
+
+    daily.update_gold(warehouse, MONDAY)
+    assert alerted(warehouse) == ["new", "new"]
+    assert rows_of(warehouse.offers.read()["id_offre", "date_insertion"]) == [("new", MONDAY)]
+
+
 def test_a_load_refreshes_some_columns_and_keeps_the_others(spark, warehouse):
     old = {name: "old" for name in schemas.OFFERS.names[1:-1]}
     stored = ids(spark, schemas.OFFERS, "1", date_insertion=JULY[0], **old)

@@ -144,7 +144,7 @@ def test_a_load_does_not_shuffle_a_bucketed_offer_table(spark, warehouse, sample
     loaded = warehouse.offers.read()
     assert_matches_sql(loaded, loads_sql.LOADED_OFFERS, sample_dir)
     assert len(loaded.inputFiles()) <= 2 * 5
-    plan = physical_plan(upsert_offers(loaded, warehouse.offers.join_side(batch)))
+    plan = physical_plan(upsert_offers(*warehouse.offers.join_sides(batch)))
     assert "Bucketed: true" in plan and "ENSURE_REQUIREMENTS" not in plan
 
 

@@ -80,8 +80,8 @@ def test_the_number_of_buckets_can_change_between_writes(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "l'offre 100%"), PAIRS, "key")
     values = {f"key{number}": number for number in range(50)}
     table.write(pairs(spark, **values))
-    for nb_buckets in (3, 3, 5):
-        replace(table, nb_buckets=nb_buckets).write(table.read())
+    for asked, nb_buckets in ((3, 3), (3, 3), (5, 5), (None, 5)):
+        replace(table, nb_buckets=asked).write(table.read())
         assert len(table.read().inputFiles()) == nb_buckets
         assert dict(table.read().collect()) == values
         assert rows_of(table.read().where("key = 'key7'")) == [("key7", 7)]

@@ -56,7 +56,7 @@ def _load(warehouse: Warehouse, batch: DataFrame, now: datetime) -> None:
         if table.is_unwritten() or not marked.isEmpty():
             new = marked.where("is_new").withColumn("run", run)
             warehouse.new_offers.append_missing(new, scope=F.col("run") == run)
-            table.write(upsert_offers(stored, table.join_side(marked)))
+            table.write(upsert_offers(*table.join_sides(marked)))
 
     loaded = table.read()
     sizes = {"nb_before": row_count(stored), "nb_after": row_count(loaded)}

@@ -47,7 +47,7 @@ class VersionedTable:
 
     ``initial`` is the content before the first write; it is read where it lies, not copied.
     Without ``schema`` the columns are those that were written. Patches and buckets need ``schema``
-    and ``key``. Readers need not know ``nb_buckets``, and writers may change it at any time.
+    and ``key``. Once bucketed, a table keeps its buckets until a writer asks for another number.
     """
 
     spark: SparkSession
@@ -70,15 +70,15 @@ class VersionedTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as written."""
-        folder = next_version(self.spark, self.path)
-        if not self.nb_buckets:
+        folder, nb_buckets = next_version(self.spark, self.path), self._wanted_buckets()
+        if not nb_buckets:
             rows.write.parquet(folder)
         else:
             # Rows that derive from a version with the same buckets already lie in the right tasks.
             full, patches = self._current()
-            if patches or _nb_buckets(full) != self.nb_buckets:
-                rows = rows.repartition(self.nb_buckets, self.key)
-            write_bucketed(rows, f"{folder}{_BUCKETS}{self.nb_buckets}", self.key, self.nb_buckets)
+            if patches or _nb_buckets(full) != nb_buckets:
+                rows = rows.repartition(nb_buckets, self.key)
+            write_bucketed(rows, f"{folder}{_BUCKETS}{nb_buckets}", self.key, nb_buckets)
         return replace(self, schema=self.schema or rows.schema).read()
 
     def patch(self, rows: DataFrame) -> None:
@@ -91,11 +91,11 @@ class VersionedTable:
         else:
             self.write(self._without(self.read(), rows).unionByName(rows))
 
-    def join_side(self, rows: DataFrame) -> DataFrame:
-        """``rows``, set up to be joined to the table bucket by bucket if it has buckets."""
-        if not self.nb_buckets:
-            return rows
-        return rows.repartition(self.nb_buckets, self.key).hint("merge")
+    def join_sides(self, other: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The current rows and ``other``, set up to join bucket by bucket if there are buckets."""
+        if nb_buckets := self._wanted_buckets():
+            return self.read().hint("merge"), other.repartition(nb_buckets, self.key)
+        return self.read(), other
 
     def is_unwritten(self) -> bool:
         """Whether no write has been completed yet."""
@@ -113,6 +113,9 @@ class VersionedTable:
         full = max((name for name in names if not name.endswith(_PATCH)), default=None)
         return full, [name for name in names if not full or name > full]
 
+    def _wanted_buckets(self) -> int | None:
+        return self.nb_buckets or _nb_buckets(self._current()[0])
+
     def _read_full(self, name: str) -> DataFrame:
         if nb_buckets := _nb_buckets(name):
             folder = full_path(self.spark, f"{self.path}/{name}")
