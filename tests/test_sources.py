@@ -21,7 +21,7 @@ from vivier.sources.appended import AppendedTable
 from vivier.sources.archive import read_archive, restore_archive
 from vivier.sources.snapshots import SnapshotStore
 from vivier.sources.tables import read_ledger
-from vivier.sources.versioned import VersionedTable
+from vivier.sources.versioned import WITH_MARKER, VersionedTable
 
 PAIRS = schemas.columns(key=schemas.TEXT, value=schemas.LONG)
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -45,6 +45,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert [Path(path).name for path in table.superseded()][0] == "v000000001"
 
 
+@pytest.mark.parametrize("nb_buckets", [None, 2])
+def test_writes_count_where_success_markers_are_turned_off(spark, tmp_path, nb_buckets):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key", nb_buckets=nb_buckets)
+    with changed_settings(spark, dict.fromkeys(WITH_MARKER, "false")):
+        table.write(pairs(spark, a=1))
+        table.patch(pairs(spark, b=2))
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+
 def test_patches_amend_the_table_and_are_folded_in(spark, tmp_path):
     initial = pairs(spark, a=0, kept=0)
     table = VersionedTable(spark, str(tmp_path), PAIRS, "key", initial, max_patches=2)

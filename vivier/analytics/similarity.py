@@ -80,7 +80,7 @@ def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
 
 
 def _overlaps_by_skill(wide: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The number of skills that each wide profile shares with each other one, both ways round."""
+    """The number of skills that each wide profile shares with each other one, in both orders."""
 
     def postings(rows: DataFrame, profile: str, size: str) -> DataFrame:
         posted = rows.select("zone_geographique", F.explode("skills"), "profile", "size")

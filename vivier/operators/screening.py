@@ -86,7 +86,7 @@ def passes(rules: Rules = DEFAULT_RULES, tests: Sequence[str] = tuple(TESTS)) ->
 
 
 def changed_tests(old: Rules, new: Rules) -> list[str]:
-    """The tests that can judge a row differently under the two rule sets."""
+    """The tests whose outcome can differ under the two rule sets."""
     return [
         test
         for test, lists in TERM_LISTS.items()

@@ -33,7 +33,9 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         edges = written(_edges_between(spokes, "node", "hub"))
         passes = []
         while not edges.isEmpty():
-            passes.append(written(_merges(edges)))
+            merges = written(_merges(edges))
+            # Following each merge one step further nearly halves the passes on a long chain.
+            passes.append(written(_followed(merges, merges)))
             edges = written(_contracted(edges, passes[-1]))
 
         groups = passes.pop() if passes else edges.toDF("node", "component")
@@ -78,6 +80,6 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _followed(merges: DataFrame, later: DataFrame) -> DataFrame:
-    """Where each node of one pass ends up after all the later ones."""
+    """Where each node ends up if ``merges`` is followed by the ``later`` ones."""
     final = look_up(merges, later.toDF("component", "final"), ["component"], "node", "left")
     return final.select("node", F.coalesce("final", "component").alias("component"))

@@ -23,10 +23,10 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_bucketed(rows: DataFrame, path: str, key: str, nb_buckets: int) -> None:
+def write_bucketed(rows: DataFrame, path: str, key: str, nb_buckets: int, **options: str) -> None:
     """Write ``rows`` to a new folder. A task writes a file for each bucket among its rows."""
     with _catalog_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(nb_buckets, key).saveAsTable(name, "parquet", path=path)
+        rows.write.bucketBy(nb_buckets, key).saveAsTable(name, "parquet", path=path, **options)
 
 
 def read_bucketed(

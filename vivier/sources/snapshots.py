@@ -12,7 +12,7 @@ from vivier import schemas
 from vivier.filesystem import find
 from vivier.functions.dates import from_stamp, to_stamp
 from vivier.sources.tables import empty_table
-from vivier.sources.versioned import complete_versions, next_version
+from vivier.sources.versioned import WITH_MARKER, complete_versions, next_version
 
 # RFC 4180 CSV. Spark's defaults would trim values and treat a backslash as an escape.
 CSV_OPTIONS = {
@@ -53,7 +53,7 @@ class SnapshotStore:
     def write(self, lines: DataFrame) -> None:
         """Write one snapshot per ``run_ts`` in a single pass; no rows give no snapshot."""
         writer = lines.withColumn("run", to_stamp("run_ts")).drop("run_ts").write
-        writer.options(**self._options).save(
+        writer.options(**self._options, **WITH_MARKER).save(
             next_version(self.spark, self.path), self.file_format, partitionBy="run"
         )
 

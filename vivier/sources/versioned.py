@@ -24,6 +24,9 @@ from vivier.sources.tables import empty_table
 
 _PATCH, _BUCKETS = "-patch", "-buckets"
 
+# Some clusters turn the marker off, so every write of a version asks for it.
+WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """The names of the folders that were written to the end, oldest first."""
@@ -72,13 +75,14 @@ class VersionedTable:
         """Replace the table's content, and return it as written."""
         folder, nb_buckets = next_version(self.spark, self.path), self._wanted_buckets()
         if not nb_buckets:
-            rows.write.parquet(folder)
+            rows.write.options(**WITH_MARKER).parquet(folder)
         else:
             # Rows that derive from a version with the same buckets already lie in the right tasks.
             full, patches = self._current()
             if patches or _nb_buckets(full) != nb_buckets:
                 rows = rows.repartition(nb_buckets, self.key)
-            write_bucketed(rows, f"{folder}{_BUCKETS}{nb_buckets}", self.key, nb_buckets)
+            folder += f"{_BUCKETS}{nb_buckets}"
+            write_bucketed(rows, folder, self.key, nb_buckets, **WITH_MARKER)
         return replace(self, schema=self.schema or rows.schema).read()
 
     def patch(self, rows: DataFrame) -> None:
@@ -87,7 +91,7 @@ class VersionedTable:
         After ``max_patches`` patches the table is written in full, which keeps reads cheap.
         """
         if len(self._current()[1]) < self.max_patches:
-            rows.write.parquet(next_version(self.spark, self.path) + _PATCH)
+            rows.write.options(**WITH_MARKER).parquet(next_version(self.spark, self.path) + _PATCH)
         else:
             self.write(self._without(self.read(), rows).unionByName(rows))
 
