@@ -207,6 +207,18 @@ def test_themes_find_the_work_behind_the_boilerplate(spark, warehouse):
         assert set(main.label[str(number)].split(", ")) == set(work[offer["intitule"]])
 
 
+def test_themes_are_found_within_a_single_role(spark, warehouse):
+    texts = ["rapports indicateurs graphiques", "flux entrepôts chargements"]
+    offers = [
+        {"intitule": "Data Analyst", "description": f"{text} {name * 3}"}
+        for name, text in product("abcdefghijkl", texts)
+    ]
+    mixes = description_themes(warehouse, sightings_of(spark, offers), nb_themes=2).toPandas()
+    main = mixes.loc[mixes.groupby("id").weight.idxmax()].set_index("id").theme
+    assert main["0"] != main["1"]
+    assert all(main[str(number)] == main[str(number % 2)] for number in range(len(offers)))
+
+
 def test_every_offer_gets_a_whole_mix_of_themes(spark, data_dir):
     totals = models.description_themes(spark, data_dir).toPandas().groupby("id").weight.sum()
     assert list(totals.index) == offer_ids(data_dir)

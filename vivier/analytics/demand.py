@@ -88,6 +88,7 @@ def skill_trend_monthly(offers: DataFrame) -> DataFrame:
     """Each skill's share of the offers stored in each month, beside that of the month before.
 
     A skill's counts and the monthly totals are maps by month, whose size the calendar bounds.
+    Ranks are given on the counts, which have one row per skill and month.
     """
     month, count = F.col("mois"), F.col("count")
     by_month = F.map_from_entries(F.collect_list(F.struct(month, count)))

@@ -18,16 +18,16 @@ from vivier.functions.text import lowered
 from vivier.learning.roles import with_role
 from vivier.operators.harmonize import latest_versions
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.scratch import stage
+from vivier.scratch import stage, staged
 from vivier.sources.warehouse import Warehouse
 
 VOCABULARY_SIZE = 5000
 WORDS_PER_LABEL = 5
 
-# A word must stand in this share of the offers, and in this many at least.
-MIN_SHARE, MIN_OFFERS = 0.005, 3
+# A word must stand in this share of the distinct texts, and in this many at least.
+MIN_SHARE, MIN_TEXTS = 0.005, 3
 
-# How far the roles of a word's offers must be from those of all offers, in nats.
+# How far the roles of a word's texts must be from those of all texts, in nats.
 MIN_DIVERGENCE = 0.25
 
 # The online optimizer takes this many steps, with batches that together are as large as the data.
@@ -48,61 +48,73 @@ def description_themes(
     terms = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{3,}"), 0))
     offers = latest_versions(sightings).select("id", "intitule", terms.alias("words"))
     offers = stage(offers, "descriptions")
-    nb_offers = offers.count()
-    vocabulary = _work_words(with_role(offers), nb_offers, rules)
-
-    mix, labels = F.array(F.lit(0.0)), []
-    if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-        offers = stage(vectorizer.transform(offers).select("id", "features"), "vectors")
-        model = LDA(
-            k=nb_themes,
-            maxIter=STEPS,
-            subsamplingRate=min(1.0, max(1 / STEPS, MIN_BATCH / nb_offers)),
-            learningOffset=0.1,
-            seed=1,
-        ).fit(offers)
-        model.save(warehouse.new_model_path("description_themes"))
-        labels = _describe(warehouse, model.describeTopics(), vocabulary)
-        offers, mix = model.transform(offers), vector_to_array("topicDistribution")
-
+    vocabulary = _work_words(with_role(offers), rules, at_least=nb_themes)
+    if not vocabulary:
+        return _theme_rows(offers.withColumn("mix", F.array(F.lit(0.0))), labels=[])
+
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    vectors = stage(vectorizer.transform(offers).select("id", "features"), "vectors")
+    model = LDA(
+        k=nb_themes,
+        maxIter=STEPS,
+        subsamplingRate=min(1.0, max(1 / STEPS, MIN_BATCH / vectors.count())),
+        learningOffset=0.1,
+        seed=1,
+    ).fit(vectors)
+    model.save(warehouse.new_model_path("description_themes"))
+    labels = _describe(warehouse, model.describeTopics(), vocabulary)
+    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
+    return _theme_rows(mixes, labels)
+
+
+def _theme_rows(mixes: DataFrame, labels: list[str]) -> DataFrame:
+    """One row per weight of each ``mix``. A mix of zeros becomes one row without a theme."""
     has_theme = F.array_max("mix") > 0
     weights = F.when(has_theme, F.col("mix")).otherwise(F.array(F.lit(1.0)))
     label = F.get(F.lit(labels).cast("array<string>"), "theme")
     return (
-        offers.withColumn("mix", mix)
-        .select("*", F.posexplode(weights).alias("place", "weight"))
+        mixes.select("*", F.posexplode(weights).alias("place", "weight"))
         .withColumn("theme", F.when(has_theme, F.col("place")).otherwise(NO_THEME))
         .select("id", "theme", F.coalesce(label, F.lit(NO_THEME_LABEL)).alias("label"), "weight")
     )
 
 
-def _work_words(offers: DataFrame, nb_offers: int, rules: Rules) -> list[str]:
-    """The frequent words whose offers have other roles than offers in general."""
+def _work_words(offers: DataFrame, rules: Rules, at_least: int) -> list[str]:
+    """The frequent words whose texts have other roles than texts in general.
+
+    A text counts once per role, since reposting it is no further evidence. If too few words stand
+    out, as among a few offers or within one role, all frequent words are used.
+    """
     ignored = [word for skill in rules.skills for word in skill.lower().split()]
     for language in ("french", "english"):
         ignored += StopWordsRemover.loadDefaultStopWords(language)
 
-    nb = F.col("count")
-    role_shares = offers.groupBy("role").agg((F.count("*") / max(nb_offers, 1)).alias("share"))
-    counts = offers.select("role", F.explode("words").alias("word")).groupBy("role", "word").count()
-    per_word = (
-        counts.join(role_shares, "role")
-        .groupBy("word")
-        .agg(
-            F.sum(nb).alias("total"),
-            F.sum(nb * F.log(nb / F.col("share"))).alias("information"),
-            F.count("*").alias("nb_roles"),
+    nb, total = F.col("count"), F.col("total")
+    with staged(offers.select("role", "words").distinct(), "texts") as texts:
+        # The number of roles is bounded by roles.MAX_ROLES.
+        role_sizes = dict(texts.groupBy("role").count().collect())
+        if not role_sizes:
+            return []
+        nb_texts = sum(role_sizes.values())
+        sizes = F.map_from_arrays(F.lit(list(role_sizes)), F.lit(list(role_sizes.values())))
+        role_share = sizes[F.col("role")] / nb_texts
+
+        mentions = texts.select("role", F.explode("words").alias("word"))
+        per_word = mentions.groupBy("role", "word").count().groupBy("word")
+        per_word = per_word.agg(
+            F.sum(nb).alias("total"), F.sum(nb * F.log(nb / role_share)).alias("information")
         )
-    )
-    # Kullback-Leibler divergence, less what a word this rare would show by chance alone.
-    total = F.col("total")
-    divergence = (F.col("information") - F.col("nb_roles")) / total - F.log(total)
-    telling = per_word.where(
-        (total >= max(MIN_OFFERS, MIN_SHARE * nb_offers)) & (divergence >= MIN_DIVERGENCE)
-    )
-    best = telling.orderBy(F.desc(total), "word").take(VOCABULARY_SIZE)
-    return [row.word for row in best if row.word not in ignored]
+        # Kullback-Leibler divergence, less twice what a word this rare would show by chance alone.
+        divergence = (F.col("information") - len(role_sizes)) / total - F.log(total)
+        frequent = (
+            per_word.where(total >= max(MIN_TEXTS, MIN_SHARE * nb_texts))
+            .withColumn("stands_out", divergence >= MIN_DIVERGENCE)
+            .orderBy(F.desc("stands_out"), F.desc(total), "word")
+            .take(VOCABULARY_SIZE)
+        )
+    frequent = [row for row in frequent if row.word not in ignored]
+    telling = [row.word for row in frequent if row.stands_out]
+    return telling if len(telling) >= at_least else [row.word for row in frequent]
 
 
 def _describe(warehouse: Warehouse, topics: DataFrame, vocabulary: list[str]) -> list[str]:
