@@ -12,8 +12,9 @@ from vivier import schemas
 from vivier.plans.bronze import landed_records, quarantined_responses
 from vivier.plans.gold import load_snapshot
 from vivier.queries import streams, streams_sql
+from vivier.sources.tables import read_table
 from vivier.streaming import ingest, loading, monitors
-from vivier.streaming.arrivals import read_arrivals
+from vivier.streaming.arrivals import read_arrivals, replay
 
 
 @pytest.fixture
@@ -114,6 +115,15 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(warehouse, deliver)
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_small_replay_keeps_its_state_in_one_partition(spark, warehouse, sample_dir):
+    responses = read_table(spark, sample_dir, "api_responses")
+    replay(partial(ingest.start_landing, warehouse), responses)
+
+    checkpoint = Path(warehouse.checkpoint("landing"))
+    assert len(list(checkpoint.glob("commits/[0-9]*"))) == 3
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 1
+
+
 def test_unreadable_items_are_set_aside(warehouse, deliver):
     # The item is cut off on purpose.
     record = {"source": "adzuna", "run_ts": JULY[0], "pos": 1, "item": '{"id": '}

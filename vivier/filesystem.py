@@ -46,12 +46,16 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def stored_bytes(table: DataFrame) -> int | None:
-    """The size of the folders that a written table is read from; None if it has no files."""
+    """A bound on a written table's size: that of the folders it lies in. None without files."""
     folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
-    places = [_locate(table.sparkSession, folder) for folder in folders]
-    sizes = [system.getContentSummary(location).getLength() for system, location in places]
-    return sum(sizes) if sizes else None
+    return sum(folder_bytes(table.sparkSession, folder) for folder in folders) if folders else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

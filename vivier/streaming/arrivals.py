@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vivier.filesystem import exists, make_folder, move, stored_bytes
+from vivier.filesystem import exists, folder_bytes, make_folder, move
 from vivier.scratch import scratch_folder
 from vivier.session import changed_settings, run_together, shuffle_partitions
 
@@ -41,7 +41,7 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
         read_arrivals(spark, f"{folder}/inbox", table.schema)
         for table, folder in zip(tables, folders, strict=True)
     ]
-    sized = {"spark.sql.shuffle.partitions": str(_nb_state_partitions(tables))}
+    sized = {"spark.sql.shuffle.partitions": str(_nb_state_partitions(spark, folders))}
     for number in range(increments):
         for folder in folders:
             if exists(spark, waiting := f"{folder}/waiting/increment={number}"):
@@ -60,7 +60,7 @@ def _dealt_out(table: DataFrame, increments: int) -> str:
     return folder
 
 
-def _nb_state_partitions(tables: Sequence[DataFrame]) -> int:
+def _nb_state_partitions(spark: SparkSession, folders: Sequence[str]) -> int:
     """Spark never coalesces state partitions, so a small input is given fewer to begin with."""
-    most, sizes = shuffle_partitions(tables[0].sparkSession), list(map(stored_bytes, tables))
-    return most if None in sizes else min(most, 1 + sum(sizes) // MIN_BYTES_PER_PARTITION)
+    size = sum(folder_bytes(spark, folder) for folder in folders)
+    return min(shuffle_partitions(spark), 1 + size // MIN_BYTES_PER_PARTITION)
