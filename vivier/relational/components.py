@@ -2,50 +2,85 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import ExitStack
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.relational.lookups import look_up
 from vivier.scratch import stage, staged
+from vivier.session import share_library
 
+# So many edges take one task well under a second, which is less than a further pass would cost.
+EDGES_PER_TASK = 250_000
 
-def linked_groups(memberships: DataFrame) -> DataFrame:
+
+def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Group the nodes of (node, link) rows: nodes that share a link belong together.
 
+    A link with n nodes becomes n - 1 edges to one of them, never all pairs. The result is that of
+    :func:`connected_components`.
+    """
+    with staged(memberships, "links") as links, staged(_hubs(links), "hubs") as hubs:
+        spokes = look_up(links, hubs, ["link"], spread_by="node")
+        return connected_components(spokes.select("node", "hub"), edges_per_task)
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Group the nodes that a two-column table of edges connects.
+
     Returns a written table of (node, component) for every node that is linked to another; the
     component is one of the group's nodes.
 
-    A link with n nodes becomes n - 1 edges to one of them, never all pairs. The graph is then
-    contracted: each node merges into its foremost neighbour, and edges inside a merged node
-    vanish. Nodes are ordered by hash, so that a long chain shrinks by a constant factor in each
-    pass however its nodes are named, and finished groups drop out of later passes. See Bögeholz,
-    Brand and Todor, "In-database connected component analysis" (2020).
+    The graph is contracted: each node merges into its foremost neighbour, and edges inside a merged
+    node vanish. Nodes are ordered by hash, so that a long chain shrinks by a constant factor in
+    each pass however its nodes are named, and finished groups drop out of later passes. See
+    Bögeholz, Brand and Todor, "In-database connected component analysis" (2020). Once at most
+    ``edges_per_task`` edges are left, a single task finishes them.
     """
     with ExitStack() as scratch:
 
         def written(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(staged(rows, "components"))
 
-        links = written(memberships)
-        spokes = look_up(links, written(_hubs(links)), ["link"], spread_by="node")
-        edges = written(_edges_between(spokes, "node", "hub"))
+        edges = written(_edges_between(edges, *edges.columns))
         passes = []
-        while not edges.isEmpty():
+        while edges.count() > edges_per_task:
             merges = written(_merges(edges))
             # Following each merge one step further nearly halves the passes on a long chain.
             passes.append(written(_followed(merges, merges)))
             edges = written(_contracted(edges, passes[-1]))
 
-        groups = passes.pop() if passes else edges.toDF("node", "component")
+        share_library(edges.sparkSession)
+        groups = edges.coalesce(1).mapInArrow(_finish, edges.toDF("node", "component").schema)
         while passes:
-            groups = _followed(passes.pop(), groups)
-            if passes:
-                groups = written(groups)
+            groups = _followed(passes.pop(), written(groups))
         return stage(groups, "groups")
 
 
+def merge_roots(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add edges to a forest in which ``roots[i]`` is the smallest node connected to node i."""
+    roots = roots.copy()
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+    return roots
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
+    nodes = ends.dictionary
+    roots = merge_roots(np.arange(len(nodes)), *np.split(ends.indices.to_numpy(), 2))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+
+
 def _priority(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("hash"), F.col(node).alias("node"))
 

@@ -14,8 +14,20 @@ from vivier.session import broadcast_limit, shuffle_partitions
 MAX_SALTS = 2048
 
 
+def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether a written table's files are within ``limit`` bytes, by default the session's."""
+    size = stored_bytes(table)
+    limit = broadcast_limit(table.sparkSession) if limit is None else limit
+    return size is not None and size <= limit
+
+
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    limit: int | None = None,
 ) -> DataFrame:
     """Inner- or left-join ``rows`` to a written ``table`` that has few rows per key.
 
@@ -24,8 +36,8 @@ def look_up(
     are dealt out by ``spread_by``, and only their entries in the table are copied. The salt is a
     hash, not a random number, so a task that is run again sends each row to the same place.
     """
-    spark, size = rows.sparkSession, stored_bytes(table)
-    if size is not None and size <= broadcast_limit(spark):
+    spark = rows.sparkSession
+    if fits_broadcast(table, limit):
         return rows.join(F.broadcast(table), list(keys), how)
 
     nb_salts, key = min(shuffle_partitions(spark), MAX_SALTS), F.xxhash64(*keys)

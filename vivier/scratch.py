@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vivier.filesystem import folder_for_block, folder_until_exit
+from vivier.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -20,7 +20,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="vivier-"))
     return context.getCheckpointDir()
@@ -31,23 +31,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder_until_exit(spark, _shared_folder(spark), purpose)
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
+def folder_for_now(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like :func:`scratch_folder`, but the folder lasts for the block."""
+    return folder_for_block(spark, _shared_folder(spark), purpose)
+
+
+def stage(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch table and return that table.
 
     This cuts the lineage for good, lets several readers share one computation, and tells the
     optimizer the true size, so that it broadcasts the table only if it really is small.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), compression)
 
 
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`stage`, but the table lasts for the block, so a long-lived job piles none up."""
-    spark = rows.sparkSession
-    with folder_for_block(spark, _shared_folder(spark), purpose) as folder:
+    with folder_for_now(rows.sparkSession, purpose) as folder:
         yield _written(rows, folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, mode="append", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
