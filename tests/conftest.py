@@ -8,9 +8,15 @@ import pytest
 
 from tests.awkward_rows import TABLES
 from tests.support import write_tables
-from vivier.session import get_session
+from vivier.session import changed_settings, get_session
 from vivier.sources.warehouse import Warehouse
 
+# As on a cluster: no side is small enough to broadcast, and no shuffle ends in a single task.
+LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -27,14 +33,26 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def as_if_large(spark):
+    with changed_settings(spark, LARGE_DATA):
+        yield
+
+
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return f"{os.environ['TEST_DATA_DIR']}/{size}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")

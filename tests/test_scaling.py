@@ -33,18 +33,6 @@ from vivier.scratch import stage
 from vivier.session import changed_settings
 from vivier.sources.tables import read_table
 
-# As on a cluster: no side is small enough to broadcast, and no shuffle ends in a single task.
-LARGE_DATA = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-@pytest.fixture
-def as_if_large(spark):
-    with changed_settings(spark, LARGE_DATA):
-        yield
-
 
 def test_numbering_spans_partitions_without_gaps(spark, as_if_large):
     rows = spark.range(5000).withColumn("size", F.when(F.col("id") > 3000, F.col("id") % 7))
