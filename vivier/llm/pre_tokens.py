@@ -96,6 +96,8 @@ def cut_texts(texts: pa.Array) -> CutTexts:
 
     data = np.frombuffer(content, np.uint8)
     cuts = _CUTS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    # What follows a text's last byte belongs to the next text and says nothing.
+    cuts[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
     is_start = np.zeros(len(data) + 1, np.uint8)
     is_start[: len(cuts)] = cuts & 1
     is_start[1 : len(cuts) + 1] |= cuts >> 1
