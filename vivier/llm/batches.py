@@ -14,9 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
-def map_values(values: Column, function: Callable, result: DataType | str) -> Column:
+def map_values(values: Column, function: Callable, result_type: str) -> Column:
     """Apply ``function`` to each value. Only one value of a batch is a Python object at a time."""
-    spark_type = DataType.fromDDL(result) if isinstance(result, str) else result
+    spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batch: pa.Array) -> pa.Array:

@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,8 @@ from vivier.session import share_library
 
 N_FEATURES = 1 << 15
 
-_EXAMPLES_PER_TASK = 2_500
+_EXAMPLES_PER_TASK, _DESCENT_STEPS = 2_500, 150
+_FEATURES = "struct<slots: array<int>, values: array<double>>"
 # Shares are taken of so many more words than a text has, so that a few words prove little.
 _PADDING_WORDS = 10
 # The bytes that look alike in a word's shape, under the one that stands for them.
@@ -44,8 +44,8 @@ _SHAPES = bytes.maketrans(
 )
 
 
-def hashed_features(text: bytes) -> tuple[np.ndarray, float]:
-    """The slots of a text's features, with repeats, and what one occurrence is worth.
+def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of a text's features, and for each the root of its occurrences per word.
 
     Each word gives itself, its shape, and how long ago it, and it with its successor, last stood.
     """
@@ -58,7 +58,8 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, float]:
         b"pair gap": _recurrence(words[:-1] << 31 ^ words[1:]),
     }
     slots = np.concatenate([values ^ crc32(family) for family, values in families.items()])
-    return slots & (N_FEATURES - 1), 1 / (len(words) + _PADDING_WORDS)
+    slots, counts = np.unique((slots % N_FEATURES).astype(np.int32), return_counts=True)
+    return slots, np.sqrt(counts / (len(words) + _PADDING_WORDS))
 
 
 def _recurrence(values: np.ndarray) -> np.ndarray:
@@ -78,8 +79,8 @@ class QualityClassifier:
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good; 0 if it has no words."""
-        slots, worth = hashed_features(text)
-        margin = self.intercept + worth * self.weights[slots].sum()
+        slots, values = hashed_features(text)
+        margin = self.intercept + (self.weights[slots] * values).sum()
         return (1 + math.tanh(margin / 2)) / 2 if len(slots) else 0.0
 
 
@@ -92,7 +93,9 @@ def train_classifier(
     """Learn from ``docs`` alone what a good document looks like.
 
     The labellers' accuracies are estimated from all documents. The scorer is then fitted, with an
-    L2 ``penalty``, to the posterior labels of at most ``max_examples`` of them, picked by hash.
+    L2 ``penalty``, to the posterior labels of at most ``max_examples`` of them, picked by hash;
+    parts of them are fitted side by side, and the weights averaged.
+
     Texts without words teach nothing; repeated rows vote each time but are one example. With
     nothing to learn from, every text with words scores the prior share of good ones.
     """
@@ -104,22 +107,21 @@ def train_classifier(
             return QualityClassifier(blank, label_model.prior_log_odds(), label_model)
 
         chosen = F.broadcast(votes.distinct().orderBy("doc.version").limit(n_examples))
-        texts = docs.select(identity().alias("doc"), body().cast("binary").alias("text"))
-        examples = texts.join(chosen, "doc").dropDuplicates(["doc"])
-        examples = examples.repartition(math.ceil(n_examples / _EXAMPLES_PER_TASK)).select(
-            map_values(F.col("text"), _vector, VectorUDT()).alias("features"),
+        examples = docs.select(identity().alias("doc"), "text").join(chosen, "doc")
+        examples = examples.dropDuplicates(["doc"]).select(
+            "doc.version",
+            F.pmod("doc.version", F.lit(math.ceil(n_examples / _EXAMPLES_PER_TASK))).alias("part"),
+            map_values(body().cast("binary"), hashed_features, _FEATURES).alias("features"),
             label_model.posterior(F.col("votes")).alias("good"),
         )
-        # A probability becomes two rows, one for each label, weighted by it.
-        examples = examples.withColumn("label", F.explode(F.lit([0.0, 1.0])))
-        examples = examples.withColumn("weight", 1 - F.abs(F.col("label") - F.col("good"))).cache()
-        try:
-            fitted = LogisticRegression(
-                weightCol="weight", regParam=penalty, standardization=False, maxIter=40
-            ).fit(examples)
-        finally:
-            examples.unpersist()
-    return QualityClassifier(fitted.coefficients.toArray(), fitted.intercept, label_model)
+
+        def fit(part: pa.Table) -> pa.Table:
+            return pa.table({"size": [len(part)], "weights": [_descend(part, penalty)]})
+
+        fits = examples.groupBy("part").applyInArrow(fit, "size long, weights array<double>")
+        sizes, weights = zip(*sorted(fits.collect()), strict=True)
+    mean = np.average(weights, axis=0, weights=sizes)
+    return QualityClassifier(mean[:-1], float(mean[-1]), label_model)
 
 
 def score_quality(
@@ -143,7 +145,21 @@ def keep_good(docs: DataFrame, classifier: QualityClassifier, threshold: float =
     return scored.where("kept").select(f"{row}.*")
 
 
-def _vector(text: bytes) -> tuple:
-    slots, worth = hashed_features(text)
-    slots, counts = np.unique(slots, return_counts=True)
-    return VectorUDT().serialize(SparseVector(N_FEATURES, slots, counts * worth))
+def _descend(examples: pa.Table, penalty: float) -> np.ndarray:
+    """The weights, then the intercept, of least cross-entropy, by accelerated gradient descent."""
+    examples = examples.sort_by("version")
+    features, good = examples["features"].combine_chunks(), examples["good"].to_numpy()
+    rows = features.field("slots").value_parent_indices().to_numpy()
+    slots = features.field("slots").flatten().to_numpy().astype(np.intp)
+    values = features.field("values").flatten().to_numpy()
+    # No direction curves more than a quarter of the mean squared norm, so this step is safe.
+    step = 1 / ((1 + (values**2).sum() / len(good)) / 4 + penalty)
+
+    weights = ahead = np.zeros(N_FEATURES + 1)
+    for number in range(_DESCENT_STEPS):
+        margins = np.bincount(rows, ahead[slots] * values, len(good)) + ahead[-1]
+        errors = ((1 + np.tanh(margins / 2)) / 2 - good) / len(good)
+        slopes = np.bincount(slots, errors[rows] * values, N_FEATURES) + penalty * ahead[:-1]
+        before, weights = weights, ahead - step * np.append(slopes, errors.sum())
+        ahead = weights + number / (number + 3) * (weights - before)
+    return weights

@@ -60,7 +60,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[A-Za-z/_+-]+[0-9]{0,4}$",  # words, names and paths, perhaps with a year
     r"^[0-9/_+-]+$",  # numbers and dates
-    r"^(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
+    r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
     r"^sha(1|256|384|512)-",  # integrity hashes
     r"^(iVBORw0KGgo|/9j/|R0lGOD)",  # inline PNG, JPEG and GIF images
     r"[a-z]{3}[-_/][a-z]{3,20}[-_/][a-z]{3}",  # three words in a row, as in links
