@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -33,6 +35,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def backdate(*files: Path) -> None:
+    """Make files look as if they were last changed a year ago."""
+    assert files
+    for file in files:
+        os.utime(file, (time.time() - 365 * 86_400,) * 2)
+
+
 def evaluate(spark: SparkSession, expression, texts: list[str | None]) -> list:
     """The value of an expression over the column ``text``, for each of the texts."""
     rows = frame(spark, "text string", [{"text": text} for text in texts])

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 
 from tests.awkward_rows import JULY, official, response
-from tests.support import frame, rows_of
+from tests.support import backdate, frame, rows_of
 from vivier import schemas
 from vivier.functions.links import FRANCE_TRAVAIL_PAGE
 from vivier.functions.messages import Channels
@@ -77,6 +77,18 @@ def test_records_are_screened_once_until_the_rules_change(spark, warehouse):
     assert screened_and_passed == [(2, 1), (1, 1), (0, 0), (3, 3)]
 
 
+def test_a_bronze_file_from_a_year_ago_is_refined_once(spark, warehouse):
+    bronze.land_responses(warehouse, responses(spark, TUESDAY, official("recent")))
+    silver.refine_bronze(warehouse, JULY[7])
+    bronze.land_responses(warehouse, responses(spark, MONDAY, official("restored")))
+    backdate(*Path(warehouse.bronze.path).glob("*/*/run=20260706_080000/*.json"))
+    for now in JULY[8:10]:
+        silver.refine_bronze(warehouse, now)
+
+    assert rows_of(warehouse.silver.read_latest().select("id_offre")) == [("recent",), ("restored",)]
+    assert [row[1] for row in rows_of(warehouse.screening_log.read())] == [1, 1, 0]
+
+
 def test_alerts_of_a_run_that_was_never_retried_go_out_with_the_next(spark, warehouse):
     bronze.land_responses(warehouse, responses(spark, MONDAY, official("monday")))
     silver.refine_bronze(warehouse, MONDAY)

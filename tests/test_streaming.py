@@ -1,5 +1,6 @@
 """Streams under late rows, restarts, and increments that are delivered a second time."""
 
+import json
 from functools import partial
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_rows import JULY, official, response
-from tests.support import arrow_table, frame, rows_of, run_sql
+from tests.support import arrow_table, backdate, frame, rows_of, run_sql
 from vivier import schemas
 from vivier.plans.bronze import landed_records, quarantined_responses
 from vivier.plans.gold import load_snapshot
@@ -23,10 +24,12 @@ def deliver(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run(start, schema, *rows):
+    def run(start, schema, *rows, old=False):
         if rows:
             name = f"{len(list(inbox.iterdir()))}.parquet"
             pq.write_table(arrow_table(schema, list(rows)), inbox / name)
+            if old:
+                backdate(inbox / name)
         query = start(read_arrivals(spark, str(inbox), schema))
         query.awaitTermination()
         return query
@@ -107,6 +110,14 @@ def test_responses_land_once_however_late_they_recur(warehouse, deliver):
     assert rows_of(quarantined_responses(bronze)["body", "reason"]) == [("busy", "http_error")]
 
 
+def test_a_file_from_a_year_ago_is_processed_once(warehouse, deliver):
+    arrive = partial(deliver, partial(ingest.start_refining, warehouse), schemas.BRONZE_RECORDS)
+    for pos, old in enumerate([False, True, False]):
+        item = json.dumps(official(str(pos)))
+        arrive({"source": "adzuna", "run_ts": JULY[0], "pos": pos, "item": item}, old=old)
+    assert rows_of(ingest.refined_rows(warehouse).select("pos")) == [(0,), (1,), (2,)]
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(warehouse, deliver):
     copies = [response(1, {"resultats": [official("1")]})] * 30_000
     query = deliver(partial(ingest.start_landing, warehouse), schemas.RESPONSES, *copies)

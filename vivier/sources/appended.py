@@ -14,6 +14,9 @@ from vivier.sources.tables import empty_table
 # Spark's default pattern for JSON would cut times to milliseconds.
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "encoding": "UTF-8"}
 
+# By default a stream silently skips any file that is a week older than the newest it has seen.
+EVERY_FILE = {"maxFileAge": "1000000d", "ignoreCorruptFiles": "false"}
+
 
 @dataclass(frozen=True)
 class AppendedTable:
@@ -41,7 +44,7 @@ class AppendedTable:
     def read_stream(self) -> DataFrame:
         """The rows as a stream, which hands each file on once."""
         make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(self.schema).option("ignoreCorruptFiles", "false")
+        reader = self.spark.readStream.schema(self.schema).options(**EVERY_FILE)
         return reader.format(self.file_format).load(self.path)
 
     def missing(self, rows: DataFrame, scope: Column | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from vivier.filesystem import exists, folder_bytes, make_folder, move
 from vivier.scratch import scratch_folder
 from vivier.session import changed_settings, run_together, shuffle_partitions
+from vivier.sources.appended import EVERY_FILE
 
 # A backlog is worked off in increments of this size, which bounds what any one task can get.
 MAX_INCREMENT_BYTES = 64 * 1024**3
@@ -25,7 +26,7 @@ def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType, max_bytes: int = MAX_INCREMENT_BYTES
 ) -> DataFrame:
     """The rows of the Parquet files that appear anywhere under ``inbox``, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_bytes, **EVERY_FILE)
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
