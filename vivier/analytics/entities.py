@@ -64,7 +64,8 @@ def vacancy_groups(sightings: DataFrame) -> DataFrame:
         "component", "group_id", "nb_ids", F.size("boards").alias("nb_sources")
     )
     members = listings.select("id", "component").distinct()
-    return look_up(members, stage(vacancies, "vacancies"), ["component"], "id").drop("component")
+    vacancies = stage(vacancies, "vacancies")
+    return look_up(members, vacancies, ["component"], "id", census="nb_ids").drop("component")
 
 
 def board_overlap(sightings: DataFrame) -> DataFrame:
@@ -97,8 +98,8 @@ def _typo_links(forms: DataFrame) -> DataFrame:
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(form) - width)))
         .select(form.alias("node"), pattern.alias("link"), F.xxhash64(pattern).alias("hash"))
     )
-    shared = patterns.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    return look_up(patterns, stage(shared, "shared-patterns"), ["hash"], "node").drop("hash")
+    shared = stage(patterns.groupBy("hash").count().where(F.col("count") > 1), "shared-patterns")
+    return look_up(patterns, shared, ["hash"], "node", census="count").select("node", "link")
 
 
 def employer_name_groups(sightings: DataFrame) -> DataFrame:
@@ -113,7 +114,8 @@ def employer_name_groups(sightings: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("nb_rows"), name))[name].alias("canonical_name"),
         F.count("*").alias("nb_names"),
     )
-    grouped = look_up(spellings, stage(employers, "employers"), ["component"], name)
+    employers = stage(employers, "employers")
+    grouped = look_up(spellings, employers, ["component"], name, census="nb_names")
     return grouped.select(name, "canonical_name", "nb_rows", "nb_names")
 
 
@@ -125,8 +127,8 @@ def employer_ranking(sightings: DataFrame) -> DataFrame:
         lambda: stage(_listings(sightings).select("id", "component").distinct(), "vacancies"),
     )
     adverts = sightings.select("id", "entreprise_nom").distinct()
-    adverts = look_up(adverts, vacancies, ["id"], spread_by="entreprise_nom")
-    adverts = look_up(adverts, spellings, ["entreprise_nom"], spread_by="id")
+    adverts = look_up(adverts, vacancies, ["id"], spread_by="entreprise_nom", census=sightings)
+    adverts = look_up(adverts, spellings, ["entreprise_nom"], spread_by="id", census="nb_rows")
     employers = adverts.groupBy("canonical_name", "nb_names").agg(
         F.count_distinct("id").alias("nb_ids"), F.count_distinct("component").alias("nb_vacancies")
     )

@@ -79,7 +79,7 @@ def star_join(fact: DataFrame, companies: DataFrame, locations: DataFrame) -> Da
     holds many of the offers is handled.
     """
     joined = look_up(fact, companies, ["id_entreprise"], "id_offre", "left")
-    return look_up(joined, locations, ["id_localisation"], "id_offre", "left").select(
+    return look_up(joined, locations, ["id_localisation"], "id_offre", "left", census=fact).select(
         "id_offre",
         "titre_poste",
         "nom_entreprise",

@@ -25,7 +25,7 @@ def linked_groups(memberships: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     :func:`connected_components`.
     """
     with staged(memberships, "links") as links, staged(_hubs(links), "hubs") as hubs:
-        spokes = look_up(links, hubs, ["link"], spread_by="node")
+        spokes = look_up(links, hubs, ["link"], spread_by="node", census="nb_nodes")
         return connected_components(spokes.select("node", "hub"), edges_per_task)
 
 
@@ -96,6 +96,7 @@ def _hubs(memberships: DataFrame) -> DataFrame:
     extremes = memberships.groupBy("link").agg(
         F.min(_priority("node"))["node"].alias("hub"),
         F.max(_priority("node"))["node"].alias("last"),
+        F.count("*").alias("nb_nodes"),
     )
     return extremes.where(F.col("hub") != F.col("last")).drop("last")
 
@@ -110,7 +111,7 @@ def _merges(edges: DataFrame) -> DataFrame:
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The edges that are left between merged nodes."""
     moved = look_up(edges, merges.toDF("a", "new_a"), ["a"], spread_by="b")
-    moved = look_up(moved, merges.toDF("b", "new_b"), ["b"], spread_by="a")
+    moved = look_up(moved, merges.toDF("b", "new_b"), ["b"], spread_by="a", census=edges)
     return _edges_between(moved, "new_a", "new_b")
 
 

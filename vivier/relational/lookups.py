@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,9 @@ from vivier.session import broadcast_limit, shuffle_partitions
 # A hot key is spread over at most this many tasks, and there are never more hot keys than this.
 MAX_SALTS = 2048
 
+# Up to this many keys are looked for by a filter instead of a join.
+MAX_LISTED_KEYS = 200
+
 
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     """Whether a written table's files are within ``limit`` bytes, by default the session's."""
@@ -28,28 +31,48 @@ def look_up(
     spread_by: Column | str,
     how: str = "inner",
     limit: int | None = None,
+    census: DataFrame | str | None = None,
 ) -> DataFrame:
     """Inner- or left-join ``rows`` to a written ``table`` that has few rows per key.
 
-    The table is broadcast if its files are within the session's broadcast limit. Otherwise the
-    join is salted, but only for keys that hold more than one task's share of ``rows``: their rows
-    are dealt out by ``spread_by``, and only their entries in the table are copied. The salt is a
-    hash, not a random number, so a task that is run again sends each row to the same place.
+    The table is broadcast if its files are within ``limit``, by default the session's. Otherwise
+    the join is salted, but only for keys that hold more than one task's share of ``rows``: their
+    rows are dealt out by ``spread_by``, and only their entries in the table are copied. The salt is
+    a hash, not a random number, so a task that is run again sends each row to the same place.
+
+    So that ``rows`` need not be computed just to count its keys, ``census`` can name a column of
+    ``table`` with each key's rows, or be a cheaper table in which the keys are about as frequent.
     """
-    spark = rows.sparkSession
     if fits_broadcast(table, limit):
         return rows.join(F.broadcast(table), list(keys), how)
 
-    nb_salts, key = min(shuffle_partitions(spark), MAX_SALTS), F.xxhash64(*keys)
-    is_hot = key.isin(_frequent_values(rows, key, one_in=nb_salts))
+    nb_salts, key = min(shuffle_partitions(rows.sparkSession), MAX_SALTS), F.xxhash64(*keys)
+    if isinstance(census, str):
+        counts = table.select(key, census)
+    else:
+        counts = (rows if census is None else census).groupBy(key).count()
+    is_hot = key.isin(_frequent_values(counts.toDF("value", "count"), one_in=nb_salts))
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(nb_salts))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, nb_salts - 1).otherwise(0))
     copies = table.withColumn("_salt", F.explode(salts)).hint("merge")
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _frequent_values(rows: DataFrame, value: Column, one_in: int) -> list:
+def among(keys: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a large table down to the rows whose ``key`` is in a written table.
+
+    A few keys become a filter, with which the scan skips buckets and pages. More are broadcast if
+    they are measured to fit, and only beyond that is the large table shuffled.
+    """
+    keys = keys.select(key)
+    if len(listed := keys.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+        is_listed = F.col(key).isin([value for (value,) in listed])
+        return lambda table: table.where(is_listed)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return lambda table: table.join(wanted, key, "left_semi")
+
+
+def _frequent_values(counts: DataFrame, one_in: int) -> list:
     """The values that more than one row in ``one_in`` has; there are fewer than ``one_in``."""
-    counts = rows.groupBy(value.alias("value")).count()
     frequent = counts.where(F.col("count") * one_in > counts.agg(F.sum("count")).scalar())
     return [row.value for row in frequent.collect()]
