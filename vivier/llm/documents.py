@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Words are separated by ASCII white space only.
-WORD = r"[^\x20\x09-\x0D]+"
+# In the JVM, only the space and the characters from tab to carriage return separate these words.
+WORD = r"\S+"
 
 
 def body() -> Column:
@@ -21,6 +21,14 @@ def find_all(text: Column, pattern: str, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), group)
 
 
+def listed(characters: Iterable[str]) -> str:
+    """ASCII characters for use inside a pattern's brackets.
+
+    The JVM looks up listed characters in one table, which is several times as fast as ranges.
+    """
+    return "".join(rf"\x{ord(character):02x}" for character in sorted(set(characters)))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` evaluated once even if a loop over an array mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -6,7 +6,6 @@ Everything is computed in the JVM within each row, so a scan needs no shuffle an
 from __future__ import annotations
 
 import math
-import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vivier.llm.documents import body, find_all, let, spare_name
+from vivier.llm.documents import body, find_all, let, listed, spare_name
 from vivier.relational.rows import with_pinned
 
 
@@ -34,13 +33,13 @@ KNOWN_FORMATS = (
         8,
     ),
     KnownFormat("access", "(AKIA[A-Z0-9]+)", 16),
-    KnownFormat("hex", "([0-9a-f]{32,})", 32),
+    KnownFormat("hex", "([0123456789abcdef]{32,})", 32),
 )
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings of an alphabet are secrets if some ``window`` has ``min_bits`` per character."""
+    """Strings of an ASCII alphabet are secrets if some ``window`` has ``min_bits`` per character."""
 
     kind: str
     alphabet: str
@@ -142,14 +141,13 @@ def _random_spans(
         verdict = F.when(candidate.rlike(allowed), F.lit(None).cast("int"))
         for rank, each in enumerate(classes, first_rank):
             is_random = peak_entropy(candidate, each.alphabet, each.window) >= each.min_bits
-            belongs = ~candidate.rlike(f"[^{re.escape(each.alphabet)}]")
+            belongs = ~candidate.rlike(f"[^{listed(each.alphabet)}]")
             verdict = verdict.when(belongs, F.when(is_random, rank))
         return verdict
 
-    signs = {sign for each in classes for sign in each.alphabet}
-    signs = re.escape("".join(sorted(signs - set(string.ascii_letters + string.digits))))
+    signs = listed(sign for each in classes for sign in each.alphabet)
     shortest = min(each.window for each in classes)
-    return _spans(f"([A-Za-z0-9{signs}]{{{shortest},}})", rank_of)
+    return _spans(f"([{signs}]{{{shortest},}})", rank_of)
 
 
 def _spans(pattern: str, rank_of: Callable[[Column], Column]) -> Column:

@@ -82,7 +82,7 @@ COUNTS: dict[str, Callable[[Column], Column]] = {
     # Up to three letters and nothing else, as most articles and prepositions are.
     "n_short_words": lambda _: _matches(r"\s\p{L}{1,3}+(?!\S)"),
     # Words that end in two signs, or are a single sign.
-    "n_odd_endings": lambda _: _matches(r"[\s\p{Punct}]\p{Punct}(?!\S)"),
+    "n_odd_endings": lambda _: _matches(r"\p{Punct}(?!\S)(?<=[\s\p{Punct}].)"),
 }
 
 # Each ratio, as the counts above and below its fraction bar.
