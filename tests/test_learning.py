@@ -103,6 +103,39 @@ def test_pay_estimates_beat_the_median(spark, warehouse, sample_dir):
     assert reported.median_error == pytest.approx(error, rel=0.05)
 
 
+def test_the_pay_of_a_rare_employer_among_thousands_is_learnt(spark, warehouse):
+    chance = random.Random(6)
+    pays = [(f"Employeur {n % 1500}", 1000) for n in range(15_000)] + [("Rare", 1500)] * 9
+    # Some yearly pays were entered as monthly.
+    pays += [(f"Employeur {n}", 12_000) for n in range(300)]
+    offers = [
+        {
+            "id_offre": str(n),
+            "nom_entreprise": name,
+            "salaire": f"Mensuel de {pay * chance.uniform(0.97, 1.03):.0f} Euros",
+        }
+        for n, (name, pay) in enumerate(pays)
+    ]
+    estimates = estimate_pay(warehouse, frame(spark, schemas.OFFERS, offers))
+    estimates = dict(estimates.select("id_offre", "estimate").collect())
+    assert estimates["15000"] == pytest.approx(1500, rel=0.05)
+    assert [estimates[str(n)] for n in range(300)] == pytest.approx([1000] * 300, rel=0.05)
+
+
+def test_every_one_of_many_skills_can_be_suggested(spark, warehouse):
+    offers = [
+        {
+            "id_offre": str(n),
+            "titre_poste": f"Métier{n % 40}",
+            "competences_tech": ", ".join(f"outil {3 * (n % 40) + place}" for place in range(3)),
+        }
+        for n in range(2400)
+    ]
+    suggested = suggest_skills(warehouse, frame(spark, schemas.OFFERS, offers))
+    assert suggested.select("competence_tech").distinct().count() == 120
+    assert warehouse.report("skill_suggestions_quality").read().first().precision == 1
+
+
 def test_every_offer_gets_a_finite_pay_estimate(spark, sparse_dir):
     offers = models.salary_estimates(spark, sparse_dir).toPandas()
     assert len(offers) == read_table(spark, sparse_dir, "silver_offres").count()
@@ -171,6 +204,13 @@ def test_wordings_of_one_role_fall_together(spark):
     assert found == {title: role for role, titles in WORDINGS.items() for title in titles}
 
 
+def test_a_rare_role_stands_beside_thousands_of_other_offers(spark):
+    titles = ["Data Analyst"] * 5000 + ["Géomaticien H/F", "Apprenti géomaticien", "Géomaticien"]
+    roles = title_roles(sightings_of(spark, [{"intitule": title} for title in titles]))
+    sizes = dict(roles.groupBy("role").sum("nb_offres").collect())
+    assert sizes == {"Data analyst": 5000, "Géomaticien": 3}
+
+
 def test_demand_and_pay_are_reported_per_role(spark):
     offers = [
         {"intitule": title, "salaire_libelle": f"Mensuel de {1000 + 100 * n} Euros" if n else None}

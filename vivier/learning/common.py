@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.text import lowered, trim_spaces, words
 
-# A token must stand in one of this many rows. That bounds the candidates that are gathered when
-# the vocabulary is chosen, however large the data.
-RAREST_TOKEN = 100_000
+# Tokens are hashed into this many features. None is left out, and no vocabulary is collected.
+NB_FEATURES = 2**18
 
 
 def is_held_out(key: Column | str) -> Column:
@@ -29,15 +28,11 @@ def value_tokens(*names: str) -> Column:
     return F.array(*[F.concat(F.lit(f"{name}="), trim_spaces(lowered(name))) for name in names])
 
 
-def fit_on_tokens(
-    training: DataFrame, nb_rows: int, estimator: Estimator, vocabulary_size: int
-) -> PipelineModel:
-    """Fit on which of the commonest ``tokens`` a row has; their number bounds the model's size."""
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        vocabSize=vocabulary_size,
-        minDF=max(1, nb_rows // RAREST_TOKEN),
-    )
-    return Pipeline(stages=[vectorizer, estimator]).fit(training)
+def token_hasher(column: str, nb_features: int = NB_FEATURES) -> HashingTF:
+    """Turns an array of tokens into ``features``: 1 for each that the row has."""
+    return HashingTF(inputCol=column, outputCol="features", binary=True, numFeatures=nb_features)
+
+
+def fit_on_tokens(training: DataFrame, estimator: Estimator) -> PipelineModel:
+    """Fit on which ``tokens`` a row has."""
+    return Pipeline(stages=[token_hasher("tokens"), estimator]).fit(training)

@@ -6,14 +6,19 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivier.analytics.pay import PLAUSIBLE_RATIO, with_monthly_pay
+from vivier.analytics.pay import with_monthly_pay
 from vivier.functions.skills import skill_set
 from vivier.learning.common import fit_on_tokens, is_held_out, title_tokens, value_tokens
 from vivier.scratch import staged
 from vivier.sources.warehouse import Warehouse
 
-# Few enough features to solve the regression from one pass over the data.
-VOCABULARY_SIZE = 1024
+# An offer whose log of pay is off by this much counts half, and ever less beyond that.
+HALF_WEIGHT_ERROR = 0.5
+
+# A token's effect is damped as if this many ordinary offers had it too.
+PRIOR_OFFERS = 1.0
+
+NB_REWEIGHTINGS, MAX_STEPS = 2, 20
 
 CATEGORIES = (
     "nom_entreprise",
@@ -26,7 +31,10 @@ CATEGORIES = (
 
 
 def estimate_pay(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
-    """Give each offer an ``estimate`` in euros a month, by ridge regression on the log of pay.
+    """Give each offer an ``estimate`` in euros a month, by robust regression on the log of pay.
+
+    Every stated pay and every token takes part. Least squares are reweighted towards the Cauchy
+    loss, under which a yearly pay that was entered as monthly hardly pulls at all.
 
     Estimates are written as the report ``pay_estimates``. ``pay_estimates_quality`` holds their
     median error on held-out offers, beside that of always answering the median pay.
@@ -34,12 +42,13 @@ def estimate_pay(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     pay = F.col("mensuel")
     with staged(_examples(offers), "pay-examples") as examples:
         training = examples.where(~F.col("held_out") & (pay > 0) & (pay < float("inf")))
-        nb_training, median = training.agg(F.count("*"), F.percentile_approx(pay, 0.5)).first()
+        summary = F.percentile_approx(pay, 0.5), F.min(pay) < F.max(pay)
+        median, pays_differ = training.agg(*summary).first()
         median = median or 0.0
-        if nb_training < 2:
-            estimated = examples.withColumn("estimate", F.lit(median))
+        if pays_differ:
+            estimated = _regressed(examples, training, median)
         else:
-            estimated = _regressed(examples, training, nb_training, median)
+            estimated = examples.withColumn("estimate", F.lit(median))
         estimated = estimated.select("id_offre", pay, "held_out", "estimate")
         estimates = warehouse.report("pay_estimates").write(estimated)
 
@@ -60,12 +69,25 @@ def _examples(offers: DataFrame) -> DataFrame:
     )
 
 
-def _regressed(examples: DataFrame, training: DataFrame, size: int, median: float) -> DataFrame:
-    """Learn from the plausible pays only, and keep the estimates within the same range."""
-    pay, lowest, highest = F.col("mensuel"), median / PLAUSIBLE_RATIO, median * PLAUSIBLE_RATIO
-    plausible = training.where(pay.between(lowest, highest)).withColumn("label", F.log(pay))
-    # The penalty weighs as much as a few offers, whatever the number of offers.
-    ridge = LinearRegression(solver="normal", regParam=1 / size, standardization=False)
-    model = fit_on_tokens(plausible, size, ridge, VOCABULARY_SIZE)
-    estimate = F.greatest(F.lit(lowest), F.least(F.exp("prediction"), F.lit(highest)))
-    return model.transform(examples).withColumn("estimate", estimate)
+def _ridge(weighted: DataFrame) -> LinearRegression:
+    """Spark divides the penalty by the labels' spread and the loss by their weight; undo both."""
+    weight, label = F.col("weight"), F.col("label")
+    total, squares = weighted.agg(F.sum(weight), F.sum(weight * label**2)).first()
+    return LinearRegression(
+        solver="l-bfgs",
+        maxIter=MAX_STEPS,
+        weightCol="weight",
+        regParam=PRIOR_OFFERS * (squares / total) ** 0.5 / total,
+        standardization=False,
+    )
+
+
+def _regressed(examples: DataFrame, training: DataFrame, median: float) -> DataFrame:
+    error = (F.col("label") - F.col("prediction")) / HALF_WEIGHT_ERROR
+    training = training.select("tokens", F.log(F.col("mensuel") / median).alias("label"))
+    fitted = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(NB_REWEIGHTINGS):
+        weighted = fitted.select("tokens", "label", (1 / (1 + error**2)).alias("weight"))
+        model = fit_on_tokens(weighted, _ridge(weighted))
+        fitted = model.transform(training)
+    return model.transform(examples).withColumn("estimate", median * F.exp("prediction"))

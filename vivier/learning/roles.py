@@ -1,7 +1,7 @@
 """Grouping the many wordings of job titles into named roles.
 
 Roles are learnt from the titles. What is left of a title's first part, once contract, gender and
-seniority are taken out, is its heading. A frequent heading is a role, unless it only adds words to
+seniority are taken out, is its heading. A recurring heading is a role, unless it only adds words to
 a more frequent one, as "data analyst finance" does. Each title then gets the role that it names.
 """
 
@@ -19,8 +19,8 @@ from vivier.scratch import stage
 
 OTHER_ROLE = "Autre"
 
-# A role holds at least one in this many offers, so there are never more roles than this.
-MAX_ROLES = 500
+# A heading has to recur to be a role. How many other offers there are makes no difference.
+MIN_OFFERS = 2
 
 # Words of a title that say nothing about the work: contract, duration, seniority, gender, urgency.
 FILLER_WORDS = """
@@ -78,48 +78,56 @@ def _analysed_titles(offers: DataFrame) -> DataFrame:
     )
 
 
-def _learn_roles(titles: DataFrame) -> dict[str, list[str]]:
-    """Each role's name and words, the most frequent first."""
+def _headings(titles: DataFrame, min_offers: int) -> DataFrame:
+    """A written table of recurring headings: ``role``, ``nb``, and ``words`` from the rarest on."""
     wordings = titles.where(F.size("heading_words") > 0).groupBy("heading_words", "heading")
-    headings = (
-        wordings.agg(F.sum("nb_offres").alias("nb"))
-        .groupBy("heading_words")
-        .agg(F.sum("nb").alias("nb"), F.max(F.struct("nb", "heading"))["heading"].alias("name"))
+    name = F.max(F.struct("nb", "heading"))["heading"]
+    role = F.concat(F.upper(F.substring(name, 1, 1)), F.substr(name, F.lit(2))).alias("role")
+    headings = wordings.agg(F.sum("nb_offres").alias("nb")).groupBy("heading_words")
+    headings = headings.agg(F.sum("nb").alias("nb"), role).where(F.col("nb") >= min_offers)
+
+    mentions = titles.select(F.explode("all_words").alias("word"))
+    usage = stage(mentions.groupBy("word").count(), "words")
+    words = headings.select("role", "nb", F.explode("heading_words").alias("word"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words")
+    ranked = look_up(words, usage, ["word"], "role", census="count").groupBy("role", "nb")
+    return stage(ranked.agg(by_rarity), "headings")
+
+
+def _filed(headings: DataFrame, nb_words: Column | int) -> DataFrame:
+    """Each heading under its rarest words, so that a word such as "data" brings few together."""
+    return headings.withColumn("word", F.explode(F.slice("words", 1, nb_words)))
+
+
+def _roles(headings: DataFrame) -> DataFrame:
+    """The headings that do not merely add words to a more frequent one of several words."""
+    shorter = _filed(headings.where(F.size("words") > 1), 1)
+    shorter = shorter.select("word", F.struct("role", "nb", "words").alias("shorter"))
+    pairs = look_up(_filed(headings, F.size("words")), shorter, ["word"], "role")
+    comes_first = F.struct(-F.col("shorter.nb"), "shorter.role") < F.struct(-F.col("nb"), "role")
+    extensions = pairs.where(comes_first & (F.size(F.array_except("shorter.words", "words")) == 0))
+    return stage(headings.join(extensions, "role", "left_anti"), "roles")
+
+
+def title_roles(offers: DataFrame, min_offers: int = MIN_OFFERS) -> DataFrame:
+    """One row per distinct title of ``offers``, with its ``role`` and its number of offers.
+
+    That is the role which the heading names, else one that the title names, else the nearest one
+    of which it has over half the words. Such a title has a word of the role's rarer half.
+    """
+    titles, size = stage(_analysed_titles(offers), "titles"), F.size("words")
+    roles = _filed(_roles(_headings(titles, min_offers)), F.ceil(size / 2).cast("int"))
+    fit = F.struct(
+        (F.size(F.array_intersect("words", "all_words")) / size).alias("in_title"),
+        (F.size(F.array_intersect("words", "heading_words")) / size).alias("in_heading"),
+        size.alias("size"),
+        "nb",
+        "role",
     )
-    total = titles.agg(F.sum("nb_offres")).scalar()
-    frequent = headings.where(F.col("nb") * MAX_ROLES >= total).orderBy(F.desc("nb"), "name")
-    roles: dict[str, list[str]] = {}
-    for heading_words, _, name in frequent.take(MAX_ROLES):
-        if not any(len(known) > 1 and set(known) <= set(heading_words) for known in roles.values()):
-            roles[name.capitalize()] = heading_words
-    return roles
-
-
-def _best_role(roles: dict[str, list[str]]) -> Column:
-    """The role that the heading names, else one that the title names, else the nearest one."""
-    names = F.lit(list(roles)).cast("array<string>")
-    word_sets = F.lit([" ".join(role) for role in roles.values()]).cast("array<string>")
-
-    def fit(listed: Column, place: Column) -> Column:
-        role = F.split(listed, " ")
-        size = F.size(role)
-        return F.struct(
-            (F.size(F.array_intersect(role, "all_words")) / size).alias("in_title"),
-            (F.size(F.array_intersect(role, "heading_words")) / size).alias("in_heading"),
-            size.alias("size"),
-            (-place).alias("frequency"),
-            names[place].alias("role"),
-        )
-
-    return F.array_max(F.transform(word_sets, fit))
-
-
-def title_roles(offers: DataFrame) -> DataFrame:
-    """One row per distinct title of ``offers``, with its ``role`` and its number of offers."""
-    titles = stage(_analysed_titles(offers), "titles")
+    pairs = look_up(titles.withColumn("word", F.explode("all_words")), roles, ["word"], "intitule")
+    best = pairs.groupBy("intitule").agg(F.max(fit).alias("best"))
     role = F.when(F.col("best.in_title") > 0.5, F.col("best.role")).otherwise(OTHER_ROLE)
-    matched = titles.withColumn("best", _best_role(_learn_roles(titles)))
-    return matched.select("intitule", role.alias("role"), "nb_offres")
+    return titles.join(best, "intitule", "left").select("intitule", role.alias("role"), "nb_offres")
 
 
 def with_role(offers: DataFrame) -> DataFrame:

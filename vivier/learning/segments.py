@@ -5,12 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivier.analytics.demand import skill_set_counts
 from vivier.functions.skills import skill_set
+from vivier.learning.common import token_hasher
 from vivier.relational.lookups import look_up
 from vivier.relational.ranking import top_ranked
 from vivier.relational.rows import with_pinned
@@ -18,8 +18,8 @@ from vivier.scratch import stage
 from vivier.session import run_together
 from vivier.sources.warehouse import Warehouse
 
-# The commonest skills place the centres. Shares and distances cover all skills.
-VOCABULARY_SIZE = 4096
+# To place the centres, all skills are hashed into this many dimensions. Distances are exact.
+NB_DIMENSIONS = 2**14
 
 # k-means can settle in a poor optimum, so it starts from each seed and the best result is kept.
 SEEDS = (1, 2, 3)
@@ -56,8 +56,7 @@ def _assigned(sets: DataFrame, nb_segments: int) -> DataFrame:
     if len(sets.take(nb_segments + 1)) <= nb_segments:
         each_alone = top_ranked(sets, ["skills"], nb_segments)
         return each_alone.withColumn("segment", F.col("rang") - 1).drop("rang")
-    vectorizer = CountVectorizer(inputCol="skills", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    points = vectorizer.fit(sets).transform(sets)
+    points = token_hasher("skills", NB_DIMENSIONS).transform(sets)
     k_means = partial(KMeans, k=nb_segments, weightCol="nb", predictionCol="segment", tol=0.01)
     fits = [partial(k_means(seed=seed).fit, points) for seed in SEEDS]
     best = min(run_together(sets.sparkSession, *fits), key=lambda fit: fit.summary.trainingCost)

@@ -1,29 +1,28 @@
 """Suggesting skills for offers that list none, from their title and company.
 
 A skill's score is its share of all offers, plus the amount by which each of the offer's title
-words, and its company, shifts that share. The model is one aggregate, and scoring is one join.
+words, and its company, shifts that share. The model is a table of (token, skill) rows, for any
+number of either, and scoring is one join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
+from vivier.functions.text import digest
 from vivier.learning.common import is_held_out, title_tokens, value_tokens
 from vivier.operators.reports import largest_first
 from vivier.relational.lookups import look_up
-from vivier.relational.rows import row_count
-from vivier.scratch import staged
+from vivier.relational.rows import row_count, top_per_group
+from vivier.scratch import stage, staged
 from vivier.sources.warehouse import Warehouse
 
-# The model has one column for each of this many commonest skills.
-NB_SKILLS = 64
-
 # A token's shift is damped as if this many ordinary offers had it too, so rare tokens count little.
 PRIOR_OFFERS = 20
 
-# The token that every offer has; it carries the skills' overall shares.
+# The token that every offer has; it proposes the commonest skills and shifts nothing.
 _EVERY_OFFER = ""
 
 
@@ -36,16 +35,16 @@ def suggest_skills(warehouse: Warehouse, offers: DataFrame, k: int = 3) -> DataF
     is_asked = F.col("held_out") | (F.size("skills") == 0)
     with staged(_examples(offers), "titles") as examples:
         training = examples.where(~is_asked)
-        shares = _commonest_skills(training)
-        skills = F.lit(list(shares)).cast("array<string>")
-        with staged(_shifts(training, shares), "shifts") as shifts:
-            suggested = _likeliest(examples.where(is_asked), shifts, skills, k)
-            suggestions = warehouse.report("skill_suggestions").write(suggested)
+        shares = _skill_shares(training)
+        commonest = [row.skill for row in shares.orderBy(*largest_first("skill", "share")).take(k)]
+        model = _token_model(training, shares, commonest)
+        suggested = _likeliest(examples.where(is_asked), model, k)
+        suggestions = warehouse.report("skill_suggestions").write(suggested)
 
     quality = suggestions.where("held_out").agg(
         F.count("*").alias("nb_held_out"),
         _precision(F.col("suggested")).alias("precision"),
-        _precision(F.slice(skills, 1, k)).alias("baseline_precision"),
+        _precision(F.lit(commonest).cast("array<string>")).alias("baseline_precision"),
     )
     warehouse.report("skill_suggestions_quality").write(quality)
     placed = suggestions.select("*", F.posexplode("suggested").alias("place", "competence_tech"))
@@ -54,43 +53,50 @@ def suggest_skills(warehouse: Warehouse, offers: DataFrame, k: int = 3) -> DataF
 
 
 def _examples(offers: DataFrame) -> DataFrame:
-    tokens = F.concat(
-        F.array(F.lit(_EVERY_OFFER)), title_tokens("titre_poste"), value_tokens("nom_entreprise")
-    )
+    tokens = F.concat(title_tokens("titre_poste"), value_tokens("nom_entreprise"))
     examples = offers.select("id_offre", skill_set().alias("skills"), tokens.alias("tokens"))
     return examples.withColumn("held_out", (F.size("skills") > 0) & is_held_out("id_offre"))
 
 
-def _commonest_skills(training: DataFrame) -> dict[str, float]:
-    """The ``NB_SKILLS`` commonest skills in order, each with its share of the offers."""
+def _skill_shares(training: DataFrame) -> DataFrame:
     counts = training.select(F.explode("skills").alias("skill")).groupBy("skill").count()
-    shares = counts.select("skill", (F.col("count") / row_count(training)).alias("share"))
-    return dict(shares.orderBy(*largest_first("skill", "share")).take(NB_SKILLS))
-
-
-def _likeliest(asked: DataFrame, shifts: DataFrame, skills: Column, k: int) -> DataFrame:
-    """Per offer, in ``suggested``, the ``k`` skills for which its tokens' shifts add up highest."""
-    shifted = look_up(asked.withColumn("token", F.explode("tokens")), shifts, ["token"], "id_offre")
-    scores = F.array(*[F.sum(name) for name in shifts.drop("token").columns])
-    in_order = F.sort_array(F.arrays_zip(scores, skills.alias("skill")), asc=False)["skill"]
-    per_offer = shifted.groupBy("id_offre", "held_out", "skills")
-    return per_offer.agg(F.slice(in_order, 1, k).alias("suggested"))
-
-
-def _shifts(training: DataFrame, shares: dict[str, float]) -> DataFrame:
-    """Per token, one column for each skill: how the token shifts that skill's share."""
-    columns = {f"shift_{place}": skill for place, skill in enumerate(shares)}
-    flags = [F.array_contains("skills", skill).alias(name) for name, skill in columns.items()]
-    mentions = training.select("tokens", *flags).withColumn("token", F.explode("tokens"))
-    counts = mentions.groupBy("token").agg(
-        F.count("*").alias("nb"), *[F.count_if(name).alias(name) for name in columns]
-    )
-    nb = F.col("nb")
-    expected, weight = F.when(F.col("token") == _EVERY_OFFER, 0).otherwise(nb), nb + PRIOR_OFFERS
-    shifts = {
-        name: (F.col(name) - expected * shares[skill]) / weight for name, skill in columns.items()
-    }
-    return counts.withColumns(shifts).drop("nb")
+    share = (F.col("count") / row_count(training)).alias("share")
+    return stage(counts.select("skill", share), "shares")
+
+
+def _token_model(training: DataFrame, shares: DataFrame, commonest: list[str]) -> DataFrame:
+    """A written table of (token, skill, share, weight).
+
+    ``weight`` is the damped share of the token's offers that have the skill. A row without a skill
+    has that of all the token's offers, which says how far the token replaces the overall shares.
+    """
+    skills = F.explode(F.array_append("skills", F.lit(None).cast("string"))).alias("skill")
+    pairs = training.select("tokens", skills).select(F.explode("tokens").alias("token"), "skill")
+    nb_offers = F.max("count").over(Window.partitionBy("token"))
+    weight = (F.col("count") / (nb_offers + PRIOR_OFFERS)).alias("weight")
+    weights = pairs.groupBy("token", "skill").count().select("token", "skill", weight)
+    fallback = shares.where(F.col("skill").isin(commonest))
+    fallback = fallback.withColumns({"token": F.lit(_EVERY_OFFER), "weight": F.lit(0.0)})
+    weights = look_up(weights, shares, ["skill"], "token", "left")
+    return stage(weights.unionByName(fallback), "model")
+
+
+def _likeliest(asked: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    """Per offer, in ``suggested``, its ``k`` best skills. Equal wordings are scored once."""
+    asked = asked.withColumn("wording", digest(F.to_json("tokens")))
+    token = F.explode(F.array_append("tokens", _EVERY_OFFER)).alias("token")
+    tokens = asked.select("wording", "tokens").distinct().select("wording", token)
+    sums = look_up(tokens, model, ["token"], "wording").groupBy("wording", "skill", "share")
+    sums = sums.agg(F.sum("weight").alias("weight"))
+
+    replaced = F.sum(F.when(F.isnull("skill"), F.col("weight")).otherwise(0))
+    score = F.col("weight") + F.col("share") * (1 - replaced.over(Window.partitionBy("wording")))
+    scored = sums.withColumn("score", F.round(score, 12)).dropna(subset="skill")
+    best = top_per_group(scored, ["wording"], largest_first("skill", "score"), k).groupBy("wording")
+    in_order = F.sort_array(F.collect_list(F.struct("rang", "skill")))["skill"]
+    lists = best.agg(in_order.alias("suggested"))
+    suggested = look_up(asked, stage(lists, "suggestions"), ["wording"], "id_offre")
+    return suggested.select("id_offre", "held_out", "skills", "suggested")
 
 
 def _precision(suggested: Column) -> Column:

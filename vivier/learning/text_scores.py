@@ -20,7 +20,8 @@ from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import staged
 from vivier.sources.warehouse import Warehouse
 
-VOCABULARY_SIZE = 2**17
+# Most features stay empty, so each gets only a small part of an imagined occurrence.
+SMOOTHING = 0.02
 
 # Words of one phrase are counted as independent evidence. Dividing the log-odds by this keeps
 # scores from being rounded to exactly 0 or 1, where they could no longer be ranked.
@@ -59,13 +60,12 @@ def score_texts(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFra
     """
     with staged(_with_tokens(examples).drop("intitule", "description"), "texts") as tokenized:
         training = tokenized.where(F.col("label").isNotNull() & ~F.col("held_out"))
-        sizes = [row["count"] for row in training.groupBy("label").count().collect()]
-        if len(sizes) < 2:
+        if training.select("label").distinct().count() < 2:
             scored = tokenized.drop("tokens").withColumn("score", F.lit(0.5))
         else:
             training = training.withColumn("target", F.col("label").cast("double"))
-            bayes, path = NaiveBayes(labelCol="target"), warehouse.new_model_path(name)
-            fit_on_tokens(training, sum(sizes), bayes, VOCABULARY_SIZE).save(path)
+            path = warehouse.new_model_path(name)
+            fit_on_tokens(training, NaiveBayes(labelCol="target", smoothing=SMOOTHING)).save(path)
             scored = _scored(tokenized, path)
         scores = warehouse.report(name).write(scored)
     warehouse.report(f"{name}_quality").write(area_under_roc(scores.where("held_out")))
@@ -78,8 +78,7 @@ def apply_saved_model(offers: DataFrame, model_path: str) -> DataFrame:
 
 
 def _with_tokens(offers: DataFrame) -> DataFrame:
-    """Every offer has the empty token, so that there is a vocabulary even without any text."""
-    tokens = F.concat(F.array(F.lit("")), title_tokens("intitule"), words(lowered("description")))
+    tokens = F.concat(title_tokens("intitule"), words(lowered("description")))
     return offers.withColumn("tokens", tokens)
 
 

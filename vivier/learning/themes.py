@@ -2,36 +2,41 @@
 
 Left to itself, a topic model of job adverts finds their boilerplate: perks, company blurbs and
 contract terms. Those words are used alike for every role, whereas words about the work are not.
-So the vocabulary is first narrowed to the words that tell roles apart, leaving out known skills,
-and latent Dirichlet allocation then finds the themes in which those words go together.
+So the vocabulary is first narrowed to the words that tell roles apart, leaving out known skills and
+the employer's name, and latent Dirichlet allocation finds the themes in which they go together.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.text import lowered
+from vivier.learning.common import token_hasher
 from vivier.learning.roles import with_role
 from vivier.operators.harmonize import latest_versions
+from vivier.relational.lookups import look_up
+from vivier.relational.rows import row_count
 from vivier.rules import DEFAULT_RULES, Rules
-from vivier.scratch import stage, staged
+from vivier.scratch import stage
 from vivier.sources.warehouse import Warehouse
 
-VOCABULARY_SIZE = 5000
+# Words are hashed into this many features, so the model's size is fixed and none is left out.
+NB_FEATURES = 2**15
 WORDS_PER_LABEL = 5
 
-# A word must stand in this share of the distinct texts, and in this many at least.
-MIN_SHARE, MIN_TEXTS = 0.005, 3
+# A word has to recur in this many distinct texts, whatever their total.
+MIN_TEXTS = 3
 
-# How far the roles of a word's texts must be from those of all texts, in nats.
-MIN_DIVERGENCE = 0.25
+# How much of the uncertainty about a text's role a word must remove, and how many texts of no
+# particular role it is imagined to stand in besides, so that chance counts for little.
+MIN_GAIN, PRIOR_TEXTS = 0.1, 5
 
-# The online optimizer takes this many steps, with batches that together are as large as the data.
-STEPS, MIN_BATCH = 20, 3000
+# The optimizer takes this many steps, each over all texts.
+STEPS = 12
 
 # The theme of an offer whose description has no word about the work.
 NO_THEME, NO_THEME_LABEL = -1, "sans thème"
@@ -45,30 +50,32 @@ def description_themes(
     The model is saved as ``description_themes``, and the report ``theme_words`` describes it.
     """
     text = F.regexp_replace(lowered("description"), "<[^<>]*>", " ")
-    terms = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{3,}"), 0))
+    terms = F.array_except(_long_words(text), _long_words(lowered("entreprise_nom")))
     offers = latest_versions(sightings).select("id", "intitule", terms.alias("words"))
     offers = stage(offers, "descriptions")
-    vocabulary = _work_words(with_role(offers), rules, at_least=nb_themes)
-    if not vocabulary:
+    vocabulary = _work_words(with_role(offers), rules)
+    if vocabulary.isEmpty():
         return _theme_rows(offers.withColumn("mix", F.array(F.lit(0.0))), labels=[])
 
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = stage(vectorizer.transform(offers).select("id", "features"), "vectors")
-    model = LDA(
-        k=nb_themes,
-        maxIter=STEPS,
-        subsamplingRate=min(1.0, max(1 / STEPS, MIN_BATCH / vectors.count())),
-        learningOffset=0.1,
-        seed=1,
-    ).fit(vectors)
+    mentions = offers.select("id", F.explode("words").alias("word"))
+    mentions = look_up(mentions, vocabulary, ["word"], "id").groupBy("id")
+    texts = mentions.agg(F.collect_list("word").alias("words"))
+    vectors = stage(token_hasher("words", NB_FEATURES).transform(texts).drop("words"), "vectors")
+    # With all texts in every step there is no noise to average out, so the steps need not shrink.
+    lda = LDA(k=nb_themes, maxIter=STEPS, subsamplingRate=1.0, learningDecay=1e-6, seed=1)
+    model = lda.fit(vectors)
     model.save(warehouse.new_model_path("description_themes"))
-    labels = _describe(warehouse, model.describeTopics(), vocabulary)
-    mixes = model.transform(vectors).withColumn("mix", vector_to_array("topicDistribution"))
-    return _theme_rows(mixes, labels)
+    labels = _describe(warehouse, model.describeTopics(), vocabulary, nb_themes)
+    mixes = model.transform(vectors).select("id", vector_to_array("topicDistribution").alias("mix"))
+    return _theme_rows(offers.join(mixes, "id", "left"), labels)
+
+
+def _long_words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]{3,}"), 0)
 
 
 def _theme_rows(mixes: DataFrame, labels: list[str]) -> DataFrame:
-    """One row per weight of each ``mix``. A mix of zeros becomes one row without a theme."""
+    """One row per weight of each ``mix``. An offer without weights gets a row without a theme."""
     has_theme = F.array_max("mix") > 0
     weights = F.when(has_theme, F.col("mix")).otherwise(F.array(F.lit(1.0)))
     label = F.get(F.lit(labels).cast("array<string>"), "theme")
@@ -79,51 +86,49 @@ def _theme_rows(mixes: DataFrame, labels: list[str]) -> DataFrame:
     )
 
 
-def _work_words(offers: DataFrame, rules: Rules, at_least: int) -> list[str]:
-    """The frequent words whose texts have other roles than texts in general.
+def _work_words(offers: DataFrame, rules: Rules) -> DataFrame:
+    """A written table of the words that help to tell a text's role, with their ``nb_texts``.
 
-    A text counts once per role, since reposting it is no further evidence. If too few words stand
-    out, as among a few offers or within one role, all frequent words are used.
+    A word's gain is how much better each of its texts' roles is predicted from its other texts than
+    from texts in general. Where there is one role and so nothing to tell, every word gains enough.
+    A text counts once per role, since reposting it is no further evidence.
     """
     ignored = [word for skill in rules.skills for word in skill.lower().split()]
     for language in ("french", "english"):
         ignored += StopWordsRemover.loadDefaultStopWords(language)
 
-    nb, total = F.col("count"), F.col("total")
-    with staged(offers.select("role", "words").distinct(), "texts") as texts:
-        # The number of roles is bounded by roles.MAX_ROLES.
-        role_sizes = dict(texts.groupBy("role").count().collect())
-        if not role_sizes:
-            return []
-        nb_texts = sum(role_sizes.values())
-        sizes = F.map_from_arrays(F.lit(list(role_sizes)), F.lit(list(role_sizes.values())))
-        role_share = sizes[F.col("role")] / nb_texts
-
-        mentions = texts.select("role", F.explode("words").alias("word"))
-        per_word = mentions.groupBy("role", "word").count().groupBy("word")
-        per_word = per_word.agg(
-            F.sum(nb).alias("total"), F.sum(nb * F.log(nb / role_share)).alias("information")
-        )
-        # Kullback-Leibler divergence, less twice what a word this rare would show by chance alone.
-        divergence = (F.col("information") - len(role_sizes)) / total - F.log(total)
-        frequent = (
-            per_word.where(total >= max(MIN_TEXTS, MIN_SHARE * nb_texts))
-            .withColumn("stands_out", divergence >= MIN_DIVERGENCE)
-            .orderBy(F.desc("stands_out"), F.desc(total), "word")
-            .take(VOCABULARY_SIZE)
-        )
-    frequent = [row for row in frequent if row.word not in ignored]
-    telling = [row.word for row in frequent if row.stands_out]
-    return telling if len(telling) >= at_least else [row.word for row in frequent]
-
-
-def _describe(warehouse: Warehouse, topics: DataFrame, vocabulary: list[str]) -> list[str]:
-    """Write each theme's main words, and return the themes' labels in order."""
-    word = F.split(F.lit(" ".join(vocabulary)), " ")[F.col("termIndices")]
+    nb, share, nb_texts = F.col("count"), F.col("share"), F.col("nb_texts")
+    texts = stage(offers.select("role", "words").distinct(), "texts")
+    shares = texts.groupBy("role").count().select("role", (nb / row_count(texts)).alias("share"))
+    shares = stage(shares, "role-shares")
+    uncertainty = shares.agg(-F.sum(share * F.log(share))).scalar()
+
+    mentions = texts.select("role", F.explode("words").alias("word"))
+    counts = mentions.where(~F.col("word").isin(ignored)).groupBy("role", "word").count()
+    evidence = F.sum(nb * F.log((nb - 1) / share + PRIOR_TEXTS)).alias("evidence")
+    words = look_up(counts, shares, ["role"], "word", census="share").groupBy("word")
+    words = words.agg(F.sum(nb).alias("nb_texts"), evidence)
+    gain = F.col("evidence") / nb_texts - F.log(nb_texts - 1 + PRIOR_TEXTS)
+    is_telling = (nb_texts >= MIN_TEXTS) & (gain + 1e-9 >= MIN_GAIN * uncertainty)
+    return stage(words.where(is_telling).drop("evidence"), "vocabulary")
+
+
+def _describe(
+    warehouse: Warehouse, topics: DataFrame, vocabulary: DataFrame, nb_themes: int
+) -> list[str]:
+    """Write each theme's main words, and return the themes' labels in order.
+
+    A feature is named by the most frequent of the words that are hashed to it.
+    """
+    alone = vocabulary.withColumn("words", F.array("word"))
+    feature = F.unwrap_udt("features")["indices"][0].alias("termIndices")
+    names = token_hasher("words", NB_FEATURES).transform(alone).groupBy(feature)
+    names = names.agg(F.max(F.struct("nb_texts", "word"))["word"].alias("word"))
     terms = topics.select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    described = terms.select("topic", word, "termWeights").toDF("theme", "word", "weight")
-    warehouse.report("theme_words").write(described)
+    described = terms.join(names, "termIndices").select("topic", "word", "termWeights")
+    described = warehouse.report("theme_words").write(described.toDF("theme", "word", "weight"))
+    rows = sorted(described.collect(), key=lambda row: (-row.weight, row.word))
     return [
-        ", ".join(vocabulary[index] for index in topic.termIndices[:WORDS_PER_LABEL])
-        for topic in sorted(topics.collect())
+        ", ".join([row.word for row in rows if row.theme == theme][:WORDS_PER_LABEL])
+        for theme in range(nb_themes)
     ]
