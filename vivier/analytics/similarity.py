@@ -1,14 +1,15 @@
 """Each offer's nearest neighbours by the Jaccard similarity of their skills.
 
 Offers with the same zone and skills form one profile, and neighbours are sought per profile.
-Profiles are not compared pair by pair. Among all profiles that contain a given set of shared
-skills, the smallest are the most similar; so it is enough to keep the few smallest profiles for
-each subset of skills, and to let each profile look up its own subsets. That finds the true best.
+Profiles are not compared pair by pair. In each of several MinHash orders, a profile is compared
+only with the few that are sorted next to it, which share the longest band of its signature; see
+Bawa, Condie and Ganesan, "LSH forest" (2005). The work per profile is fixed, however many skills it
+has and however many profiles resemble it. A neighbour can be missed, but every similarity is exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivier.functions.skills import skill_set
@@ -16,15 +17,17 @@ from vivier.relational.lookups import look_up
 from vivier.relational.rows import spread_out, top_per_group, with_pinned
 from vivier.scratch import stage
 
-# A profile with n skills has 2 ** n subsets. The rare wider ones are matched skill by skill
-# instead, which is exact too, but compares each with every profile that shares a skill.
-MAX_SKILLS_FOR_SUBSETS = 13
+# More orders, and a wider reach in each, miss fewer neighbours at proportionally more work.
+NB_ORDERS, REACH = 24, 4
+
+# An order is cut into stretches of 2 ** this many profiles, which are compared side by side.
+_STRETCH_BITS = 12
 
 _PROFILE = ["zone_geographique", "skills"]
 
 
 def similar_offers(
-    offers: DataFrame, k: int = 5, max_skills_for_subsets: int = MAX_SKILLS_FOR_SUBSETS
+    offers: DataFrame, k: int = 5, nb_orders: int = NB_ORDERS, reach: int = REACH
 ) -> DataFrame:
     """For each offer, up to ``k`` others in its zone that share most of its skills."""
     skilled = with_pinned(offers.dropna(subset="zone_geographique"), skills=skill_set())
@@ -33,11 +36,8 @@ def similar_offers(
     keep = k + 1
 
     profiles = _profiles(skilled, keep)
-    is_wide = F.col("size") > max_skills_for_subsets
-    overlaps = _overlaps_by_subset(profiles.where(~is_wide), keep)
-    if not profiles.where(is_wide).isEmpty():
-        overlaps = overlaps.unionByName(_overlaps_by_skill(profiles.where(is_wide), profiles))
-    neighbours = stage(_neighbours(overlaps, profiles, keep), "neighbours")
+    candidates = _candidates(profiles, nb_orders, reach)
+    neighbours = stage(_neighbours(candidates, profiles, keep), "neighbours")
 
     others = F.filter("neighbours", lambda other: other["similar_id"] != F.col("id_offre"))
     placed = F.posexplode(F.slice(others, 1, k)).alias("place", "other")
@@ -54,63 +54,50 @@ def _profiles(skilled: DataFrame, keep: int) -> DataFrame:
     """Numbered profiles, each with as many of its IDs as any list of neighbours can use."""
     members = top_per_group(skilled, _PROFILE, [F.desc("id_offre")], keep)
     profiles = members.groupBy(*_PROFILE).agg(F.collect_list("id_offre").alias("ids"))
-    numbers = {"profile": F.monotonically_increasing_id(), "size": F.size("skills")}
-    return stage(profiles.withColumns(numbers), "profiles")
-
-
-def _overlaps_by_subset(profiles: DataFrame, keep: int) -> DataFrame:
-    """Each profile with the smallest others that hold one of its subsets, of size ``shared``."""
-
-    def with_and_without(subsets: Column, skill: Column) -> Column:
-        return F.concat(subsets, F.transform(subsets, lambda subset: F.xxhash64(subset, skill)))
-
-    # The bits of a subset's place in this array tell which skills it holds.
-    power_set = F.aggregate("skills", F.array(F.xxhash64("zone_geographique")), with_and_without)
-    spread = spread_out(profiles, "profile")
-    subsets = spread.select("*", F.posexplode(power_set).alias("bits", "subset"))
-    subsets = subsets.withColumn("shared", F.bit_count("bits")).where(F.col("shared") > 0)
-
-    smallest = top_per_group(subsets, ["subset"], ["size", "profile"], keep).select(
-        "subset", F.col("profile").alias("other"), F.col("size").alias("other_size")
-    )
-    # A profile with enough offers of its own only has to find itself.
-    asked = subsets.where((F.size("ids") < keep) | (F.col("shared") == F.col("size")))
-    found = look_up(asked, stage(smallest, "subsets"), ["subset"], "profile")
-    return found.select("profile", "size", "other", "other_size", "shared")
-
-
-def _overlaps_by_skill(wide: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The number of skills that each wide profile shares with each other one, in both orders."""
-
-    def postings(rows: DataFrame, profile: str, size: str) -> DataFrame:
-        posted = rows.select("zone_geographique", F.explode("skills"), "profile", "size")
-        return posted.toDF("zone", "skill", profile, size)
+    return stage(profiles.withColumn("profile", F.monotonically_increasing_id()), "profiles")
 
-    ours = stage(postings(wide, "profile", "size"), "wide-profiles")
-    theirs = postings(spread_out(profiles, "profile"), "other", "other_size")
-    pair = ["profile", "size", "other", "other_size"]
-    meetings = look_up(theirs, ours, ["zone", "skill"], spread_by="other")
-    overlaps = meetings.groupBy(*pair).agg(F.count("*").alias("shared"))
-    return overlaps.unionByName(overlaps.toDF(*pair[2:], *pair[:2], "shared"))
 
+def _jaccard(one: Column | str, other: Column | str) -> Column:
+    union = F.size(F.array_union(one, other))
+    return (F.size(one) + F.size(other) - union) / union
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
 
+def _candidates(profiles: DataFrame, nb_orders: int, reach: int) -> DataFrame:
+    """(profile, other, score) for profiles that stand close in some order, both ways round.
 
-def _neighbours(overlaps: DataFrame, profiles: DataFrame, keep: int) -> DataFrame:
-    """Per profile, its ``keep`` most similar offers, best first."""
-    scored = overlaps.groupBy("profile", "other").agg(
-        F.max(_jaccard(F.col("shared"), F.col("size"), F.col("other_size"))).alias("score")
+    A signature is the skills' hashes from the greatest down. Among profiles that go on from the
+    same beginning, those with the fewest further skills then tend to come first.
+    """
+    hashes = F.transform("skills", lambda skill: F.hash("order", skill))
+    orders = F.explode(F.lit(list(range(nb_orders))))
+    signed = spread_out(profiles, "profile").withColumn("order", orders)
+    signed = signed.select(
+        "order", "zone_geographique", F.sort_array(hashes, asc=False).alias("signature"), "profile"
     )
-    nearest = top_per_group(scored, ["profile"], [F.desc("score"), "other"], keep)
+    placed = signed.orderBy(*signed.columns).withColumn("place", F.monotonically_increasing_id())
+
+    stretch = Window.partitionBy(F.shiftright("place", _STRETCH_BITS)).orderBy("place")
+    entry = F.struct("zone_geographique", "signature", "profile")
+    following = F.array(*[F.lead(entry, step).over(stretch) for step in range(1, reach + 1)])
+    pairs = placed.withColumn("next", following).withColumn("next", F.explode("next"))
+    pairs = pairs.where(F.col("next.zone_geographique") == F.col("zone_geographique"))
+    pairs = with_pinned(pairs, score=_jaccard("signature", "next.signature"))
+    both_ways = F.stack(F.lit(2), "profile", "next.profile", "next.profile", "profile")
+    return pairs.where(F.col("score") > 0).select(both_ways.alias("profile", "other"), "score")
+
+
+def _neighbours(candidates: DataFrame, profiles: DataFrame, keep: int) -> DataFrame:
+    """Per profile, its ``keep`` most similar offers, best first, scored on the real skills."""
+    scored = candidates.union(profiles.select("profile", "profile", F.lit(1.0)))
+    # A pair that several orders found has one rank, so the limit still applies before the shuffle.
+    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(F.desc("score"), "other"))
+    nearest = scored.withColumn("place", place).where(F.col("place") <= keep).distinct()
     others = profiles.select("profile", "skills", "ids").toDF("other", "other_skills", "other_ids")
-    shared = F.size(F.array_intersect("skills", "other_skills"))
-    similarity = _jaccard(shared, F.size("skills"), F.size("other_skills")).alias("similarity")
-    candidates = (
-        look_up(nearest, others, ["other"], "profile")
+    similarity = _jaccard("skills", "other_skills").alias("similarity")
+    offers = (
+        look_up(nearest, others, ["other"], "profile", census=others)
         .join(profiles, "profile")
         .select(*_PROFILE, similarity, F.explode("other_ids").alias("similar_id"))
     )
     best_first = F.sort_array(F.collect_list(F.struct("similarity", "similar_id")), asc=False)
-    return candidates.groupBy(*_PROFILE).agg(F.slice(best_first, 1, keep).alias("neighbours"))
+    return offers.groupBy(*_PROFILE).agg(F.slice(best_first, 1, keep).alias("neighbours"))
