@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier import schemas
+from vivier.filesystem import exists
 from vivier.functions.dates import day_of, time_literal, to_stamp
 from vivier.operators.archive import archive_records, audit_files
 from vivier.operators.responses import BOARDS, failed_responses, records_and_failures
@@ -19,7 +20,10 @@ from vivier.sources.appended import AppendedTable
 from vivier.sources.warehouse import Warehouse
 from vivier.sources.web import DEFAULT_CLIENT, Client, Headers, fetch_responses
 
-RECORDS, QUARANTINE = "records", "quarantine"
+# Bronze only grows. If a later part of a run has a key again, a row among the overrides says so.
+RECORDS, QUARANTINE, OVERRIDES = "records", "quarantine", "overrides"
+
+_KEY = ["source", "run_ts", "offer_key"]
 
 
 def with_landing_place(unpacked: DataFrame) -> DataFrame:
@@ -52,7 +56,10 @@ def collect_offers(
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Append the responses' records to Bronze, and quarantine the responses that failed."""
+    """Append the responses' records to Bronze, and quarantine the responses that failed.
+
+    A run may be landed in parts, in any order and repeatedly; the last record per key counts.
+    """
     _land(warehouse, records_and_failures(responses), responses)
 
 
@@ -61,10 +68,50 @@ def quarantine_failures(warehouse: Warehouse, responses: DataFrame) -> None:
     _land(warehouse, conform_schema(failed_responses(responses), schemas.LANDING), responses)
 
 
+def _place() -> Column:
+    return F.struct("request_no", "item_index")
+
+
 def _land(warehouse: Warehouse, rows: DataFrame, responses: DataFrame) -> None:
-    """Skip what has landed before, looking only at the runs from the oldest response on."""
-    oldest_run = responses.agg(to_stamp(F.min("run_ts"))).scalar()
-    warehouse.bronze.append_missing(with_landing_place(rows), scope=F.col("run") >= oldest_run)
+    """Compare with what has landed before, looking only at the runs from the oldest response on."""
+    bronze, rows = warehouse.bronze, with_landing_place(rows)
+    if exists(warehouse.spark, bronze.path):
+        oldest_run = responses.agg(to_stamp(F.min("run_ts"))).scalar()
+        rows = _still_to_land(rows, bronze.read().where(F.col("run") >= oldest_run))
+    bronze.append(rows)
+
+
+def _still_to_land(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that come after all landed ones of their key, and the overrides that they call for.
+
+    Row and override are each checked by themselves, which completes an append that broke off.
+    """
+    area, place = F.col("area"), _place()
+    slot = F.struct(*_KEY, F.when(area == QUARANTINE, F.col("request_no")).alias("failure"))
+    known = landed.groupBy(slot.alias("slot")).agg(
+        F.min(place).alias("first"),
+        F.max(F.when(area != OVERRIDES, place)).alias("last"),
+        F.max(F.when(area == OVERRIDES, place)).alias("overriding"),
+    )
+
+    def follows(name: str) -> Column:
+        return F.isnull(name) | (place > F.col(name))
+
+    overrides = (place > F.col("first")) & follows("overriding")
+    areas = F.array(F.when(follows("last"), area), F.when(overrides, OVERRIDES))
+    due = rows.withColumn("slot", slot).join(known, "slot", "left")
+    due = due.withColumn("area", F.explode(areas)).dropna(subset="area")
+    return due.withColumn("item", F.when(area == RECORDS, F.col("item")))
+
+
+def without_overridden(records: DataFrame, bronze: AppendedTable) -> DataFrame:
+    """Drop the rows that stem from a record whose key came again in a later part of its run."""
+    if not exists(bronze.spark, f"{bronze.path}/area={OVERRIDES}"):
+        return records
+    overrides = bronze.read().where(F.col("area") == OVERRIDES)
+    overrides = overrides.groupBy(_KEY).agg(F.max(_place()).alias("overriding"))
+    stands = F.isnull("overriding") | (_place() >= F.col("overriding"))
+    return records.join(overrides, _KEY, "left").where(stands).select(*records.columns)
 
 
 def only_records(landed: DataFrame) -> DataFrame:
@@ -74,8 +121,8 @@ def only_records(landed: DataFrame) -> DataFrame:
 
 
 def landed_records(bronze: AppendedTable) -> DataFrame:
-    """All records landed so far."""
-    return only_records(bronze.read())
+    """All records landed so far, but for those that a later part of their run has overridden."""
+    return without_overridden(only_records(bronze.read()), bronze)
 
 
 def quarantined_responses(bronze: AppendedTable) -> DataFrame:

@@ -13,7 +13,7 @@ from vivier import schemas
 from vivier.functions.dates import time_literal
 from vivier.operators.archive import AUDIT_COLUMNS, unpack_files
 from vivier.operators.silver import build_silver, judge_records, last_per_offer
-from vivier.plans.bronze import only_records
+from vivier.plans.bronze import only_records, without_overridden
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import staged
 from vivier.session import run_together
@@ -40,9 +40,10 @@ def refine_bronze(warehouse: Warehouse, now: datetime, rules: Rules = DEFAULT_RU
         counts.update({name: row[0] for name, row in progress.observedMetrics.items()})
     logged = {name: F.lit(count).cast("long") for name, count in counts.items()}
     order = ["run_ts", "source", "request_no", "item_index"]
+    standing = without_overridden(survivors.read(), warehouse.bronze)
     run_together(
         warehouse.spark,
-        lambda: _write_snapshot(warehouse, survivors.read(), order, now),
+        lambda: _write_snapshot(warehouse, standing, order, now),
         lambda: _log_counts(warehouse, warehouse.spark.range(1).withColumns(logged), now),
     )
 

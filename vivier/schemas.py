@@ -78,7 +78,9 @@ SILVER = columns(
 )
 
 # The Silver row of a landed record, with the record's place in Bronze.
-SURVIVORS = columns(columns(source=TEXT, run_ts=TIME, request_no=LONG, item_index=INT), SILVER)
+SURVIVORS = columns(
+    columns(source=TEXT, run_ts=TIME, offer_key=TEXT, request_no=LONG, item_index=INT), SILVER
+)
 
 SNAPSHOTS = columns(columns(run_ts=TIME, line_no=LONG), SILVER)
 
@@ -86,10 +88,18 @@ OFFERS = columns(
     SILVER[:4], columns(zone_geographique=TEXT), SILVER[4:], columns(date_insertion=TIME)
 )
 
+# Where a Silver line stands among all others. A snapshot's lines have no source and no item.
+PLACE = columns(run_ts=TIME, source=TEXT, line=LONG, item=INT)
+
+# The offer table as stored: with the places of the lines that gave each row its values.
+TRACKED_OFFERS = columns(OFFERS, refreshed_from=PLACE, kept_from=PLACE)
+
 LEDGER = columns(id_offre=TEXT)
 
 OUTBOX = columns(id_offre=TEXT, channel=TEXT, message=TEXT, payload=TEXT)
 
+QUEUED_ALERTS = columns(columns(alert_no=LONG), OUTBOX)
+
 RECEIPTS = columns(receipt_id=LONG, id_offre=TEXT, channel=TEXT, status=INT, sent_at=TIME)
 
 SEARCHES = columns(search_id=LONG, zones=ArrayType(TEXT), companies=ArrayType(TEXT), keyword=TEXT)
@@ -108,4 +118,5 @@ INPUT_TABLES = {
     "notified_ids": LEDGER,
     "delivery_receipts": RECEIPTS,
     "dashboard_searches": SEARCHES,
+    "queued_alerts": QUEUED_ALERTS,
 }
