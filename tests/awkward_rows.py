@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
-from itertools import cycle
+from itertools import cycle, product
 
 from vivier.schemas import SILVER
 
@@ -73,6 +73,8 @@ NOT_RECORDS = [
     json.dumps(official("closed twice")) + "}",
     json.dumps(official("doubled")) * 2,
     "{'id': 'single quotes'}",
+    '{"id":"more members"},"x":2',
+    '{"id":"two"},{"id":"objects"}',
 ]
 
 RESPONSES = [
@@ -284,6 +286,13 @@ RECEIPTS = [
     for n, row in enumerate(_RECEIPTS)
 ]
 
+_QUEUED_IDS = ["o0", "o1", "o2", "n1", "announced", "", " ", "o1"]
+_QUEUED = product(_QUEUED_IDS, ["telegram", "discord", "sms"])
+QUEUED = [
+    {"alert_no": -n, "id_offre": key, "channel": channel, "message": str(n), "payload": "{}"}
+    for n, (key, channel) in enumerate(_QUEUED)
+]
+
 _SEARCHES = [
     {},
     {"zones": [], "companies": ["Alpha"]},
@@ -315,4 +324,5 @@ TABLES = {
     "notified_ids": [{"id_offre": key} for key in ("o0", "o2", "announced", "nowhere")],
     "delivery_receipts": RECEIPTS + RECEIPTS[::2],
     "dashboard_searches": [{"search_id": n, **search} for n, search in enumerate(_SEARCHES)],
+    "queued_alerts": QUEUED + QUEUED[::2],
 }

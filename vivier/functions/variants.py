@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 END_MARK = "end of document"
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct of ``value``, the wanted fields of a JSON object, and ``whole``.
+def parse_framed(text: Column, fields: str) -> Column:
+    """Parse the text as the first element of an array, for :func:`only_object` to take out.
 
-    ``whole`` is null if the text is cut off or goes on after the object. Other fields are skipped
-    unparsed, which makes this twice as fast as going through a variant.
+    Other fields are skipped unparsed, which makes this twice as fast as going through a variant.
     """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(f',"whole":"{END_MARK}"}}'))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"whole":"{END_MARK}"}}]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    return F.from_json(framed, f"struct<value: {fields}, whole: string>", strict)
+    return F.from_json(framed, f"array<struct<{fields}, whole: string>>", strict)
+
+
+def only_object(parsed: Column) -> Column:
+    """The object of :func:`parse_framed`; null if the text is cut off or goes on after it."""
+    is_whole = (F.array_size(parsed) == 2) & (F.get(parsed, 1)["whole"] == END_MARK)
+    return F.when(is_whole, F.get(parsed, 0))
 
 
 def is_object(value: Column) -> Column:

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from vivier import schemas
 from vivier.functions.text import contains_any, is_usable_id, lowered
-from vivier.functions.variants import END_MARK, first_non_null, is_object, member, parse_object
+from vivier.functions.variants import first_non_null, is_object, member, only_object, parse_framed
 from vivier.relational.rows import dedup_last, with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 
 # Every field that is read from a record. A field stays a variant where its JSON type, or its
 # being there at all, decides what it means.
-RECORD = """struct<
+RECORD_FIELDS = """
     id: string, intitule: string, description: string, alternance: variant, entreprise: variant,
     lieuTravail: variant, typeContrat: string, typeContratLibelle: string, natureContrat: string,
     salaire: variant, dateCreation: string,
     jobId: string, jobTitle: variant, title: variant, snippet: string, companyName: variant,
     company: variant, location: variant, url: string, redirect_url: variant, link: string
->"""
+"""
 
 # Keys that only LinkedIn and Adzuna use. One is enough to tell, even if it holds null.
 THIRD_PARTY_KEYS = ("jobTitle", "title", "redirect_url")
@@ -32,10 +32,9 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Add ``record``, the known fields of ``item`` (text or variant); null if it is no object."""
     item = F.col("item")
     if records.schema["item"].dataType == schemas.JSON:
-        return with_pinned(records, record=item.try_cast(RECORD))
-    parsed = with_pinned(records, record=parse_object(item, RECORD))
-    record = F.col("record")
-    return parsed.withColumn("record", F.when(record["whole"] == END_MARK, record["value"]))
+        return with_pinned(records, record=item.try_cast(f"struct<{RECORD_FIELDS}>"))
+    parsed = with_pinned(records, record=parse_framed(item, RECORD_FIELDS))
+    return parsed.withColumn("record", only_object(F.col("record")))
 
 
 def _france_travail_fields(record: Column) -> dict[str, Column]:
