@@ -46,10 +46,35 @@ def test_single_tests(spark, test, offer, passes):
     assert offers.select(TESTS[test](DEFAULT_RULES)).first()[0] is passes
 
 
-def test_default_lists_are_complete():
-    rules = DEFAULT_RULES
-    lists = (rules.skills, rules.school_employers, rules.school_descriptions, rules.locations)
-    assert [len(set(terms)) for terms in lists] == [24, 56, 11, 18]
+# The default terms, written out again so that a change to one of them does not go unnoticed.
+DEFAULT_TERMS = {
+    "skills": """python, sql, spark, pyspark, airflow, docker, snowflake, bigquery, dbt, tableau,
+        power bi, powerbi, excel, aws, gcp, azure, git, scala, kafka, r, java, c++, nosql,
+        mongodb""",
+    "apprenticeship_hints": "alternan, apprentissage, professionnalisation",
+    "apprenticeship_natures": "apprentissage, professionnalisation",
+    "permanent_words": "cdi",
+    "titles": "data, business analyst, qualité et de la performance",
+    "school_employers": """adrar, afpa, albert school, audencia, campus, cegos, cesi, cfa, cnam,
+        datascientest, devinci, digital school, doranco, ece, ecole, école, edhec, efrei, emlyon,
+        epita, epitech, escp, esd, esg, esme, essec, estaca, euridis, formation, grenoble em, greta,
+        hec, igsub, iim, imc, insee, ionis, ironhack, iscod, isep, jedha, kaischool, kedge,
+        la plateform, le wagon, m2i, mbway, neoma, openclassrooms, pigier, simplon, skema, studi,
+        supinfo, tbs, wild code school""",
+    "school_descriptions": """cabinet de recrutement, centre de formation,
+        dans le cadre d'une formation, ecole de commerce, école de commerce, ecole partenaire,
+        école partenaire, organisme de formation, pour le compte d'une école,
+        spécialiste de la formation, titre rncp""",
+    "locations": """75, 77, 78, 91, 92, 93, 94, 95, île-de-france, ile-de-france, paris, 59, lille,
+        villeneuve, roubaix, tourcoing, seclin, nord""",
+    "label_durations": "24 mois",
+    "text_durations": "24 mois, 2 ans, 24 months, 2 years",
+}
+
+
+@pytest.mark.parametrize("name", DEFAULT_TERMS)
+def test_default_lists_have_exactly_their_terms(name):
+    assert getattr(DEFAULT_RULES, name) == tuple(map(str.strip, DEFAULT_TERMS[name].split(",")))
 
 
 def test_other_rules_screen_tag_and_zone_differently(spark):
