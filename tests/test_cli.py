@@ -26,7 +26,12 @@ def test_a_day_of_work(warehouse, sample_dir, capsys):
     main(["dashboard", *shared])
     main(["search", "python", "--zone", "Lille / Nord", *shared])
     main(["sql", "SELECT * FROM gold_offres_par_zone", *shared])
+    main(["sql", "SELECT * FROM fact_offres", *shared, "--out", f"{warehouse.root}/facts"])
+    main(["search", *shared, "--out", f"{warehouse.root}/hits"])
 
+    for name in ("facts", "hits"):
+        delivered = warehouse.spark.read.parquet(f"{warehouse.root}/{name}")
+        assert delivered.count() == warehouse.offers.read().count() > 20
     shown = capsys.readouterr().out
     for expected in ("unique_fact_offres_id_offre", "top_skill", "python", "Lille / Nord"):
         assert expected in shown

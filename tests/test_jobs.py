@@ -13,8 +13,10 @@ from vivier import schemas
 from vivier.functions.links import FRANCE_TRAVAIL_PAGE
 from vivier.functions.messages import Channels
 from vivier.plans import alerting, bronze, daily, gold, reporting, silver
+from vivier.queries.alerts import pending_alerts
 from vivier.rules import DEFAULT_RULES
 from vivier.sources.tables import read_table
+from vivier.sources.warehouse import Warehouse
 
 MONDAY, TUESDAY = JULY[5], JULY[6]
 
@@ -77,6 +79,23 @@ def test_records_are_screened_once_until_the_rules_change(spark, warehouse):
     assert screened_and_passed == [(2, 1), (1, 1), (0, 0), (3, 3)]
 
 
+@pytest.mark.parametrize("parts", [[[1, 2]], [[1], [1, 2]], [[1], [2], [2], [1]], [[2], [1]]])
+def test_landing_a_run_in_parts_equals_landing_it_whole(spark, warehouse, parts):
+    records = {
+        1: [official("edited", "Data old"), official("dropped"), official("once")],
+        2: [official("edited", "Data new"), official("dropped", "Comptable")],
+    }
+    for now, numbers in zip(JULY[7:], parts):
+        answers = [response(number, {"resultats": records[number]}) for number in numbers]
+        bronze.land_responses(warehouse, frame(spark, schemas.RESPONSES, answers))
+        silver.refine_bronze(warehouse, now)
+
+    landed = bronze.landed_records(warehouse.bronze).select("offer_key", "request_no")
+    assert rows_of(landed) == [("dropped", 2), ("edited", 2), ("once", 1)]
+    snapshot = warehouse.silver.read_latest().select("id_offre", "titre_poste")
+    assert rows_of(snapshot) == [("edited", "Data new"), ("once", "Data Analyst")]
+
+
 def test_a_bronze_file_from_a_year_ago_is_refined_once(spark, warehouse):
     bronze.land_responses(warehouse, responses(spark, TUESDAY, official("recent")))
     silver.refine_bronze(warehouse, JULY[7])
@@ -85,7 +104,8 @@ def test_a_bronze_file_from_a_year_ago_is_refined_once(spark, warehouse):
     for now in JULY[8:10]:
         silver.refine_bronze(warehouse, now)
 
-    assert rows_of(warehouse.silver.read_latest().select("id_offre")) == [("recent",), ("restored",)]
+    snapshot = warehouse.silver.read_latest()
+    assert rows_of(snapshot.select("id_offre")) == [("recent",), ("restored",)]
     assert [row[1] for row in rows_of(warehouse.screening_log.read())] == [1, 1, 0]
 
 
@@ -135,7 +155,7 @@ def test_old_formats_gain_the_skills_and_link_columns(spark, warehouse):
     gold.load_snapshot(warehouse, ids(spark, schemas.SILVER, "b").drop(*later), MONDAY)
 
     offers = spark.read.parquet(*warehouse.offers.read().inputFiles())
-    assert offers.columns == schemas.OFFERS.names
+    assert offers.columns == schemas.TRACKED_OFFERS.names
     assert rows_of(offers.select("id_offre", *later)) == [
         ("a", None, None),
         ("b", "Non renseigné", f"{FRANCE_TRAVAIL_PAGE}b"),
@@ -212,6 +232,26 @@ def test_failed_key_checks_are_reported_and_do_not_stop_the_build(spark, warehou
     assert warehouse.mart("dim_localisations").read().count() == 1
 
 
+def test_another_session_finds_all_names_and_sees_a_rebuild(spark, warehouse):
+    first = ids(spark, schemas.OFFERS, "1", competences_tech="sql", nom_entreprise="Alpha")
+    reporting.publish_star_schema(replace(warehouse, initial_offers=first))
+    reopened = Warehouse(spark.newSession(), warehouse.root)
+    names = ["silver_offres", "stg_offres", *gold.GOLD_VIEWS, *reporting.MARTS]
+    sizes = "SELECT " + ", ".join(f"(SELECT count(*) FROM {name})" for name in names)
+    assert reporting.run_statement(reopened, sizes).first() == (1,) * 9
+
+    gold.load_snapshot(warehouse, ids(spark, schemas.SILVER, "2"), MONDAY)
+    reporting.publish_star_schema(warehouse)
+    assert reporting.run_statement(reopened, "SELECT * FROM fact_offres").count() == 2
+
+
+def test_alerts_are_pending_without_receipts_or_a_ledger(spark, tmp_path):
+    queued = ids(spark, schemas.QUEUED_ALERTS, "1", alert_no=4, channel="telegram")
+    queued.write.parquet(str(tmp_path / "queued_alerts.parquet"))
+    pending = pending_alerts(spark, str(tmp_path))
+    assert pending.collect() == [("1", "telegram", 4, None, None, 0, None)]
+
+
 def test_the_dashboard_gets_its_list_and_counts(spark, warehouse):
     offers = ids(spark, schemas.OFFERS, "b", "a", competences_tech="sql", url_offre="link")
     headline = reporting.refresh_dashboard(replace(warehouse, initial_offers=offers))

@@ -6,13 +6,7 @@ from hypothesis import strategies as st
 from tests.awkward_rows import JULY
 from tests.support import frame, rows_of
 from vivier import schemas
-from vivier.operators.upsert import (
-    TRACKED_OFFERS,
-    fold_snapshots,
-    merge_arrivals,
-    not_in,
-    upsert_offers,
-)
+from vivier.operators.upsert import fold_snapshots, merge_arrivals, upsert_offers
 from vivier.scratch import stage
 
 # One column that a load refreshes and one that it keeps.
@@ -43,7 +37,7 @@ def test_order_and_repeats_do_not_matter(spark, stored, lines, chance):
     def table(schema, names, rows):
         return frame(spark, schema, [dict(zip(names, row, strict=True)) for row in rows])
 
-    offers = table(TRACKED_OFFERS, OFFER, [(key, *stored[key], JULY[0]) for key in stored])
+    offers = table(schemas.TRACKED_OFFERS, OFFER, [(key, *stored[key], JULY[0]) for key in stored])
     arriving = [(*place, key, *values) for place, (key, values) in lines.items()] * 2
     chance.shuffle(arriving)
     expected = loaded_one_by_one(stored, lines)
@@ -53,5 +47,5 @@ def test_order_and_repeats_do_not_matter(spark, stored, lines, chance):
 
     for increment in (arriving[::2], arriving[1::2]):
         merged = merge_arrivals(offers, fold_snapshots(table(schemas.SNAPSHOTS, LINE, increment)))
-        offers = stage(not_in(offers, merged).unionByName(merged), "test")
+        offers = stage(merged, "test")
     assert rows_of(offers.select(*OFFER)) == expected

@@ -27,10 +27,12 @@ from vivier.queries import (
     streams,
     streams_sql,
 )
+from vivier.session import sibling_session
 
 STATEMENTS = {
     daily.daily_run: daily_sql.OFFERS_AFTER_DAILY_RUN,
     daily.scheduled_runs_with_retry: daily_sql.OFFERS_AFTER_TWO_RUNS,
+    daily.record_lineage: daily_sql.RECORD_FATES,
     bronze.bronze_ingest: bronze_sql.BRONZE_INGEST,
     bronze.response_rejects: bronze_sql.RESPONSE_REJECTS,
     bronze.source_health: bronze_sql.SOURCE_HEALTH,
@@ -62,12 +64,14 @@ STATEMENTS = {
     history.listing_spells: history_sql.LISTING_SPELLS,
     history.daily_offer_flow: history_sql.DAILY_OFFER_FLOW,
     history.vacancy_groups: history_sql.VACANCY_GROUPS,
+    history.vacancy_catalog: history_sql.VACANCY_CATALOG,
     history.board_overlap: history_sql.BOARD_OVERLAP,
     history.employer_name_groups: history_sql.EMPLOYER_NAME_GROUPS,
     history.employer_ranking: history_sql.EMPLOYER_RANKING,
     history.listing_survival: history_sql.LISTING_SURVIVAL,
     history.collection_anomalies: history_sql.COLLECTION_ANOMALIES,
     marts.star_schema_build: marts_sql.KEY_CHECKS,
+    marts.star_schema_sql: marts_sql.SKILLS_BY_COMPANY_AND_ZONE,
     marts.stg_offres: marts_sql.STG_OFFRES,
     marts.fact_offres: marts_sql.FACT_OFFRES,
     marts.dim_entreprises: marts_sql.DIM_ENTREPRISES,
@@ -99,6 +103,7 @@ STATEMENTS = {
     market.pay_outliers: market_sql.PAY_OUTLIERS,
     alerts.render_alerts: alerts_sql.RENDERED_ALERTS,
     alerts.alert_outbox: alerts_sql.ALERT_OUTBOX,
+    alerts.pending_alerts: alerts_sql.PENDING_ALERTS,
     alerts.ledger_update: alerts_sql.UPDATED_LEDGER,
     alerts.alert_retry_queue: alerts_sql.ALERT_RETRY_QUEUE,
     alerts.ledger_reconciliation: alerts_sql.LEDGER_RECONCILIATION,
@@ -111,6 +116,7 @@ STATEMENTS = {
     streams.stream_skill_demand: streams_sql.WEEKLY_SKILL_DEMAND,
     streams.stream_offer_expiry: streams_sql.OFFER_STATES,
     streams.stream_delivery_latency: streams_sql.DELIVERY_LATENCIES,
+    streams.stream_end_to_end: streams_sql.OFFERS_AFTER_CHAINED_STREAMS,
 }
 
 
@@ -135,7 +141,7 @@ def comparisons(spark, request):
     folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
     pool = ThreadPoolExecutor(5)
     yield {
-        (query, folder): pool.submit(compare, spark.newSession(), query, folders[folder])
+        (query, folder): pool.submit(compare, sibling_session(spark), query, folders[folder])
         for query, folder in cases
     }
     pool.shutdown(cancel_futures=True)

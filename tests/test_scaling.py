@@ -2,7 +2,9 @@
 
 import random
 import re
+from contextlib import contextmanager
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, physical_plan, rows_of
 from vivier.operators.snapshots import newest_snapshot
-from vivier.operators.upsert import mark_new, prepare_batch, upsert_offers
+from vivier.plans.alerting import queue_alerts
 from vivier.plans.gold import load_snapshot
 from vivier.queries import (
     bronze,
@@ -26,7 +28,7 @@ from vivier.queries import (
 )
 from vivier.queries.inputs import CLOCK
 from vivier.relational.components import linked_groups
-from vivier.relational.lookups import look_up
+from vivier.relational.lookups import MAX_LISTED_KEYS, look_up
 from vivier.relational.percentiles import exact_percentiles
 from vivier.relational.ranking import numbered
 from vivier.scratch import stage
@@ -54,7 +56,8 @@ def groups_by_search(memberships: list[tuple[int, int]]) -> set[frozenset]:
     return {frozenset(group) for group in groups if len(group) > 1}
 
 
-def test_linked_groups_follow_long_chains_and_hubs(spark, as_if_large):
+@pytest.mark.parametrize("edges_per_task", [20, 100_000])
+def test_linked_groups_follow_long_chains_and_hubs(spark, as_if_large, edges_per_task):
     chance = random.Random(2)
     chain = [(node + step, node) for node in range(300) for step in (0, 1)]
     hub = [(node, 1000) for node in range(1000, 2000)]
@@ -62,8 +65,8 @@ def test_linked_groups_follow_long_chains_and_hubs(spark, as_if_large):
     memberships = chain + hub + scattered + [(9000, 9000), (9000, 9000)]
     rows = [{"node": node, "link": link} for node, link in memberships]
 
-    found = {}
-    for node, component in linked_groups(frame(spark, "node long, link long", rows)).collect():
+    found, table = {}, frame(spark, "node long, link long", rows)
+    for node, component in linked_groups(table, edges_per_task).collect():
         found.setdefault(component, []).append(node)
 
     assert {frozenset(nodes) for nodes in found.values()} == groups_by_search(memberships)
@@ -120,20 +123,68 @@ def test_results_are_the_same_when_nothing_is_small(spark, awkward_dir, as_if_la
     assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
 
 
-def test_a_load_does_not_shuffle_a_bucketed_offer_table(spark, warehouse, sample_dir, as_if_large):
-    stored = read_table(spark, sample_dir, "silver_offres")
-    warehouse = replace(warehouse, initial_offers=stored, offer_buckets=5)
-    snapshot = newest_snapshot(read_table(spark, sample_dir, "silver_snapshots"))
-    warehouse.offers.write(stored)
-    batch = stage(mark_new(prepare_batch(snapshot, CLOCK), stored), "test")
+@contextmanager
+def plans_written(spark):
+    """Collects the plan of every table that is written within the block."""
+    plans, frame_class = [], type(spark.range(0))
+    writer_of = frame_class.write.fget
 
-    load_snapshot(warehouse, snapshot, CLOCK)
+    def write(rows):
+        plans.append(physical_plan(rows))
+        return writer_of(rows)
+
+    whole_paths = changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    with whole_paths, patch.object(frame_class, "write", property(write)):
+        yield plans
+
+
+def shuffled_scans(plan: str) -> list[str]:
+    """The file scans that have a shuffle above them, with no broadcast in between."""
+    scans, above = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(step := line.lstrip(" :+-"))
+        above = [(level, name) for level, name in above if level < depth]
+        if step.startswith("FileScan") and above and above[-1][1] == "Exchange":
+            scans.append(step)
+        if step.startswith(("Exchange", "BroadcastExchange")):
+            above.append((depth, step.split()[0]))
+    return scans
+
+
+def test_a_load_writes_its_changes_only_and_shuffles_no_stored_row(
+    spark, warehouse, sample_dir, as_if_large
+):
+    stored = warehouse.offers.write(read_table(spark, sample_dir, "silver_offres"))
+    snapshot = newest_snapshot(read_table(spark, sample_dir, "silver_snapshots"))
+    with plans_written(spark) as plans:
+        load_snapshot(warehouse, snapshot, CLOCK)
 
+    assert any("Bucketed: true" in plan for plan in plans)
+    shuffled = "".join(scan for plan in plans for scan in shuffled_scans(plan))
+    assert "silver_snapshots" in shuffled and "/offers/" not in shuffled
     loaded = warehouse.offers.read()
     assert_matches_sql(loaded, loads_sql.LOADED_OFFERS, sample_dir)
-    assert len(loaded.inputFiles()) <= 2 * 5
-    plan = physical_plan(upsert_offers(*warehouse.offers.join_sides(batch)))
-    assert "Bucketed: true" in plan and "ENSURE_REQUIREMENTS" not in plan
+    written = spark.read.parquet(*set(loaded.inputFiles()) - set(stored.inputFiles()))
+    assert written.count() == loaded.subtract(stored).count()
+
+    load_snapshot(warehouse, snapshot, CLOCK)
+    assert set(warehouse.offers.read().inputFiles()) == set(loaded.inputFiles())
+
+
+@pytest.mark.parametrize("nb_offers", [3, MAX_LISTED_KEYS + 1])
+def test_alerts_on_a_small_increment_shuffle_no_history(spark, warehouse, large_dir, nb_offers):
+    stored = read_table(spark, large_dir, "silver_offres")
+    warehouse = replace(warehouse, initial_ledger=read_table(spark, large_dir, "notified_ids"))
+    warehouse.outbox.append(read_table(spark, large_dir, "queued_alerts"))
+    offers = frame(spark, stored.schema, [{"id_offre": f"new {n}"} for n in range(nb_offers)])
+
+    history_is_large = changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "40k"})
+    with history_is_large, plans_written(spark) as plans:
+        queue_alerts(warehouse, offers, known=stored)
+
+    assert warehouse.outbox.read().where("id_offre LIKE 'new %'").count() == 2 * nb_offers
+    cut_down = r"PushedFilters: \[[^]]*In\(id_offre|BroadcastHashJoin .* LeftSemi"
+    assert len(re.findall(cut_down, plans[-1])) >= 3
 
 
 @pytest.mark.parametrize(

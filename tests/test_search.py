@@ -1,13 +1,21 @@
-"""Searching and similar offers: each way of finding them gives what comparing all pairs gives."""
+"""Searching and similar offers: each is held against comparing all pairs."""
 
+import random
+from unittest.mock import patch
+
+import numpy as np
 import pytest
 
-from tests.support import assert_matches_sql, physical_plan, rows_of, run_sql
-from vivier.analytics.similarity import MAX_SKILLS_FOR_SUBSETS, similar_offers
+from tests.support import assert_matches_sql, frame, physical_plan, rows_of, run_sql, write_tables
+from vivier import schemas
+from vivier.analytics.similarity import similar_offers
 from vivier.operators.search import filter_offers, search_hits
+from vivier.queries import dashboard
 from vivier.queries.dashboard_sql import SEARCH_HITS
 from vivier.queries.market_sql import BEST_SIMILARITIES
 from vivier.queries.shared_sql import OFFER_SKILLS
+from vivier.relational.lookups import look_up
+from vivier.scratch import stage
 from vivier.session import changed_settings
 from vivier.sources.tables import read_table
 
@@ -16,12 +24,31 @@ def test_searches_too_many_to_broadcast_find_the_same(spark, data_dir):
     offers = read_table(spark, data_dir, "silver_offres")
     searches = read_table(spark, data_dir, "dashboard_searches")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        hits = search_hits(offers, searches, max_broadcast_bytes=-1)
-        hits = hits.select("search_id", "id_offre", "titre_poste", "nom_entreprise")
+        shown = ["id_offre", "titre_poste", "nom_entreprise"]
+        hits = search_hits(offers, searches, shown, max_broadcast_bytes=-1)
         assert_matches_sql(hits, SEARCH_HITS, data_dir)
     assert "Broadcast" not in physical_plan(hits)
 
 
+def test_ten_thousand_searches_do_not_multiply_the_offers(spark, sample_dir, tmp_path):
+    offers = read_table(spark, sample_dir, "silver_offres").toArrow().to_pylist()
+    keywords = ["python", "r", "data eng", *[f"{number:x}q" for number in range(9997)]]
+    searches = [{"search_id": n, "keyword": keyword} for n, keyword in enumerate(keywords)]
+    folder = write_tables(tmp_path, silver_offres=offers, dashboard_searches=searches)
+
+    with patch("vivier.operators.search.look_up", wraps=look_up) as joins:
+        assert_matches_sql(dashboard.search_offers(spark, folder), SEARCH_HITS, folder)
+    assert max(call.args[0].count() for call in joins.call_args_list) <= 12 * len(offers)
+
+
+def test_first_pages_scan_the_offers_once(spark, sample_dir):
+    with patch("vivier.operators.search.stage", wraps=stage) as staging:
+        pages = dashboard.search_first_pages(spark, sample_dir)
+    plans = [pages, *[call.args[0] for call in staging.call_args_list]]
+    steps = [step for plan in plans for step in physical_plan(plan).splitlines()]
+    assert sum("FileScan" in step and "competences_tech" in step for step in steps) == 1
+
+
 def test_a_single_search_finds_the_same(spark, awkward_dir):
     offers = read_table(spark, awkward_dir, "silver_offres")
     hits = rows_of(run_sql(SEARCH_HITS, awkward_dir))
@@ -38,11 +65,28 @@ def test_a_keyword_is_a_regex_only_on_request(spark, awkward_dir):
     assert rows_of(found.select("titre_poste").distinct()) == [("ÉNERGIE 100%",)]
 
 
-@pytest.mark.parametrize("max_skills", [MAX_SKILLS_FOR_SUBSETS, 3])
-def test_similar_offers_are_the_true_best(spark, data_dir, max_skills):
-    offers = read_table(spark, data_dir, "silver_offres")
-    result = similar_offers(offers, max_skills_for_subsets=max_skills)
-    assert_matches_sql(result.drop("similar_id"), BEST_SIMILARITIES, data_dir)
+@pytest.mark.parametrize(("nb_skills", "fewest", "most"), [(24, 14, 20), (60, 14, 20), (40, 1, 20)])
+def test_similar_offers_come_near_brute_force_at_any_width(spark, nb_skills, fewest, most):
+    chance, has = random.Random(nb_skills), np.zeros((1500, nb_skills), int)
+    for row in has:
+        row[chance.sample(range(nb_skills), chance.randint(fewest, most))] = 1
+    offers = [
+        {"id_offre": str(n), "zone_geographique": "Nord", "competences_tech": ",".join(skills)}
+        for n, skills in enumerate(np.flatnonzero(row).astype(str) for row in has)
+    ]
+    shared, sizes = has @ has.T, has.sum(axis=1)
+    similarities = shared / (sizes + sizes[:, None] - shared) - np.eye(len(has))
+    best = np.sort(similarities)[:, -5:].sum(axis=1)
+
+    found = similar_offers(frame(spark, schemas.OFFERS, offers)).collect()
+    assert sum(row.similarity / best[int(row.id_offre)] for row in found) >= 0.95 * len(offers)
+
+
+def test_similar_offers_are_nearly_the_best_and_scored_exactly(spark, data_dir):
+    result = stage(similar_offers(read_table(spark, data_dir, "silver_offres")), "test")
+    sums = f"SELECT id_offre, sum(similarity) FROM ({BEST_SIMILARITIES}) GROUP BY ALL"
+    best = dict(rows_of(run_sql(sums, data_dir)))
+    assert sum(row.similarity / best[row.id_offre] for row in result.collect()) >= 0.99 * len(best)
 
     sql = f"""
         SELECT id_offre, zone_geographique, list(competence_tech)

@@ -15,6 +15,7 @@ from tests.awkward_rows import FILES, JULY
 from tests.support import arrow_table, frame, rows_of
 from vivier import schemas
 from vivier.filesystem import exists
+from vivier.queries.bronze import source_health
 from vivier.scratch import scratch_folder, staged
 from vivier.session import changed_settings
 from vivier.sources.appended import AppendedTable
@@ -97,6 +98,21 @@ def test_the_number_of_buckets_can_change_between_writes(spark, tmp_path):
     assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
 
 
+def test_buckets_double_as_a_table_grows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIRS, "key", bucket_bytes=20_000, max_patches=1)
+    assert len(table.write(pairs(spark, **{f"key{n}": n for n in range(50)})).inputFiles()) == 4
+    table.patch(spark.range(5000).select(F.md5(F.hex("id")), "id").toDF("key", "value"))
+    table.patch(pairs(spark, key0=-1))
+    assert len(table.read().inputFiles()) == 16 and table.read().count() == 5050
+
+
+def test_reading_and_parsing_leave_the_session_as_it_was(spark, awkward_dir):
+    other = spark.newSession()
+    before = other.conf.getAll
+    source_health(other, awkward_dir).collect()
+    assert other.conf.getAll == before
+
+
 def test_a_staged_table_is_removed_even_if_the_job_fails(spark):
     with pytest.raises(RuntimeError), staged(pairs(spark, a=1), "test") as table:
         file = table.inputFiles()[0]

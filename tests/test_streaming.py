@@ -15,7 +15,8 @@ from vivier.plans.gold import load_snapshot
 from vivier.queries import streams, streams_sql
 from vivier.sources.tables import read_table
 from vivier.streaming import ingest, loading, monitors
-from vivier.streaming.arrivals import read_arrivals, replay
+from vivier.streaming.arrivals import await_job, read_arrivals, replay
+from vivier.streaming.chain import start_chain
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def deliver(spark, tmp_path):
             if old:
                 backdate(inbox / name)
         query = start(read_arrivals(spark, str(inbox), schema))
-        query.awaitTermination()
+        await_job(query)
         return query
 
     return run
@@ -87,6 +88,67 @@ def test_an_offer_is_alerted_even_if_the_upserts_were_quicker(spark, warehouse,
     assert rows_of(warehouse.outbox.read().select("id_offre")) == [("1",), ("1",)]
 
 
+def test_a_batch_load_keeps_what_the_streams_know(spark, warehouse, deliver):
+    arrive = partial(deliver, partial(loading.start_upserts, warehouse), schemas.SNAPSHOTS)
+    arrive(line(2, 1, "newest"))
+    unrelated = {**line(3, 1, "other"), "id_offre": "2"}
+    load_snapshot(warehouse, frame(spark, schemas.SNAPSHOTS, [unrelated]), JULY[3])
+    arrive(line(1, 1, "late"))
+    deliver(partial(loading.start_alerts, warehouse), schemas.SNAPSHOTS)
+
+    offers = warehouse.offers.read().select("id_offre", "titre_poste", "type_contrat")
+    assert rows_of(offers) == [("1", "newest", "late"), ("2", "other", "other")]
+    assert rows_of(warehouse.outbox.read().select("id_offre")) == [("1",), ("1",)]
+
+
+def test_neither_a_late_line_nor_a_late_snapshot_undoes_a_newer_one(spark, warehouse, deliver):
+    def title_after_loading(day: int, value: str) -> str:
+        load_snapshot(warehouse, frame(spark, schemas.SNAPSHOTS, [line(day, 1, value)]), JULY[11])
+        return warehouse.offers.read().first().titre_poste
+
+    def title_after_streaming(day: int, value: str) -> str:
+        deliver(partial(loading.start_upserts, warehouse), schemas.SNAPSHOTS, line(day, 1, value))
+        return warehouse.offers.read().first().titre_poste
+
+    assert title_after_loading(0, "steady") == title_after_loading(4, "steady") == "steady"
+    assert title_after_streaming(2, "passing") == "steady"
+    assert title_after_streaming(6, "edited") == title_after_loading(5, "steady") == "edited"
+
+
+def test_the_chain_survives_losing_the_last_commit_of_every_step(warehouse, deliver):
+    def answer(number: int, day: int, title: str) -> dict:
+        return response(number, {"resultats": [official("1", title)]}, run_ts=JULY[day])
+
+    arrive = partial(deliver, partial(start_chain, warehouse), schemas.RESPONSES)
+    arrive(answer(2, 5, "Data new"), response(9, "busy", status=503))
+    for job in ("landing", "refining", "upserts", "alerts"):
+        forget_last_commit(warehouse, job)
+    arrive()
+    arrive(answer(1, 0, "Data old"), answer(2, 5, "Data new"), answer(3, 6, "Comptable"), old=True)
+
+    offers = warehouse.offers.read().select("titre_poste", "date_insertion")
+    assert rows_of(offers) == [("Data new", JULY[0])]
+    assert rows_of(warehouse.outbox.read().select("channel")) == [("discord",), ("telegram",)]
+    assert quarantined_responses(ingest.streamed_bronze(warehouse)).count() == 1
+
+
+def test_the_receipts_of_one_offer_and_day_reach_several_tasks(spark, warehouse, tmp_path):
+    receipt = {"id_offre": "1", "channel": "telegram", "status": 200, "sent_at": JULY[0]}
+    receipts = [{**receipt, "receipt_id": number} for number in range(400)]
+    tables = {
+        "lines": frame(spark, schemas.SNAPSHOTS, [line(0, 1, "hot")]),
+        "receipts": frame(spark, schemas.RECEIPTS, receipts),
+    }
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / name))
+    arriving = [read_arrivals(spark, str(tmp_path / name), tables[name].schema) for name in tables]
+    await_job(monitors.start_delivery_latency(warehouse, *arriving))
+
+    files = Path(monitors.delivery_latencies(warehouse).path).glob("*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 400 > max(sizes)
+
+
 def test_replayed_alerts_are_each_worded_from_one_line(spark, data_dir):
     alerts = rows_of(streams.stream_alerts(spark, data_dir))
     possible = rows_of(run_sql(streams_sql.POSSIBLE_ALERTS, data_dir))

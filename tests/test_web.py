@@ -85,6 +85,15 @@ def test_alerts_are_posted_until_delivered_or_given_up(spark, warehouse, network
     assert warehouse.receipts.read().select("receipt_id").distinct().count() == 5
 
 
+def test_by_default_an_alert_is_never_given_up(spark, warehouse, network):
+    alerting.queue_alerts(warehouse, frame(spark, schemas.SILVER, [{"id_offre": "1"}]))
+    refusals = [{"receipt_id": n, "id_offre": "1", "channel": "discord"} for n in range(50)]
+    warehouse.receipts.append(frame(spark, schemas.RECEIPTS, refusals))
+    url = ENDPOINTS["discord"]
+    alerting.send_alerts(warehouse, {"discord": url}, network.client({url: (204, "")}))
+    assert len(network.calls(url)) == 1
+
+
 def test_a_channel_without_an_endpoint_is_left_alone(spark, warehouse, network):
     alerting.queue_alerts(warehouse, frame(spark, schemas.SILVER, [{"id_offre": "1"}]))
     url = ENDPOINTS["discord"]

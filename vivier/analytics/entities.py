@@ -31,8 +31,8 @@ def _with_component(rows: DataFrame, node: str, detail: str, memberships: DataFr
     return grouped.withColumn("component", F.coalesce("component", node))
 
 
-def _listings(sightings: DataFrame) -> DataFrame:
-    """One row per ID and board, with its first run and the vacancy that it belongs to."""
+def vacancy_links(sightings: DataFrame) -> DataFrame:
+    """Each ID as a ``node``, with a ``link`` for each long description and page that it has had."""
     usable = sightings.where(is_usable_id("id"))
     text, url = F.col("description"), F.col("url_offre")
     page = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
@@ -41,8 +41,14 @@ def _listings(sightings: DataFrame) -> DataFrame:
         F.when(url.startswith("http"), digest(page)),
     )
     links = usable.select(F.col("id").alias("node"), F.explode(evidence).alias("link"))
+    return links.dropna().distinct()
+
+
+def _listings(sightings: DataFrame) -> DataFrame:
+    """One row per ID and board, with its first run and the vacancy that it belongs to."""
+    usable = sightings.where(is_usable_id("id"))
     listings = usable.groupBy("id", "source").agg(F.min("run_ts").alias("run_ts"))
-    return _with_component(listings, "id", "source", links.dropna().distinct())
+    return _with_component(listings, "id", "source", vacancy_links(sightings))
 
 
 def _vacancies(listings: DataFrame) -> DataFrame:

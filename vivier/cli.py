@@ -27,7 +27,8 @@ from vivier.sources.tables import read_ledger
 from vivier.sources.warehouse import Warehouse
 from vivier.sources.web import DEFAULT_CLIENT, Client
 from vivier.streaming import ingest, loading, monitors
-from vivier.streaming.arrivals import read_arrivals
+from vivier.streaming.arrivals import await_job, read_arrivals
+from vivier.streaming.chain import start_chain
 
 STREAMS = ("landing", "refining", "upserts", "alerts", "skill-demand", "tracking", "latency")
 
@@ -52,6 +53,13 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=False)
+
+
 def _collect(warehouse: Warehouse, args: Namespace) -> None:
     """Send search requests to the boards and land their answers."""
     requests = warehouse.spark.read.schema(schemas.REQUESTS).json(args.requests, mode="FAILFAST")
@@ -100,7 +108,7 @@ def _compact(warehouse: Warehouse, args: Namespace) -> None:
 def _send(warehouse: Warehouse, args: Namespace) -> None:
     """Post the outbox's undelivered alerts, and record deliveries in the ledger."""
     client = Client(nb_connections=args.connections, pause_seconds=args.pause)
-    alerting.send_alerts(warehouse, args.endpoints, client)
+    alerting.send_alerts(warehouse, args.endpoints, client, args.max_attempts)
 
 
 def _receipts(warehouse: Warehouse, args: Namespace) -> None:
@@ -115,15 +123,14 @@ def _dashboard(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _search(warehouse: Warehouse, args: Namespace) -> None:
-    """Show the newest stored offers that match a search."""
+    """List the stored offers that match a search, newest first."""
     hits = filter_offers(warehouse.offers.read(), args.zone, args.company, args.keyword, args.regex)
-    hits.select(*LISTED_COLUMNS).orderBy(*newest_first()).show(truncate=False)
+    _deliver(hits.select(*LISTED_COLUMNS).orderBy(*newest_first()), args)
 
 
 def _sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run SQL on the views offres, stg_offres and gold_*."""
-    gold.publish_views(warehouse.offers.read())
-    warehouse.spark.sql(args.statement).show(truncate=False)
+    """Run SQL on silver_offres, stg_offres, gold_*, fact_offres and dim_*."""
+    _deliver(reporting.run_statement(warehouse, args.statement), args)
 
 
 def _superseded(warehouse: Warehouse, _: Namespace) -> None:
@@ -140,6 +147,9 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         return read_arrivals(spark, f"{args.inbox}/{table}", schemas.INPUT_TABLES[table])
 
     match args.job:
+        case "chain":
+            responses = arriving("api_responses")
+            query = start_chain(warehouse, responses, rules, _channels(args), interval)
         case "landing":
             query = ingest.start_landing(warehouse, arriving("api_responses"), interval)
         case "refining":
@@ -157,7 +167,7 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
         case "latency":
             lines, receipts = arriving("silver_snapshots"), arriving("delivery_receipts")
             query = monitors.start_delivery_latency(warehouse, lines, receipts, interval)
-    query.awaitTermination()
+    await_job(query)
 
 
 def _job_options() -> ArgumentParser:
@@ -209,7 +219,6 @@ def _parser() -> ArgumentParser:
     job("compact", _compact).add_argument("archive")
     job("receipts", _receipts).add_argument("receipts")
     job("dashboard", _dashboard)
-    job("sql", _sql).add_argument("statement")
     job("superseded", _superseded)
 
     collect, send = job("collect", _collect), job("send", _send)
@@ -219,6 +228,10 @@ def _parser() -> ArgumentParser:
     for command in (collect, send):
         command.add_argument("--connections", type=int, default=DEFAULT_CLIENT.nb_connections)
         command.add_argument("--pause", type=float, default=DEFAULT_CLIENT.pause_seconds)
+    send.add_argument("--max-attempts", type=int, help="skip alerts that have failed this often")
+
+    sql = job("sql", _sql)
+    sql.add_argument("statement")
 
     search = job("search", _search)
     search.add_argument("keyword", nargs="?", default="")
@@ -227,7 +240,7 @@ def _parser() -> ArgumentParser:
     search.add_argument("--regex", action="store_true", help="read the keyword as a regex")
 
     stream = job("stream", _stream)
-    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("job", choices=["chain", *STREAMS])
     stream.add_argument("inbox")
     stream.add_argument("--interval", help='keep running, for instance every "1 minute"')
 
@@ -235,7 +248,9 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="Run a named query on a folder of input tables.")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
-    query.add_argument("--out", help="a new folder for the result as Parquet (default: show it)")
+    for command in (query, search, sql):
+        command.add_argument("--out", help="a new folder for the whole result, as Parquet")
+        command.add_argument("--rows", type=int, default=20, help="how many to show otherwise")
     return parser
 
 
@@ -249,11 +264,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = get_session(settings=dict(args.conf))
     if args.command == "query":
-        result = named_queries()[args.name](spark, args.data_dir)
-        if args.out:
-            result.write.parquet(args.out)
-        else:
-            result.show(truncate=60)
+        _deliver(named_queries()[args.name](spark, args.data_dir), args)
         return
 
     warehouse = Warehouse(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from vivier.functions.messages import (
 )
 from vivier.functions.text import is_usable_id
 from vivier.operators.silver import resolve_urls
-from vivier.operators.upsert import not_in
+from vivier.operators.upsert import place_of
 from vivier.relational.rows import dedup_first
 
 _ALERT = ["id_offre", "channel"]
@@ -35,10 +33,22 @@ def outbox_rows(offers: DataFrame, channels: Channels = DEFAULT_CHANNELS) -> Dat
     return render_alerts(offers).select("id_offre", alerts)
 
 
-def unstored_offers(lines: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first Silver line of each offer that is not stored yet, with its link repaired."""
-    first = dedup_first(lines.where(is_usable_id("id_offre")), ["id_offre"], order)
-    return resolve_urls(not_in(first, stored), "id_offre")
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The first Silver line of each offer, with its link repaired."""
+    first = dedup_first(lines.where(is_usable_id("id_offre")), ["id_offre"], [place_of(lines)])
+    return resolve_urls(first, "id_offre")
+
+
+def first_queued(queued: DataFrame) -> DataFrame:
+    """From an outbox that another job filled, the first alert per usable ID and known channel."""
+    postable = queued.where(is_usable_id("id_offre") & F.col("channel").isin(TELEGRAM, DISCORD))
+    return dedup_first(postable, _ALERT, ["alert_no"])
+
+
+def with_alert_counts(offers: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Add ``nb_alertes``, each offer's number of rows in the outbox."""
+    counts = outbox.groupBy("id_offre").agg(F.count("*").alias("nb_alertes"))
+    return offers.join(counts, "id_offre", "left").fillna(0, "nb_alertes")
 
 
 def delivered_on(receipts: DataFrame, channel: str) -> DataFrame:
@@ -54,8 +64,8 @@ def update_ledger(ledger: DataFrame, receipts: DataFrame, channel: str = TELEGRA
 
 
 def pending_alerts(outbox: DataFrame, receipts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The outbox rows that were never delivered, tried or not, with their ``nb_attempts``."""
-    attempts = _attempts_per_alert(receipts).select(*_ALERT, "nb_attempts", "delivered")
+    """The outbox rows that were never delivered, with ``nb_attempts`` and any ``last_attempt``."""
+    attempts = _attempts_per_alert(receipts).drop("first_attempt", "last_status")
     alerts = outbox.join(attempts, _ALERT, "left").fillna({"nb_attempts": 0, "delivered": False})
     return _undelivered(alerts, ledger)
 

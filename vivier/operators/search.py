@@ -7,12 +7,14 @@ filters are checked on the pairs that meet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vivier.functions.text import provided
 from vivier.operators.reports import newest_first
-from vivier.relational.lookups import look_up
+from vivier.relational.lookups import among, look_up
 from vivier.relational.rows import top_per_group, with_pinned
 from vivier.scratch import stage
 
@@ -21,7 +23,7 @@ SEARCHED_COLUMNS = ("titre_poste", "competences_tech", "nom_entreprise")
 # Searches are broadcast up to this size, which holds some hundreds of them.
 MAX_BROADCAST_BYTES = 32 * 1024
 
-_GRAM_LENGTH = 3
+_GRAM_LENGTH = 4
 
 
 def filter_offers(
@@ -47,70 +49,95 @@ def filter_offers(
     return offers.where(F.greatest(*[text.contains(F.lower(F.lit(keyword))) for text in texts]))
 
 
-def _routes(kind: str, values: Column) -> Column:
-    return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
-
+def _routed_searches(searches: DataFrame) -> DataFrame:
+    def routes(kind: str, values: str) -> Column:
+        return F.transform(values, lambda value: F.concat(F.lit(f"{kind}:"), value))
 
-def _routed_searches(searches: DataFrame, by_keyword: bool) -> DataFrame:
-    keyword, zones = F.col("keyword"), F.col("zones")
-    routes = F.when(F.size("companies") > 0, _routes("company", F.col("companies")))
-    if by_keyword:
-        gram = F.substring(keyword, 1, _GRAM_LENGTH)
-        routes = routes.when(keyword != "", _routes("gram", F.array(gram)))
-    routes = routes.when(zones.isNotNull(), _routes("zone", zones)).otherwise(F.array(F.lit("all")))
-    return searches.withColumn("keyword", F.lower(F.coalesce(keyword, F.lit("")))).select(
-        "search_id", zones, keyword, F.explode(F.array_distinct(routes)).alias("route")
+    chosen = (
+        F.when(F.size("companies") > 0, routes("company", "companies"))
+        .when(F.col("zones").isNotNull(), routes("zone", "zones"))
+        .otherwise(F.array(F.lit("all")))
     )
+    keyword = F.lower(F.coalesce("keyword", F.lit(""))).alias("keyword")
+    route = F.explode(F.array_distinct(chosen)).alias("route")
+    return searches.select("search_id", "zones", keyword, route)
 
 
-def _grams(text: Column) -> Column:
-    """Every substring of one to three characters."""
-    pieces = [
-        F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{length}}}))."), 1)
-        for length in range(1, _GRAM_LENGTH + 1)
-    ]
-    return F.array_distinct(F.concat(*pieces))
+def _keywords_by_text(texts: DataFrame, routed: DataFrame) -> DataFrame:
+    """A written table of each distinct ``text`` that holds keywords, with those ``found``.
+
+    A keyword is filed under its first characters. A text meets it only if it has them somewhere.
+    """
+    text, keyword = F.col("text"), F.col("keyword")
+    keywords = routed.select(keyword).where(keyword != "").distinct()
+    keywords = stage(keywords.withColumn("gram", F.left(keyword, F.lit(_GRAM_LENGTH))), "keywords")
+    used = stage(keywords.select("gram").distinct(), "grams")
+    lengths = [length for (length,) in used.select(F.length("gram")).distinct().collect()]
+    grams = [F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{n}}})).")) for n in lengths]
+    grams = F.array_distinct(F.concat(F.array().cast("array<string>"), *grams))
+
+    asking = stage(texts.distinct(), "texts").withColumn("gram", F.explode(grams))
+    found = look_up(among(used, "gram")(asking), keywords, ["gram"], spread_by=text)
+    found = found.where(text.contains(keyword)).groupBy(text)
+    return stage(found.agg(F.collect_list(keyword).alias("found")), "keywords-by-text")
+
+
+def _with_keywords(searched: DataFrame, fields: list[str], routed: DataFrame) -> DataFrame:
+    """Each offer once with every ``keyword`` that stands in it, and once with the empty one."""
+    searched = stored = stage(searched, "offers")
+    by_text = _keywords_by_text(stored.select(F.explode(F.array(*fields)).alias("text")), routed)
+    for field in fields:
+        table = by_text.toDF(field, "_found")
+        searched = look_up(searched, table, [field], "id_offre", "left", census=stored)
+        searched = searched.withColumn(field, F.coalesce("_found", F.array())).drop("_found")
+    keywords = F.array_distinct(F.concat(F.array(F.lit("")), *fields))
+    return searched.withColumn("keyword", F.explode(keywords)).drop(*fields)
 
 
 def search_hits(
-    offers: DataFrame, searches: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    offers: DataFrame,
+    searches: DataFrame,
+    shown: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """One row per search and offer that it finds: ``search_id`` and the offer's columns.
+    """One row per search and offer that it finds: ``search_id`` and the ``shown`` columns.
 
     Searches that are measured to be few are broadcast, and offers are not shuffled. Beyond that,
-    searches without a company are filed under their keyword's first characters, so that an offer
-    meets only those whose keyword could stand in it, and routes that many offers take are salted.
+    the distinct keywords are first found in the distinct field values and become part of the join
+    key, so that an offer meets only the searches whose keyword it has.
     """
     texts = {f"_{name}": F.lower(provided(name)) for name in SEARCHED_COLUMNS}
-    searched = with_pinned(offers, **texts)
-    routes = F.array(
-        F.concat(F.lit("company:"), "nom_entreprise"),
-        F.concat(F.lit("zone:"), "zone_geographique"),
-        F.lit("all"),
+    needed = dict.fromkeys(["id_offre", *shown, *SEARCHED_COLUMNS, "zone_geographique"])
+    searched = with_pinned(offers.select(*needed), **texts)
+    route = F.explode(
+        F.array(
+            F.concat(F.lit("company:"), "nom_entreprise"),
+            F.concat(F.lit("zone:"), "zone_geographique"),
+            F.lit("all"),
+        )
     )
 
-    routed = _routed_searches(searches, by_keyword=False)
+    routed, zones, keyword = _routed_searches(searches), F.col("zones"), F.col("keyword")
     (size,) = routed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (size or 0) <= max_broadcast_bytes:
-        pairs = searched.withColumn("route", F.explode(routes)).join(F.broadcast(routed), "route")
+        has_keyword = keyword == ""
+        for name in texts:
+            has_keyword |= F.col(name).contains(keyword)
+        pairs = searched.withColumn("route", route).join(F.broadcast(routed), "route")
+        pairs = pairs.where(has_keyword)
     else:
-        routed = stage(_routed_searches(searches, by_keyword=True), "searches")
-        routes = F.concat(routes, _routes("gram", _grams(F.concat_ws(" ", *texts))))
-        asking = searched.withColumn("route", F.explode(routes))
-        pairs = look_up(asking, routed, ["route"], spread_by="id_offre")
+        routed = stage(routed, "searches")
+        asking = _with_keywords(searched, list(texts), routed).withColumn("route", route)
+        pairs = look_up(asking, routed, ["route", "keyword"], spread_by="id_offre")
 
-    zones, keyword = F.col("zones"), F.col("keyword")
     in_zone = zones.isNull() | F.array_contains(zones, F.col("zone_geographique"))
-    has_keyword = keyword == ""
-    for name in texts:
-        has_keyword |= F.col(name).contains(keyword)
-    return pairs.where(in_zone & has_keyword).select("search_id", *offers.columns)
+    return pairs.where(in_zone).select("search_id", *shown)
 
 
 def first_pages(offers: DataFrame, searches: DataFrame, page_size: int = 20) -> DataFrame:
     """Each search's newest hits and its number of hits; one row with ``rang`` 0 if it has none."""
     shown = ["id_offre", "titre_poste", "url_offre", "date_publication"]
-    hits = search_hits(offers, searches).select("search_id", *shown)
+    hits = stage(search_hits(offers, searches, shown), "hits")
     pages = top_per_group(hits, ["search_id"], newest_first(), page_size)
     asked = searches.select("search_id").unionByName(hits, allowMissingColumns=True)
     totals = asked.groupBy("search_id").agg(F.count("id_offre").alias("nb_hits"))

@@ -1,8 +1,8 @@
 """Merging Silver lines into the offer table.
 
-Stored rows are joined to the batch from the left, and new rows are added by a union. Unlike a full
-outer join, this lets Spark broadcast a batch that it measures to be small, and the wide stored
-table is then not shuffled at all. Both sides have one row per ID, so no key is hot.
+A batch is first compared with the stored offers, by ID and a digest of what it would refresh, so
+that only new and changed rows have to be written. Both sides have one row per ID, so no key is hot.
+Each stored row remembers the lines that it came from, which lets loads and streams share the table.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vivier import schemas
 from vivier.functions.dates import time_literal
-from vivier.functions.text import NOT_PROVIDED, any_term_pattern, is_usable_id
+from vivier.functions.text import NOT_PROVIDED, any_term_pattern, digest, is_usable_id
 from vivier.operators.silver import resolve_urls
 from vivier.relational.rows import conform_schema, dedup_last, row_count
 from vivier.rules import DEFAULT_RULES, Rules
@@ -34,10 +34,8 @@ REFRESHED = (
 # What stays as it was first loaded.
 KEPT = ("type_contrat", "nature_contrat", "date_publication", "date_insertion")
 
-_PLACE = schemas.columns(run_ts=schemas.TIME, line=schemas.LONG)
-
-# The offer table with the places of the lines that gave each row its refreshed and kept values.
-TRACKED_OFFERS = schemas.columns(schemas.OFFERS, refreshed_from=_PLACE, kept_from=_PLACE)
+# What a batch does to an offer. One that a later run has already refreshed counts as unchanged.
+INSERTED, CHANGED, UNCHANGED = "inserted", "changed", "unchanged"
 
 
 def zone_of(location: Column, rules: Rules = DEFAULT_RULES) -> Column:
@@ -61,6 +59,21 @@ def loadable_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return resolve_urls(lines.where(is_usable_id("id_offre")).withColumns(absent), "id_offre")
 
 
+def place_of(lines: DataFrame) -> Column:
+    """Where each line stands, whether it came in a snapshot, as a record or in a response."""
+
+    def part(name: str, *sources: str) -> Column:
+        present = [source for source in sources if source in lines.columns]
+        return F.coalesce(*present, F.lit(None)).cast(schemas.PLACE[name].dataType).alias(name)
+
+    return F.struct(
+        part("run_ts", "run_ts"),
+        part("source", "source"),
+        part("line", "line_no", "pos", "request_no"),
+        part("item", "item_index"),
+    )
+
+
 def prepare_batch(snapshot: DataFrame, now: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One snapshot as rows of the offer table: per ID its last line, inserted at ``now``.
 
@@ -68,7 +81,10 @@ def prepare_batch(snapshot: DataFrame, now: datetime, rules: Rules = DEFAULT_RUL
     """
     order = ["line_no"] if "line_no" in snapshot.columns else schemas.SILVER.names[1:]
     last = dedup_last(loadable_lines(snapshot, rules), ["id_offre"], order)
-    return conform_schema(last, schemas.OFFERS, date_insertion=time_literal(now))
+    if "run_ts" not in last.columns:
+        last = last.withColumn("run_ts", time_literal(now))
+    added = {"date_insertion": time_literal(now), "refreshed_from": place_of(last)}
+    return conform_schema(last, schemas.TRACKED_OFFERS, **added)
 
 
 def not_in(rows: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -78,33 +94,43 @@ def not_in(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     return rows
 
 
-def _with_incoming(stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-    incoming = batch.select("id_offre", F.struct(*REFRESHED).alias("incoming"))
-    return stored.join(incoming, "id_offre", how)
+def compare_batch(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per ID of the batch: its ``effect``, its place, and the new ``row`` unless unchanged."""
+    content = digest(F.to_json(F.struct(*REFRESHED)))
+    before = F.struct(content.alias("content"), "refreshed_from", "kept_from", *KEPT)
+    known = conform_schema(stored, schemas.TRACKED_OFFERS).select("id_offre", before.alias("old"))
+
+    old, place = F.col("old"), F.col("refreshed_from")
+    is_stale = old["refreshed_from"]["run_ts"] > place["run_ts"]
+    effect = (
+        F.when(old.isNull(), INSERTED)
+        .when(is_stale | (old["content"] == content), UNCHANGED)
+        .otherwise(CHANGED)
+    )
+    kept = [F.when(old.isNull(), F.col(name)).otherwise(old[name]).alias(name) for name in KEPT]
+    row = F.when(F.col("effect") != UNCHANGED, F.struct(*REFRESHED, *kept, "old.kept_from"))
+    compared = batch.join(known, "id_offre", "left").withColumn("effect", effect)
+    return compared.select("id_offre", "effect", place, row.alias("row"))
 
 
-def mark_new(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_new``, which holds for IDs that are not stored. Only the stored IDs are read."""
-    known = stored.select("id_offre", F.lit(False).alias("is_new"))
-    return batch.join(known, "id_offre", "left").fillna(True, "is_new")
+def changed_offers(compared: DataFrame) -> DataFrame:
+    """The stored form of the offers that a compared batch inserts or changes."""
+    rows = compared.where(F.col("effect") != UNCHANGED).select("*", "row.*")
+    return rows.select(*schemas.TRACKED_OFFERS.names)
 
 
 def upsert_offers(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The offer table after a batch with one row per ID. Nothing is ever deleted."""
-    if "is_new" not in batch.columns:
-        batch = mark_new(batch, stored)
-    incoming, is_new, names = F.col("incoming"), F.col("is_new"), schemas.OFFERS.names
-    untouched = incoming.isNull()
-    values = {name: F.when(untouched, F.col(name)).otherwise(incoming[name]) for name in REFRESHED}
-    refreshed = _with_incoming(stored, batch.where(~is_new), "left").withColumns(values)
-    return refreshed.select(*names).union(batch.where(is_new).select(*names))
+    """The offer table after a batch, compared or not, with one row per ID. Nothing is deleted."""
+    changes = changed_offers(batch if "effect" in batch.columns else compare_batch(stored, batch))
+    return not_in(conform_schema(stored, schemas.TRACKED_OFFERS), changes).union(changes)
 
 
 def load_stats(stored: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row on what loading the snapshot would do, without building the new table."""
     batch = dedup_last(loadable_lines(snapshot, rules), ["id_offre"], ["line_no"])
     current = stored.select("id_offre", F.struct(*REFRESHED).alias("current"))
-    effect = _with_incoming(current, batch, "inner").agg(
+    incoming = batch.select("id_offre", F.struct(*REFRESHED).alias("incoming"))
+    effect = current.join(incoming, "id_offre").agg(
         F.count_if(F.col("current") != F.col("incoming")).alias("nb_changed"),
         F.count_if(F.col("current") == F.col("incoming")).alias("nb_unchanged"),
     )
@@ -122,31 +148,35 @@ def load_stats(stored: DataFrame, snapshot: DataFrame, rules: Rules = DEFAULT_RU
 
 
 def _merged(tracked: DataFrame) -> DataFrame:
-    """Per ID, refreshed values from the greatest place and kept ones from the smallest.
+    """Per ID, refreshed values from the last line, and kept ones from the oldest run's last line.
 
     A row that was stored by other means has null places, which come before any other. The merge
     is associative and idempotent, so neither the order nor the repetition of rows matters.
     """
+    origin = F.col("kept_from")
+    age = F.struct(origin.isNull(), time_literal(datetime(2000, 1, 1)) - origin["run_ts"])
     merged = tracked.groupBy("id_offre").agg(
         F.max(F.struct("refreshed_from", *REFRESHED)).alias("newest"),
-        F.min(F.struct("kept_from", *KEPT)).alias("oldest"),
+        F.max(F.struct(age, origin, *KEPT)).alias("oldest"),
     )
-    return merged.select("id_offre", "newest.*", "oldest.*").select(*TRACKED_OFFERS.names)
+    return merged.select("id_offre", "newest.*", "oldest.*").select(*schemas.TRACKED_OFFERS.names)
 
 
 def fold_snapshots(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Fold any number of snapshots into one batch with the effect of loading them in order."""
-    line_no = F.col("line_no")
-    places = {
-        "date_insertion": F.col("run_ts"),
-        "refreshed_from": F.struct("run_ts", line_no.alias("line")),
-        # Within the oldest snapshot it is still the last line that counts.
-        "kept_from": F.struct("run_ts", F.bitwise_not(line_no).alias("line")),
-    }
+    place = place_of(lines)
+    places = {"date_insertion": F.col("run_ts"), "refreshed_from": place, "kept_from": place}
     return _merged(loadable_lines(lines, rules).withColumns(places))
 
 
-def merge_arrivals(tracked: DataFrame, folded: DataFrame) -> DataFrame:
-    """The new state of just those offers that the folded lines mention, however late they are."""
-    touched = tracked.join(folded.select("id_offre"), "id_offre", "left_semi")
+def merge_arrivals(touched: DataFrame, folded: DataFrame) -> DataFrame:
+    """The new state of offers, from their stored rows and from folded lines, however late."""
     return _merged(touched.unionByName(folded))
+
+
+def with_confirmations(tracked: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """Date each row's refreshed values by the last line that a load found to repeat them."""
+    latest = confirmations.groupBy("id_offre").agg(F.max("refreshed_from").alias("confirmed"))
+    dated = tracked.join(latest, "id_offre", "left")
+    place = F.greatest("refreshed_from", "confirmed")
+    return dated.withColumn("refreshed_from", place).drop("confirmed")

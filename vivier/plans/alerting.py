@@ -13,20 +13,29 @@ from vivier.functions.dates import time_literal, to_stamp
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
 from vivier.operators.alerts import outbox_rows, pending_alerts, update_ledger
 from vivier.operators.upsert import not_in
+from vivier.relational.lookups import among
 from vivier.relational.rows import dedup_last
+from vivier.scratch import staged
 from vivier.sources.warehouse import Warehouse
 from vivier.sources.web import DEFAULT_CLIENT, Client, post_alerts
 
-# An alert that has failed this often is given up; it stays in the outbox.
-MAX_ATTEMPTS = 5
-
 
 def queue_alerts(
-    warehouse: Warehouse, offers: DataFrame, channels: Channels = DEFAULT_CHANNELS
+    warehouse: Warehouse,
+    offers: DataFrame,
+    channels: Channels = DEFAULT_CHANNELS,
+    known: DataFrame | None = None,
 ) -> None:
-    """Append an alert per channel for each of the distinct offers, unless announced or queued."""
-    unannounced = not_in(offers, warehouse.ledger.read())
-    warehouse.outbox.append_missing(outbox_rows(unannounced, channels))
+    """Append an alert per channel for each distinct offer that is not known, announced or queued.
+
+    Those three tables hold all history, so each is cut down to the offers' IDs before any join.
+    """
+    with staged(offers, "candidates") as candidates:
+        mentioned = among(candidates, "id_offre")
+        skipped = [table for table in (warehouse.ledger.read(), known) if table is not None]
+        alerts = outbox_rows(not_in(candidates, *map(mentioned, skipped)), channels)
+        queued = mentioned(warehouse.outbox.read())
+        warehouse.outbox.append(alerts.join(queued, list(warehouse.outbox.keys), "left_anti"))
 
 
 def alert_new_offers(
@@ -50,16 +59,16 @@ def send_alerts(
     warehouse: Warehouse,
     endpoints: Mapping[str, str],
     client: Client = DEFAULT_CLIENT,
-    max_attempts: int = MAX_ATTEMPTS,
+    max_attempts: int | None = None,
 ) -> None:
     """Post every undelivered alert to its channel's URL, keep the receipts and update the ledger.
 
-    A failed alert is tried again by the next call. Delivery is at least once: if a task is lost
-    after posting, its receipts are lost with it.
+    A failed alert is tried again by every later call, unless it has had ``max_attempts``. Delivery
+    is at least once: if a task is lost after posting, its receipts are lost with it.
     """
     receipts = warehouse.receipts
     pending = pending_alerts(warehouse.outbox.read(), receipts.read(), warehouse.ledger.read())
-    due = pending.where(F.col("nb_attempts") < max_attempts)
+    due = pending if max_attempts is None else pending.where(F.col("nb_attempts") < max_attempts)
     receipts.append(post_alerts(due, endpoints, client))
     record_deliveries(warehouse, receipts.read())
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivier import schemas
 from vivier.functions.dates import time_literal, to_stamp
 from vivier.operators import reports
 from vivier.operators.marts import stg_offres
-from vivier.operators.upsert import fold_snapshots, mark_new, prepare_batch, upsert_offers
-from vivier.relational.rows import row_count
+from vivier.operators.upsert import (
+    CHANGED,
+    INSERTED,
+    UNCHANGED,
+    changed_offers,
+    compare_batch,
+    fold_snapshots,
+    prepare_batch,
+    upsert_offers,
+)
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import staged
 from vivier.session import run_together
@@ -27,7 +35,8 @@ GOLD_VIEWS = {
 
 def publish_views(offers: DataFrame) -> None:
     """Let SQL in this session read the offers, their staging view and the three Gold views."""
-    offers.createOrReplaceTempView("offres")
+    for name in ("silver_offres", "offres"):
+        offers.createOrReplaceTempView(name)
     stg_offres(offers).createOrReplaceTempView("stg_offres")
     for name, report in GOLD_VIEWS.items():
         counts = report(offers)
@@ -49,19 +58,32 @@ def replay_snapshots(
 
 
 def _load(warehouse: Warehouse, batch: DataFrame, now: datetime) -> None:
-    """New offers are noted before the table is written, since afterwards they are no longer new."""
-    table, run = warehouse.offers, to_stamp(time_literal(now))
-    stored = table.read()
-    with staged(mark_new(batch.select(*schemas.OFFERS.names), stored), "batch") as marked:
-        if table.is_unwritten() or not marked.isEmpty():
-            new = marked.where("is_new").withColumn("run", run)
+    """Write the table whole the first time, and from then on only what is new or changed."""
+    spark, table, run = warehouse.spark, warehouse.tracked_offers, to_stamp(time_literal(now))
+    stored, batch = table.join_sides(batch)
+    with staged(compare_batch(stored, batch), "batch") as compared:
+        effect, effects = F.col("effect"), compared.groupBy("effect").count()
+        counted, nb_before = run_together(spark, effects.collect, stored.count)
+        counts = Counter(dict(counted))
+
+        # New offers are noted before the table is written, since afterwards they are no longer new.
+        if counts[INSERTED]:
+            new = changed_offers(compared.where(effect == INSERTED)).withColumn("run", run)
             warehouse.new_offers.append_missing(new, scope=F.col("run") == run)
-            table.write(upsert_offers(*table.join_sides(marked)))
+        if counts[UNCHANGED]:
+            by_own_run = compared.withColumn("run", to_stamp("refreshed_from.run_ts"))
+            warehouse.confirmations.append(by_own_run.where(effect == UNCHANGED))
+        if table.is_unwritten():
+            table.write(upsert_offers(stored, compared))
+        elif counts[INSERTED] or counts[CHANGED]:
+            table.patch(changed_offers(compared))
 
-    loaded = table.read()
-    sizes = {"nb_before": row_count(stored), "nb_after": row_count(loaded)}
-    counts = warehouse.spark.range(1).withColumns({"run_ts": time_literal(now), **sizes})
-    counts = counts.withColumn("nb_inserted", counts.nb_after - counts.nb_before)
+    sizes = {"nb_before": nb_before, "nb_inserted": counts[INSERTED]}
+    sizes["nb_after"] = sum(sizes.values())
+    logged = {name: F.lit(size).cast("long") for name, size in sizes.items()}
+    entry = spark.range(0, 1, 1, 1).withColumns({"run_ts": time_literal(now), **logged})
     run_together(
-        warehouse.spark, lambda: warehouse.load_log.append(counts), lambda: publish_views(loaded)
+        spark,
+        lambda: warehouse.load_log.append(entry),
+        lambda: publish_views(warehouse.offers.read()),
     )

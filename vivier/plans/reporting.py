@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from vivier.operators import marts, reports
 from vivier.operators.quality import quality_report
+from vivier.plans.gold import publish_views
 from vivier.session import run_together
 from vivier.sources.warehouse import Warehouse
 
@@ -35,6 +36,26 @@ def build_star_schema(warehouse: Warehouse) -> DataFrame:
     return warehouse.report("key_checks").write(quality_report(written, CHECKED_KEYS))
 
 
+def publish_star_schema(warehouse: Warehouse) -> None:
+    """Rebuild the star schema, and see to it that the output folder alone holds all SQL needs."""
+    offers = warehouse.tracked_offers
+    takeover = [lambda: offers.write(offers.read())] if offers.is_unwritten() else []
+    run_together(warehouse.spark, lambda: build_star_schema(warehouse), *takeover)
+
+
+def run_statement(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Answer SQL on the offers, their views and, once it is built, the star schema.
+
+    Any session can do so, given the output folder; nothing is rebuilt. The names are bound anew on
+    each call, so they always give the tables' newest versions, and stay bound for ``spark.sql``.
+    """
+    publish_views(warehouse.offers.read())
+    for name in MARTS:
+        if not warehouse.mart(name).is_unwritten():
+            warehouse.mart(name).read().createOrReplaceTempView(name)
+    return warehouse.spark.sql(statement)
+
+
 def refresh_dashboard(warehouse: Warehouse) -> DataFrame:
     """Write the dashboard's offer list, skill counts and zone counts; return its headline row."""
     offers = warehouse.offers.read()

@@ -39,11 +39,22 @@ def alert_outbox(
     """
     warehouse = warehouse_of(spark, data_dir, with_ledger=True)
     snapshot = newest_snapshot(read_table(spark, data_dir, "silver_snapshots"))
-    new = alerts.unstored_offers(snapshot, warehouse.offers.read(), ["line_no"])
-    queue_alerts(warehouse, new, channels)
+    queue_alerts(warehouse, alerts.first_lines(snapshot), channels, known=warehouse.offers.read())
     return warehouse.outbox.read()
 
 
+def pending_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox rows that a sender should post now, with their attempts so far.
+
+    An alert is pending until it is delivered, however old it is and however often it was refused.
+    Of an offer that was queued twice, the first wording counts. The ledger vouches for Telegram
+    only, and absent receipts or an absent ledger count as empty. Nothing is sent.
+    """
+    queued = alerts.first_queued(read_table(spark, data_dir, "queued_alerts"))
+    receipts = read_table(spark, data_dir, "delivery_receipts", optional=True)
+    return alerts.pending_alerts(queued, receipts, ledger(spark, data_dir))
+
+
 def ledger_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record every offer delivered on Telegram; return the ledger as written.
 
@@ -99,5 +110,5 @@ def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     snapshot = newest_snapshot(read_table(spark, data_dir, "silver_snapshots"))
     new = not_in(prepare_batch(snapshot, CLOCK), read_table(spark, data_dir, "silver_offres"))
-    hits = search_hits(new, read_table(spark, data_dir, "dashboard_searches"))
-    return hits.select("search_id", "id_offre", "titre_poste", "nom_entreprise", "url_offre")
+    shown = ["id_offre", "titre_poste", "nom_entreprise", "url_offre"]
+    return search_hits(new, read_table(spark, data_dir, "dashboard_searches"), shown)

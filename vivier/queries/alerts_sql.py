@@ -49,6 +49,16 @@ SELECT id_offre, true FROM delivery_receipts ANTI JOIN notified_ids USING (id_of
 WHERE channel = 'telegram' AND status = 200
 """
 
+PENDING_ALERTS = f"""
+SELECT id_offre, channel, alert_no, message, payload,
+    count(DISTINCT receipt_id) AS nb_attempts, max(sent_at) AS last_attempt
+FROM (FROM queued_alerts QUALIFY alert_no = min(alert_no) OVER (PARTITION BY id_offre, channel))
+LEFT JOIN delivery_receipts USING (id_offre, channel)
+WHERE {usable("id_offre")}
+    AND (channel = 'discord' OR (channel = 'telegram' AND id_offre NOT IN (FROM notified_ids)))
+GROUP BY ALL HAVING NOT bool_or({DELIVERED})
+"""
+
 ALERT_RETRY_QUEUE = f"""
 SELECT id_offre, channel, count(DISTINCT receipt_id) AS nb_attempts, min(sent_at) AS first_attempt,
     max(sent_at) AS last_attempt, last(status ORDER BY sent_at, receipt_id) AS last_status

@@ -7,7 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vivier.analytics.lineage import trace_records
 from vivier.functions.dates import time_literal
+from vivier.operators.alerts import with_alert_counts
 from vivier.plans.bronze import land_responses
 from vivier.plans.daily import load_latest_snapshot, run_daily, update_gold
 from vivier.plans.silver import refine_bronze
@@ -56,5 +58,15 @@ def scheduled_runs_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     load_latest_snapshot(warehouse, CLOCK)
     update_gold(warehouse, CLOCK)
 
-    alerts = warehouse.outbox.read().groupBy("id_offre").agg(F.count("*").alias("nb_alertes"))
-    return warehouse.offers.read().join(alerts, "id_offre", "left").fillna(0, "nb_alertes")
+    return with_alert_counts(warehouse.offers.read(), warehouse.outbox.read())
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the daily job does with each record that the boards returned, and why.
+
+    It answers "why was this offer not announced?" without running the job. ``fate`` names the step
+    at which the record ends, and ``failed_test`` the first screening test that it fails.
+    """
+    responses = read_table(spark, data_dir, "api_responses")
+    stored = read_table(spark, data_dir, "silver_offres", optional=True)
+    return trace_records(responses, stored, ledger(spark, data_dir))

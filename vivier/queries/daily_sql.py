@@ -1,8 +1,8 @@
 """The results of :mod:`vivier.queries.daily` in DuckDB SQL."""
 
-from vivier.queries.bronze_sql import LANDED_RECORDS, harmonized
+from vivier.queries.bronze_sql import LANDED_RECORDS, RESPONSE_RECORDS, harmonized
 from vivier.queries.loads_sql import batch, upserted
-from vivier.queries.shared_sql import CLOCK, usable
+from vivier.queries.shared_sql import CLOCK, screening_tests, usable
 from vivier.queries.silver_sql import shaped
 
 _EARLIER_CLOCK = "TIMESTAMP '2026-07-10 00:00:00'"
@@ -18,6 +18,10 @@ def _after_run(stored: str, landed: str, clock: str) -> str:
     return upserted(stored, batch(snapshot, clock))
 
 
+EXPECTED_ALERTS = """
+    CASE WHEN id_offre IN (SELECT id_offre FROM silver_offres UNION FROM notified_ids)
+        THEN 0 ELSE 2 END::BIGINT AS nb_alertes"""
+
 OFFERS_AFTER_DAILY_RUN = f"""
 WITH survivors AS {_SURVIVORS} SELECT * FROM {_after_run("silver_offres", "true", CLOCK)}
 """
@@ -25,7 +29,31 @@ WITH survivors AS {_SURVIVORS} SELECT * FROM {_after_run("silver_offres", "true"
 OFFERS_AFTER_TWO_RUNS = f"""
 WITH survivors AS {_SURVIVORS},
 first_run AS {_after_run("silver_offres", f"run_ts < {_EARLIER_CLOCK}", _EARLIER_CLOCK)}
-SELECT *, CASE WHEN id_offre IN (SELECT id_offre FROM silver_offres UNION FROM notified_ids)
-    THEN 0 ELSE 2 END::BIGINT AS nb_alertes
-FROM {_after_run("first_run", "true", CLOCK)}
+SELECT *, {EXPECTED_ALERTS} FROM {_after_run("first_run", "true", CLOCK)}
+"""
+
+_FIRST_FAILED = " ".join(
+    f"WHEN NOT ({test}) THEN '{name}'" for name, test in screening_tests().items()
+)
+
+RECORD_FATES = f"""
+WITH judged AS (
+    SELECT *, CASE {_FIRST_FAILED} END AS failed,
+        row_number() OVER (PARTITION BY source, run_ts, offer_key
+            ORDER BY request_no DESC, item_index DESC) AS in_run
+    FROM {harmonized(RESPONSE_RECORDS)}
+), dropped AS (
+    SELECT *, CASE WHEN offer_key IS NULL THEN 'no_key' WHEN in_run > 1 THEN 'duplicate'
+        WHEN failed IS NOT NULL THEN 'screened_out'
+        WHEN NOT coalesce({usable("id")}, false) THEN 'no_id' END AS early
+    FROM judged
+)
+SELECT request_no, item_index, source, run_ts, id AS id_offre, CASE
+    WHEN early IS NOT NULL THEN early
+    WHEN row_number() OVER (PARTITION BY early, id
+        ORDER BY run_ts DESC, source DESC, request_no DESC, item_index DESC) > 1 THEN 'superseded'
+    WHEN id IN (SELECT id_offre FROM silver_offres) THEN 'updated'
+    WHEN id IN (FROM notified_ids) THEN 'inserted_no_alert' ELSE 'inserted_with_alert' END AS fate,
+    CASE WHEN early = 'screened_out' THEN failed END AS failed_test
+FROM dropped
 """

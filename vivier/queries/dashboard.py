@@ -101,8 +101,8 @@ def search_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     contain, literally and in any case. Unticking every zone finds nothing, whereas choosing no
     company means all of them.
     """
-    hits = search.search_hits(_offers(spark, data_dir), _searches(spark, data_dir))
-    return hits.select("search_id", "id_offre", "titre_poste", "nom_entreprise")
+    shown = ["id_offre", "titre_poste", "nom_entreprise"]
+    return search.search_hits(_offers(spark, data_dir), _searches(spark, data_dir), shown)
 
 
 def search_first_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vivier.analytics import entities, history
+from vivier.analytics import catalog, entities, history
 from vivier.operators.harmonize import latest_versions
 from vivier.sources.tables import read_table
 
@@ -59,6 +59,16 @@ def vacancy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.vacancy_groups(_sightings(spark, data_dir))
 
 
+def vacancy_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One full record for each vacancy of ``vacancy_groups``, merged from all its postings.
+
+    Only one board states pay and date, and the others cut descriptions short. So each field comes
+    from the newest posting that has it, skills from all of them, and the link from the newest.
+    ``is_target`` holds if any posting passes the screening.
+    """
+    return catalog.vacancy_catalog(_sightings(spark, data_dir))
+
+
 def board_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancies that each combination of boards carries, and which board had them first.
 

@@ -1,6 +1,7 @@
 """The results of :mod:`vivier.queries.history` in DuckDB SQL."""
 
-from vivier.queries.shared_sql import LATEST_VERSIONS, usable
+from vivier.queries.shared_sql import FOUND_SKILLS, LATEST_VERSIONS, link, passes, quoted, usable
+from vivier.rules import DEFAULT_RULES
 
 _SIGHTINGS = f"(SELECT * FROM unified_offers WHERE {usable('id')})"
 _VALUES = "intitule, entreprise_nom, lieu_libelle, type_contrat_libelle, salaire_libelle"
@@ -84,6 +85,24 @@ SELECT node AS id, component AS group_id, nb_ids, len(boards)::INT AS nb_sources
 FROM components JOIN vacancies USING (component)
 """
 
+_MERGED = "intitule entreprise_nom lieu_libelle nature_contrat salaire_libelle date_creation"
+
+_NEWEST_STATED = ", ".join(
+    f"""last({name} ORDER BY run_ts, source, pos)
+        FILTER ({name} NOT IN ('', 'nan', 'None', 'Non renseigné')) AS {name}"""
+    for name in _MERGED.split()
+)
+
+VACANCY_CATALOG = f"""{_VACANCIES}
+SELECT component AS group_id, count(*) AS nb_ids,
+    last(id ORDER BY run_ts, source, pos) AS latest_id, {_NEWEST_STATED},
+    coalesce(array_to_string(list_filter([{", ".join(map(quoted, DEFAULT_RULES.skills))}],
+        lambda skill: list_contains(flatten(list(skills)), skill)), ', '), '') AS competences_tech,
+    last({link("id")} ORDER BY run_ts, source, pos) AS url_offre, bool_or({passes()}) AS is_target
+FROM (SELECT *, {FOUND_SKILLS} AS skills FROM {LATEST_VERSIONS}) JOIN components ON id = node
+GROUP BY component
+"""
+
 BOARD_OVERLAP = f"""{_VACANCIES}
 SELECT array_to_string(boards, '+') AS sources, first_source, count(*) AS nb_vacancies,
     sum(nb_ids)::BIGINT AS nb_ids

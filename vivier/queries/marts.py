@@ -4,12 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vivier.functions.text import NOT_PROVIDED, SPACES
 from vivier.operators import marts
-from vivier.plans.reporting import build_star_schema
+from vivier.plans.reporting import build_star_schema, publish_star_schema, run_statement
 from vivier.queries.inputs import warehouse_of
 from vivier.scratch import stage
-from vivier.session import run_together
+from vivier.session import run_together, sibling_session
 from vivier.sources.tables import read_table
+from vivier.sources.warehouse import Warehouse
+
+DEMAND_BY_COMPANY_AND_ZONE = f"""
+WITH asked AS (
+    SELECT id_entreprise, id_localisation, date_publication,
+        explode(array_distinct(
+            transform(split(competences_tech, ','), piece -> md5(btrim(piece, '{SPACES}')))
+        )) AS id_competence
+    FROM fact_offres WHERE competences_tech NOT IN ('', '{NOT_PROVIDED}')
+), counted AS (
+    SELECT id_entreprise, id_localisation, id_competence,
+        count(*) AS nb_offres, max(date_publication) AS last_publication
+    FROM asked GROUP BY ALL
+)
+SELECT nom_entreprise, zone_geographique, nom_competence,
+    sum(nb_offres) AS nb_offres, max(last_publication) AS last_publication
+FROM counted
+JOIN dim_entreprises USING (id_entreprise)
+JOIN dim_competences USING (id_competence)
+LEFT JOIN dim_localisations USING (id_localisation)
+GROUP BY ALL
+"""
 
 
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +44,21 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star_schema(warehouse_of(spark, data_dir))
 
 
+def star_schema_sql(
+    spark: SparkSession, data_dir: str, statement: str = DEMAND_BY_COMPANY_AND_ZONE
+) -> DataFrame:
+    """Publish the star schema, and answer SQL on it in a session that knows only its folder.
+
+    By default the question is which company asks for which skill in which zone, with the number of
+    offers and the latest publication. A location stored under two zones counts in both.
+    """
+    warehouse = warehouse_of(spark, data_dir)
+    publish_star_schema(warehouse)
+    reopened = Warehouse(sibling_session(spark), warehouse.root)
+    reopened.report("answer").write(run_statement(reopened, statement))
+    return warehouse.report("answer").read()
+
+
 def stg_offres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offers with names trimmed, gaps filled and the publication date parsed.
 

@@ -81,3 +81,9 @@ FROM (SELECT localisation, zone_geographique, count(*) AS nb_offres FROM ({STG_O
       GROUP BY ALL)
 QUALIFY count(localisation) OVER (PARTITION BY localisation) > 1
 """
+
+SKILLS_BY_COMPANY_AND_ZONE = f"""
+SELECT o.nom_entreprise, o.zone_geographique, competence_tech AS nom_competence,
+    count(DISTINCT id_offre) AS nb_offres, max(o.date_publication) AS last_publication
+FROM ({STAR_JOIN}) o JOIN {MENTIONS} USING (id_offre) GROUP BY ALL
+"""

@@ -8,12 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivier.functions.variants import key_count
+from vivier.operators.alerts import with_alert_counts
 from vivier.plans.bronze import landed_records
 from vivier.queries.inputs import warehouse_of
 from vivier.sources.tables import read_table
 from vivier.sources.warehouse import Warehouse
 from vivier.streaming import ingest, loading, monitors
 from vivier.streaming.arrivals import replay
+from vivier.streaming.chain import start_chain
+
+
+def stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job as chained streams; return the final offers, each with its queued alerts.
+
+    Responses are landed, the written Bronze is refined, and the written Silver is merged into the
+    offers and raises alerts. A new offer is dated by the earliest run in which it passed. Neither
+    the order of arrival nor the restarts change the result.
+    """
+    warehouse = warehouse_of(spark, data_dir, with_ledger=True)
+    replay(partial(start_chain, warehouse), read_table(spark, data_dir, "api_responses"))
+    return with_alert_counts(warehouse.offers.read(), warehouse.outbox.read())
 
 
 def stream_bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:

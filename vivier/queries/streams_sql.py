@@ -1,10 +1,24 @@
 """The final results of :mod:`vivier.queries.streams` in DuckDB SQL."""
 
 from vivier.queries.alerts_sql import possible_alerts
-from vivier.queries.bronze_sql import HARMONIZED_RECORDS, RESPONSE_RECORDS
+from vivier.queries.bronze_sql import HARMONIZED_RECORDS, RESPONSE_RECORDS, harmonized
+from vivier.queries.daily_sql import EXPECTED_ALERTS
+from vivier.queries.loads_sql import batch, upserted
 from vivier.queries.shared_sql import DELIVERED, FOUND_SKILLS, passes, usable
 from vivier.queries.silver_sql import shaped
 
+_SURVIVORS = shaped(harmonized(RESPONSE_RECORDS), "run_ts, source, request_no, item_index")
+
+OFFERS_AFTER_CHAINED_STREAMS = f"""
+WITH lines AS (
+    FROM {batch(_SURVIVORS, "run_ts")} WHERE {usable("id_offre")}
+    QUALIFY row_number() OVER (
+        PARTITION BY id_offre, run_ts ORDER BY source DESC, request_no DESC, item_index DESC) = 1
+), oldest AS (FROM lines QUALIFY run_ts = min(run_ts) OVER (PARTITION BY id_offre)),
+newest AS (FROM lines QUALIFY run_ts = max(run_ts) OVER (PARTITION BY id_offre))
+SELECT *, {EXPECTED_ALERTS} FROM {upserted(upserted("silver_offres", "oldest"), "newest")}
+"""
+
 STREAMED_RECORDS = f"""
 SELECT request_no, item_index, source, run_ts, len(json_keys(item))::INT AS nb_keys,
     json_normalize(item)::VARCHAR AS item

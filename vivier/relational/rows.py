@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vivier.functions.variants import END_MARK
-from vivier.session import apply_defaults, shuffle_partitions
+from vivier.session import shuffle_partitions
 
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -27,10 +27,8 @@ def with_json(rows: DataFrame, text: Column, **types: str) -> DataFrame:
     """Parse ``text`` once. Add ``is_json``, and the value as each named type, or null if unfit.
 
     Spark's parser stops after the first value and would accept ``404 Not Found``, so the text is
-    parsed inside an array that must continue with a mark. A repeated key is valid JSON, and the
-    session is told to keep its last value instead of refusing the document.
+    parsed inside an array that must continue with a mark.
     """
-    apply_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
     whole = F.try_variant_get("_framed", "$[1]", "string").eqNullSafe(END_MARK)
     values = {
@@ -60,7 +58,9 @@ def top_per_group(
     return rows.withColumn("rang", place).where(F.col("rang") <= k)
 
 
-def dedup_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
+def dedup_first(
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]
+) -> DataFrame:
     """One row per key: the smallest by ``order``, where null is smaller than any value."""
     return top_per_group(rows, keys, order, 1).drop("rang")
 

@@ -23,8 +23,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# These change how fast the jobs run, not what they return.
-TUNING = {
+# What a session gets unless it has a value of its own. Only the first affects any result.
+PREFERENCES = {
+    # A repeated key is valid JSON, so its last value is kept instead of refusing the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Searching and parsing text costs far more per byte than opening a file does. A lower figure
     # spreads small inputs over more tasks, and packs more small archive files into one.
     "spark.sql.files.openCostInBytes": "256k",
@@ -38,22 +40,30 @@ def get_session(
 ) -> SparkSession:
     """Return a session with the settings that the jobs expect; the cluster supplies the rest."""
     builder = SparkSession.builder.appName("vivier").config(map={**SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark, TUNING)
+    return prepare_session((builder.master(master) if master else builder).getOrCreate())
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was made elsewhere the ``PREFERENCES`` that it leaves open."""
+    for key, value in left_unset(spark, PREFERENCES).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session with the same settings, but none of the same views."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def left_unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` for which the session has no value of its own."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
-    """Apply ``settings`` without overriding anything that the session sets itself."""
-    for key, value in left_unset(spark, settings).items():
-        spark.conf.set(key, value)
-
-
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` within the block."""

@@ -24,9 +24,10 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
 
 
 def write_bucketed(rows: DataFrame, path: str, key: str, nb_buckets: int, **options: str) -> None:
-    """Write ``rows`` to a new folder. A task writes a file for each bucket among its rows."""
+    """Write ``rows`` to a new folder. A task writes a sorted file per bucket among its rows."""
     with _catalog_entry(rows.sparkSession) as name:
-        rows.write.bucketBy(nb_buckets, key).saveAsTable(name, "parquet", path=path, **options)
+        writer = rows.write.bucketBy(nb_buckets, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=path, **options)
 
 
 def read_bucketed(

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vivier.filesystem import find, full_path
+from vivier.filesystem import find, full_path, stored_bytes
 from vivier.relational.rows import conform_schema, dedup_last
 from vivier.sources.bucketed import read_bucketed, write_bucketed
 from vivier.sources.tables import empty_table
 
 _PATCH, _BUCKETS = "-patch", "-buckets"
 
+MIN_BUCKETS = 4
+
 # Some clusters turn the marker off, so every write of a version asks for it.
 WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -50,7 +52,8 @@ class VersionedTable:
 
     ``initial`` is the content before the first write; it is read where it lies, not copied.
     Without ``schema`` the columns are those that were written. Patches and buckets need ``schema``
-    and ``key``. Once bucketed, a table keeps its buckets until a writer asks for another number.
+    and ``key``. Once bucketed, a table keeps its buckets until a writer asks for another number;
+    with ``bucket_bytes``, their number doubles whenever they would outgrow that size.
     """
 
     spark: SparkSession
@@ -60,6 +63,7 @@ class VersionedTable:
     initial: DataFrame | None = None
     max_patches: int = 16
     nb_buckets: int | None = None
+    bucket_bytes: int | None = None
 
     def read(self) -> DataFrame:
         """The current rows. Columns of the schema that were never written are null."""
@@ -68,18 +72,17 @@ class VersionedTable:
         if not patches:
             return rows
         amendments = self._scan(*patches).withColumn("_file", F.col("_metadata.file_path"))
-        newest = dedup_last(amendments, [self.key], ["_file"]).drop("_file")
+        newest = dedup_last(self._dealt_like(full, amendments), [self.key], ["_file"]).drop("_file")
         return self._without(rows, amendments).unionByName(newest)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as written."""
-        folder, nb_buckets = next_version(self.spark, self.path), self._wanted_buckets()
+        folder, nb_buckets = next_version(self.spark, self.path), self._wanted_buckets(rows)
         if not nb_buckets:
             rows.write.options(**WITH_MARKER).parquet(folder)
         else:
             # Rows that derive from a version with the same buckets already lie in the right tasks.
-            full, patches = self._current()
-            if patches or _nb_buckets(full) != nb_buckets:
+            if _nb_buckets(self._current()[0]) != nb_buckets:
                 rows = rows.repartition(nb_buckets, self.key)
             folder += f"{_BUCKETS}{nb_buckets}"
             write_bucketed(rows, folder, self.key, nb_buckets, **WITH_MARKER)
@@ -90,20 +93,21 @@ class VersionedTable:
 
         After ``max_patches`` patches the table is written in full, which keeps reads cheap.
         """
-        if len(self._current()[1]) < self.max_patches:
+        full, patches = self._current()
+        if len(patches) < self.max_patches:
             rows.write.options(**WITH_MARKER).parquet(next_version(self.spark, self.path) + _PATCH)
         else:
-            self.write(self._without(self.read(), rows).unionByName(rows))
+            self.write(self._without(self.read(), rows).unionByName(self._dealt_like(full, rows)))
 
     def join_sides(self, other: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The current rows and ``other``, set up to join bucket by bucket if there are buckets."""
-        if nb_buckets := self._wanted_buckets():
-            return self.read().hint("merge"), other.repartition(nb_buckets, self.key)
-        return self.read(), other
+        full, _ = self._current()
+        rows = self.read().hint("merge") if _nb_buckets(full) else self.read()
+        return rows, self._dealt_like(full, other)
 
     def is_unwritten(self) -> bool:
-        """Whether no write has been completed yet."""
-        return not complete_versions(self.spark, self.path)
+        """Whether the table has yet to be written in full, and so still depends on ``initial``."""
+        return self._current()[0] is None
 
     def superseded(self) -> list[str]:
         """The folders that no new reader needs. Expiring them is left to the table's owner."""
@@ -117,8 +121,16 @@ class VersionedTable:
         full = max((name for name in names if not name.endswith(_PATCH)), default=None)
         return full, [name for name in names if not full or name > full]
 
-    def _wanted_buckets(self) -> int | None:
-        return self.nb_buckets or _nb_buckets(self._current()[0])
+    def _wanted_buckets(self, rows: DataFrame) -> int | None:
+        present = _nb_buckets(self._current()[0])
+        if self.nb_buckets or not self.bucket_bytes:
+            return self.nb_buckets or present
+        needed = 1 << ((stored_bytes(rows) or 0) // self.bucket_bytes).bit_length()
+        return max(needed, present or MIN_BUCKETS)
+
+    def _dealt_like(self, version: str | None, rows: DataFrame) -> DataFrame:
+        nb_buckets = _nb_buckets(version)
+        return rows.repartition(nb_buckets, self.key) if nb_buckets else rows
 
     def _read_full(self, name: str) -> DataFrame:
         if nb_buckets := _nb_buckets(name):

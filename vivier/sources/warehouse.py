@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,14 +15,16 @@ from vivier.sources.appended import AppendedTable
 from vivier.sources.snapshots import SnapshotStore
 from vivier.sources.versioned import VersionedTable, next_version
 
+OFFER_BUCKET_BYTES = 256 * 1024**2
+
 
 @dataclass(frozen=True)
 class Warehouse:
     """All tables under one ``root``. Jobs share nothing but what they write here.
 
     ``initial_offers`` and ``initial_ledger`` take over an existing offer table and ledger. They
-    count until the warehouse has written its own, and are never changed. With ``offer_buckets``
-    the offer table is written in that many buckets, and loads no longer shuffle it.
+    count until the warehouse has written its own, and are never changed. The offer table is written
+    in buckets, so that loads do not shuffle it: ``offer_buckets`` of them, or as its size requires.
     """
 
     spark: SparkSession
@@ -39,12 +41,11 @@ class Warehouse:
 
     @property
     def bronze(self) -> AppendedTable:
-        """Raw records (``area=records``) and failed responses (``area=quarantine``)."""
+        """Raw records, failed responses and overridden keys, each in an ``area`` of their own."""
         return AppendedTable(
             self.spark,
             f"{self.root}/bronze",
             columns(schemas.LANDING, area=TEXT, board=TEXT, run=TEXT),
-            keys=("source", "run_ts", "request_no", "item_index"),
             partitions=("area", "board", "run"),
             file_format="json",
         )
@@ -81,8 +82,20 @@ class Warehouse:
             key="id_offre",
             initial=self.initial_offers,
             nb_buckets=self.offer_buckets,
+            bucket_bytes=OFFER_BUCKET_BYTES,
         )
 
+    @property
+    def tracked_offers(self) -> VersionedTable:
+        """The same table with the lines that each row came from; every writer goes through this."""
+        return replace(self.offers, schema=schemas.TRACKED_OFFERS)
+
+    @property
+    def confirmations(self) -> AppendedTable:
+        """The lines that loads found to change nothing, by their run. Only late lines need them."""
+        schema = columns(id_offre=TEXT, refreshed_from=schemas.PLACE, run=TEXT)
+        return AppendedTable(self.spark, f"{self.root}/confirmations", schema, partitions=("run",))
+
     @property
     def new_offers(self) -> AppendedTable:
         """The offers that each load inserted, from which alerts are raised."""

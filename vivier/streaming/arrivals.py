@@ -15,6 +15,8 @@ from vivier.scratch import scratch_folder
 from vivier.session import changed_settings, run_together, shuffle_partitions
 from vivier.sources.appended import EVERY_FILE
 
+Job = StreamingQuery | list[StreamingQuery]
+
 # A backlog is worked off in increments of this size, which bounds what any one task can get.
 MAX_INCREMENT_BYTES = 64 * 1024**3
 
@@ -30,7 +32,18 @@ def read_arrivals(
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments: int = 3) -> None:
+def await_job(job: Job) -> None:
+    """Wait until all of a job's queries have ended. If one fails, the others are stopped."""
+    running = list(job) if isinstance(job, list) else [job]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+def replay(start: Callable[..., Job], *tables: DataFrame, increments: int = 3) -> None:
     """Feed whole stored tables to the job that ``start`` starts, one stream per table.
 
     Every row is dealt to one of the increments, regardless of its time, so rows arrive late and
@@ -48,8 +61,8 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, increments:
             if exists(spark, waiting := f"{folder}/waiting/increment={number}"):
                 move(spark, waiting, f"{folder}/inbox/{number}")
         with changed_settings(spark, sized):
-            query = start(*streams)
-        query.awaitTermination()
+            job = start(*streams)
+        await_job(job)
 
 
 def _dealt_out(table: DataFrame, increments: int) -> str:

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vivier import schemas
 from vivier.operators.responses import unpack_responses
 from vivier.operators.silver import judge_records
-from vivier.plans.bronze import with_landing_place
+from vivier.plans.bronze import only_records, with_landing_place
+from vivier.relational.rows import conform_schema
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.sources.appended import AppendedTable
 from vivier.sources.stream_sinks import append_to
@@ -39,8 +40,14 @@ def start_landing(
     return append_to(with_landing_place(rows), table, checkpoint, interval)
 
 
+def landed_stream(warehouse: Warehouse) -> DataFrame:
+    """The records that :func:`start_landing` writes, as a stream for :func:`start_refining`."""
+    return only_records(streamed_bronze(warehouse).read_stream())
+
+
 def _streamed_silver(warehouse: Warehouse) -> AppendedTable:
-    schema = schemas.columns(schemas.BRONZE_RECORDS, schemas.SILVER, area=schemas.TEXT)
+    in_response = schemas.columns(request_no=schemas.LONG, item_index=schemas.INT)
+    schema = schemas.columns(schemas.BRONZE_RECORDS, in_response, schemas.SILVER, area=schemas.TEXT)
     path = f"{warehouse.root}/streamed/silver"
     return AppendedTable(warehouse.spark, path, schema, partitions=("area",))
 
@@ -54,16 +61,23 @@ def start_refining(
     """Append the Silver row of each record that passes, and set unreadable items aside.
 
     Both go out in one write, so each record is parsed once. There is no state and no shuffle.
+    Records are numbered by ``pos``, or by their place in a response if they come from the landing.
     """
     unreadable = ~F.col("readable")
     wanted = judge_records(records, rules).where(unreadable | F.col("passed"))
     rows = wanted.withColumns(
         {
             "area": F.when(unreadable, UNREADABLE).otherwise(OFFERS),
-            "item": F.when(unreadable, F.col("item")),
+            "item": F.when(unreadable, F.col("item").cast("string")),
         }
     )
-    return append_to(rows, _streamed_silver(warehouse), warehouse.checkpoint("refining"), interval)
+    table, checkpoint = _streamed_silver(warehouse), warehouse.checkpoint("refining")
+    return append_to(conform_schema(rows, table.schema), table, checkpoint, interval)
+
+
+def refined_stream(warehouse: Warehouse) -> DataFrame:
+    """The Silver rows that :func:`start_refining` writes, as a stream of lines to load."""
+    return _streamed_silver(warehouse).read_stream().where(F.col("area") == OFFERS).drop("item")
 
 
 def refined_rows(warehouse: Warehouse) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vivier.functions.dates import to_stamp
 from vivier.functions.messages import DEFAULT_CHANNELS, Channels
-from vivier.operators.alerts import unstored_offers
-from vivier.operators.upsert import TRACKED_OFFERS, fold_snapshots, merge_arrivals
+from vivier.operators.alerts import first_lines
+from vivier.operators.upsert import fold_snapshots, merge_arrivals, with_confirmations
 from vivier.plans.alerting import queue_alerts
+from vivier.relational.lookups import among
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import staged
 from vivier.sources.stream_sinks import for_each_increment
-from vivier.sources.versioned import VersionedTable
 from vivier.sources.warehouse import Warehouse
 
 
@@ -28,13 +27,18 @@ def start_upserts(
     """Merge each increment into the warehouse's offers, writing only the offers that it mentions.
 
     Each row remembers which lines it came from. A late line therefore cannot undo a newer one, and
-    an increment that is applied twice changes nothing.
+    an increment that is applied twice changes nothing. The same holds against batch loads that ran
+    in between. Only the stored rows of the increment's IDs are fetched.
     """
-    table = _tracked_offers(warehouse)
+    table = warehouse.tracked_offers
 
     def merge(increment: DataFrame) -> None:
         with staged(fold_snapshots(increment, rules), "increment") as folded:
-            table.patch(merge_arrivals(table.read(), folded))
+            mentioned = among(folded, "id_offre")
+            oldest_run = folded.agg(to_stamp(F.min("refreshed_from.run_ts"))).scalar()
+            later = warehouse.confirmations.read().where(F.col("run") >= oldest_run)
+            touched = with_confirmations(mentioned(table.read()), mentioned(later))
+            table.patch(merge_arrivals(touched, folded))
 
     return for_each_increment(lines, merge, warehouse.checkpoint("upserts"), interval)
 
@@ -53,11 +57,7 @@ def start_alerts(
     """
 
     def alert(increment: DataFrame) -> None:
-        known = _tracked_offers(warehouse).read().where(F.col("kept_from").isNull())
-        queue_alerts(warehouse, unstored_offers(increment, known, ["run_ts", "line_no"]), channels)
+        known = warehouse.tracked_offers.read().where(F.col("kept_from").isNull())
+        queue_alerts(warehouse, first_lines(increment), channels, known)
 
     return for_each_increment(lines, alert, warehouse.checkpoint("alerts"), interval)
-
-
-def _tracked_offers(warehouse: Warehouse) -> VersionedTable:
-    return replace(warehouse.offers, schema=TRACKED_OFFERS)

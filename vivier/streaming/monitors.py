@@ -13,6 +13,7 @@ from vivier.functions.messages import is_delivered
 from vivier.functions.skills import found_skills
 from vivier.functions.text import is_usable_id
 from vivier.operators.screening import screen
+from vivier.relational.rows import union_sources
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.schemas import DAY, LONG, SIGHTING_ORDER, TEXT, TIME, columns
 from vivier.sources.appended import AppendedTable
@@ -65,14 +66,17 @@ def start_offer_tracking(
 ) -> StreamingQuery:
     """Follow each offer's first and last sighting, its runs and its latest title.
 
-    Sightings are combined before the shuffle, and an offer's state holds one time per run however
-    often the boards repeat it. Only the offers that an increment touches are written.
+    Sightings are combined before the shuffle, and an offer's state has a fixed size: its runs are
+    remembered one by one, under keys of their own. Only the offers that an increment touches are
+    written.
     """
-    usable = sightings.where(is_usable_id("id"))
-    states = usable.groupBy("id").agg(
+    usable = sightings.where(is_usable_id("id")).select("id", "intitule", *SIGHTING_ORDER)
+    new_runs = without_repeats(usable.select("id", "run_ts")).withColumn("new_run", F.lit(True))
+    events = union_sources(usable, new_runs)
+    states = events.groupBy("id").agg(
         F.min("run_ts").alias("first_seen"),
         F.max("run_ts").alias("last_seen"),
-        F.size(F.collect_set("run_ts")).cast("long").alias("nb_runs"),
+        F.count("new_run").alias("nb_runs"),
         F.max_by("intitule", F.struct(*SIGHTING_ORDER)).alias("intitule"),
     )
     patch, checkpoint = _offer_states(warehouse).patch, warehouse.checkpoint("offer_tracking")
@@ -95,20 +99,29 @@ def delivery_latencies(warehouse: Warehouse) -> AppendedTable:
 
 
 def start_delivery_latency(
-    warehouse: Warehouse, lines: DataFrame, receipts: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    receipts: DataFrame,
+    interval: str | None = None,
+    nb_salts: int = 4,
 ) -> StreamingQuery:
     """Match each delivery with the snapshots of the 24 hours before it that hold its offer.
 
     The day is part of the join key: a snapshot waits for deliveries on its own day and the next.
-    The state of a much-repeated offer is thus spread over days, and a delivery probes one day.
+    Within a day, an offer's receipts are dealt to ``nb_salts`` keys by their number, and the
+    snapshot waits under each. The state depends on ``nb_salts``, so it must not change on a
+    restart.
     """
     day = day_of("run_ts")
     listed = without_repeats(lines.where(is_usable_id("id_offre")).select("id_offre", "run_ts"))
     listed = listed.withColumn("jour", F.explode(F.array(day, F.date_add(day, 1))))
-    delivered = without_repeats(receipts.where(is_delivered()), ["receipt_id"])
+    listed = listed.withColumn("salt", F.explode(F.lit(list(range(nb_salts)))))
+    delivered = receipts.where(is_delivered()).dropDuplicates(["receipt_id"])
+    salt = F.pmod(F.hash("receipt_id"), F.lit(nb_salts))
+    delivered = delivered.withColumns({"jour": day_of("sent_at"), "salt": salt})
     seconds = seconds_between("run_ts", "sent_at")
     matches = (
-        listed.join(delivered.withColumn("jour", day_of("sent_at")), ["id_offre", "jour"])
+        listed.join(delivered, ["id_offre", "jour", "salt"])
         .withColumn("latency_seconds", F.floor(seconds).cast("long"))
         .where(F.col("latency_seconds").between(0, 24 * 3600 - 1))
     )
