@@ -1,12 +1,14 @@
 """From raw documents to a sharded training mix.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns they were given. Null and empty texts, null and repeated IDs, further columns
-and empty tables are treated as the operator of each stage describes.
+last return the columns they were given. Null and empty texts, null and repeated IDs, further
+columns and empty tables are treated as the operator of each stage describes.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vivier.llm.decontamination import drop_contaminated
@@ -22,7 +24,7 @@ from vivier.llm.queries import (
 )
 from vivier.llm.sharding import assign_shards, equal_shards
 from vivier.llm.simhash import drop_near_duplicates
-from vivier.scratch import stage
+from vivier.scratch import stage, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each result is written as Parquet to the session's checkpoint folder and read again, so losing
-    an executor never reaches back beyond the current stage.
+    an executor never reaches back beyond the current stage. It is removed once the next is written.
     """
-    docs = read_corpus(spark, sf_dir)
-    for name, step in STAGES:
-        docs = stage(step(spark, docs, sf_dir), name)
-    return docs
+    docs, (*earlier, (last_name, last_step)) = read_corpus(spark, sf_dir), STAGES
+    with ExitStack() as held:
+        for name, step in earlier:
+            with held.pop_all():
+                docs = held.enter_context(staged(step(spark, docs, sf_dir), name))
+        return stage(last_step(spark, docs, sf_dir), last_name)
