@@ -61,7 +61,8 @@ def test_only_documents_with_a_whole_window_go(spark):
     docs = with_clashes(corpus(spark, rows))
     kept = drop_contaminated(docs, benchmark_of(spark, [(1, " ".join(item))]))
 
-    assert in_order(kept.select("doc_id", "text")) == in_order(r[:2] for r in rows if r[1] != quoting)
+    clean = [row[:2] for row in rows if row[1] != quoting]
+    assert in_order(kept.select("doc_id", "text")) == in_order(clean)
     assert kept.columns == docs.columns
     assert_clashes_kept(kept)
 

@@ -28,7 +28,8 @@ def targets_by_resharing(sizes: Counter) -> dict:
 def skewed_rows() -> list[tuple]:
     chance = random.Random(0)
     sources = ["hot"] * 6 + ["B", "a", "", "é", "￿", "😀", None]
-    rows = [(at, "w " * int(chance.paretovariate(1.5) * 9), chance.choice(sources)) for at in range(900)]
+    sizes = [int(9 * chance.paretovariate(1.5)) for _ in range(900)]
+    rows = [(at, "w " * size, chance.choice(sources)) for at, size in enumerate(sizes)]
     return [*rows, (901, None, "silent"), *odd_rows()]
 
 
@@ -67,7 +68,8 @@ def test_the_mix_repeats_whole_rows_as_planned(spark):
 def test_named_weights_leave_other_sources_out_and_stop_at_the_epochs(spark):
     docs = corpus(spark, [(at, "two words", ["a", None, "c"][at % 3]) for at in range(30)])
     recipe = Recipe({"a": 1, None: 9}, volume=10, max_epochs=3)
-    assert dict(mix_sources(docs, recipe).groupBy("source").count().collect()) == {"a": 30, None: 30}
+    sizes = mix_sources(docs, recipe).groupBy("source").count()
+    assert dict(sizes.collect()) == {"a": 30, None: 30}
 
 
 @pytest.mark.parametrize("rows", [[], [None, ""]])

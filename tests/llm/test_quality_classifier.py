@@ -17,7 +17,7 @@ def test_accuracies_are_recovered_without_labels(spark):
     good = chance.random((30_000, 1)) < 0.65
     right = chance.random((30_000, 5)) < np.where(good, on_good, on_bad)
     votes = np.where(right == good, 1, -1) * (chance.random((30_000, 5)) < 0.8)
-    rows = [{"votes": row, "good": is_good} for row, (is_good,) in zip(votes.tolist(), good.tolist())]
+    rows = [{"votes": row, "good": truth} for row, (truth,) in zip(votes.tolist(), good.tolist())]
     table = frame(spark, "votes array<int>, good boolean", rows)
 
     model = fit_label_model(table, 5)

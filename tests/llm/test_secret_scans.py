@@ -13,8 +13,13 @@ from tests.llm.corpora import assert_clashes_kept, corpus, in_order, odd_rows, p
 from tests.support import evaluate, physical_plan
 from vivier.llm.secret_scans import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, scan_secrets
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-KNOWN = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+NAME = "(?ai)(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+KNOWN = [
+    ("assign", ASSIGNMENT, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
 RANDOM = "q7Zp2Lx9Vb4Nc8Rt1Ky6Wm3H"
 
 

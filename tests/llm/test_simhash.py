@@ -34,7 +34,8 @@ def groups_of(nodes, edges) -> dict:
 
 def close_groups(prints, distance: int) -> dict:
     pairs = combinations(prints, 2)
-    return groups_of(prints, [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance])
+    close = [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return groups_of(prints, close)
 
 
 @given(st.text("aAbÉé \n\t 😀", max_size=30))
@@ -73,9 +74,9 @@ def test_groups_match_brute_force(spark, as_if_large):
         return min((doc_id for doc_id in ids if doc_id is not None), default=None)
 
     found = near_duplicate_groups(with_clashes(corpus(spark, rows))).collect()
-    assert in_order((doc_id, value & ALL_BITS, group) for doc_id, value, group in found) == in_order(
-        (row[0], value, smallest(value)) for row, value in zip(rows, prints)
-    )
+    unsigned = [(doc_id, value & ALL_BITS, group) for doc_id, value, group in found]
+    expected = [(row[0], value, smallest(value)) for row, value in zip(rows, prints)]
+    assert in_order(unsigned) == in_order(expected)
 
 
 def test_one_whole_row_of_each_group_stays(spark):

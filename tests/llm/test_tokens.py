@@ -19,6 +19,7 @@ FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85   　.,!#'<|",
     *("  ", "\n\n", "'s", "'ll", "word", "É", "×", "é", "42", "语", "😀", "<|endoftext|>"),
 ]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 TRICKY = ["it's  a\n\n\n<|endoftext|>\n\nend. ", "a <|endoftext|>b", "".join(FRAGMENTS)]
 
 
@@ -28,7 +29,7 @@ def encoder(spark, tokenizer_path):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_pre_token_equals_encoding_whole_texts(encoder, library_ids, texts):
     ids, lengths = encoder.encode(pa.array(["skipped", *texts]).slice(1), end_id=0)
     expected = [[*library_ids(text), 0] for text in texts]
@@ -50,7 +51,7 @@ def test_counts_are_exact_whatever_is_broadcast(spark, tokenizer_path, library_i
     )
 
 
-def test_files_give_back_all_ids_in_order(spark, tmp_path, tokenizer_path, library_ids, as_if_large):
+def test_files_give_all_ids_in_order(spark, tmp_path, tokenizer_path, library_ids, as_if_large):
     rows = [*odd_rows(), *enumerate([*TRICKY, *map(prose, range(200))])]
     docs = with_clashes(corpus(spark, rows)).repartition(5)
     write_token_files(docs, str(tmp_path / "ids"), tokenizer_path, end_id=0)

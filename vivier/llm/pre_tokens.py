@@ -1,4 +1,4 @@
-"""Tokenizing by pre-token: a byte-level BPE never merges across the words it first cuts a text into.
+"""Tokenizing by pre-token: a byte-level BPE never merges across its first cuts of a text.
 
 A corpus has far fewer distinct pre-tokens than words, so the tokenizer need only see those. Texts
 are cut here on their bytes, and only where the tokenizer is sure to cut as well; the few stretches
@@ -31,7 +31,9 @@ _MEMO_BYTES = 48 << 20
 _LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # A byte-level vocabulary spells the bytes that do not print with the code points from 256 on.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
-_SPELLING = [256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)]
+_SPELLING = [
+    256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte for byte in range(256)
+]
 
 
 def _cut_table() -> np.ndarray:
@@ -79,7 +81,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 @dataclass(frozen=True)
 class CutTexts:
-    """Texts as ``codes`` into their ``distinct`` pre-tokens; text i has those from ``starts[i]``."""
+    """Texts as ``codes`` into their ``distinct`` pre-tokens; text i begins at ``starts[i]``."""
 
     distinct: pa.StringArray
     codes: np.ndarray

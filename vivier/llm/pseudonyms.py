@@ -8,7 +8,6 @@ and run, and different values different ones, with no table of values and no shu
 from __future__ import annotations
 
 import re
-import string
 import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date

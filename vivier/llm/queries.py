@@ -51,7 +51,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many words a mix by ``RECIPE`` takes from each document, beside its source's target."""
+    """Say how many words a mix by ``RECIPE`` takes from each document, and its source's target."""
     plan = plan_mix(read_corpus(spark, data_dir), RECIPE)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source")

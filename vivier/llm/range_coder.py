@@ -6,11 +6,11 @@ weights are learnt for each combination of confidences. Every block starts from
 carries two checksums, so blocks are written, read and verified independently.
 
 A block is cut into lanes, each with a coder of its own (Martin, "Range encoding", 1979). The lanes
-share the model and advance together, one id per step, so a step is a few array operations. The model
-uses only whole numbers, so every machine decodes alike.
+share the model and advance together, one id per step, so a step is a few array operations. The
+model uses only whole numbers, so every machine decodes alike.
 
-Layout, little-endian: the header; a 16-bit count of words per lane; the lanes' 32-bit words; and the
-CRC-32 of all that.
+Layout, little-endian: the header; a 16-bit count of words per lane; the lanes' 32-bit words; and
+the CRC-32 of all that.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from vivier.llm.batches import offsets_of
 MAGIC = b"VRC1"
 MAX_IDS = 1 << 19
 
-# The magic, the number of ids, one more than the largest, and the CRC-32 of the ids as 32-bit words.
+# The magic, the number of ids, one more than the largest, and their CRC-32 as 32-bit words.
 _HEADER = struct.Struct("<4sQII")
 _LANE_LENGTH = 512
 

@@ -39,7 +39,7 @@ KNOWN_FORMATS = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Strings of an ASCII alphabet are secrets if some ``window`` has ``min_bits`` per character."""
+    """Strings of an ASCII alphabet are secrets if a ``window`` has ``min_bits`` per character."""
 
     kind: str
     alphabet: str
@@ -159,7 +159,8 @@ def _spans(pattern: str, rank_of: Callable[[Column], Column]) -> Column:
 
     def located(secrets: Column) -> Column:
         # Spark does not tell where matches are, so the text is cut after each and measured.
-        pieces = find_all(F.when(F.size(secrets) > 0, body()).otherwise(""), rf"\G(?s:.*?){pattern}")
+        text = F.when(F.size(secrets) > 0, body()).otherwise("")
+        pieces = find_all(text, rf"\G(?s:.*?){pattern}")
         ends = let(F.transform(pieces, lambda piece: F.length(piece)), _running_sums)
         return F.filter(F.zip_with(secrets, ends, span), lambda found: found["rank"].isNotNull())
 

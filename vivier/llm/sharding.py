@@ -2,7 +2,8 @@
 
 Every shard draws a lot for every key, and the best lot wins. A shard's lots depend on nothing but
 the key, its number and its weight, so adding, removing or reweighting one shard moves records only
-into or out of that shard. See Schindelhauer and Schomaker, "Weighted distributed hash tables" (2005).
+into or out of that shard. See Schindelhauer and Schomaker, "Weighted distributed hash tables"
+(2005).
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Near-duplicate detection with 64-bit SimHash and an inverted index of positional bytes.
 
 Fingerprints that differ in at most d bits have at least 8 - d equal bytes in equal positions. So
-each fingerprint is posted under its (position, byte) pairs, the postings that two fingerprints share
-are tallied, and only pairs that reach 8 - d have their bits compared.
+each fingerprint is posted under its (position, byte) pairs, the postings that two fingerprints
+share are tallied, and only pairs that reach 8 - d have their bits compared.
 
 A single such index has just 2,048 lists, and its pairs grow with the square of the corpus. It is
 therefore split into shards. Two close fingerprints agree in all but d of their four byte pairs, so
@@ -158,7 +158,7 @@ def _count_filter(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs within a shard that share ``min_shared`` positional bytes, a portion at a time."""
     anchored = [position for position in range(8) if mask >> 8 * position & 1]
-    # The anchor's bytes are shared without saying. If they suffice, one is posted to list the pairs.
+    # All members share the anchor's bytes. If those suffice, one is still posted to list the pairs.
     granted = anchored[: min_shared - 1]
     postings = [
         _later_in_list(shard_of * 256 + (prints >> 8 * position & 255))

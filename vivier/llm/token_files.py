@@ -1,8 +1,8 @@
 """A tokenized corpus on disk: range-coded blocks of ids, in the order of ``doc_id``.
 
-Each block holds whole documents and decodes by itself; see :mod:`vivier.llm.range_coder`. Blocks are
-stored as rows of Parquet files, beside the IDs and lengths of their documents, so Spark commits them
-safely on any file system, and a reader can find a document without decoding any other block.
+Each block holds whole documents and decodes by itself; see :mod:`vivier.llm.range_coder`. Blocks
+are stored as rows of Parquet files, beside the IDs and lengths of their documents, so Spark commits
+them safely on any file system, and a reader can find a document without decoding any other block.
 """
 
 from __future__ import annotations

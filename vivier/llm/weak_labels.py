@@ -1,8 +1,8 @@
 """Labels without annotators: heuristics vote, and their accuracies follow from how they agree.
 
 Each labeller has one accuracy on good documents and one on bad ones, and errs independently of the
-others. Expectation-maximisation estimates them together with the hidden labels; see Dawid and Skene,
-"Maximum likelihood estimation of observer error-rates using the EM algorithm" (1979).
+others. Expectation-maximisation estimates them together with the hidden labels; see Dawid and
+Skene, "Maximum likelihood estimation of observer error-rates using the EM algorithm" (1979).
 """
 
 from __future__ import annotations
