@@ -65,6 +65,13 @@ def test_a_planted_conjunction_and_a_second_rule_are_recovered_despite_noise(spa
     assert learn_rules(docs.repartition(7), labels_of(spark, noisy[::-1])) == rules
 
 
+def test_labels_that_follow_no_statistic_give_no_rules(spark):
+    chance = random.Random(2)
+    docs = corpus(spark, [prose(seed, chance.randint(20, 99)) for seed in range(400)])
+    labels = labels_of(spark, [(at, int(chance.random() < 0.8)) for at in range(400)])
+    assert learn_rules(docs, labels) == DecisionList()
+
+
 def test_rules_from_half_the_labels_judge_the_other_half(spark, sample_dir):
     docs, labels = (queries.read_corpus(spark, sample_dir, t) for t in ("documents", "labels"))
     rules = learn_rules(docs, labels.where("doc_id % 2 = 0"))

@@ -28,6 +28,8 @@ FEATURES = (
     "repeated_word_share",
     "capital_share",
     "non_letter_share",
+    "odd_ending_share",
+    "echo_share",
 )
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -84,15 +86,14 @@ def learn_rules(
     features: Sequence[str] = FEATURES,
     max_examples: int = 20_000,
     max_conditions: int = 4,
-    min_support: int = 2,
 ) -> DecisionList:
     """Learn a decision list from ``labels`` (``doc_id``, and ``quality``: 1 good, 0 bad).
 
     At most ``max_examples`` labelled documents are used, picked by a hash of their ID; only their
     ``features`` (see :mod:`vivier.llm.statistics`) are collected. A rule has ``max_conditions`` at
-    most and must be right about ``min_support`` examples. Labels that are null, contradict each
-    other or name no document are ignored. Without labels, the list keeps everything. Of equally
-    good conditions, the one with the widest gap around its threshold wins.
+    most. Labels that are null, contradict each other or name no document are ignored. Without
+    labels, the list keeps everything. Of equally good conditions, the one with the widest gap
+    around its threshold wins.
     """
     known = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("good"))
     known = known.where(F.col("good").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -103,7 +104,7 @@ def learn_rules(
     rows = measured.select("doc_id", "good", *values).orderBy(by_lot, *features).limit(max_examples)
     layout = [("good", bool), *[(name, float) for name in features]]
     examples = np.array([row[1:] for row in rows.collect()], dtype=layout)
-    return _cover(examples, max_conditions, min_support)
+    return _cover(examples, max_conditions)
 
 
 def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
@@ -125,8 +126,8 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return with_counts(docs, column, [*BASE_COUNTS, *tested]).withColumns(added).drop(column)
 
 
-def _cover(examples: np.ndarray, max_conditions: int, min_support: int) -> DecisionList:
-    """Find rules for the rarer label until the next would be wrong as often as right."""
+def _cover(examples: np.ndarray, max_conditions: int) -> DecisionList:
+    """Find rules for the rarer label until the next one could be due to chance."""
     default = bool(2 * examples["good"].sum() >= len(examples))
     rules = []
     while (wanted := examples["good"] != default).any():
@@ -135,13 +136,22 @@ def _cover(examples: np.ndarray, max_conditions: int, min_support: int) -> Decis
         if not (rule := _prune(rule, examples[held_out], wanted[held_out])):
             break
         covered = _covers(rule, examples.__getitem__)
-        if wanted[covered].sum() < min_support or wanted[covered].mean() <= 0.5:
+        if not _is_worth_stating(rule, examples, wanted, covered):
             break
         rules.append(rule)
         examples = examples[~covered]
     return DecisionList(tuple(rules), default)
 
 
+def _is_worth_stating(
+    rule: Rule, examples: np.ndarray, wanted: np.ndarray, covered: np.ndarray
+) -> bool:
+    """Whether a rule is mostly right, and saves more bits on the labels than it takes to state."""
+    precision = wanted[covered].mean()
+    cost = len(rule) * np.log2(len(examples) * len(examples.dtype.names))
+    return precision > 0.5 and wanted[covered].sum() * np.log2(precision / wanted.mean()) > cost
+
+
 def _grow(examples: np.ndarray, wanted: np.ndarray, max_conditions: int) -> Rule:
     """Add the most informative condition until the rule covers wanted examples only."""
     rule = []
