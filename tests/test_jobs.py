@@ -121,12 +121,16 @@ def test_alerts_of_a_run_that_was_never_retried_go_out_with_the_next(spark, ware
 
 @pytest.mark.parametrize(
     "step",
-    ["gold.upsert_offers", "gold.publish_views", "alerting.make_folder"],
+    [
+        "sources.versioned.VersionedTable.merge",
+        "plans.gold.publish_views",
+        "plans.alerting.make_folder",
+    ],
     ids=["before the upsert", "before the alerts", "after the alerts"],
 )
 def test_the_gold_task_can_be_retried_wherever_it_stopped(spark, warehouse, step):
     warehouse.silver.write(ids(spark, schemas.SNAPSHOTS, "new", run_ts=MONDAY))
-    with patch(f"vivier.plans.{step}", side_effect=OSError), pytest.raises(OSError):
+    with patch(f"vivier.{step}", side_effect=OSError), pytest.raises(OSError):
         daily.update_gold(warehouse, MONDAY)
 
     daily.update_gold(warehouse, MONDAY)

@@ -171,6 +171,19 @@ def test_a_load_writes_its_changes_only_and_shuffles_no_stored_row(
     assert set(warehouse.offers.read().inputFiles()) == set(loaded.inputFiles())
 
 
+def test_stored_rows_are_shuffled_once_when_taken_over_and_not_when_folded(
+    spark, warehouse, sample_dir, as_if_large
+):
+    stored = read_table(spark, sample_dir, "silver_offres")
+    table = replace(warehouse, initial_offers=stored).offers
+    with plans_written(spark) as plans:
+        for _ in range(2):
+            table.merge(frame(spark, stored.schema, [{"id_offre": "new"}]))
+
+    assert plans[0].count("Exchange") == 1 and not shuffled_scans(plans[1])
+    assert table.read().count() == stored.count() + 1
+
+
 @pytest.mark.parametrize("nb_offers", [3, MAX_LISTED_KEYS + 1])
 def test_alerts_on_a_small_increment_shuffle_no_history(spark, warehouse, large_dir, nb_offers):
     stored = read_table(spark, large_dir, "silver_offres")

@@ -120,8 +120,8 @@ def changed_offers(compared: DataFrame) -> DataFrame:
 
 
 def upsert_offers(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The offer table after a batch, compared or not, with one row per ID. Nothing is deleted."""
-    changes = changed_offers(batch if "effect" in batch.columns else compare_batch(stored, batch))
+    """The offer table after a batch with one row per ID, as a load would leave it."""
+    changes = changed_offers(compare_batch(stored, batch))
     return not_in(conform_schema(stored, schemas.TRACKED_OFFERS), changes).union(changes)
 
 

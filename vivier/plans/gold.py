@@ -19,7 +19,6 @@ from vivier.operators.upsert import (
     compare_batch,
     fold_snapshots,
     prepare_batch,
-    upsert_offers,
 )
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import staged
@@ -74,7 +73,7 @@ def _load(warehouse: Warehouse, batch: DataFrame, now: datetime) -> None:
             by_own_run = compared.withColumn("run", to_stamp("refreshed_from.run_ts"))
             warehouse.confirmations.append(by_own_run.where(effect == UNCHANGED))
         if table.is_unwritten():
-            table.write(upsert_offers(stored, compared))
+            table.merge(changed_offers(compared))
         elif counts[INSERTED] or counts[CHANGED]:
             table.patch(changed_offers(compared))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vivier.filesystem import find, full_path, stored_bytes
-from vivier.relational.rows import conform_schema, dedup_last
+from vivier.relational.rows import conform_schema, dedup_last, union_sources
 from vivier.sources.bucketed import read_bucketed, write_bucketed
 from vivier.sources.tables import empty_table
 
@@ -77,27 +77,33 @@ class VersionedTable:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return it as written."""
-        folder, nb_buckets = next_version(self.spark, self.path), self._wanted_buckets(rows)
-        if not nb_buckets:
-            rows.write.options(**WITH_MARKER).parquet(folder)
-        else:
-            # Rows that derive from a version with the same buckets already lie in the right tasks.
-            if _nb_buckets(self._current()[0]) != nb_buckets:
-                rows = rows.repartition(nb_buckets, self.key)
-            folder += f"{_BUCKETS}{nb_buckets}"
-            write_bucketed(rows, folder, self.key, nb_buckets, **WITH_MARKER)
+        nb_buckets = self._wanted_buckets(rows)
+        dealt = rows.repartition(nb_buckets, self.key) if nb_buckets else rows
+        self._write_full(dealt, nb_buckets)
         return replace(self, schema=self.schema or rows.schema).read()
 
+    def merge(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows`` by key, and write the table in full.
+
+        The current rows are shuffled once if their buckets have to change, and else not at all.
+        """
+        (full, _), current = self._current(), self.read()
+        both = union_sources(current, rows.withColumn("_is_new", F.lit(True)))
+        if (nb_buckets := self._wanted_buckets(both)) == _nb_buckets(full):
+            merged = self._without(current, rows).unionByName(self._dealt_like(full, rows))
+        else:
+            merged = dedup_last(both.repartition(nb_buckets, self.key), [self.key], ["_is_new"])
+        self._write_full(merged.drop("_is_new"), nb_buckets)
+
     def patch(self, rows: DataFrame) -> None:
         """Insert or replace ``rows`` by key, at a cost that follows their size, not the table's.
 
         After ``max_patches`` patches the table is written in full, which keeps reads cheap.
         """
-        full, patches = self._current()
-        if len(patches) < self.max_patches:
+        if len(self._current()[1]) < self.max_patches:
             rows.write.options(**WITH_MARKER).parquet(next_version(self.spark, self.path) + _PATCH)
         else:
-            self.write(self._without(self.read(), rows).unionByName(self._dealt_like(full, rows)))
+            self.merge(rows)
 
     def join_sides(self, other: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The current rows and ``other``, set up to join bucket by bucket if there are buckets."""
@@ -132,6 +138,14 @@ class VersionedTable:
         nb_buckets = _nb_buckets(version)
         return rows.repartition(nb_buckets, self.key) if nb_buckets else rows
 
+    def _write_full(self, dealt: DataFrame, nb_buckets: int | None) -> None:
+        folder = next_version(self.spark, self.path)
+        if nb_buckets:
+            folder += f"{_BUCKETS}{nb_buckets}"
+            write_bucketed(dealt, folder, self.key, nb_buckets, **WITH_MARKER)
+        else:
+            dealt.write.options(**WITH_MARKER).parquet(folder)
+
     def _read_full(self, name: str) -> DataFrame:
         if nb_buckets := _nb_buckets(name):
             folder = full_path(self.spark, f"{self.path}/{name}")
