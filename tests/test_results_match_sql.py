@@ -1,5 +1,6 @@
 """Every query with a fixed result equals its DuckDB statement, on sample, awkward and no rows."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -138,6 +139,7 @@ def comparisons(spark, request):
         for item in request.session.items
         if item.module is request.module
     ]
+    cases = [case for case in cases if case[1] != "sample_dir" or "TEST_DATA_DIR" in os.environ]
     folders = {folder: request.getfixturevalue(folder) for _, folder in cases}
     pool = ThreadPoolExecutor(5)
     yield {
@@ -149,5 +151,6 @@ def comparisons(spark, request):
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_result_matches_sql(comparisons, query, folder):
+def test_result_matches_sql(comparisons, request, query, folder):
+    request.getfixturevalue(folder)
     comparisons[query, folder].result()
