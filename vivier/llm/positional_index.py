@@ -1,8 +1,8 @@
 """A positional inverted index in Parquet, and phrase and proximity search on it.
 
-A phrase is found by intersecting the posting lists of its words, each shifted by the word's offset in
-the phrase. The rarest word proposes the places and the second rarest thins them out; the lists of the
-other words are then read only for the documents that are still in question.
+A phrase is found by intersecting the posting lists of its words, each shifted by the word's offset
+in the phrase. The rarest word proposes the places and the second rarest thins them out; the lists
+of the other words are then read only for the documents that are still in question.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vivier.llm.documents import body, find_all, identity
+from vivier.llm.documents import body, find_all, identity, listed
 from vivier.relational.lookups import fits_broadcast, look_up
 from vivier.scratch import stage
 
 # Terms are runs of ASCII letters and digits and of anything beyond ASCII.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = f"[^{listed(sign for sign in map(chr, range(128)) if not sign.isalnum())}]+"
 DOCUMENT = ("id", "version")
 
 # Not shuffling the postings is worth a broadcast of up to so many stored bytes.
@@ -54,10 +54,10 @@ def build_index(
 def find_phrases(
     postings: DataFrame, phrases: DataFrame, slack: int = 0, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Every occurrence of the ``phrases``, which have a unique ``phrase`` and an array of ``terms``.
+    """Every occurrence of the ``phrases``: rows of a unique ``phrase`` and its ``terms``.
 
-    The terms must stand in their order, with at most ``slack`` other terms among them in all; 0 asks
-    for the exact phrase. Returns ``phrase``, ``id``, ``version``, ``start`` and the earliest
+    The terms must stand in their order, with at most ``slack`` other terms among them in all; 0
+    asks for the exact phrase. Returns ``phrase``, ``id``, ``version``, ``start`` and the earliest
     exclusive ``end``, once per start. Overlapping occurrences all count.
     """
     if slack < 0:
