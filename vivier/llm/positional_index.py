@@ -86,7 +86,9 @@ def find_phrases(
 
     in_question = stage(likely.select("version").distinct(), "documents")
     if fits_broadcast(in_question, broadcast_bytes):
-        postings = postings.join(F.broadcast(in_question), "version", "left_semi")
+        in_question = F.broadcast(in_question)
+    # If postings have to be shuffled, those of a document stay together and so compress well.
+    postings = postings.join(in_question, "version", "left_semi")
     wanted = joined(likely, plans, "phrase")
     wanted = wanted.select(*place, F.size("steps").alias("length"), F.inline("steps"))
     found = expected_at(wanted).join(postings, posting, "left_semi").groupBy(*place, "length")
