@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_clashes_kept, corpus, junk, odd_rows, prose, with_clashes
 from tests.support import frame
 from vivier.llm import queries
-from vivier.llm.quality_classifier import keep_good, score_quality, train_classifier
+from vivier.llm.quality_classifier import (
+    QualityClassifier,
+    keep_good,
+    score_quality,
+    train_classifier,
+)
 from vivier.llm.weak_labels import fit_label_model
 
 
@@ -44,6 +49,18 @@ def test_unseen_prose_stays_and_unseen_junk_goes(spark, classifier):
     assert_clashes_kept(kept)
 
 
+def test_a_saved_scorer_filters_a_stream_alike(spark, classifier, tmp_path):
+    model, inbox, kept, progress = (str(tmp_path / name) for name in "abcd")
+    classifier.save(spark, model)
+    docs = corpus(spark, [prose(0), junk(1), None])
+    docs.write.parquet(inbox)
+
+    arriving = spark.readStream.schema(docs.schema).parquet(inbox)
+    writer = keep_good(arriving, QualityClassifier.load(spark, model)).writeStream
+    writer.trigger(availableNow=True).start(kept, checkpointLocation=progress).awaitTermination()
+    assert [row.doc_id for row in spark.read.parquet(kept).collect()] == [0]
+
+
 def test_every_odd_row_gets_a_score(spark, classifier):
     scored = score_quality(with_clashes(corpus(spark, odd_rows())), classifier)
     rows = scored.collect()

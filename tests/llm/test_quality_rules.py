@@ -63,6 +63,7 @@ def test_a_planted_conjunction_and_a_second_rule_are_recovered_despite_noise(spa
     kept = dict(apply_rules(docs, rules).select("doc_id", "kept").collect())
     assert sum(kept[at] == truth[at] for at in range(700, 900)) >= 194
     assert learn_rules(docs.repartition(7), labels_of(spark, noisy[::-1])) == rules
+    assert DecisionList.from_json(rules.to_json()) == rules
 
 
 def test_labels_that_follow_no_statistic_give_no_rules(spark):

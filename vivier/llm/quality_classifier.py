@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivier.llm.batches import map_values
@@ -71,11 +71,11 @@ def _recurrence(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A linear scorer over hashed features, and the label model that taught it."""
+    """A linear scorer over hashed features and, if newly trained, the label model behind it."""
 
     weights: np.ndarray
     intercept: float
-    label_model: LabelModel
+    label_model: LabelModel | None = None
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good; 0 if it has no words."""
@@ -83,6 +83,17 @@ class QualityClassifier:
         margin = self.intercept + (self.weights[slots] * values).sum()
         return (1 + math.tanh(margin / 2)) / 2 if len(slots) else 0.0
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the scorer to a new folder, for later corpora and for streams."""
+        row = pa.table({"weights": [self.weights], "intercept": [self.intercept]})
+        spark.createDataFrame(row).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityClassifier:
+        """Read what :meth:`save` wrote."""
+        weights, intercept = spark.read.parquet(path).first()
+        return cls(np.array(weights), intercept)
+
 
 def train_classifier(
     docs: DataFrame,

@@ -7,9 +7,10 @@ induction" (1995). The list becomes one CASE expression, so applying it needs no
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -79,6 +80,17 @@ class DecisionList:
             cases = cases.when(_covers(rule, value_of), outcome(not self.keeps_by_default, wording))
         return cases.otherwise(default)
 
+    def to_json(self) -> str:
+        """The list as text that can be read, edited and kept for later corpora."""
+        return json.dumps(asdict(self), indent=2)
+
+    @classmethod
+    def from_json(cls, text: str) -> DecisionList:
+        """Read what :meth:`to_json` wrote."""
+        given = json.loads(text)
+        rules = tuple(tuple(Condition(**each) for each in rule) for rule in given["rules"])
+        return cls(rules, given["keeps_by_default"])
+
 
 def learn_rules(
     docs: DataFrame,
