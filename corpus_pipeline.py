@@ -7,6 +7,8 @@ columns and empty tables are treated as the operator of each stage describes.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +24,10 @@ from vivier.llm.queries import (
     SHINGLE_WORDS,
     read_corpus,
 )
-from vivier.llm.sharding import assign_shards, equal_shards
+from vivier.llm.sharding import assign_shards, equal_shards, write_shards
 from vivier.llm.simhash import drop_near_duplicates
 from vivier.scratch import stage, staged
+from vivier.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             with held.pop_all():
                 docs = held.enter_context(staged(step(spark, docs, sf_dir), name))
         return stage(last_step(spark, docs, sf_dir), last_name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its shards; start this file with ``spark-submit`` or Python."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    write_shards(run(get_session(), args.data_dir), args.out)
+
+
+if __name__ == "__main__":
+    main()
