@@ -109,3 +109,10 @@ def test_each_stage_removes_what_was_planted_for_it_and_no_clean_document(spark,
 
 def test_the_pipeline_runs_on_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [])).isEmpty()
+
+
+def test_the_command_writes_the_mix_in_shards(spark, tmp_path):
+    folder = data_folder(spark, tmp_path, [prose(seed) for seed in range(40)])
+    corpus_pipeline.main([folder, f"{folder}/shards"])
+    assert spark.read.parquet(f"{folder}/shards").count() == 60
+    assert len(list(tmp_path.glob("shards/shard=*"))) > 8
