@@ -12,6 +12,9 @@ from vivier.relational.rows import with_pinned
 
 REPEAT_WINDOW = 5
 
+# Enough to number the words of the longest text that Spark can hold.
+_START_BITS = 30
+
 
 def _matches(pattern: str) -> Column:
     return F.regexp_count(body(), F.lit(pattern))
@@ -33,23 +36,33 @@ def _echoes(words: Column) -> Column:
     return F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1)))
 
 
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key first."""
+
+    def among_neighbours(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among_neighbours)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that the text has twice or more.
 
-    Sorting brings equal windows together. Hashes only spare most texts the sort and make its
-    comparisons cheap; whether two windows are equal is decided by their words.
+    Each window is first one number, with a hash above its start, since numbers sort fastest. Only
+    the few that share a hash are then compared by their words, which alone decide.
     """
 
-    def window(hashed: Column, at: Column) -> Column:
-        content = F.struct(hashed.alias("hash"), F.slice(words, at + 1, REPEAT_WINDOW).alias("of"))
-        return F.struct(content.alias("content"), at.alias("start"))
+    def packed(hashed: Column, at: Column) -> Column:
+        return F.shiftleft(hashed, _START_BITS).bitwiseOR(at)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["content"] for step in (-1, 1))
-            return (entry["content"] == before) | (entry["content"] == after)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         # The last window has no successor, and least() skips the null.
@@ -58,12 +71,10 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(hashes: Column) -> Column:
-        starts = let(F.sort_array(F.transform(hashes, window)), repeated_starts)
-        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
-        return F.when(all_differ, 0).otherwise(let(starts, covered))
-
-    return let(_window_hashes(words, REPEAT_WINDOW), count)
+    numbers = F.transform(_window_hashes(words, REPEAT_WINDOW), packed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelt_out), lambda window: window["words"])
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 # Each count, from the text's array of words.
