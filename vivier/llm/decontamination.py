@@ -33,7 +33,9 @@ def contamination_report(
     ``slack`` other words inserted. Both arrays are sorted, and empty for a clean document.
 
     Null and empty texts have no words, on either side. An item with a null ID hits words but is not
-    listed. Repeated items count once, and repeated documents each get the same result.
+    listed. Repeated items count once, and repeated documents each get the same result. Texts of any
+    length are indexed whole, and other columns are ignored. An empty benchmark hits nothing, and an
+    empty corpus gives no rows.
     """
     hits = _hits(docs, benchmark, window, slack, broadcast_bytes)
     n_words = F.regexp_count(body(), F.lit(TERM)).cast("long")

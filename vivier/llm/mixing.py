@@ -51,7 +51,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``,
     ``copies`` and the row's identity as ``doc``. Null is a source like any other; a null or empty
     text has size 0; a repeated row counts each time. Ties in size are ordered by hash, and the same
-    rows and recipe give the same plan however they are partitioned.
+    rows and recipe give the same plan however they are partitioned. Texts of any length are counted
+    whole and never split, other columns are ignored, and an empty table gives an empty plan.
     """
     sized = docs.select(
         "doc_id",
@@ -82,7 +83,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as :func:`plan_mix` says.
 
-    Copies keep their ``doc_id``. One row stands for all that agree in ID, text and source.
+    Copies keep their ``doc_id``. One row stands for all that agree in ID, text and source. All
+    columns are kept, whatever their names.
     """
     wanted = plan_mix(docs, recipe).groupBy("doc").agg(F.sum("copies").alias("copies"))
     return take_copies(docs, wanted, identity("source"))

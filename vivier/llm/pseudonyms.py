@@ -185,7 +185,8 @@ def pseudonymize(
     and after since lengths never change. Whoever has the ``key`` can undo the replacement with
     ``restore``, so keep it as secret as the data. Values that fail validation stay. So do null and
     empty texts, which have no spans. Each row is rewritten alone and whole, whatever its other
-    columns hold; an existing ``pii_spans`` is replaced.
+    columns hold; an existing ``pii_spans`` is replaced. Repeated rows come out alike, and an empty
+    table stays empty.
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"the key must have at least {MIN_KEY_BYTES} bytes")

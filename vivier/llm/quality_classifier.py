@@ -141,7 +141,7 @@ def score_quality(
     """Add ``quality_score`` and ``kept``, which is true from the threshold up, without a shuffle.
 
     Each row is scored alone, on its whole text. Null, empty and blank texts score 0. Columns with
-    the added names are replaced.
+    the added names are replaced. Repeated rows score alike, and an empty table stays empty.
     """
     share_library(docs.sparkSession)
     score = map_values(body().cast("binary"), classifier.score, "double")

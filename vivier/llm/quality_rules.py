@@ -124,7 +124,8 @@ def apply_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     Whatever was learnt, a text fails if it has under ten words, as null and empty ones do, or if
     over a fifth of its words lie in five-word windows that it repeats. Every row is judged alone,
-    on its whole text, so repeated rows agree; columns with the added names are replaced.
+    on its whole text, so repeated rows agree; columns with the added names are replaced. An empty
+    table stays empty.
     """
     column = spare_name(docs, "counts")
     counts = F.col(column)

@@ -78,7 +78,8 @@ def scan_secrets(
     Candidates for the entropy test are unbroken runs of the classes' characters; the allow list
     suppresses those, never a known format. Spans of different kinds may overlap. They are ordered
     by start, then by kind as listed. Each row is scanned alone and whole; null and empty texts have
-    no secrets, and an existing ``secrets`` column is replaced.
+    no secrets, and an existing ``secrets`` column is replaced. Repeated rows agree, and an empty
+    table stays empty.
     """
     found = [_known_spans(known, rank) for rank, known in enumerate(formats)]
     if classes:

@@ -48,7 +48,8 @@ def assign_shards(docs: DataFrame, weights: Mapping[int, float], key: str = "doc
     Slots run from 0 without gaps, in the order of a hash of ID and text: a shuffle that every run
     repeats. Repeated rows get neighbouring slots, and null keys share a shard. With ``key="text"``,
     equal texts do too. A shard is numbered by many tasks, even if a single key fills it. Columns
-    with the added names are replaced; ``docs`` is read twice and must give the same rows.
+    with the added names are replaced; ``docs`` is read twice and must give the same rows. Null,
+    empty and long texts are placed like any other, and an empty table stays empty.
     """
     shard, stretch, doc, slot = (spare_name(docs, name) for name in ("to", "stretch", "doc", "at"))
     n_stretches = _STRETCHES_PER_TASK * shuffle_partitions(docs.sparkSession)

@@ -59,7 +59,8 @@ def near_duplicate_groups(
 
     A group is all that chains of fingerprints within ``max_distance`` bits connect. Null, empty and
     blank texts have fingerprint 0 and are linked like any other. Repeated rows are returned each
-    time. A null ID comes last, so it names a group only if the group has no other.
+    time. A null ID comes last, so it names a group only if the group has no other. Texts of any
+    length are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     prints, leaders = _group(docs, shingle_words, max_distance)
     rows = look_up(prints, leaders, ["fingerprint"], spread_by="member")

@@ -35,7 +35,8 @@ def count_tokens(
     """Per row: ``doc_id``, ``n_bytes`` and ``n_tokens`` under a byte-level ``tokenizers`` file.
 
     No special tokens are added, and one that is spelt out in a text counts once. Null and empty
-    texts have no tokens; repeated rows and IDs are each counted by themselves.
+    texts have no tokens; repeated rows and IDs are each counted by themselves. Nothing is
+    truncated, other columns are ignored, and an empty table gives no rows.
 
     The common pre-tokens are the ``max_common`` most frequent, of up to 32 bytes, in about
     ``sample_docs`` documents. The two bound the broadcast and have no effect on any count.

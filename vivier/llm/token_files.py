@@ -48,7 +48,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """Encode each whole text with a byte-level ``tokenizers`` file and write a new folder.
 
     Every document ends in ``end_id``, which is all that a null or empty text has. Repeated rows are
-    written each time. Null IDs come first, and a hash of the text orders equal IDs.
+    written each time. Null IDs come first, and a hash of the text orders equal IDs. A long text is
+    never split but makes a larger block, for which its task needs about 30 times its size. Other
+    columns are ignored, and an empty table gives files without blocks.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
 
