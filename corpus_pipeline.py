@@ -1,8 +1,8 @@
 """From raw documents to a sharded training mix.
 
-Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns they were given. Null and empty texts, null and repeated IDs, further
-columns and empty tables are treated as the operator of each stage describes.
+Each stage takes (spark, docs, sf_dir) and works on the whole texts of all that the stage before it
+kept. All but the last return the columns they were given, whatever their names, and an empty table
+passes through each.
 """
 
 from __future__ import annotations
@@ -31,27 +31,43 @@ from vivier.session import get_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on these documents rejects, and texts without words."""
+    """Drop what a classifier trained on these documents rejects, and texts without words.
+
+    Null texts have none. Each row is judged alone, so repeated rows stay or go together.
+    """
     return keep_good(docs, train_classifier(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: the one with the smallest ID."""
+    """Keep one row of each group of exact and near copies: the one with the smallest ID.
+
+    Repeated rows are copies, and so are all null and empty texts. A null ID comes last, and a hash
+    of the text decides between equal IDs.
+    """
     return drop_near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the folder's ``benchmark``."""
+    """Drop the documents that quote an item of the folder's ``benchmark``.
+
+    Null and empty texts stay. Rows go by their own text, even if their ID is null or shared.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), BENCHMARK_WINDOW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of words; copies keep their ID."""
+    """Drop or repeat documents until each source has its share of words; copies keep their ID.
+
+    Null is a source of its own, a null text has no words, and a repeated row counts each time.
+    """
     return mix_sources(docs, RECIPE)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and its ``slot`` there; copies share a shard, not a slot."""
+    """Add each row's ``shard`` and its ``slot`` there; copies share a shard, not a slot.
+
+    So do rows with a null ID. Columns of those two names are replaced.
+    """
     return assign_shards(docs, equal_shards(N_SHARDS))
 
 
