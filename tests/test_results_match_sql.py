@@ -101,6 +101,7 @@ STATEMENTS = {
     market.unlisted_skill_candidates: market_sql.UNLISTED_SKILL_CANDIDATES,
     market.monthly_salaries: market_sql.MONTHLY_SALARIES,
     market.salary_by_skill: market_sql.SALARY_BY_SKILL,
+    market.skill_pay_premium: market_sql.SKILL_PAY_PREMIUM,
     market.pay_outliers: market_sql.PAY_OUTLIERS,
     alerts.render_alerts: alerts_sql.RENDERED_ALERTS,
     alerts.alert_outbox: alerts_sql.ALERT_OUTBOX,
@@ -110,6 +111,7 @@ STATEMENTS = {
     alerts.ledger_reconciliation: alerts_sql.LEDGER_RECONCILIATION,
     alerts.delivery_daily_stats: alerts_sql.DELIVERY_DAILY_STATS,
     alerts.broken_alerts: alerts_sql.BROKEN_ALERTS,
+    alerts.repeated_announcements: alerts_sql.REPEATED_ANNOUNCEMENTS,
     alerts.saved_search_matches: alerts_sql.SAVED_SEARCH_MATCHES,
     streams.stream_bronze_landing: streams_sql.STREAMED_RECORDS,
     streams.stream_silver: streams_sql.STREAMED_SILVER,

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vivier.analytics.entities import name_form
 from vivier.functions.dates import day_of
 from vivier.functions.messages import TELEGRAM, is_delivered, unclosed_markup
+from vivier.functions.text import digest, provided, trim_spaces
 from vivier.operators.alerts import delivered_on, render_alerts
+from vivier.relational.lookups import look_up
 from vivier.relational.rows import union_sources, with_pinned
+from vivier.scratch import stage
 
 
 def reconcile_ledger(stored: DataFrame, ledger: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -74,3 +78,27 @@ def broken_alerts(offers: DataFrame, receipts: DataFrame) -> DataFrame:
     refusals = refusals.groupBy("id_offre").agg(F.count_distinct("receipt_id").alias("nb_refused"))
     broken = marked.select("id_offre", "mark").dropna()
     return broken.join(refusals, "id_offre", "left").fillna(0)
+
+
+def repeated_announcements(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The announced offers whose title, employer and place were announced before under another ID.
+
+    Case, padding and the employer's legal form do not count, and an offer that lacks one of the
+    three repeats nothing. ``first_id`` is the offer that was stored first, ``days_later`` days
+    earlier.
+    """
+    title, place = (F.lower(trim_spaces(provided(n))) for n in ("titre_poste", "localisation"))
+    parts = F.array(title, name_form(provided("nom_entreprise")), place)
+    complete = with_pinned(stored, parts=parts).where(F.forall("parts", lambda part: part != ""))
+    advert = digest(F.to_json("parts")).alias("advert")
+    adverts = complete.select("id_offre", "date_insertion", advert)
+    adverts = stage(adverts.join(ledger, "id_offre", "left_semi"), "adverts")
+    firsts = adverts.groupBy("advert").agg(
+        F.min(F.struct("date_insertion", "id_offre")).alias("first"), F.count("*").alias("nb")
+    )
+    firsts = stage(firsts.where(F.col("nb") > 1), "first-adverts")
+    repeats = look_up(adverts, firsts, ["advert"], "id_offre", census="nb")
+    days = F.datediff(day_of("date_insertion"), day_of("first.date_insertion"))
+    return repeats.where(F.col("id_offre") != F.col("first.id_offre")).select(
+        "id_offre", F.col("first.id_offre").alias("first_id"), days.alias("days_later")
+    )

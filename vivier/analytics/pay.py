@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vivier.analytics.demand import offer_skills
 from vivier.functions.pay import pay_amounts, pay_period, per_month
-from vivier.functions.text import or_not_provided
+from vivier.functions.text import is_provided, or_not_provided
 from vivier.relational.lookups import look_up
 from vivier.relational.percentiles import exact_percentiles
 from vivier.scratch import stage
@@ -63,3 +63,30 @@ def pay_outliers(offers: DataFrame) -> DataFrame:
 
     corrected = F.when(plausible(pay / 12), pay / 12).alias("corrected")
     return compared.where(~plausible(pay)).select(*paid.columns, median, corrected)
+
+
+def skill_pay_premium(offers: DataFrame) -> DataFrame:
+    """Per skill, the ``pay_ratio`` of an employer's offers that ask for it to its other offers.
+
+    This is a regression of the log of pay on the skill with a level per employer, which sums per
+    employer and skill are enough to solve. Only employers with offers of both kinds tell anything;
+    they and their offers with the skill are counted. The slips of :func:`pay_outliers` are left
+    out.
+    """
+    paid = with_monthly_pay(offers.where(is_provided("nom_entreprise"))).where(F.col("mensuel") > 0)
+    paid = paid.join(pay_outliers(offers), "id_offre", "left_anti")
+    paid = paid.select("nom_entreprise", "competences_tech", F.log("mensuel").alias("pay"))
+    paid = stage(paid, "pay")
+    nb, nb_all = F.col("nb"), F.col("nb_all")
+    employers = paid.groupBy("nom_entreprise").agg(
+        F.count("*").alias("nb_all"), F.avg("pay").alias("level")
+    )
+    cells = offer_skills(paid).groupBy("nom_entreprise", "competence_tech")
+    cells = cells.agg(F.count("*").alias("nb"), F.avg("pay").alias("pay"))
+    effect = F.sum(nb * (F.col("pay") - F.col("level"))) / F.sum(nb * (1 - nb / nb_all))
+    telling = cells.join(employers, "nom_entreprise").where(nb < nb_all)
+    return telling.groupBy("competence_tech").agg(
+        F.count("*").alias("nb_entreprises"),
+        F.sum(nb).alias("nb_offres"),
+        F.exp(effect).alias("pay_ratio"),
+    )

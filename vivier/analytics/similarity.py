@@ -63,7 +63,7 @@ def _jaccard(one: Column | str, other: Column | str) -> Column:
 
 
 def _candidates(profiles: DataFrame, nb_orders: int, reach: int) -> DataFrame:
-    """(profile, other, score) for profiles that stand close in some order, both ways round.
+    """(profile, other, score) for profiles that stand close in some order, in both directions.
 
     A signature is the skills' hashes from the greatest down. Among profiles that go on from the
     same beginning, those with the fewest further skills then tend to come first.

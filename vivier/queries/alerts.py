@@ -103,6 +103,16 @@ def broken_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.broken_alerts(stored, _receipts(spark, data_dir))
 
 
+def repeated_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The announced offers that readers had already been told of under another ID.
+
+    The ledger knows IDs only, so a reposting or a second board raises a second alert. Each row
+    names the offer that first had the same title, employer and place, and the days between them.
+    """
+    stored = read_table(spark, data_dir, "silver_offres")
+    return deliveries.repeated_announcements(stored, ledger(spark, data_dir))
+
+
 def saved_search_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dashboard search, the offers that the next load will add to its hits.
 

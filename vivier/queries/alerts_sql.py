@@ -113,3 +113,19 @@ SELECT search_id, id_offre, titre_poste, nom_entreprise, url_offre
 FROM dashboard_searches JOIN {batch(last_lines(NEWEST_SNAPSHOT))} ON {SEARCH_MATCHES}
 WHERE id_offre NOT IN (SELECT id_offre FROM silver_offres)
 """
+
+REPEATED_ANNOUNCEMENTS = rf"""
+WITH adverts AS (
+    SELECT id_offre, date_insertion, lower(trim({provided("titre_poste")})) AS title,
+        lower(trim({provided("localisation")})) AS place,
+        array_to_string(list_filter(
+            regexp_extract_all(lower({provided("nom_entreprise")}), '[\pL\pN]+'),
+            lambda run: run NOT IN ('groupe', 'sa', 'sas', 'sarl')), '') AS employer
+    FROM silver_offres SEMI JOIN notified_ids USING (id_offre)
+)
+SELECT id_offre, first(id_offre) OVER alike AS first_id,
+    (date_insertion::DATE - first(date_insertion::DATE) OVER alike)::INT AS days_later
+FROM adverts WHERE title <> '' AND place <> '' AND employer <> ''
+WINDOW alike AS (PARTITION BY title, place, employer ORDER BY date_insertion, id_offre)
+QUALIFY id_offre <> first_id
+"""

@@ -104,6 +104,15 @@ def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.salary_by_skill(_offers(spark, data_dir))
 
 
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more the same employer pays for offers that ask for a skill.
+
+    ``salary_by_skill`` also reflects who asks: a skill looks well paid if generous employers like
+    it. Comparing within employers takes that out. A ``pay_ratio`` of 1.05 means 5 % more.
+    """
+    return pay.skill_pay_premium(_offers(spark, data_dir))
+
+
 def pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offers whose stated pay cannot be right, such as yearly pay entered as monthly.
 

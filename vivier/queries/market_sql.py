@@ -155,3 +155,21 @@ FROM (SELECT id_offre, coalesce(nullif(nature_contrat, ''), 'Non renseigné') AS
 ) AS paid(id_offre, nature_contrat, salaire, mensuel, median)
 WHERE mensuel NOT BETWEEN median / 4 AND median * 4
 """
+
+SKILL_PAY_PREMIUM = f"""
+WITH paid AS (
+    SELECT id_offre, nom_entreprise, ln(mensuel) AS pay
+    FROM silver_offres JOIN ({MONTHLY_SALARIES}) USING (id_offre)
+    WHERE mensuel > 0 AND {provided("nom_entreprise")} IS NOT NULL
+        AND id_offre NOT IN (SELECT id_offre FROM ({PAY_OUTLIERS}))
+), design AS (
+    SELECT paid.*, competence_tech, (asked IS NOT NULL)::INT AS asks,
+        asks - avg(asks) OVER (PARTITION BY nom_entreprise, competence_tech) AS centred
+    FROM paid CROSS JOIN (SELECT DISTINCT competence_tech FROM {OFFER_SKILLS})
+    LEFT JOIN (SELECT id_offre, competence_tech, true AS asked FROM {OFFER_SKILLS})
+        USING (id_offre, competence_tech)
+)
+SELECT competence_tech, count(DISTINCT nom_entreprise) AS nb_entreprises,
+    sum(asks)::BIGINT AS nb_offres, exp(regr_slope(pay, centred)) AS pay_ratio
+FROM design WHERE centred <> 0 GROUP BY ALL
+"""
