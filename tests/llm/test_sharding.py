@@ -47,8 +47,8 @@ def test_slots_have_no_gaps_and_do_not_depend_on_partitioning(spark, as_if_large
 
 def test_a_key_that_fills_a_shard_is_numbered_by_several_tasks(spark, as_if_large):
     placed = assign_shards(corpus(spark, ["same"] * 2000), equal_shards(4), key="text")
-    tasks = placed.groupBy("shard", F.spark_partition_id()).count().collect()
-    assert len({row.shard for row in tasks}) == 1 and max(row["count"] for row in tasks) < 1000
+    tasks = placed.groupBy("shard", F.spark_partition_id()).agg(F.count("slot")).collect()
+    assert len({shard for shard, _, _ in tasks}) == 1 and max(size for _, _, size in tasks) < 1000
 
 
 def test_files_hold_each_shard_in_slot_order(spark, tmp_path, as_if_large):

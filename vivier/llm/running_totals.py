@@ -34,5 +34,5 @@ def with_preceding_total(
         base, preceding(F.col(base), Window.partitionBy(group).orderBy(stretch))
     )
     within = preceding(amount, Window.partitionBy(group, stretch).orderBy(*order))
-    totals = rows.withColumn(name, within).join(bases, [group, stretch])
+    totals = rows.withColumn(name, within).join(bases, [group, stretch], "left")
     return totals.withColumn(name, F.col(name) + F.col(base)).drop(base)
