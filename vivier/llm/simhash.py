@@ -97,7 +97,7 @@ def close_links(prints: DataFrame, max_distance: int, crowded: int = CROWDED_SHA
     entries = prints.select("fingerprint", F.explode(masks).alias("mask")).select("*", anchor)
     shared = stage(entries.groupBy("mask", "anchor").count().where(F.col("count") > 1), "shards")
     final_masks = F.when(F.col("count") > crowded, finer[mask]).otherwise(F.array(mask))
-    entries = entries.join(shared, ["mask", "anchor"])
+    entries = look_up(entries, shared, ["mask", "anchor"], "fingerprint", census="count")
     entries = entries.select("fingerprint", F.explode(final_masks).alias("mask"))
     shards = entries.groupBy("mask", anchor).agg(F.collect_set("fingerprint").alias("members"))
     share_library(prints.sparkSession)
