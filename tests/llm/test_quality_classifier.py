@@ -49,6 +49,10 @@ def test_unseen_prose_stays_and_unseen_junk_goes(spark, classifier):
     assert_clashes_kept(kept)
 
 
+def test_one_doubled_word_does_not_condemn_a_short_text(classifier):
+    assert classifier.score(b"Baceli the the guhake.") > 0.5
+
+
 def test_a_saved_scorer_filters_a_stream_alike(spark, classifier, tmp_path):
     model, inbox, kept, progress = (str(tmp_path / name) for name in "abcd")
     classifier.save(spark, model)

@@ -28,8 +28,9 @@ N_FEATURES = 1 << 15
 
 _EXAMPLES_PER_TASK, _DESCENT_STEPS = 2_500, 150
 _FEATURES = "struct<slots: array<int>, values: array<double>>"
-# Shares are taken of so many more words than a text has, so that a few words prove little.
-_PADDING_WORDS = 10
+# A feature's count is lessened and a text's length padded, so that one slip in a few words proves
+# little.
+_DISCOUNT, _PADDING_WORDS = 0.9, 10
 # The bytes that look alike in a word's shape, under the one that stands for them.
 _SHAPE_CLASSES = {
     b"a": string.ascii_lowercase.encode() + bytes(range(128, 256)),
@@ -59,7 +60,7 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     }
     slots = np.concatenate([values ^ crc32(family) for family, values in families.items()])
     slots, counts = np.unique((slots % N_FEATURES).astype(np.int32), return_counts=True)
-    return slots, np.sqrt(counts / (len(words) + _PADDING_WORDS))
+    return slots, np.sqrt((counts - _DISCOUNT) / (len(words) + _PADDING_WORDS))
 
 
 def _recurrence(values: np.ndarray) -> np.ndarray:
