@@ -11,6 +11,7 @@ from vivier import schemas
 from vivier.analytics.rule_audits import rule_change_impact
 from vivier.operators.harmonize import harmonize_records, latest_versions
 from vivier.operators.responses import unpack_responses
+from vivier.operators.harmonize import harmonize_records
 from vivier.operators.screening import TESTS, passes
 from vivier.operators.silver import silver_rows
 from vivier.operators.upsert import prepare_batch
@@ -118,3 +119,10 @@ def test_the_last_of_repeated_keys_counts(spark):
 
     assert unpack_responses(responses).first().offer_key == "last"
     assert harmonize_records(records).first().id == "last"
+
+
+@pytest.mark.parametrize("item", ['{"id": 12.0}', '{"jobId": 12, "title": null}', '{"id": "12"}'])
+def test_an_id_is_the_same_whether_its_record_is_text_or_a_variant(spark, item):
+    as_text = frame(spark, "item string", [{"item": item}])
+    for records in (as_text, as_text.selectExpr("parse_json(item) AS item")):
+        assert harmonize_records(records).first().id == "12"

@@ -12,12 +12,13 @@ from vivier.relational.rows import dedup_last, with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 
 # Every field that is read from a record. A field stays a variant where its JSON type, or its
-# being there at all, decides what it means.
+# being there at all, decides what it means. So does an ID, for a number to become the same text
+# whether its record was landed as text or as a variant.
 RECORD_FIELDS = """
-    id: string, intitule: string, description: string, alternance: variant, entreprise: variant,
+    id: variant, intitule: string, description: string, alternance: variant, entreprise: variant,
     lieuTravail: variant, typeContrat: string, typeContratLibelle: string, natureContrat: string,
     salaire: variant, dateCreation: string,
-    jobId: string, jobTitle: variant, title: variant, snippet: string, companyName: variant,
+    jobId: variant, jobTitle: variant, title: variant, snippet: string, companyName: variant,
     company: variant, location: variant, url: string, redirect_url: variant, link: string
 """
 
@@ -40,7 +41,7 @@ def decode_records(records: DataFrame) -> DataFrame:
 def _france_travail_fields(record: Column) -> dict[str, Column]:
     flag = record["alternance"]
     return {
-        "id": record["id"],
+        "id": record["id"].try_cast("string"),
         "intitule": record["intitule"],
         "description": record["description"],
         "alternance": F.when(F.schema_of_variant(flag) == "BOOLEAN", flag.try_cast("boolean")),
