@@ -8,6 +8,7 @@ from itertools import cycle
 import pytest
 
 from tests.llm.corpora import assert_clashes_kept, corpus, in_order, odd_rows, with_clashes
+from tests.support import physical_plan
 from vivier.llm.mixing import Recipe, mix_sources, plan_mix
 from vivier.llm.queries import RECIPE
 
@@ -53,13 +54,14 @@ def test_sources_come_near_their_targets_on_any_partitioning(spark, as_if_large)
     assert in_order(plan_mix(docs.repartition(5), RECIPE)) == in_order(plan)
 
 
-def test_the_mix_repeats_whole_rows_as_planned(spark):
+def test_the_mix_repeats_whole_rows_as_planned_and_shuffles_each_side_once(spark, as_if_large):
     docs = with_clashes(corpus(spark, skewed_rows()))
     planned = Counter()
     for row in plan_mix(docs, RECIPE).collect():
         planned[row.doc_id] += row.copies
     mixed = mix_sources(docs, RECIPE)
 
+    assert physical_plan(mixed).count("Exchange hashpartitioning(id_") == 2
     assert mixed.columns == docs.columns
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == planned
     assert_clashes_kept(mixed)

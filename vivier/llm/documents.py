@@ -61,11 +61,11 @@ def take_copies(docs: DataFrame, wanted: DataFrame, doc: Column) -> DataFrame:
     ``doc`` is the :func:`identity` that ``wanted`` was made with. One row stands for all that
     share it, and is picked before the shuffle as well. The texts are shuffled once.
     """
-    key, number = spare_name(docs, "doc"), spare_name(docs, "number")
+    *keys, number = (spare_name(docs, name) for name in ("id", "version", "number"))
     details = F.to_json(F.struct("*").dropFields("text"))
-    single = docs.withColumns({key: doc, number: details})
-    single = single.withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(number)))
-    single = single.where(F.col(number) == 1).drop(number)
-    wanted = wanted.where(F.col("copies") > 0).select("doc", "copies").toDF(key, number)
-    copies = single.join(wanted, key).withColumn(number, F.explode(F.sequence(F.lit(1), number)))
-    return copies.drop(key, number)
+    single = docs.withColumns(dict(zip([*keys, number], [doc["id"], doc["version"], details])))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(number))
+    single = single.withColumn(number, place).where(F.col(number) == 1).drop(number)
+    wanted = wanted.where(F.col("copies") > 0).select("doc.*", "copies").toDF(*keys, number)
+    copies = single.join(wanted, keys).withColumn(number, F.explode(F.sequence(F.lit(1), number)))
+    return copies.drop(*keys, number)
