@@ -14,7 +14,7 @@ from vivier.functions.text import is_provided, is_usable_id, lowered, provided,
 from vivier.operators.harmonize import latest_versions
 from vivier.operators.reports import largest_first
 from vivier.operators.screening import screen
-from vivier.relational.ranking import top_ranked
+from vivier.relational.ranking import numbered, top_ranked
 from vivier.relational.rows import row_count, top_per_group, with_pinned
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.scratch import stage
@@ -111,8 +111,10 @@ def skill_trend_monthly(offers: DataFrame) -> DataFrame:
         share(month).alias("share"),
         share(F.add_months(month, -1)).alias("previous_share"),
     )
-    in_month = Window.partitionBy(month).orderBy(*largest_first("competence_tech", "nb_offres"))
-    return trend.withColumn("rang", F.row_number().over(in_month))
+    # Every month has every skill, so a place in the whole table gives that in the month.
+    ranked = numbered(trend, [month, *largest_first("competence_tech", "nb_offres")])
+    nb_skills = ranked.agg(F.count_distinct("competence_tech")).scalar()
+    return ranked.withColumn("rang", ((F.col("rang") - 1) % nb_skills + 1).cast("int"))
 
 
 def skill_pairs(offers: DataFrame) -> DataFrame:
