@@ -91,13 +91,15 @@ def _neighbours(candidates: DataFrame, profiles: DataFrame, keep: int) -> DataFr
     scored = candidates.union(profiles.select("profile", "profile", F.lit(1.0)))
     # A pair that several orders found has one rank, so the limit still applies before the shuffle.
     place = F.dense_rank().over(Window.partitionBy("profile").orderBy(F.desc("score"), "other"))
-    nearest = scored.withColumn("place", place).where(F.col("place") <= keep).distinct()
+    nearest = scored.withColumn("place", place).where(F.col("place") <= keep)
+    nearest = nearest.select("profile", "other").distinct()
     others = profiles.select("profile", "skills", "ids").toDF("other", "other_skills", "other_ids")
     similarity = _jaccard("skills", "other_skills").alias("similarity")
     offers = (
         look_up(nearest, others, ["other"], "profile", census=others)
         .join(profiles, "profile")
         .select(*_PROFILE, similarity, F.explode("other_ids").alias("similar_id"))
+        .where(F.col("similarity") > 0)
     )
     best_first = F.sort_array(F.collect_list(F.struct("similarity", "similar_id")), asc=False)
     return offers.groupBy(*_PROFILE).agg(F.slice(best_first, 1, keep).alias("neighbours"))
