@@ -27,6 +27,13 @@ VALUES = {
     "1984-02-29": "date",
     "29.02.1984": "date",
     "12/31/1999": "date",
+    "3.7.1984": "date",
+    "3/25/1984": "date",
+    "29 February 1984": "spelt_date",
+    "March 4, 1984": "spelt_date",
+    "14 AOÛT 1984": "spelt_date",
+    "3. März 1984": "spelt_date",
+    "30 de enero de 1984": "spelt_date",
     "+1 (017) 555-0113": "phone",
     "+33 6 39 98 12 34": "phone",
     "06 39 98 12 34": "phone",
@@ -77,10 +84,31 @@ def test_numbers_stay_linked_across_layouts():
     assert pseudonym(", ".join(VALUES)) == ", ".join(map(pseudonym, VALUES))
 
 
+@pytest.mark.parametrize("sequel", [" EUR", " 2026", " 12 times", " BIC ABCDESMM"])
+@pytest.mark.parametrize(
+    "value",
+    ["BE68 5390 0754 7034", "ES9121000418450200051332", "+33 6 39 98 12 34", "+1 017 555 0113"],
+)
+def test_a_value_does_not_run_on_into_the_next_word(value, sequel):
+    assert pseudonym(value) != value
+    assert pseudonym(value + sequel) == pseudonym(value) + sequel
+
+
+@given(st.dates(date(1900, 1, 1), date(2099, 12, 31)))
+def test_short_and_spelt_dates_can_be_restored(day):
+    text = f"{day.day}.{day.month}.{day.year}, {day.month}/{day.day}/{day.year}, {day:%d %B %Y}"
+    assert pseudonym(pseudonym(text), inverse=True) == text
+
+
+def test_a_spelt_date_stays_linked_across_languages():
+    texts = ("14 August 1984", "August 14, 1984", "14 août 1984", "14 de agosto de 1984")
+    assert len({tuple(re.findall("[0-9]+", pseudonym(text))) for text in texts}) == 1
+
+
 @pytest.mark.parametrize(
     "text",
     [
-        "2023-02-29 31/04/2020 1066-10-14",
+        "2023-02-29 31/04/2020 1066-10-14, 31 June 2020, 3 apples 2020, build 10.4.1.2020",
         "256.1.1.1 1.2.3.4.5 01.2.3.4 version 4.0.",
         "666-12-3456 GB00WEST12345698765432 1914 1918 1939 1946",
         "ab4111111111111111cd @handle a@b",

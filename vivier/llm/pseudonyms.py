@@ -28,6 +28,24 @@ _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_LENGTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The area, group and serial numbers that a US social security number can have.
 _SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
+# The countries whose IBANs end in a full group of four, by their groups after the check digits.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+# Country calling codes, by the usual number of digits after them.
+_PHONE_DIGITS = {9: "31|33|34|41|48|61|351", 10: "1|7|44|52|91"}
+# The months in English, French, German and Spanish.
+_MONTH_NAMES = (
+    "january february march april may june july august september october november december",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "januar februar märz april mai juni juli august september oktober november dezember",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+)
+_MONTHS = {name: month for names in _MONTH_NAMES for month, name in enumerate(names.split(), 1)}
 
 
 def _in_layout(value: str, characters: Iterable[str]) -> str:
@@ -104,21 +122,42 @@ def _phone(value: str, cipher: Feistel) -> str | None:
     return _in_layout(value, digits[:-9] + _scrambled(digits[-9:], cipher, "phone"))
 
 
+def _next_days(year: int, month: int, day: int, cipher: Feistel) -> Iterator[date]:
+    """A day's cycle under the permutation of all days; nothing if there is no such day.
+
+    Taking the first that fits a layout permutes the days that fit it.
+    """
+    try:
+        ordinal = date(year, month, day).toordinal()
+    except ValueError:
+        return
+    while ordinal in _DAYS:
+        (ordinal,) = cipher.permute_fields([ordinal], [_DAYS], "date")
+        yield date.fromordinal(ordinal)
+
+
 def _date(value: str, cipher: Feistel) -> str | None:
     """A date is read month first only if it cannot be read day first, and then stays like that."""
     fields = re.split(r"\D", value)
-    month_first = len(fields[0]) == 2 and int(fields[1]) > 12
+    month_first = len(fields[0]) < 4 and int(fields[1]) > 12
     order = "Ymd" if len(fields[0]) == 4 else "mdY" if month_first else "dmY"
-    try:
-        day = date(*[int(fields[order.index(part)]) for part in "Ymd"])
-    except ValueError:
-        return None
-    if day.toordinal() not in _DAYS:
-        return None
-    while True:
-        day = date.fromordinal(*cipher.permute_fields([day.toordinal()], [_DAYS], "date"))
-        if not month_first or day.day > 12:
-            return _in_layout(value, day.strftime("".join(f"%{part}" for part in order)))
+    for day in _next_days(*[int(fields[order.index(part)]) for part in "Ymd"], cipher):
+        parts = {"Y": day.year, "m": day.month, "d": day.day}
+        digits = "".join(f"{parts[part]:0{len(field)}}" for part, field in zip(order, fields))
+        if len(digits) == len(_bare(value)) and (not month_first or day.day > 12):
+            return _in_layout(value, digits)
+    return None
+
+
+def _spelt_date(value: str, cipher: Feistel) -> str | None:
+    """Day and year change. The month stays, since another's name would change the length."""
+    before, number, between, year, _ = re.split("([0-9]+)", value)
+    month = max(_MONTHS.get(word, 0) for word in value.lower().split())
+    for day in _next_days(int(year), month, int(number), cipher):
+        moved = f"{before}{day.day:0{len(number)}}{between}{day.year}"
+        if day.month == month and len(moved) == len(value):
+            return moved
+    return None
 
 
 def _email(value: str, cipher: Feistel) -> str | None:
@@ -131,21 +170,35 @@ def _email(value: str, cipher: Feistel) -> str | None:
 
 
 _LONG_NUMBER = r"[0-9]{12,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+_MONTH = f"(?i:{'|'.join(_MONTHS)})"
+# Known lengths are tried first, so that a value does not run on into the word or number after it.
+_SIZED_IBAN = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{n}}}" for n, countries in _IBAN_GROUPS.items()
+)
+_SIZED_PHONE = "|".join(
+    rf"\+(?:{codes})(?:[ .-]?[0-9]){{{n}}}" for n, codes in _PHONE_DIGITS.items()
+)
 
 # Per kind, in the order they are tried: what it looks like, and its pseudonym or None if invalid.
 FORMATS: dict[str, tuple[str, Callable[[str, Feistel], str | None]]] = {
     "email": (r"\w[\w.%+-]{0,63}+@(?:[\w-]{1,63}+\.){1,8}[^\W\d_]{2,24}", _email),
-    "iban": (r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
+    "iban": (_SIZED_IBAN + r"|[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", _iban),
     "card": (_LONG_NUMBER, partial(_long_number, is_card=True)),
     # An unbroken number as long as a card's identifies someone even without a valid check digit.
     "account": (r"[0-9]{14,19}", partial(_long_number, is_card=False)),
     "ssn": (r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn),
     "date": (
-        r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[-/.][0-9]{2}[-/.][0-9]{4}",
+        r"[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[-/.][0-9]{2}[-/.][0-9]{4}"
+        r"|(?<![0-9][/.])[0-9]{1,2}[/.][0-9]{1,2}[/.][0-9]{4}",
         _date,
     ),
+    "spelt_date": (
+        rf"(?:[0-9]{{1,2}}(?:\.| de)? {_MONTH}(?: de)?|{_MONTH} [0-9]{{1,2}},?) [0-9]{{4}}",
+        _spelt_date,
+    ),
     "phone": (
         r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+        f"|{_SIZED_PHONE}"
         r"|\+[0-9](?:[ .-]?[0-9]){7,14}|0[0-9](?:[ .][0-9]{2}){4}",
         _phone,
     ),
@@ -187,6 +240,9 @@ def pseudonymize(
     empty texts, which have no spans. Each row is rewritten alone and whole, whatever its other
     columns hold; an existing ``pii_spans`` is replaced. Repeated rows come out alike, and an empty
     table stays empty.
+
+    A day has the same pseudonym in all zero-padded layouts that start with the year or the day.
+    With the month first or spelt out, or a one-digit field, it is linked within that layout only.
     """
     if len(key) < MIN_KEY_BYTES:
         raise ValueError(f"the key must have at least {MIN_KEY_BYTES} bytes")
