@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,20 @@ def odd_rows(first_id: int = 1000) -> list[tuple]:
     return [*rows, twice, twice, (-1, prose(3), "odd"), (None, prose(4), None), (None, None, None)]
 
 
+def echoing_corpus(spark: SparkSession, n_rows: int) -> DataFrame:
+    """Short documents in 16 partitions; every other row is the same one, with ID 0."""
+    doc_id = F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(0)
+    text = F.concat(F.lit("text number "), doc_id).alias("text")
+    numbers = spark.range(n_rows, numPartitions=16)
+    return numbers.select(doc_id.alias("doc_id"), text, F.lit("only").alias("source"))
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of ``rows`` that the busiest task puts out, all their columns computed."""
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def with_clashes(docs: DataFrame) -> DataFrame:
     """Add a column of each clashing name, which holds that name."""
     return docs.withColumns({name: F.lit(name) for name in CLASHING})

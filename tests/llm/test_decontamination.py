@@ -6,7 +6,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_clashes_kept, corpus, in_order, odd_rows, prose, with_clashes
+from tests.llm.corpora import (
+    assert_clashes_kept,
+    corpus,
+    echoing_corpus,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 from tests.support import frame
 from vivier.llm.decontamination import contamination_report, drop_contaminated
 from vivier.llm.positional_index import BROADCAST_BYTES, build_index, find_phrases
@@ -77,6 +85,14 @@ def test_a_stored_index_serves_later_phrases(spark, tmp_path):
     assert in_order(near) == [("not to be", 0, 3, 6), ("not to be", 1, 0, 4)]
 
 
+def test_a_row_that_is_half_the_corpus_is_indexed_once(spark, tmp_path):
+    docs = echoing_corpus(spark, 32_000)
+    postings = build_index(docs, str(tmp_path / "index"))
+    assert (postings.where("id = 0").count(), postings.count()) == (3, 3 * 16_001)
+    report = contamination_report(docs, benchmark_of(spark, [(1, "number 0")]))
+    assert dict(report.groupBy(F.size("hit_words")).count().collect()) == {0: 16_000, 2: 16_000}
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b")]), (["a b"], [])])
 def test_either_table_may_be_empty(spark, texts, items):
     report = contamination_report(corpus(spark, texts), benchmark_of(spark, items))

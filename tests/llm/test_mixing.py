@@ -7,7 +7,15 @@ from itertools import cycle
 
 import pytest
 
-from tests.llm.corpora import assert_clashes_kept, corpus, in_order, odd_rows, with_clashes
+from tests.llm.corpora import (
+    assert_clashes_kept,
+    corpus,
+    echoing_corpus,
+    in_order,
+    largest_task_share,
+    odd_rows,
+    with_clashes,
+)
 from tests.support import physical_plan
 from vivier.llm.mixing import Recipe, mix_sources, plan_mix
 from vivier.llm.queries import RECIPE
@@ -67,6 +75,17 @@ def test_the_mix_repeats_whole_rows_as_planned_and_shuffles_each_side_once(spark
     assert_clashes_kept(mixed)
 
 
+def test_a_row_that_is_half_the_corpus_is_repeated_by_several_tasks(spark, as_if_large):
+    docs = with_clashes(echoing_corpus(spark, 32_000))
+    mixed = mix_sources(docs, RECIPE)
+    copies = Counter(row.doc_id for row in mixed.select("doc_id").collect())
+
+    assert (copies.total(), copies.pop(0), set(copies.values())) == (48_000, 24_000, {1, 2})
+    assert largest_task_share(mixed.where("doc_id = 0")) <= 0.5
+    assert mixed.columns == docs.columns
+    assert_clashes_kept(mixed.where("doc_id = 0"))
+
+
 def test_named_weights_leave_other_sources_out_and_stop_at_the_epochs(spark):
     docs = corpus(spark, [(at, "two words", ["a", None, "c"][at % 3]) for at in range(30)])
     recipe = Recipe({"a": 1, None: 9}, volume=10, max_epochs=3)

@@ -6,7 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import assert_clashes_kept, corpus, in_order, odd_rows, with_clashes
+from tests.llm.corpora import (
+    assert_clashes_kept,
+    corpus,
+    echoing_corpus,
+    in_order,
+    largest_task_share,
+    odd_rows,
+    with_clashes,
+)
 from vivier.llm.sharding import assign_shards, equal_shards, shard_of, write_shards
 from vivier.session import changed_settings
 
@@ -51,6 +59,17 @@ def test_a_key_that_fills_a_shard_is_numbered_by_several_tasks(spark, as_if_larg
     assert len({shard for shard, _, _ in tasks}) == 1 and max(size for _, _, size in tasks) < 1000
 
 
+def test_a_row_that_is_half_the_corpus_is_numbered_by_several_tasks(spark, as_if_large):
+    docs, columns = with_clashes(echoing_corpus(spark, 32_000)), ["doc_id", "shard", "slot"]
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        in_one_task = in_order(assign_shards(docs, equal_shards(3)).select(columns))
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        placed = assign_shards(docs, equal_shards(3))
+        assert in_order(placed.select(columns)) == in_one_task
+        assert largest_task_share(placed) < 0.25
+        assert_clashes_kept(placed.where("doc_id = 0"), "shard", "slot")
+
+
 def test_files_hold_each_shard_in_slot_order(spark, tmp_path, as_if_large):
     write_shards(assign_shards(corpus(spark, ["x"] * 300), equal_shards(2)), str(tmp_path / "out"))
     sizes = []

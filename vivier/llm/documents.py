@@ -7,9 +7,14 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vivier.session import shuffle_partitions
+
 # In the JVM, only the space and the characters from tab to carriage return separate these words.
 WORD = r"\S+"
 
+# Up to so many rows of one key are left to one task, since splitting them would cost more.
+CROWDED_ROWS = 10_000
+
 
 def body() -> Column:
     """The document's text; empty if it is null."""
@@ -55,11 +60,30 @@ def identity(*further: str) -> Column:
     )
 
 
+def origin() -> Column:
+    """What tells repeated rows apart, so that they can be spread: the partition they come from.
+
+    Unlike a row's number in its partition, it is the same when a task is run again.
+    """
+    return F.spark_partition_id()
+
+
+def crowded_keys(sizes: DataFrame) -> list:
+    """Of (key, number of rows), the keys with over ``CROWDED_ROWS`` and over one task's share.
+
+    There are fewer of those than the session has shuffle partitions.
+    """
+    sizes, size = sizes.toDF("key", "size"), F.col("size")
+    share = sizes.agg(F.sum(size)).scalar() / shuffle_partitions(sizes.sparkSession)
+    return [row.key for row in sizes.where((size > CROWDED_ROWS) & (size > share)).collect()]
+
+
 def take_copies(docs: DataFrame, wanted: DataFrame, doc: Column) -> DataFrame:
     """Emit each document as often as the (``doc``, ``copies``) rows of ``wanted`` say.
 
     ``doc`` is the :func:`identity` that ``wanted`` was made with. One row stands for all that
-    share it, and is picked before the shuffle as well. The texts are shuffled once.
+    share it, and is picked before the shuffle as well. The texts are shuffled once, and a document
+    with very many copies is then dealt to all tasks. ``wanted`` is read twice.
     """
     *keys, number = (spare_name(docs, name) for name in ("id", "version", "number"))
     details = F.to_json(F.struct("*").dropFields("text"))
@@ -67,5 +91,19 @@ def take_copies(docs: DataFrame, wanted: DataFrame, doc: Column) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(number))
     single = single.withColumn(number, place).where(F.col(number) == 1).drop(number)
     wanted = wanted.where(F.col("copies") > 0).select("doc.*", "copies").toDF(*keys, number)
-    copies = single.join(wanted, keys).withColumn(number, F.explode(F.sequence(F.lit(1), number)))
-    return copies.drop(*keys, number)
+    taken, is_crowded = single.join(wanted, keys), F.col(number) > CROWDED_ROWS
+    if not wanted.where(is_crowded).isEmpty():
+        taken = taken.where(~is_crowded).union(_dealt_out(taken.where(is_crowded), number))
+    return taken.withColumn(number, F.explode(F.sequence(F.lit(1), number))).drop(*keys, number)
+
+
+def _dealt_out(rows: DataFrame, number: str) -> DataFrame:
+    """Share each row's ``number`` evenly among all tasks, in rows of ``CROWDED_ROWS`` at most."""
+    n_tasks, task = shuffle_partitions(rows.sparkSession), spare_name(rows, "task")
+    total, turn = F.col(number), F.col(task)
+    rows = rows.withColumn(task, F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    rows = rows.where(turn < total).repartitionById(n_tasks, task)
+    rows = rows.withColumn(number, F.ceil((total - turn) / n_tasks)).drop(task)
+    left = F.sequence(total, F.lit(1), F.lit(-CROWDED_ROWS))
+    portions = F.transform(left, lambda rest: F.least(rest, F.lit(CROWDED_ROWS)))
+    return rows.withColumn(number, F.explode(portions))

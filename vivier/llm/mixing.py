@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivier.llm.documents import WORD, body, identity, take_copies
-from vivier.llm.running_totals import with_preceding_total
+from vivier.llm.documents import WORD, body, identity, origin, take_copies
+from vivier.llm.running_totals import in_ranges, with_preceding_total
 from vivier.relational.lookups import look_up
 from vivier.relational.ranking import numbered
 from vivier.scratch import stage
@@ -59,15 +59,14 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         identity("source").alias("doc"),
         F.struct(F.col("source").cast("string").alias("source")).alias("group"),
         F.regexp_count(body(), F.lit(WORD)).cast("long").alias("size"),
+        origin().alias("origin"),
     )
     sized = stage(sized, "sizes")
-    rows = look_up(sized, _targets(sized, recipe), ["group"], spread_by="doc")
+    rows = look_up(sized, _targets(sized, recipe), ["group"], spread_by=F.struct("doc", "origin"))
 
-    # Ranges cut a large source into many stretches. They are written, since their bounds come from
-    # a sample and both halves of the running total must see the same ones.
+    # Ranges cut a large source, and even the repeats of one row, into many stretches.
     rows = rows.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "doc"))
-    rows = rows.repartitionByRange("group", "size", "lot")
-    rows = stage(rows.withColumn("stretch", F.spark_partition_id()), "stretches")
+    rows = in_ranges(rows, "stretch", ["group", "size", "lot", "origin"])
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = F.round(rate * (1 << _FRACTION_BITS)).cast("long")
@@ -87,7 +86,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     columns are kept, whatever their names.
     """
     wanted = plan_mix(docs, recipe).groupBy("doc").agg(F.sum("copies").alias("copies"))
-    return take_copies(docs, wanted, identity("source"))
+    return take_copies(docs, stage(wanted, "copies"), identity("source"))
 
 
 def _targets(sized: DataFrame, recipe: Recipe) -> DataFrame:

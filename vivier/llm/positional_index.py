@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vivier.llm.documents import body, find_all, identity, listed
+from vivier.llm.documents import body, crowded_keys, find_all, identity, listed
 from vivier.relational.lookups import fits_broadcast, look_up
 from vivier.scratch import stage
 
@@ -41,6 +41,7 @@ def build_index(
     ``id`` and ``version`` are the document's identity, and positions count terms from 0. An index
     that is to serve known phrases only can be restricted to a one-column ``vocabulary``.
     """
+    docs = _without_crowds(docs.select("doc_id", "text"))
     terms = F.posexplode(find_all(body(), TERM)).alias("position", "term")
     postings = docs.select(identity().alias("doc"), "text").select("doc.*", terms)
     postings = postings.withColumn("term", lower_ascii(F.col("term")))
@@ -100,6 +101,14 @@ def find_phrases(
     return spans
 
 
+def _without_crowds(docs: DataFrame) -> DataFrame:
+    """Index a much repeated row once, or each of its postings would be a hot key."""
+    key = F.xxhash64("doc_id")
+    if not (crowded := crowded_keys(docs.groupBy(key).count())):
+        return docs
+    return docs.where(~key.isin(crowded)).union(docs.where(key.isin(crowded)).distinct())
+
+
 def _by_rarity(phrases: DataFrame, postings: DataFrame, broadcast_bytes: int) -> DataFrame:
     """Each phrase's ``steps``, (term, offset) from the rarest on, unless some term never occurs."""
     frequencies = stage(postings.groupBy("term").count(), "frequencies")

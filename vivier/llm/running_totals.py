@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vivier.llm.documents import spare_name
+from vivier.scratch import stage
+
+
+def in_ranges(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Set ``name`` to the number of each row's range, of which all are about equally large.
+
+    The rows are written, since the bounds come from a sample and every reader must see the same.
+    """
+    return stage(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "ranges")
 
 
 def with_preceding_total(
@@ -17,20 +26,22 @@ def with_preceding_total(
     group: str,
     stretch: str,
     order: Sequence[Column | str],
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's earlier rows, by stretch and ``order``.
 
     The ``stretch`` column cuts each group into parts that are summed side by side; only one total
     per stretch meets the others of its group. Neither ``group`` nor ``stretch`` may be null.
-    ``rows`` is read twice and shuffled once.
+    ``rows`` is shuffled once, and read twice unless ``sums`` gives each (group, stretch, sum).
     """
     base = spare_name(rows.withColumn(name, amount), "base")
 
     def preceding(value: Column, window: Window) -> Column:
         return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    bases = rows.groupBy(group, stretch).agg(F.sum(amount).alias(base))
-    bases = bases.withColumn(
+    if sums is None:
+        sums = rows.groupBy(group, stretch).agg(F.sum(amount))
+    bases = sums.toDF(group, stretch, base).withColumn(
         base, preceding(F.col(base), Window.partitionBy(group).orderBy(stretch))
     )
     within = preceding(amount, Window.partitionBy(group, stretch).orderBy(*order))

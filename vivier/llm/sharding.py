@@ -8,16 +8,19 @@ into or out of that shard. See Schindelhauer and Schomaker, "Weighted distribute
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vivier.llm.documents import identity, spare_name
-from vivier.llm.running_totals import with_preceding_total
+from vivier.llm.documents import crowded_keys, identity, origin, spare_name
+from vivier.llm.running_totals import in_ranges, with_preceding_total
+from vivier.scratch import stage
 from vivier.session import shuffle_partitions
 
 _STRETCHES_PER_TASK = 16
+# The low bits of a stretch's number are left free for the parts that it may be cut into.
+_PART_BITS = 32
 
 
 def equal_shards(count: int) -> dict[int, float]:
@@ -47,17 +50,19 @@ def assign_shards(docs: DataFrame, weights: Mapping[int, float], key: str = "doc
 
     Slots run from 0 without gaps, in the order of a hash of ID and text: a shuffle that every run
     repeats. Repeated rows get neighbouring slots, and null keys share a shard. With ``key="text"``,
-    equal texts do too. A shard is numbered by many tasks, even if a single key fills it. Columns
-    with the added names are replaced; ``docs`` is read twice and must give the same rows. Null,
-    empty and long texts are placed like any other, and an empty table stays empty.
+    equal texts do too. A shard is numbered by many tasks, even if a single key or row fills it.
+    Columns with the added names are replaced; ``docs`` is read more than once and must give the
+    same rows. Null, empty and long texts are placed like any other, and an empty table stays empty.
     """
     shard, stretch, doc, slot = (spare_name(docs, name) for name in ("to", "stretch", "doc", "at"))
     n_stretches = _STRETCHES_PER_TASK * shuffle_partitions(docs.sparkSession)
     bits = max(n_stretches // min(len(weights), _STRETCHES_PER_TASK), 1).bit_length()
     rows = docs.withColumns({shard: shard_of(F.col(key), weights), doc: identity()})
     lot = F.col(doc)["version"]
-    rows = rows.withColumn(stretch, F.shiftright(lot, 64 - bits))
-    rows = with_preceding_total(rows, slot, F.lit(1), shard, stretch, [lot, F.col(doc)["id"]])
+    order = [lot, F.col(doc)["id"]]
+    rows = rows.withColumn(stretch, F.shiftleft(F.shiftright(lot, 64 - bits), _PART_BITS))
+    rows, sizes = _cut_crowded(rows, shard, stretch, order)
+    rows = with_preceding_total(rows, slot, F.lit(1), shard, stretch, order, sizes)
     placed = rows.withColumns({"shard": F.col(shard), "slot": F.col(slot)})
     return placed.drop(shard, stretch, doc, slot)
 
@@ -68,3 +73,17 @@ def write_shards(placed: DataFrame, path: str) -> None:
     Read in the order of their names, a shard's files hold its rows by slot.
     """
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _cut_crowded(
+    rows: DataFrame, shard: str, stretch: str, order: Sequence[Column]
+) -> tuple[DataFrame, DataFrame]:
+    """Cut the stretches that repeated rows crowd, keeping the order. Also give each one's size."""
+    sizes, place = stage(rows.groupBy(shard, stretch).count(), "sizes"), F.xxhash64(shard, stretch)
+    if not (crowded := crowded_keys(sizes.select(place, "count"))):
+        return rows, sizes
+    is_crowded, part = place.isin(crowded), spare_name(rows, "part")
+    cut = in_ranges(rows.where(is_crowded).withColumn(part, origin()), part, [shard, *order, part])
+    cut = cut.withColumn(stretch, F.col(stretch) + F.col(part)).drop(part)
+    cut_sizes = cut.groupBy(shard, stretch).count()
+    return rows.where(~is_crowded).union(cut), sizes.where(~is_crowded).union(cut_sizes)
