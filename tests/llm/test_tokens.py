@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import corpus, in_order, odd_rows, prose, with_clashes
+from tests.llm.corpora import corpus, echoing_corpus, in_order, odd_rows, prose, with_clashes
+from tests.support import physical_plan
 from vivier.llm.batches import text_slices
 from vivier.llm.pre_tokens import encoder_for, share_tokenizer, tokenizer_file
+from vivier.llm.range_coder import CorruptBlock
 from vivier.llm.token_counts import count_tokens
 from vivier.llm.token_files import read_token_files, write_token_files
 
@@ -66,6 +68,37 @@ def test_files_give_all_ids_in_order(spark, tmp_path, tokenizer_path, library_id
     assert len(list(tmp_path.glob("ids/*.parquet"))) > 1
 
 
+def test_a_row_that_is_half_the_corpus_is_encoded_by_several_tasks(
+    spark, tmp_path, tokenizer_path, as_if_large
+):
+    path = str(tmp_path / "ids")
+    write_token_files(echoing_corpus(spark, 3200), path, tokenizer_path, end_id=0)
+    assert spark.read.parquet(path).where("array_contains(doc_ids, 0)").count() > 1
+    read = read_token_files(spark, path).orderBy("start").collect()
+    assert [row.doc_id for row in read] == [*[0] * 1600, *range(1, 3200, 2)]
+
+
+def test_a_range_of_documents_is_read_from_its_own_blocks(
+    spark, tmp_path, tokenizer_path, as_if_large
+):
+    path, docs = str(tmp_path / "ids"), corpus(spark, [*map(prose, range(200)), (None, "no ID")])
+    write_token_files(docs, path, tokenizer_path, end_id=0)
+    whole = read_token_files(spark, path).collect()
+    for first, last in ((0, 0), (40, 120), (500, 600)):
+        some = read_token_files(spark, path, between=(first, last))
+        expected = [row for row in whole if row.doc_id in range(first, last + 1)]
+        assert in_order(some) == in_order(expected)
+    assert "PushedFilters: [IsNotNull(last_id)" in physical_plan(some)
+
+
+def test_a_lost_file_fails_the_read(spark, tmp_path, tokenizer_path, as_if_large):
+    path = str(tmp_path / "ids")
+    write_token_files(corpus(spark, list(map(prose, range(50)))), path, tokenizer_path, end_id=0)
+    max(tmp_path.glob("ids/*.parquet")).unlink()
+    with pytest.raises(CorruptBlock, match="manifest"):
+        read_token_files(spark, path)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_text(spark, tmp_path, tokenizer_path, texts):
     docs = corpus(spark, texts)

@@ -3,6 +3,7 @@
 Each block holds whole documents and decodes by itself; see :mod:`vivier.llm.range_coder`. Blocks
 are stored as rows of Parquet files, beside the IDs and lengths of their documents, so Spark commits
 them safely on any file system, and a reader can find a document without decoding any other block.
+A manifest, written last, says how many ids each part has, so that no file is lost unnoticed.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vivier.llm.batches import offsets_of, text_slices
-from vivier.llm.documents import body
+from vivier.llm.documents import body, origin
 from vivier.llm.pre_tokens import SLICE_BYTES, encoder_for, share_tokenizer
 from vivier.llm.range_coder import CorruptBlock, decode_block, encode_block
 
@@ -28,12 +30,16 @@ BLOCKS = pa.schema(
         "part": pa.int32(),
         "offset": pa.int64(),
         "n_tokens": pa.int64(),
+        "first_id": pa.int64(),
+        "last_id": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "lengths": pa.list_(pa.int64()),
         "block": pa.binary(),
     }
 )
 
+_MANIFEST = "_manifest/parts"
+
 # Rows are few and large, so Parquet has to check sizes after each one.
 _WRITER_OPTIONS = {
     "compression": "none",
@@ -58,25 +64,33 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         part, offset = TaskContext.get().partitionId(), 0
         for batch in text_slices(batches, SLICE_BYTES):
             ids, lengths = encoder_for(tokenizer.value).encode(batch["text"], end_id)
-            row = [part, offset, len(ids), batch["doc_id"].to_pylist(), lengths, encode_block(ids)]
+            doc_ids, bounds = batch["doc_id"].to_pylist(), pc.min_max(batch["doc_id"]).as_py()
+            row = [part, offset, len(ids), *bounds.values(), doc_ids, lengths, encode_block(ids)]
             yield pa.record_batch([[value] for value in row], schema=BLOCKS)
             offset += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), body().alias("text"))
-    ordered = texts.withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie")
+    ties = {"tie": F.xxhash64("text"), "origin": origin()}
+    ordered = texts.withColumns(ties).orderBy("doc_id", *ties)
     blocks = ordered.mapInArrow(to_blocks, from_arrow_schema(BLOCKS))
     blocks.write.options(**_WRITER_OPTIONS).parquet(path)
+    _part_sizes(_blocks(docs.sparkSession, path)).write.parquet(f"{path}/{_MANIFEST}")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, between: tuple[int, int] | None = None
+) -> DataFrame:
     """Per document: ``doc_id``, ``start`` among all ids, ``n_tokens`` and the ``ids`` themselves.
 
     ``ids`` is binary, four little-endian bytes each, as ``numpy.frombuffer(ids, "<u4")`` reads it.
-    Blocks are decoded where they lie, and only one total per part is collected. A damaged block
-    fails the read.
+    Blocks are decoded where they lie, and only one total per part is collected. A damaged, lost or
+    doubled block fails the read. With ``between``, a first and a last ``doc_id``, just those
+    documents are returned and just their blocks decoded.
     """
-    blocks = spark.read.schema(from_arrow_schema(BLOCKS)).parquet(path)
-    sizes = dict(sorted(blocks.groupBy("part").sum("n_tokens").collect()))
+    blocks = _blocks(spark, path)
+    sizes = dict(sorted(spark.read.parquet(f"{path}/{_MANIFEST}").collect()))
+    if sizes != dict(_part_sizes(blocks).collect()):
+        raise CorruptBlock(f"the blocks under {path} are not those of its manifest")
     part_starts = spark.sparkContext.broadcast(
         dict(zip(sizes, accumulate(sizes.values(), initial=0)))
     )
@@ -87,7 +101,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 (row,) = batch.slice(number, 1).to_pylist()
                 yield _documents(row, part_starts.value[row["part"]])
 
-    return blocks.mapInArrow(to_documents, "doc_id long, start long, n_tokens long, ids binary")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    if between is None:
+        return blocks.mapInArrow(to_documents, schema)
+    first, last = between
+    blocks = blocks.where((F.col("last_id") >= first) & (F.col("first_id") <= last))
+    return blocks.mapInArrow(to_documents, schema).where(F.col("doc_id").between(first, last))
+
+
+def _blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(from_arrow_schema(BLOCKS)).parquet(path)
+
+
+def _part_sizes(blocks: DataFrame) -> DataFrame:
+    return blocks.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
 
 
 def _documents(row: dict, part_start: int) -> pa.RecordBatch:
