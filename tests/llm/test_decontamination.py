@@ -85,6 +85,13 @@ def test_a_stored_index_serves_later_phrases(spark, tmp_path):
     assert in_order(near) == [("not to be", 0, 3, 6), ("not to be", 1, 0, 4)]
 
 
+def test_the_rarest_word_may_end_the_phrase_or_the_text_or_be_the_whole_phrase(spark):
+    texts = ["the the RARE", "the the rare thing", "rare", "the THE Élan the", "the the élan the"]
+    items = [(1, "the the rare"), (2, "Rare"), (3, "the Élan"), (4, "rare the")]
+    report = contamination_report(corpus(spark, texts), benchmark_of(spark, items))
+    assert in_order(report) == [(at, *brute_force(t, items, 10, 0)) for at, t in enumerate(texts)]
+
+
 def test_a_row_that_is_half_the_corpus_is_indexed_once(spark, tmp_path):
     docs = echoing_corpus(spark, 32_000)
     postings = build_index(docs, str(tmp_path / "index"))

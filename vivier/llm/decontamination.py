@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivier.llm.documents import body, find_all, identity, spare_name
+from vivier.llm.documents import body, identity, spare_name
 from vivier.llm.positional_index import (
     BROADCAST_BYTES,
     DOCUMENT,
     TERM,
     build_index,
     find_phrases,
-    lower_ascii,
+    terms_of,
 )
 from vivier.relational.lookups import fits_broadcast, look_up
 from vivier.relational.rows import with_pinned
@@ -62,7 +62,7 @@ def drop_contaminated(
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """(``phrase``, ``terms``, ``item_id``); items that share a window share its phrase."""
     items = benchmark.select("item_id", "text")
-    items = with_pinned(items, words=F.transform(find_all(body(), TERM), lower_ascii))
+    items = with_pinned(items, words=terms_of(body()))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     terms = F.explode(F.transform(starts, lambda start: F.slice("words", start, window)))
     windows = items.where(F.size("words") > 0).select("item_id", terms.alias("terms"))

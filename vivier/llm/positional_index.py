@@ -3,6 +3,10 @@
 A phrase is found by intersecting the posting lists of its words, each shifted by the word's offset
 in the phrase. The rarest word proposes the places and the second rarest thins them out; the lists
 of the other words are then read only for the documents that are still in question.
+
+Even the rarest word of a phrase can be common. So each posting also has a one-byte mark of the word
+after it, and for an exact phrase only the postings with the right mark propose a place. Compare the
+nextword lists of Williams, Zobel and Bahle, "Fast phrase querying with combined indexes" (2004).
 """
 
 from __future__ import annotations
@@ -23,11 +27,14 @@ DOCUMENT = ("id", "version")
 # Not shuffling the postings is worth a broadcast of up to so many stored bytes.
 BROADCAST_BYTES = 4 << 20
 
+_N_MARKS = 256
+
 
-def lower_ascii(term: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    by_letter = F.translate(term, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.length(term) == F.octet_length(term), F.lower(term)).otherwise(by_letter)
+def terms_of(text: Column) -> Column:
+    """A text's terms in order, with A to Z and nothing else lower-cased."""
+    by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_letter)
+    return find_all(lowered, TERM)
 
 
 def build_index(
@@ -36,15 +43,17 @@ def build_index(
     vocabulary: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Write the postings (``term``, ``id``, ``version``, ``position``) of all whole texts.
+    """Write all whole texts' postings: ``term``, ``id``, ``version``, ``position`` and ``next``.
 
-    ``id`` and ``version`` are the document's identity, and positions count terms from 0. An index
-    that is to serve known phrases only can be restricted to a one-column ``vocabulary``.
+    ``id`` and ``version`` are the document's identity, positions count terms from 0, and ``next``
+    is the mark of the following term. An index that is to serve known phrases only can be
+    restricted to a one-column ``vocabulary``.
     """
     docs = _without_crowds(docs.select("doc_id", "text"))
-    terms = F.posexplode(find_all(body(), TERM)).alias("position", "term")
-    postings = docs.select(identity().alias("doc"), "text").select("doc.*", terms)
-    postings = postings.withColumn("term", lower_ascii(F.col("term")))
+    texts = docs.select(identity().alias("doc"), terms_of(body()).alias("terms"))
+    pairs = texts.select("doc.*", _with_successors("position"))
+    mark = _mark(F.col("pair.successor")).alias("next")
+    postings = pairs.select(*DOCUMENT, "position", "pair.term", mark)
     if vocabulary is not None:
         wanted = stage(vocabulary.toDF("term").distinct(), "vocabulary")
         postings = look_up(postings, wanted, ["term"], "version", limit=broadcast_bytes)
@@ -64,8 +73,8 @@ def find_phrases(
     if slack < 0:
         raise ValueError("slack must not be negative")
 
-    def joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-        return look_up(rows, table, [key], spread_by="version", limit=broadcast_bytes)
+    def joined(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+        return look_up(rows, table, keys, spread_by="version", limit=broadcast_bytes)
 
     def expected_at(places: DataFrame) -> DataFrame:
         """A row for each position at which the term could stand, given where the rarest does."""
@@ -77,9 +86,8 @@ def find_phrases(
     # The origin is where the phrase starts if it is exact.
     place, posting = ["phrase", *DOCUMENT, "origin"], [*DOCUMENT, "position", "term"]
 
-    second = F.coalesce(F.get("steps", 1), F.col("steps")[0]).alias("second")
-    leads = plans.select("phrase", F.inline(F.slice("steps", 1, 1)), second)
-    proposed = joined(postings, leads, "term")
+    leads = _leads(plans, exact=not slack)
+    proposed = joined(postings, leads, "term") if slack else joined(postings, leads, "term", "next")
     proposed = proposed.withColumn("origin", F.col("position") - F.col("offset"))
     seconds = joined(postings, stage(leads.select("second.term").distinct(), "terms"), "term")
     likely = expected_at(proposed.select(*place, "second.*")).join(seconds, posting, "left_semi")
@@ -109,14 +117,41 @@ def _without_crowds(docs: DataFrame) -> DataFrame:
     return docs.where(~key.isin(crowded)).union(docs.where(key.isin(crowded)).distinct())
 
 
+def _with_successors(place: str) -> Column:
+    """A row for each of the ``terms``: its ``place``, and the ``pair`` of term and successor."""
+    successors = F.slice("terms", 2, F.size("terms")).alias("successor")
+    return F.posexplode(F.arrays_zip(F.col("terms").alias("term"), successors)).alias(place, "pair")
+
+
+def _mark(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_N_MARKS))
+
+
+def _leads(plans: DataFrame, exact: bool) -> DataFrame:
+    """A written table of the step that proposes each phrase's places, and its ``second`` step.
+
+    An exact phrase is led by its rarest term that has a successor; a single term takes any mark.
+    """
+    marked = F.filter("steps", lambda step: step["next"].isNotNull() & exact)
+    lead = F.coalesce(F.get(marked, 0), F.col("steps")[0])
+    others = F.filter("steps", lambda step: step["offset"] != F.col("lead.offset"))
+    second = F.coalesce(F.get(others, 0), "lead").alias("second")
+    leads = plans.withColumn("lead", lead).select("phrase", "lead.*", second)
+    if exact:
+        low, high = (F.coalesce("next", F.lit(mark)) for mark in (0, _N_MARKS - 1))
+        leads = leads.withColumn("next", F.explode(F.sequence(low, high)))
+    return stage(leads, "leads")
+
+
 def _by_rarity(phrases: DataFrame, postings: DataFrame, broadcast_bytes: int) -> DataFrame:
-    """Each phrase's ``steps``, (term, offset) from the rarest on, unless some term never occurs."""
+    """Each phrase's ``steps``, (term, offset, next) from the rarest on, if all its terms occur."""
     frequencies = stage(postings.groupBy("term").count(), "frequencies")
-    terms = phrases.select(
-        "phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term")
-    )
+    terms = phrases.select("phrase", F.size("terms").alias("length"), _with_successors("offset"))
+    successor = F.col("pair.successor")
+    mark = F.when(successor.isNotNull(), _mark(successor)).alias("next")
+    terms = terms.select("phrase", "length", "offset", "pair.term", mark)
     terms = look_up(terms, frequencies, ["term"], spread_by="phrase", limit=broadcast_bytes)
-    ranked = F.sort_array(F.collect_list(F.struct("count", "term", "offset")))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "term", "offset", "next")))
     steps = F.transform(ranked, lambda step: step.dropFields("count"))
     plans = terms.groupBy("phrase", "length").agg(steps.alias("steps"))
     return stage(plans.where(F.size("steps") == F.col("length")).drop("length"), "plans")
