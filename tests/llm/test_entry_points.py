@@ -38,13 +38,28 @@ def sha256(text: str) -> str:
 
 
 def test_secrets_are_listed_by_start_and_kind(answers):
-    known = "assign:11:43,hex:11:43"
+    known = "assign:2:43,hex:11:43"
     assert answers(queries.secret_findings) == [
         (0, 0, 0, sha256(""), ""),
         (1, 0, 1, sha256(known), f"{known},entropy_hex:11:43"),
     ]
 
 
+def test_an_assignment_is_listed_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "😀 PassWord' : '12345678'": (1, 0, 0, "assign:2:23"),
+        "password = 1234567": (0, 0, 0, ""),
+        "token=token: 12345678 secret=12345678": (1, 0, 0, "assign:22:37"),
+        f"AKIA{'A' * 12}TOKEN={'0' * 32}": (1, 1, 1, "access:0:21,assign:16:54,hex:22:54"),
+        f"{'0' * 31}apikey=AKIA{'A' * 12}": (1, 1, 1, "hex:0:32,assign:31:54,access:38:54"),
+    }
+    found = queries.secret_findings(spark, data_folder(spark, tmp_path, list(cases)))
+    assert [row[1:] for row in found.orderBy("doc_id").collect()] == [
+        (*counts, sha256(spans), spans) for *counts, spans in cases.values()
+    ]
+
+
 def test_items_are_sorted_as_text(answers):
     assert answers(queries.benchmark_overlap) == [
         (0, 0, 0, sha256(""), False),

@@ -5,6 +5,8 @@ They return one row per document, with digests in place of long outputs.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,10 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's secrets of known formats, and list them with the random strings."""
+    """Count each document's secrets of known formats, and list them with the random strings.
+
+    A known format's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -107,8 +112,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.concat_ws(",", parts)
 
-    known = [each.kind for each in KNOWN_FORMATS]
-    return scan_secrets(_texts(spark, data_dir)).select(
+    formats = [replace(each, whole_match=True) for each in KNOWN_FORMATS]
+    known = [each.kind for each in formats]
+    return scan_secrets(_texts(spark, data_dir), formats).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known],
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

@@ -19,11 +19,15 @@ from vivier.relational.rows import with_pinned
 
 @dataclass(frozen=True)
 class KnownFormat:
-    """A pattern whose first group is the secret and ends the match. Shorter secrets are dropped."""
+    """A pattern whose first group is the secret and ends the match. Shorter secrets are dropped.
+
+    A span covers the secret alone, or with ``whole_match`` also what leads up to it, like its name.
+    """
 
     kind: str
     pattern: str
     min_length: int
+    whole_match: bool = False
 
 
 KNOWN_FORMATS = (
@@ -131,7 +135,10 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
 
 def _known_spans(known: KnownFormat, rank: int) -> Column:
-    return _spans(known.pattern, lambda secret: F.when(F.length(secret) >= known.min_length, rank))
+    def rank_of(secret: Column) -> Column:
+        return F.when(F.length(secret) >= known.min_length, rank)
+
+    return _spans(known.pattern, rank_of, known.whole_match)
 
 
 def _random_spans(
@@ -151,11 +158,14 @@ def _random_spans(
     return _spans(f"([{signs}]{{{shortest},}})", rank_of)
 
 
-def _spans(pattern: str, rank_of: Callable[[Column], Column]) -> Column:
-    """(``start``, ``rank``, ``end``) of the pattern's first group, wherever it is given a rank."""
+def _spans(pattern: str, rank_of: Callable[[Column], Column], whole_match: bool = False) -> Column:
+    """(``start``, ``rank``, ``end``) of each first group that is given a rank, or of its match."""
+
+    def bounds(covered: Column, end: Column) -> Column:
+        return F.struct((end - F.length(covered)).alias("start"), end.alias("end"))
 
-    def span(secret: Column, end: Column) -> Column:
-        start = end - F.length(secret)
+    def span(secret: Column, place: Column) -> Column:
+        start, end = place["start"], place["end"]
         return F.struct(start.alias("start"), rank_of(secret).alias("rank"), end.alias("end"))
 
     def located(secrets: Column) -> Column:
@@ -163,7 +173,8 @@ def _spans(pattern: str, rank_of: Callable[[Column], Column]) -> Column:
         text = F.when(F.size(secrets) > 0, body()).otherwise("")
         pieces = find_all(text, rf"\G(?s:.*?){pattern}")
         ends = let(F.transform(pieces, lambda piece: F.length(piece)), _running_sums)
-        return F.filter(F.zip_with(secrets, ends, span), lambda found: found["rank"].isNotNull())
+        places = F.zip_with(find_all(text, pattern) if whole_match else secrets, ends, bounds)
+        return F.filter(F.zip_with(secrets, places, span), lambda found: found["rank"].isNotNull())
 
     return let(find_all(body(), pattern, 1), located)
 
