@@ -1,6 +1,7 @@
 """Streams under late rows, restarts, and increments that are delivered a second time."""
 
 import json
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from vivier import schemas
 from vivier.plans.bronze import landed_records, quarantined_responses
 from vivier.plans.gold import load_snapshot
 from vivier.queries import streams, streams_sql
+from vivier.session import changed_settings
 from vivier.sources.tables import read_table
 from vivier.streaming import ingest, loading, monitors
 from vivier.streaming.arrivals import await_job, read_arrivals, replay
@@ -38,6 +40,24 @@ def deliver(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def match(spark, warehouse, tmp_path):
+    """Let snapshot lines and receipts arrive, and run the latency job until it has matched them."""
+    inboxes = {tmp_path / "lines": schemas.SNAPSHOTS, tmp_path / "receipts": schemas.RECEIPTS}
+
+    def run(lines=(), receipts=()):
+        for (inbox, schema), rows in zip(inboxes.items(), (lines, receipts), strict=True):
+            inbox.mkdir(exist_ok=True)
+            name = f"{len(list(inbox.iterdir()))}.parquet"
+            pq.write_table(arrow_table(schema, list(rows)), inbox / name)
+        arriving = [read_arrivals(spark, str(inbox), schema) for inbox, schema in inboxes.items()]
+        query = monitors.start_delivery_latency(warehouse, *arriving)
+        await_job(query)
+        return query
+
+    return run
+
+
 def forget_last_commit(warehouse, job: str) -> None:
     """Leave the checkpoint as if the job had died just after writing its last increment."""
     commits = Path(warehouse.checkpoint(job), "commits")
@@ -51,6 +71,15 @@ def line(day: int, line_no: int, value: str) -> dict:
     return {"run_ts": JULY[day], "line_no": line_no, **values}
 
 
+def listing(offer_id: str | None, run_ts: datetime | None) -> dict:
+    return {"run_ts": run_ts, "line_no": 1, "id_offre": offer_id}
+
+
+def delivery(number: int | None, offer_id: str | None, sent_at: datetime | None, **more) -> dict:
+    success = {"channel": "telegram", "status": 200}
+    return {"receipt_id": number, "id_offre": offer_id, "sent_at": sent_at, **success, **more}
+
+
 def test_upserts_bear_late_lines_and_a_repeated_increment(warehouse, deliver):
     arrive = partial(deliver, partial(loading.start_upserts, warehouse), schemas.SNAPSHOTS)
 
@@ -149,6 +178,61 @@ def test_the_receipts_of_one_offer_and_day_reach_several_tasks(spark, warehouse,
     assert sum(sizes) == 400 > max(sizes)
 
 
+def test_a_listing_is_copied_only_to_where_its_offer_has_receipts(warehouse, match):
+    lines = [listing(str(number), JULY[day]) for number in range(100) for day in range(5)]
+    query = match(lines, [delivery(1, "7", JULY[0])])
+
+    assert rows_of(monitors.delivery_latencies(warehouse).read()["id_offre", "run_ts"]) == [
+        ("7", JULY[0])
+    ]
+    joins = [step for step in query.lastProgress.stateOperators if "Join" in step.operatorName]
+    assert len(lines) < sum(step.numRowsUpdated for step in joins) < len(lines) + 10
+    assert all(step.numStateStoreInstances == step.numShufflePartitions for step in joins)
+
+
+def test_latencies_bear_odd_late_and_repeated_rows(warehouse, match):
+    late, tick, day = datetime(2026, 7, 1, 23, 30), timedelta(microseconds=1), timedelta(days=1)
+    lines = [listing(offer_id, late) for offer_id in ("a", "a", None, "", " ")]
+    lines += [listing("a", None), listing("a", late + day)]
+    receipts = [
+        delivery(1, "a", late - tick),
+        delivery(2, "a", late),
+        delivery(3, "a", late + day - tick),
+        delivery(4, "a", late + day),
+        delivery(5, "a", late, channel="discord", status=204),
+        delivery(6, "a", late, status=204),
+        delivery(7, "a", late, status=None),
+        delivery(8, "a", None),
+        delivery(9, "b", late + timedelta(hours=1)),
+        delivery(None, "a", late),
+        *[delivery(number, odd, late) for number, odd in enumerate([None, "", " ", "a "], 10)],
+    ]
+    match(lines)
+    match(receipts=receipts * 2)
+    forget_last_commit(warehouse, "delivery_latency")
+    match([*lines, listing("b", late)], receipts)
+    match(receipts=[delivery(number, "a", late + tick) for number in range(20, 28)])
+
+    latencies = monitors.delivery_latencies(warehouse).read()
+    assert rows_of(latencies["receipt_id", "run_ts", "latency_seconds"]) == [
+        (None, late, 0),
+        (2, late, 0),
+        (3, late, 86_399),
+        (4, late + day, 0),
+        (5, late, 0),
+        (9, late, 3600),
+        *[(number, late, 0) for number in range(20, 28)],
+    ]
+
+
+def test_latencies_are_matched_with_a_state_store_of_the_sessions_choice(spark, warehouse, match):
+    provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with changed_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        match([listing("a", JULY[0])], [delivery(1, "a", JULY[0])])
+
+    assert monitors.delivery_latencies(warehouse).read().count() == 1
+
+
 def test_replayed_alerts_are_each_worded_from_one_line(spark, data_dir):
     alerts = rows_of(streams.stream_alerts(spark, data_dir))
     possible = rows_of(run_sql(streams_sql.POSSIBLE_ALERTS, data_dir))

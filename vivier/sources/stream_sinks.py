stream_delivery_latency: store each listing once, not eight times

Symptom: Matching offers with receipts took 7063 CPU seconds per GB, nearly all in the stream join.
Evidence: Each listing was stored under two days and four salts, whether or not its offer had a receipt. The join took in 1,144,525 rows for 23,982 matches and used 58 of 68 JVM CPU seconds.
Fix: Join listings to the distinct (offer, day, salt) groups of the receipts first, and pass only those that meet one on to the salted join. Each join keeps one RocksDB store instead of four, so a partition has five stores, not six. The state layout is new: Spark refuses an earlier checkpoint of this job, so start it with an empty checkpoint and latency table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 987 -> 848 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4069 -> 2366 s, shuffle 2.20 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 898 -> 832 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,8 +7,9 @@ By default a query works off what has arrived and then stops, which suits a sche
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vivier.session import changed_settings, left_unset
@@ -25,6 +26,17 @@ STATE_SETTINGS = {
 }
 
 
+def one_store_per_join(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give each join of a stream that starts within the block one state store a task, not four.
+
+    Only RocksDB can do that, so a session that has chosen another store is left as it is.
+    """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    uses_rocksdb = spark.conf.get(provider, None) in (None, STATE_SETTINGS[provider])
+    settings = {"spark.sql.streaming.join.stateFormatVersion": "3"} if uses_rocksdb else {}
+    return changed_settings(spark, left_unset(spark, settings))
+
+
 def _start(
     stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

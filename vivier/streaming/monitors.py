@@ -17,7 +17,7 @@ from vivier.relational.rows import union_sources
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.schemas import DAY, LONG, SIGHTING_ORDER, TEXT, TIME, columns
 from vivier.sources.appended import AppendedTable
-from vivier.sources.stream_sinks import append_to, for_each_increment
+from vivier.sources.stream_sinks import append_to, for_each_increment, one_store_per_join
 from vivier.sources.versioned import VersionedTable
 from vivier.sources.warehouse import Warehouse
 from vivier.streaming.repeats import without_repeats
@@ -107,23 +107,25 @@ def start_delivery_latency(
 ) -> StreamingQuery:
     """Match each delivery with the snapshots of the 24 hours before it that hold its offer.
 
-    The day is part of the join key: a snapshot waits for deliveries on its own day and the next.
-    Within a day, an offer's receipts are dealt to ``nb_salts`` keys by their number, and the
-    snapshot waits under each. The state depends on ``nb_salts``, so it must not change on a
-    restart.
+    An offer's receipts of one day are dealt to ``nb_salts`` groups by their number. Offers are
+    listed far more often than announced, so a listing is stored once, and copied only to those
+    groups of its own day and the next in which a receipt turns up. The state depends on
+    ``nb_salts``, so it must not change on a restart.
     """
-    day = day_of("run_ts")
     listed = without_repeats(lines.where(is_usable_id("id_offre")).select("id_offre", "run_ts"))
-    listed = listed.withColumn("jour", F.explode(F.array(day, F.date_add(day, 1))))
-    listed = listed.withColumn("salt", F.explode(F.lit(list(range(nb_salts)))))
-    delivered = receipts.where(is_delivered()).dropDuplicates(["receipt_id"])
-    salt = F.pmod(F.hash("receipt_id"), F.lit(nb_salts))
-    delivered = delivered.withColumns({"jour": day_of("sent_at"), "salt": salt})
+    day, salt = day_of("sent_at"), F.pmod(F.hash("receipt_id"), F.lit(nb_salts))
+    delivered = receipts.where(is_delivered()).withColumns({"jour": day, "salt": salt})
+    group = ["id_offre", "jour", "salt"]
+    run_days = F.explode(F.array("jour", F.date_sub("jour", 1)))
+    groups = delivered.select(group).dropDuplicates().withColumn("run_day", run_days)
     seconds = seconds_between("run_ts", "sent_at")
     matches = (
-        listed.join(delivered, ["id_offre", "jour", "salt"])
+        listed.withColumn("run_day", day_of("run_ts"))
+        .join(groups, ["id_offre", "run_day"])
+        .join(delivered.dropDuplicates(["receipt_id"]), group)
         .withColumn("latency_seconds", F.floor(seconds).cast("long"))
         .where(F.col("latency_seconds").between(0, 24 * 3600 - 1))
     )
     table, checkpoint = delivery_latencies(warehouse), warehouse.checkpoint("delivery_latency")
-    return append_to(matches, table, checkpoint, interval)
+    with one_store_per_join(matches.sparkSession):
+        return append_to(matches, table, checkpoint, interval)
