offer_history: shuffle the sightings once, by offer

Symptom: Building the history shuffled 57 MB for 25 MB of input.
Evidence: The five texts were shuffled by offer and run to drop repeats (24 MB), which left 96 % of the rows, and then by offer (32 MB), there with a second copy in the struct that is compared.
Fix: Drop repeats and build versions after a single shuffle by offer, with an offer's rows side by side so that they compress. Offers in overfull hash buckets are still cut to one row per run first, so a flooding ID does not land in one task. Only those bucket numbers are broadcast: fewer than four per shuffle partition at any data size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 185 -> 222 s, shuffle 0.60 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 109 -> 75 MB; at 6 GB of input CPU 360 -> 372 s, shuffle 3.69 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.35 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 198 -> 237 s, shuffle 0.60 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.06 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 75 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vivier.functions.dates import day_of
 from vivier.functions.text import is_usable_id
-from vivier.relational.rows import dedup_last
+from vivier.relational.rows import dedup_last_within
 
 # A change in any of these starts a new version of an offer.
 VERSIONED_COLUMNS = (
@@ -25,7 +25,8 @@ VERSIONED_COLUMNS = (
 
 def offer_history(sightings: DataFrame) -> DataFrame:
     """Every version of each offer with its period of validity: a type 2 dimension."""
-    runs = dedup_last(sightings.where(is_usable_id("id")), ["id", "run_ts"], ["source", "pos"])
+    usable = sightings.where(is_usable_id("id"))
+    runs = dedup_last_within(usable, "id", ["run_ts"], ["source", "pos"])
     offer = Window.partitionBy("id")
     in_time = offer.orderBy("run_ts")
     values = F.struct(*VERSIONED_COLUMNS)

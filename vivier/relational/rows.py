@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from vivier.functions.variants import END_MARK
 from vivier.session import shuffle_partitions
 
+# To find large groups, rows are counted in this many hash buckets per shuffle partition.
+BUCKETS_PER_PARTITION = 8
+
 
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that are evaluated once per row, however often they are used.
@@ -70,6 +73,30 @@ def dedup_last(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[st
     return top_per_group(rows, keys, [F.desc(name) for name in order], 1).drop("rang")
 
 
+def dedup_last_within(
+    rows: DataFrame, group: str, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """:func:`dedup_last` by ``group`` and ``keys``, in a shuffle that windows over the group share.
+
+    Only groups that would overload their task are cut down by a shuffle of their own first. Finding
+    them takes an extra pass over the ``group`` column, and fetching them, if any, one over all.
+    """
+    keys, nb_buckets = [group, *keys], BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    rows = rows.withColumn("_bucket", F.pmod(F.hash(group), F.lit(nb_buckets)))
+    crowded = F.broadcast(_crowded_buckets(rows, nb_buckets))
+    # The rows of a group tend to repeat their texts, which compress well side by side.
+    ordinary = rows.join(crowded, "_bucket", "left_anti").drop("_bucket").sortWithinPartitions(keys)
+    cut_down = dedup_last(rows.join(crowded, "_bucket", "left_semi").drop("_bucket"), keys, order)
+    return dedup_last(spread_out(union_sources(ordinary, cut_down), group), keys, order)
+
+
+def _crowded_buckets(rows: DataFrame, nb_buckets: int) -> DataFrame:
+    """The buckets with over twice their share of the rows: under half of them, at any size."""
+    share = F.sum("count").over(Window.partitionBy()) / nb_buckets
+    counts = rows.groupBy("_bucket").count().withColumn("share", share)
+    return counts.where(F.col("count") > 2 * F.col("share")).select("_bucket")
+
+
 def union_sources(*tables: DataFrame) -> DataFrame:
     """Concatenate tables by column name, keeping repeats; a column that one lacks is null."""
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
