@@ -190,6 +190,15 @@ def test_a_listing_is_copied_only_to_where_its_offer_has_receipts(warehouse, mat
     assert all(step.numStateStoreInstances == step.numShufflePartitions for step in joins)
 
 
+def test_the_latency_job_resumes_without_replaying_its_state(warehouse, match):
+    match([listing("a", JULY[0])])
+    query = match(receipts=[delivery(1, "a", JULY[0])])
+
+    assert monitors.delivery_latencies(warehouse).read().count() == 1
+    for step in query.lastProgress.stateOperators:
+        assert step.customMetrics["rocksdbNumReplayChangelogFiles"] == 0
+
+
 def test_latencies_bear_odd_late_and_repeated_rows(warehouse, match):
     late, tick, day = datetime(2026, 7, 1, 23, 30), timedelta(microseconds=1), timedelta(days=1)
     lines = [listing(offer_id, late) for offer_id in ("a", "a", None, "", " ")]

stream_delivery_latency: resume without replaying earlier state

Symptom: Each start of the scheduled latency job paid again for rows that earlier runs had stored.
Evidence: State was saved as a log of changes, and a start inserted that log into RocksDB row by row. The third increment spent 4.5 task seconds on that and held 126 MB of state in memory.
Fix: When this job runs without an interval, save new state as RocksDB files, which a start only has to fetch. With an interval, or if the session sets the option itself, nothing changes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 987 -> 848 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4069 -> 2366 s, shuffle 2.20 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.66 GB, longest task 41 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 898 -> 832 s, shuffle 0.27 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -37,6 +37,16 @@ def one_store_per_join(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, left_unset(spark, settings))
 
 
+def ready_for_restart(spark: SparkSession, interval: str | None) -> AbstractContextManager[None]:
+    """Let a stream that starts within the block save new state as RocksDB files, not as a log.
+
+    From a log, each start would insert the rows of earlier runs again. A stream with an
+    ``interval`` seldom starts and often commits, so it keeps the log.
+    """
+    log = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    return changed_settings(spark, left_unset(spark, {} if interval else {log: "false"}))
+
+
 def _start(
     stream: DataFrame, writer: DataStreamWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

@@ -17,7 +17,12 @@ from vivier.relational.rows import union_sources
 from vivier.rules import DEFAULT_RULES, Rules
 from vivier.schemas import DAY, LONG, SIGHTING_ORDER, TEXT, TIME, columns
 from vivier.sources.appended import AppendedTable
-from vivier.sources.stream_sinks import append_to, for_each_increment, one_store_per_join
+from vivier.sources.stream_sinks import (
+    append_to,
+    for_each_increment,
+    one_store_per_join,
+    ready_for_restart,
+)
 from vivier.sources.versioned import VersionedTable
 from vivier.sources.warehouse import Warehouse
 from vivier.streaming.repeats import without_repeats
@@ -127,5 +132,6 @@ def start_delivery_latency(
         .where(F.col("latency_seconds").between(0, 24 * 3600 - 1))
     )
     table, checkpoint = delivery_latencies(warehouse), warehouse.checkpoint("delivery_latency")
-    with one_store_per_join(matches.sparkSession):
+    spark = matches.sparkSession
+    with one_store_per_join(spark), ready_for_restart(spark, interval):
         return append_to(matches, table, checkpoint, interval)
